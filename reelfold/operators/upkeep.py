@@ -1,0 +1,200 @@
+"""Bulk changes that reach across tables: genre assignments, cascades, renames and merges."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelfold.functions.values import derived_uuid, labels_where
+from reelfold.operators import edits as edit_log
+from reelfold.operators.relations import films_linked_to, keyed
+from reelfold.plans.components import connected_components
+from reelfold.plans.frames import union_all
+from reelfold.plans.joins import flag_matches, measured, skew_join
+from reelfold.plans.scratch import materialize
+from reelfold.schemas import CATALOG_TABLES, FEEDS, LABELS, LINKS
+from reelfold.sources.tables import Catalog
+
+
+class GenreAssignment(NamedTuple):
+    """The new genre `links`, flagged if `added`; the refused assignments; the films assigned."""
+
+    links: DataFrame
+    rejected: DataFrame
+    film_ids: DataFrame
+
+
+class Deletion(NamedTuple):
+    """What is left of the catalogue, the `removed` rows with their cause, and the films touched."""
+
+    remaining: Catalog
+    removed: DataFrame
+    film_ids: DataFrame
+
+
+class PersonMerge(NamedTuple):
+    """The person and credit tables after a merge, and the films whose credits moved."""
+
+    persons: DataFrame
+    credits: DataFrame
+    film_ids: DataFrame
+
+
+def set_film_genres(catalog: Catalog, assignments: DataFrame) -> GenreAssignment:
+    """Replace films' genres by name, from `(seq, submitted, film_work_id, genres)` rows.
+
+    An assignment is refused if its film is unknown or a name is not that of exactly one genre.
+    Of the others, the last per film applies. Links to genres that stay keep their ids.
+    """
+    judged = materialize(_resolve_genres(catalog, assignments))
+    chosen = (
+        edit_log.accepted(judged)
+        .groupBy("film_work_id")
+        .agg(F.max(F.struct("seq", "submitted", "genre_ids")).alias("last"))
+        .select("film_work_id", "last.*")
+    )
+    stored = catalog.genre_film_work
+    marked = skew_join(stored, chosen.select("film_work_id", "genre_ids"), "film_work_id", "left")
+    kept = marked.where("genre_ids IS NULL OR array_contains(genre_ids, genre_id)")
+    pair = ["film_work_id", "genre_id"]
+    added = (
+        chosen.withColumn("genre_id", F.explode("genre_ids"))
+        .join(kept.where("genre_ids IS NOT NULL").select(*pair).distinct(), pair, "left_anti")
+        .select(derived_uuid("seq", *pair).alias("id"), *pair, F.col("submitted").alias("created"))
+    )
+    links = union_all(
+        rows.select(*stored.columns, F.lit(is_new).alias("added"))
+        for rows, is_new in ((kept, False), (added, True))
+    )
+    refused = judged.where("size(reasons) > 0").select("seq", "film_work_id", "reasons")
+    return GenreAssignment(links, refused, chosen.selectExpr("film_work_id AS id"))
+
+
+def _resolve_genres(catalog: Catalog, assignments: DataFrame) -> DataFrame:
+    """One row per distinct assignment, with its `genre_ids` and its `reasons` for refusal."""
+    names = catalog.genre.groupBy("name").agg(
+        F.count("*").alias("namesakes"), F.min("id").alias("genre_id")
+    )
+    header = ["seq", "submitted", "film_work_id"]
+    entries = assignments.selectExpr(
+        *header, "genres IS NULL AS no_list", "posexplode_outer(genres) AS (item, name)"
+    )
+    resolved = (
+        skew_join(entries, names, "name", "left")
+        .groupBy(*header, "no_list")
+        .agg(
+            F.collect_set("genre_id").alias("genre_ids"),
+            F.expr("any(item IS NOT NULL AND namesakes IS NULL) AS has_unknown"),
+            F.expr("any(namesakes > 1) AS has_ambiguous"),
+        )
+    )
+    films = keyed(catalog.film_work, "film_work")
+    flagged = flag_matches(resolved, films, "has_film", sample_from=assignments)
+    reasons = {
+        "id:unknown": ~F.col("has_film"),
+        "genres:missing": F.col("no_list"),
+        "genres:unknown": F.col("has_unknown"),
+        "genres:ambiguous": F.col("has_ambiguous"),
+    }
+    return flagged.select(*header, "genre_ids", labels_where(reasons).alias("reasons"))
+
+
+def requested_deletes(edits: DataFrame) -> DataFrame:
+    """The `(table_name, id)` of the deletes in an edit log."""
+    return edits.where("op = 'delete'").selectExpr("entity AS table_name", "target_id AS id")
+
+
+def delete_cascade(catalog: Catalog, deletes: DataFrame) -> Deletion:
+    """Remove the rows named by `(table_name, id)`, and every link to a removed row.
+
+    Naming a row that does not exist does nothing, even if links mention its id.
+    """
+
+    def ids_in(rows: DataFrame, table: str) -> DataFrame:
+        return rows.where(f"table_name = '{table}'").select("id")
+
+    named = deletes.select("table_name", "id").distinct()
+    entities = materialize(
+        union_all(
+            catalog[table]
+            .join(ids_in(named, table), "id", "left_semi")
+            .selectExpr(f"'{table}' AS table_name", "id", "'direct' AS cause")
+            for table in FEEDS
+        ).selectExpr("*", "if(table_name = 'film_work', id, NULL) AS film_work_id")
+    )
+    parts = [entities]
+    for link_table, table in LINKS.items():
+        stored = catalog[link_table].select("id", "film_work_id", f"{table}_id")
+        links = stored.join(ids_in(named, link_table).selectExpr("id", "'direct' cause"), "id", "left")
+        for parent in ("film_work", table):
+            gone = keyed(ids_in(entities, parent), parent)
+            links = flag_matches(links, gone, f"{parent}_gone", sample_from=stored)
+        parts.append(
+            links.where(f"cause IS NOT NULL OR film_work_gone OR {table}_gone").selectExpr(
+                f"'{link_table}' AS table_name", "id", "nvl(cause, 'cascade') cause", "film_work_id"
+            )
+        )
+    removed = materialize(union_all(parts))
+    remaining = {
+        table: catalog[table].join(ids_in(removed, table), "id", "left_anti")
+        for table in CATALOG_TABLES
+    }
+    film_ids = removed.selectExpr("film_work_id AS id").dropna().distinct()
+    return Deletion(Catalog(**remaining), removed, film_ids)
+
+
+def rename_rows(stored: DataFrame, edits: DataFrame, table: str) -> edit_log.TableChange:
+    """The effect of the valid renames of stored genres or people. Other edits are ignored."""
+    label = LABELS[table]
+    renames = edits.where(f"op = 'update' AND array_contains(set_fields, '{label}')")
+    log = edit_log.table_edits(renames.withColumn("set_fields", F.lit([label])), table)
+    known = skew_join(edit_log.accepted(log), stored.select("id"), "id", "left_semi")
+    return edit_log.net_change(stored, measured(known), table)
+
+
+def remove_duplicate_links(links: DataFrame) -> DataFrame:
+    """Keep the oldest of the links that say the same, with the number of others `removed`."""
+    meaning = [name for name in links.columns if name not in ("id", "created")]
+    groups = links.groupBy(*meaning).agg(
+        F.min(F.struct("created", "id")).alias("oldest"), F.expr("count(*) - 1 AS removed")
+    )
+    return groups.select("*", "oldest.*").select(*links.columns, "removed")
+
+
+def duplicate_persons(catalog: Catalog) -> DataFrame:
+    """`(id, survivor_id, group_size)` for people who were entered more than once.
+
+    Two rows are one person if their names agree but for case and spacing and they are credited
+    on the same film, or if a chain of such pairs joins them. The oldest row survives.
+    """
+    names = keyed(catalog.person, "person", "trim(regexp_replace(lower(full_name), ' +', ' ')) name")
+    credits = catalog.person_film_work.select("film_work_id", "person_id")
+    named = materialize(skew_join(credits, names.where("name != ''"), "person_id"))
+    # Tying each namesake on a film to the first of them connects them without listing pairs.
+    firsts = (
+        named.groupBy("film_work_id", "name")
+        .agg(F.min("person_id").alias("a"), F.max("person_id").alias("last"))
+        .where("a != last")
+    )
+    ties = skew_join(named, measured(firsts), ["film_work_id", "name"]).where("a != person_id")
+    groups = connected_components(materialize(ties.selectExpr("a", "person_id AS b").distinct()))
+    members = materialize(
+        groups.withColumnRenamed("node", "id").join(catalog.person.select("id", "created"), "id")
+    )
+    survivors = members.groupBy("label").agg(
+        F.expr("min(struct(created, id)).id AS survivor_id"), F.count("*").alias("group_size")
+    )
+    return skew_join(members, survivors, "label").select("id", "survivor_id", "group_size")
+
+
+def merge_persons(catalog: Catalog, groups: DataFrame) -> PersonMerge:
+    """Drop the people in `(id, survivor_id)` who do not survive, and move their credits."""
+    merged = groups.where("id != survivor_id")
+    stored = catalog.person_film_work
+    moved = skew_join(stored, keyed(merged, "person", "survivor_id"), "person_id", "left")
+    credits = moved.withColumn("person_id", F.coalesce("survivor_id", "person_id"))
+    return PersonMerge(
+        persons=catalog.person.join(merged, "id", "left_anti"),
+        credits=credits.select(*stored.columns),
+        film_ids=films_linked_to(catalog, "person", merged),
+    )
