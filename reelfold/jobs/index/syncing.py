@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.indexing import load, sync
+from reelfold.indexing.index import DocumentIndex
 from reelfold.jobs.state import LAST_SYNCED, adopt_index, open_cursors, open_index
 from reelfold.operators import patches, upkeep
 from reelfold.operators.changes import stale_film_ids
+from reelfold.operators.replay import replay_edits
 from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.schemas import CATALOG_TABLES, DOCUMENT
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
-from reelfold.sources.tables import read_catalog, read_table
+from reelfold.sources.tables import Catalog, read_catalog, read_table
 
 LINKS_LAST_SYNCED = Cursor.end_of(LAST_SYNCED.modified)
 
@@ -92,7 +94,6 @@ def renames_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def deletes_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the deletes in the edit log and carry them into the index, which no cursor would.
 
-    The affected films are saved before the tables, so a rerun after a stop still knows them.
     `rebuilt` marks the documents whose film lost a link.
     """
     out = Output(spark, out_dir)
@@ -100,9 +101,29 @@ def deletes_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     load.full_load(catalog, index, open_cursors(out))
     deletes = upkeep.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
     deletion = upkeep.delete_cascade(catalog, deletes)
-    affected = out.publish("affected_films", deletion.film_ids)
-    tables = out.publish_all({name: deletion.remaining[name] for name in CATALOG_TABLES})
-    index.rebuild(catalog.with_tables(tables), affected)
+    return _store_and_refresh(deletion.remaining, deletion.film_ids, index, out)
+
+
+def replay_edit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the whole edit log over all five tables, then refresh the documents that it touched.
+
+    Writes the new tables and the `rejected` edits. `rebuilt` marks the refreshed documents.
+    """
+    out = Output(spark, out_dir)
+    catalog, index = read_catalog(spark, data_dir), open_index(out)
+    load.full_load(catalog, index, open_cursors(out))
+    replay = replay_edits(catalog, read_table(spark, data_dir, "catalog_edits"))
+    out.publish("rejected", replay.rejected)
+    return _store_and_refresh(replay.catalog, replay.film_ids, index, out)
+
+
+def _store_and_refresh(
+    edited: Catalog, film_ids: DataFrame, index: DocumentIndex, out: Output
+) -> DataFrame:
+    # The affected films are saved before the tables, so a rerun after a stop still knows them.
+    affected = out.publish("affected_films", film_ids)
+    tables = out.publish_all({name: edited[name] for name in CATALOG_TABLES})
+    index.rebuild(Catalog(**tables), affected)
     return index.read(notes=True).selectExpr(*DOCUMENT.names, "action = 'rebuilt' AS rebuilt")
 
 

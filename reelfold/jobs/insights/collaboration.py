@@ -1,10 +1,15 @@
 """Who works with whom."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.operators import graph, pairs
+from reelfold.operators.communities import find_communities
 from reelfold.sources.tables import read_catalog, read_requests
 
+log = logging.getLogger(__name__)
+
 
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directors and actors who have made at least two films together."""
@@ -21,6 +26,13 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.collaboration_components(_credit_graph(spark, data_dir))
 
 
+def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of people who work mostly with each other, and how much of their work stays inside."""
+    found = find_communities(_credit_graph(spark, data_dir))
+    log.info("The circles have a modularity of %.3f", found.modularity)
+    return found.members
+
+
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's degrees of separation from each requested person."""
     starts = read_requests(spark, data_dir, "distance").selectExpr("request_id", "target_id AS id")

@@ -1,10 +1,10 @@
-"""Training models on the catalogue. Each writes its held-out result and a baseline as `report`."""
+"""Training models on the catalogue. A predictor writes its test result and a baseline as `report`."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.learning import genres, ratings, roles
+from reelfold.learning import genres, ratings, roles, topics
 from reelfold.learning.holdout import Fitted
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog, read_table
@@ -30,6 +30,15 @@ def predict_credit_roles(
     return _reported(roles.predict_credit_roles(credits), Output(spark, out_dir))
 
 
+def description_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, themes: int = 30
+) -> DataFrame:
+    """Each film's main theme, its weight and its typical words. The list is written as `themes`."""
+    found = topics.description_topics(read_table(spark, data_dir, "film_work"), themes)
+    Output(spark, out_dir).publish("themes", found.themes)
+    return found.films
+
+
 def _reported(fitted: Fitted, out: Output) -> DataFrame:
     report = out.publish("report", fitted.report).first()
     log.info("%s on %d test rows: %s, against a baseline of %s", *report)

@@ -63,6 +63,11 @@ def preceding_max(rows: DataFrame, by: Sequence[str], order: Order, **values: Co
     return _preceding(rows, by, order, values, F.max, F.greatest)
 
 
+def preceding_min(rows: DataFrame, by: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add, under each keyword, the least value among the earlier rows of the group, or null."""
+    return _preceding(rows, by, order, values, F.min, F.least)
+
+
 def preceding_sum(rows: DataFrame, by: Sequence[str], order: Order, **values: Column) -> DataFrame:
     """Add, under each keyword, the sum of the value over the earlier rows of the group."""
     return _preceding(
