@@ -15,12 +15,12 @@ _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 def parse(text: Column) -> Column:
     """The one JSON value that makes up `text`, or null."""
-    # The parser stops after the first value and ignores any rest. Nesting the text under a key,
-    # with a closing key that it cannot contain, makes the rest an error.
+    # The parser stops after the first value and ignores any rest. In an array that ends with a
+    # value which the text cannot contain, a rest shows as an error or as other elements.
     closing = F.md5(text)
-    nested = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"'), closing, F.lit('":0}')))
-    whole = F.filter(F.array(members(nested)), lambda found: F.map_contains_key(found, closing))
-    return F.get(whole, 0)["value"]
+    pair = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), closing, F.lit('"]'))))
+    whole = F.filter(F.array(pair), lambda found: as_string(F.get(found, 1)) == closing)
+    return F.get(F.get(whole, 0), 0)
 
 
 def members(value: Column) -> Column:
