@@ -5,8 +5,6 @@ a bad one. A variant keeps kinds and keys. An absent value is SQL null; JSON nul
 No predicate here returns null.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,27 +31,21 @@ def elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def is_nothing(value: Column) -> Column:
-    """Whether the value is absent or JSON null."""
-    return F.isnull(value) | F.is_variant_null(value)
-
+def has_kind(value: Column, pattern: str) -> Column:
+    """Whether the value's type, written like `ARRAY<STRING>`, matches the regular expression.
 
-def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return F.equal_null(F.schema_of_variant(value), F.lit("STRING"))
+    JSON null is `VOID`. Within an array, null takes the type of the other elements, objects pool
+    their keys, and elements of different kinds make `VARIANT`.
+    """
+    return F.coalesce(F.schema_of_variant(value).rlike(rf"\A({pattern})\z"), F.lit(False))
 
 
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for anything else."""
-    return F.when(is_string(value), value.try_cast("string"))
-
-
-def is_numeric(value: Column) -> Column:
-    """Whether the value is a number, or a string holding a plain decimal like `7.5`."""
-    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.coalesce(number | as_string(value).rlike(_PLAIN_DECIMAL), F.lit(False))
+    return F.when(has_kind(value, "STRING"), value.try_cast("string"))
 
 
-def is_array_of(value: Column, accepts: Callable[[Column], Column]) -> Column:
-    """Whether the value is an array whose elements all pass `accepts`."""
-    return F.coalesce(F.forall(elements(value), accepts), F.lit(False))
+def is_numeric_or_null(value: Column) -> Column:
+    """Whether the value is JSON null, a number, or a string holding a plain decimal like `7.5`."""
+    decimal_text = F.coalesce(as_string(value).rlike(_PLAIN_DECIMAL), F.lit(False))
+    return has_kind(value, "VOID|BIGINT|DECIMAL.*|DOUBLE") | decimal_text

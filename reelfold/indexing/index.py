@@ -45,6 +45,7 @@ def write_valid(
     )
     write(observed.where("size(reasons) = 0").drop("reasons"))
     written = WriteCounts(**counts.get)
+    log.info("%d documents loaded, %d failed", *written)
     if written.failed:
         fields = F.struct(*[name for name in DOCUMENT.names if name in checked.columns])
         document = F.to_json(fields, {"ignoreNullFields": "false"}).alias("document")
@@ -61,9 +62,11 @@ class DocumentIndex(StoredTable):
 
     def write_documents(self, checked: DataFrame, deletes: DataFrame | None = None) -> WriteCounts:
         """Insert or wholly replace the documents that `validate_ids` passed, and drop `deletes`."""
-        written = write_valid(checked, lambda valid: self.merge(valid, deletes), self.quarantine)
-        log.info("%s: %d documents loaded, %d failed", self.path, *written)
-        return written
+        return write_valid(checked, lambda valid: self.merge(valid, deletes), self.quarantine)
+
+    def replace_documents(self, checked: DataFrame) -> WriteCounts:
+        """Make the documents that `validate_ids` passed the whole index."""
+        return write_valid(checked, self.replace, self.quarantine)
 
     def rebuild(self, catalog: Catalog, film_ids: DataFrame) -> WriteCounts:
         """Give each id the document that a full load would, or none if its film is gone.

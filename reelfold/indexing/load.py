@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.indexing.index import DocumentIndex, WriteCounts
@@ -80,9 +81,8 @@ def full_load(
     written = WriteCounts()
     for end in _step_ends(catalog, position, batch_size, until):
         with scratch_scope(index.spark):
-            documents = validate_ids(build_documents(_films_between(catalog, position, end)))
-            step = index.write_documents(documents.withColumn("action", F.lit("loaded")))
-        written, position = written.plus(step), end
+            written = written.plus(_load_step(catalog, index, position, end))
+        position = end
         if end is None:
             cursors.save(marks)
         else:
@@ -107,8 +107,17 @@ def _step_ends(
     yield until
 
 
-def _films_between(catalog: Catalog, position: Cursor, end: Cursor | None) -> Catalog:
+def _load_step(
+    catalog: Catalog, index: DocumentIndex, position: Cursor, end: Cursor | None
+) -> WriteCounts:
+    """Store the films after `position` up to `end`. The last step also drops leftover documents."""
+
+    def documents(films: Catalog) -> DataFrame:
+        return validate_ids(build_documents(films)).withColumn("action", F.lit("loaded"))
+
     if position == BEGINNING and end is None:
-        return catalog
-    films = changes.changed_since(catalog.film_work, position, end)
-    return only_films(catalog, measured(films.select("id"))).with_tables({"film_work": films})
+        return index.replace_documents(documents(catalog))
+    due = changes.changed_since(catalog.film_work, position, end)
+    part = only_films(catalog, measured(due.select("id"))).with_tables({"film_work": due})
+    leftovers = index.read().join(catalog.film_work, "id", "left_anti") if end is None else None
+    return index.write_documents(documents(part), deletes=leftovers)

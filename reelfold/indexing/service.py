@@ -1,6 +1,6 @@
 """The long-running indexer: load once, then follow the three change feeds."""
 
-import time
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -34,4 +34,4 @@ def run_indexer(
             synced = sync_all(catalog, index, cursors, batch_size)
         if poll_seconds is None:
             return loaded.plus(synced)
-        time.sleep(poll_seconds)
+        sleep(poll_seconds)

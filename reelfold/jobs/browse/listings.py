@@ -37,46 +37,43 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match count, page count and neighbouring pages of each list request."""
     requests = read_requests(spark, data_dir, "api_list")
     counts = search_films(spark, data_dir).groupBy("request_id").count()
-    stats = browse.request_stats(requests, counts, browse.API_PAGE_SIZE)
-    return stats.select("request_id", "count", "total_pages", "valid", "page_no", "prev", "next")
+    stats = paging.page_stats(requests, counts, browse.API_PAGE_SIZE)
+    return stats.select("request_id", *paging.PAGE_STATS)
 
 
-def paginate_catalog(
-    spark: SparkSession, data_dir: str, ordering: str = "-rating,title"
-) -> DataFrame:
-    """Every film with its page and position in one stable order, for exporting all pages at once."""
-    films = read_table(spark, data_dir, "film_work").select("id", *paging.FILM_SORT_KEYS)
-    paged = paging.paginate(films, paging.film_order(ordering.split(",")), browse.API_PAGE_SIZE)
-    return paged.select("id", "title", "rating", "page_no", "position")
+def paginate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's page and position by falling rating, then title, for exporting all pages."""
+    films = read_table(spark, data_dir, "film_work").select("id", "title", "rating")
+    return paging.paginate(films, paging.order_films(["-rating", "title"]), browse.API_PAGE_SIZE)
 
 
 def search_film_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the films that match each editor's search in title, description or id, and in type."""
     films = read_table(spark, data_dir, "film_work")
-    matches = browse.search_film_text(films, _admin_requests(spark, data_dir, "admin_films"))
+    matches = browse.search_film_text(films, _admin_searches(spark, data_dir, "admin_films"))
     return matches.select("request_id", "id", "title")
 
 
 def search_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the people who match each editor's search in name, creation time or id."""
     persons = read_table(spark, data_dir, "person")
-    matches = browse.search_persons(persons, _admin_requests(spark, data_dir, "admin_persons"))
+    matches = browse.search_persons(persons, _admin_searches(spark, data_dir, "admin_persons"))
     return matches.select("request_id", "id", "full_name")
 
 
 def admin_film_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of matching films that each editor's request asks for."""
     films = read_table(spark, data_dir, "film_work")
-    matches = browse.search_film_text(films, _admin_requests(spark, data_dir, "admin_films"))
     shown = films.select("id", "title", "type", "creation_date", "rating", "created", "modified")
-    return browse.list_rows(shown, matches)
+    requests = read_requests(spark, data_dir, "admin_films")
+    return browse.list_rows(shown, search_film_text(spark, data_dir), requests)
 
 
 def admin_person_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of matching people that each editor's request asks for."""
     persons = read_table(spark, data_dir, "person")
-    matches = browse.search_persons(persons, _admin_requests(spark, data_dir, "admin_persons"))
-    return browse.list_rows(persons, matches)
+    requests = read_requests(spark, data_dir, "admin_persons")
+    return browse.list_rows(persons, search_persons(spark, data_dir), requests)
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +87,9 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of the type that each editor's request filters on, before any search."""
     films = read_table(spark, data_dir, "film_work").select("id", "title", "type")
-    found = browse.filter_by_value(films, "type", _admin_requests(spark, data_dir, "admin_films"))
+    found = browse.filter_by_value(films, "type", _admin_searches(spark, data_dir, "admin_films"))
     return found.select("request_id", "id", "title", "type")
 
 
-def _admin_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    requests = read_requests(spark, data_dir, endpoint)
-    return requests.select("request_id", "terms", "exact_value", "page")
+def _admin_searches(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    return read_requests(spark, data_dir, endpoint).select("request_id", "terms", "exact_value")

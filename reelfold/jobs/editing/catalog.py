@@ -1,4 +1,8 @@
-"""Editing the catalogue in bulk. Each job writes new tables and leaves its input as it is."""
+"""Editing the catalogue in bulk.
+
+Each job leaves its input as it is and writes the new tables, along with the `rejected` edits and
+the `affected_films`, which `sync_affected` carries into the index.
+"""
 
 from collections.abc import Iterable
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.operators import upkeep
+from reelfold.operators.changes import stale_film_ids
 from reelfold.operators.edits import EditedTable, apply_edits, relinked_films
 from reelfold.plans.frames import concurrently, union_all
 from reelfold.schemas import CATALOG_TABLES, LINKS
@@ -17,15 +22,16 @@ _LINK_COLUMNS = ("id", "film_work_id", "other_id", "role", "created")
 
 def apply_film_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The film table after the valid inserts, updates and deletes in the edit log."""
-    edited = _edit(spark, data_dir, ["film_work"])["film_work"]
-    results = {"rejected": edited.rejected, "affected_films": edited.change.touched}
-    return Output(spark, out_dir).publish_all({"film_work": edited.table, **results})["film_work"]
+    edited = _edit(spark, data_dir, ["film_work"])
+    return _publish(edited, edited["film_work"].change.touched, Output(spark, out_dir))["film_work"]
 
 
 def apply_name_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genre and person tables after the valid edits in the log, as one list of names."""
     edited = _edit(spark, data_dir, ["genre", "person"])
-    written = Output(spark, out_dir).publish_all(_tables_and_rejects(edited))
+    touched = {name: result.change.touched for name, result in edited.items()}
+    films = stale_film_ids(read_catalog(spark, data_dir), touched)
+    written = _publish(edited, films, Output(spark, out_dir))
     rows = union_all(
         written[name].withColumnRenamed("full_name", "name").withColumn("entity", F.lit(name))
         for name in edited
@@ -39,9 +45,7 @@ def apply_link_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     films = union_all(
         relinked_films(read_table(spark, data_dir, name), edited[name].change) for name in LINKS
     )
-    written = Output(spark, out_dir).publish_all(
-        {**_tables_and_rejects(edited), "affected_films": films.distinct()}
-    )
+    written = _publish(edited, films.distinct(), Output(spark, out_dir))
     return _stack_links(written, "entity").select("entity", *_LINK_COLUMNS)
 
 
@@ -102,9 +106,10 @@ def _edit(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str
     return concurrently(spark, lambda table: apply_edits(catalog, edits, table), tables)
 
 
-def _tables_and_rejects(edited: dict[str, EditedTable]) -> dict[str, DataFrame]:
+def _publish(edited: dict[str, EditedTable], films: DataFrame, out: Output) -> dict[str, DataFrame]:
+    tables = {name: result.table for name, result in edited.items()}
     rejected = union_all(result.rejected for result in edited.values())
-    return {**{name: result.table for name, result in edited.items()}, "rejected": rejected}
+    return out.publish_all({**tables, "rejected": rejected, "affected_films": films})
 
 
 def _stack_links(tables: dict[str, DataFrame], name_column: str) -> DataFrame:

@@ -57,6 +57,19 @@ def sync_links(
     return index.read(notes=True).selectExpr(*DOCUMENT.names, *flags)
 
 
+def sync_affected(
+    spark: SparkSession, data_dir: str, edited_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh or remove the documents of the `affected_films` that an editing job left behind.
+
+    `edited_dir` is that job's output folder. Its tables take the place of those in `data_dir`.
+    """
+    index = adopt_index(Output(spark, out_dir), data_dir)
+    affected = Output(spark, edited_dir).read("affected_films")
+    index.rebuild(read_catalog(spark, f"{edited_dir},{data_dir}"), affected)
+    return index.read(notes=True).selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
+
+
 def patch_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the film updates in the edit log to stored documents, counting the `patches` of each.
 

@@ -60,12 +60,6 @@ def filter_choices(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def request_stats(requests: DataFrame, counts: DataFrame, size: int) -> DataFrame:
-    """The page statistics of every request, given the `count` of those that have matches."""
-    counted = requests.select("request_id", "page").join(counts, "request_id", "left")
-    return paging.page_stats(counted.fillna({"count": 0}), size)
-
-
 def with_cards(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Join each row to the card of the film in its `id`. Only those cards are built."""
     wanted = measured(rows)
@@ -76,24 +70,21 @@ def with_cards(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 def list_films(catalog: Catalog, requests: DataFrame, size: int = API_PAGE_SIZE) -> FilmListing:
     """Search, order and page the films for each `(request_id, terms, ordering, page)`."""
-    asked = requests.select(
-        "request_id", "terms", "page", paging.known_ordering("ordering").alias("ordering")
-    )
-    matches = search_films(catalog, asked).select(
-        "request_id", "page", "ordering", "id", *paging.FILM_SORT_KEYS
-    )
-    paged = paging.paginate(matches, paging.requested_film_order(asked), size, ["request_id"])
-    shown = paging.requested_pages(paged, size).select(
-        "request_id", "position", "count", "total_pages", "prev", "next", "id"
-    )
-    stats = request_stats(requests, paged.select("request_id", "count").distinct(), size)
-    invalid = stats.where("NOT valid").select("request_id", "page", "total_pages")
-    return FilmListing(with_cards(materialize(shown), catalog), invalid)
-
-
-def list_rows(rows: DataFrame, matches: DataFrame, size: int = ADMIN_PAGE_SIZE) -> DataFrame:
+    asked = requests.select("request_id", "terms", "ordering")
+    asked = asked.withColumn("ordering", paging.known_ordering("ordering"))
+    keys = ["request_id", "ordering", "id", *paging.FILM_SORT_KEYS]
+    matches = search_films(catalog, asked).select(*keys)
+    pages = paging.requested_pages(matches, requests, paging.requested_sorting(asked), size)
+    cards = with_cards(materialize(pages.rows.drop("valid", "page_no")), catalog)
+    invalid = pages.stats.where("NOT valid").select("request_id", "page", "total_pages")
+    return FilmListing(cards, invalid)
+
+
+def list_rows(
+    rows: DataFrame, matches: DataFrame, requests: DataFrame, size: int = ADMIN_PAGE_SIZE
+) -> DataFrame:
     """The `rows` on each request's page of its `matches`, in the editors' order: id descending."""
-    keys = matches.select("request_id", "page", "id")
-    paged = paging.paginate(keys, [F.desc("id")], size, ["request_id"])
-    shown = paging.requested_pages(paged, size).select("request_id", "position", "count", "id")
-    return measured(shown).join(rows, "id").select("request_id", "position", "count", *rows.columns)
+    keys = matches.select("request_id", "id")
+    pages = paging.requested_pages(keys, requests, paging.descending_ids(), size)
+    place = ["request_id", "position", "count"]
+    return measured(pages.rows.select(*place, "id")).join(rows, "id").select(*place, *rows.columns)

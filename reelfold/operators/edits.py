@@ -17,7 +17,7 @@ from reelfold.functions.values import labels_where
 from reelfold.operators.patches import apply_winners, winning_values
 from reelfold.operators.quality import edit_reasons, edit_sets
 from reelfold.operators.relations import keyed
-from reelfold.plans.joins import flag_matches
+from reelfold.plans.joins import flag_matches, measured, skew_join
 from reelfold.plans.ordering import preceding_max
 from reelfold.plans.scratch import materialize
 from reelfold.schemas import LINKS, TABLES
@@ -57,7 +57,7 @@ class EditedTable(NamedTuple):
 
 def apply_edits(catalog: Catalog, edits: DataFrame, table: str) -> EditedTable:
     """Apply the edits of one table. A link may only be pointed at rows that `catalog` has."""
-    log = table_edits(edits, table)
+    log = measured(table_edits(edits, table))
     if table in LINKS:
         log = check_parents(log, {name: catalog[name] for name in ("film_work", LINKS[table])})
     judged = materialize(check_targets(log, catalog[table]))
@@ -95,13 +95,11 @@ def refuse_where(log: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
 
 def check_parents(log: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Refuse link edits that set a film, genre or person id which is not in `parents`."""
-    checked = log
     for table, rows in parents.items():
-        key = f"{table}_id"
-        flagged = flag_matches(checked, keyed(rows, table), "_found", sample_from=log)
-        unknown = f"array_contains(set_fields, '{key}') AND NOT _found"
-        checked = refuse_where(flagged, {f"{key}:unknown": unknown}).drop("_found")
-    return checked
+        flagged = flag_matches(log, keyed(rows, table), "_found")
+        unknown = f"array_contains(set_fields, '{table}_id') AND NOT _found"
+        log = measured(refuse_where(flagged, {f"{table}_id:unknown": unknown}).drop("_found"))
+    return log
 
 
 def check_targets(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -138,7 +136,7 @@ def net_change(stored: DataFrame, edits: DataFrame, table: str) -> TableChange:
         F.expr("max_by(submitted, if(op = 'insert', seq, NULL)) AS last_inserted"),
     )
     times = {name: F.coalesce("last_inserted", name) for name in _SET_ON_INSERT if name in columns}
-    surviving = folded.where("last_op != 'delete'").join(stored, "id", "left")
+    surviving = skew_join(folded.where("last_op != 'delete'"), stored, "id", "left", edits)
     rows = apply_winners(surviving, dict(zip(fields, fields)))
     rows = rows.withColumns({**times, "modified": F.col("last_saved")})
     return TableChange(edits.select("id").distinct(), rows.select(*columns))

@@ -79,7 +79,7 @@ def collaboration_distance(graph: CreditGraph, starts: DataFrame) -> DataFrame:
             films = join_films(levels[-1]).select("request_id", "film").distinct()
             people = join_people(films).select(*reached).distinct()
             # Edges run both ways, so a neighbour seen before is in one of the last two levels.
-            levels.append(materialize(_without(people, union_all(levels[-2:]))))
+            levels.append(materialize(people.join(union_all(levels[-2:]), reached, "left_anti")))
     distances = union_all(level.withColumn("distance", F.lit(at)) for at, level in enumerate(levels))
     return distances.join(graph.people, "person").select("request_id", "id", "distance")
 
@@ -110,9 +110,3 @@ def person_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85)
             if done % STEPS_PER_WRITE == 0 or done == iterations:
                 scores = materialize(scores)
     return scores.join(graph.people, "person").selectExpr("id", "count AS films", "score")
-
-
-def _without(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    # Not an anti join, which the optimizer would move below the deduplication of `rows`.
-    marked = rows.join(seen.withColumn("seen", F.lit(True)), rows.columns, "left")
-    return marked.where("seen IS NULL").drop("seen")

@@ -5,20 +5,60 @@ what the index accepts: declared keys, and values that are null or of their kind
 model is what the loader promises: UUIDs, and no null among names.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from reelfold.functions import json_values as json
+from reelfold.functions import json_values
+from reelfold.functions.json_values import as_string, elements, has_kind, members
 from reelfold.functions.values import is_uuid, labels_where, or_empty
 from reelfold.schemas import DOCUMENT, NAME_FIELDS, PEOPLE, PEOPLE_FIELDS
 
+Check = Callable[[Column], Column]
+
 _WORKING_COLUMNS = ("_id", "_source", "_fields")
+_TEXT = "(STRING|VOID)"
+
+
+def _of_kind(pattern: str) -> Check:
+    return lambda value: has_kind(value, pattern)
+
+
+def _is_name_list(value: Column) -> Column:
+    filled = F.forall(value.try_cast("array<string>"), F.isnotnull)
+    return has_kind(value, f"ARRAY<{_TEXT}>") & filled
+
+
+def _is_people_list(value: Column) -> Column:
+    def is_person(found: Column) -> Column:
+        name = found["name"]
+        return is_uuid(as_string(found["id"])) & (F.isnull(name) | has_kind(name, "STRING"))
+
+    everyone = F.forall(value.try_cast("array<map<string,variant>>"), is_person)
+    return F.coalesce(everyone, F.is_variant_null(value))
+
+
+# What a field must be if it is present, under each standard.
+_STRICT_SCHEMA: dict[str, Check] = {
+    **dict.fromkeys(("id", "title", "description"), _of_kind(_TEXT)),
+    "imdb_rating": json_values.is_numeric_or_null,
+    **dict.fromkeys(("genres", *NAME_FIELDS), _of_kind(f"VOID|ARRAY<{_TEXT}>")),
+    **dict.fromkeys(PEOPLE_FIELDS, _of_kind(rf"VOID|ARRAY<(VOID|OBJECT<(\w+: {_TEXT}(, )?)*>)>")),
+}
+_DOCUMENT_MODEL: dict[str, Check] = {
+    "title": _of_kind("STRING"),
+    "description": _of_kind(_TEXT),
+    "imdb_rating": json_values.is_numeric_or_null,
+    **dict.fromkeys(("genres", *NAME_FIELDS), _is_name_list),
+    **dict.fromkeys(PEOPLE_FIELDS, _is_people_list),
+}
 
 
 def parse_hits(lines: DataFrame, column: str = "hit") -> DataFrame:
     """Add `_id` and `_source` from JSON text. Both are null if the text is not a JSON object."""
-    parsed = lines.withColumn("_hit", json.members(json.parse(F.col(column))))
+    parsed = lines.withColumn("_hit", members(json_values.parse(F.col(column))))
     return parsed.selectExpr(*lines.columns, "_hit['_id'] AS _id", "_hit['_source'] AS _source")
 
 
@@ -32,17 +72,7 @@ def enforce_strict_schema(hits: DataFrame) -> DataFrame:
 
 def validate_documents(hits: DataFrame) -> DataFrame:
     """Add `reasons`, the fields that fail the document model; `valid`; and if so the `document`."""
-    checks = {
-        "title": json.is_string,
-        "description": lambda value: json.is_nothing(value) | json.is_string(value),
-        "imdb_rating": lambda value: json.is_nothing(value) | json.is_numeric(value),
-        **dict.fromkeys(("genres", *NAME_FIELDS), _is_name_list),
-        **dict.fromkeys(PEOPLE_FIELDS, _is_people_list),
-    }
-    failing = {"id": ~is_uuid(json.as_string(F.col("_id")))}
-    for name, passes in checks.items():
-        value = _field(name)
-        failing[name] = F.isnotnull(value) & ~passes(value)
+    failing = {"id": ~is_uuid(as_string(F.col("_id"))), **_failing(_DOCUMENT_MODEL)}
     reasons = F.when(F.isnull("_fields"), F.lit(["unreadable"])).otherwise(labels_where(failing))
     judged = _with_fields(hits).withColumn("reasons", reasons)
     return _with_document(judged.withColumn("valid", F.expr("size(reasons) = 0")), F.col("valid"))
@@ -52,9 +82,9 @@ def read_documents(hits: DataFrame) -> DataFrame:
     """Add the `document` of each hit that the strict schema accepts, else the `reason` why not."""
     reason = (
         F.when(F.isnull("_fields"), "unreadable")
-        .when(F.isnull(F.nullif(json.as_string(F.col("_id")), F.lit(""))), "no_id")
+        .when(F.coalesce(as_string(F.col("_id")), F.lit("")) == "", "no_id")
         .when(F.size(_undeclared_keys()) > 0, "undeclared_key")
-        .when(~_members_fit(F.col("_fields"), DOCUMENT), "wrong_kind")
+        .when(F.greatest(*_failing(_STRICT_SCHEMA).values()), "wrong_kind")
     )
     return _with_document(_with_fields(hits).withColumn("reason", reason), F.isnull("reason"))
 
@@ -67,56 +97,32 @@ def latest_documents(hits: DataFrame, order: str) -> DataFrame:
 
 
 def _with_fields(hits: DataFrame) -> DataFrame:
-    return hits.withColumn("_fields", json.members(F.col("_source")))
+    return hits.withColumn("_fields", members(F.col("_source")))
 
 
 def _field(name: str) -> Column:
     return F.expr(f"_fields['{name}']")
 
 
+def _failing(checks: Mapping[str, Check]) -> dict[str, Column]:
+    return {name: F.isnotnull(_field(name)) & ~checks[name](_field(name)) for name in checks}
+
+
 def _with_document(hits: DataFrame, usable: Column) -> DataFrame:
-    document = F.col("_source").try_cast(DOCUMENT).withField("id", F.col("_id").try_cast("string"))
-    return hits.withColumn("document", F.when(usable, document)).drop(*_WORKING_COLUMNS)
+    # In two steps, because `withField` evaluates its input once for every field.
+    cast = hits.withColumn("document", F.when(usable, F.col("_source").try_cast(DOCUMENT)))
+    document = F.col("document").withField("id", F.col("_id").try_cast("string"))
+    return cast.withColumn("document", document).drop(*_WORKING_COLUMNS)
 
 
 def _undeclared_keys() -> Column:
     def strangers(found: Column, declared: StructType) -> Column:
-        return or_empty(F.array_except(F.map_keys(found), F.lit(declared.names)))
+        return or_empty(F.filter(F.map_keys(found), lambda key: ~key.isin(declared.names)))
 
     def nested(name: str) -> Column:
-        people = or_empty(json.elements(_field(name)))
-        keys = F.transform(people, lambda one: strangers(json.members(one), PEOPLE.elementType))
+        people = or_empty(elements(_field(name)))
+        keys = F.transform(people, lambda one: strangers(members(one), PEOPLE.elementType))
         return F.transform(F.flatten(keys), lambda key: F.concat(F.lit(f"{name}."), key))
 
     found = F.concat(strangers(F.col("_fields"), DOCUMENT), *map(nested, PEOPLE_FIELDS))
     return F.sort_array(F.array_distinct(found))
-
-
-def _fits(value: Column, kind: DataType) -> Column:
-    """Whether a JSON value, and all inside it, is null or of its declared kind."""
-    if isinstance(kind, ArrayType):
-        right_kind = json.is_array_of(value, lambda item: _fits(item, kind.elementType))
-    elif isinstance(kind, StructType):
-        found = json.members(value)
-        right_kind = F.isnotnull(found) & _members_fit(found, kind)
-    else:
-        right_kind = json.is_numeric(value) if isinstance(kind, DoubleType) else json.is_string(value)
-    return json.is_nothing(value) | right_kind
-
-
-def _members_fit(found: Column, declared: StructType) -> Column:
-    verdicts = [_fits(F.element_at(found, field.name), field.dataType) for field in declared]
-    return F.array_min(F.array(*verdicts))
-
-
-def _is_name_list(value: Column) -> Column:
-    return json.is_array_of(value, json.is_string)
-
-
-def _is_people_list(value: Column) -> Column:
-    def is_person(person: Column) -> Column:
-        found = json.members(person)
-        name = found["name"]
-        return is_uuid(json.as_string(found["id"])) & (F.isnull(name) | json.is_string(name))
-
-    return json.is_nothing(value) | json.is_array_of(value, is_person)

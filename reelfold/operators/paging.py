@@ -1,16 +1,43 @@
 """Stable orders and numbered pages, at any depth and for any number of matches."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import Order, number_rows
+from reelfold.plans.scratch import materialize
 
 FILM_SORT_KEYS = ("title", "rating", "created")
+PAGE_STATS = ("count", "total_pages", "valid", "page_no", "prev", "next")
 
+# For each sort column, a whole number of limited range that never falls as the column rises.
+_FIRST_BYTES = "bigint(conv(hex(rpad(binary({}), 3, X'00')), 16, 10))"
+_BANDS = {
+    "id": _FIRST_BYTES.format("id"),
+    "title": _FIRST_BYTES.format("title"),
+    "rating": "if(rating IS NULL, 1002, floor(least(greatest(rating * 100, -1), 1001)))",
+    "created": "unix_seconds(created) DIV 86400",
+}
 
-def film_order(keys: Sequence[str]) -> list[Column]:
+
+class Sorting(NamedTuple):
+    """An `order` without ties, and a coarse `band` number that never falls along that order."""
+
+    order: Order
+    band: Column
+
+
+class Pages(NamedTuple):
+    """The `rows` on each requested page, and the `stats` of every request, valid or not."""
+
+    rows: DataFrame
+    stats: DataFrame
+
+
+def order_films(keys: Sequence[str]) -> list[Column]:
     """The sort order for keys like `-rating`. Unknown keys are ignored, and `id` breaks ties."""
     known = [key for key in keys if key.removeprefix("-") in FILM_SORT_KEYS]
     return [*[_directed(F.col(key.removeprefix("-")), key) for key in known], F.asc("id")]
@@ -25,32 +52,35 @@ def known_ordering(ordering: str) -> Column:
     )
 
 
-def requested_film_order(requests: DataFrame) -> list[Column]:
-    """One sort order that sorts the rows of each request by that request's known `ordering`.
+def requested_sorting(requests: DataFrame) -> Sorting:
+    """One sorting that puts the films of each request in that request's known `ordering`.
 
     It has a column for each pair of place and key in use, of which there are at most 18. In the
     rows of a request that does not use the pair, the column is null and so has no effect.
     """
     used = sorted(requests.select(F.posexplode("ordering")).distinct().collect())
-    values = [
-        (F.expr(f"if(get(ordering, {place}) = '{key}', {key.removeprefix('-')}, NULL)"), key)
+    order = [
+        _directed(F.expr(f"if(get(ordering, {place}) = '{key}', {key.lstrip('-')}, NULL)"), key)
         for place, key in used
     ]
-    return [*[_directed(value, key) for value, key in values], F.asc("id")]
+    leading = [key for place, key in used if place == 0]
+    bands = [F.when(F.get("ordering", 0) == key, _band(key)) for key in leading]
+    return Sorting([*order, F.asc("id")], F.coalesce(*bands, _band("id")))
 
 
-def paginate(rows: DataFrame, order: Order, size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add `page_no` and `position`, both from 1, and `count`, the rows in the listing."""
-    return number_rows(rows, by, order).selectExpr(
-        *rows.columns,
-        f"(row_no - 1) DIV {size} + 1 AS page_no",
-        f"CAST((row_no - 1) % {size} + 1 AS INT) AS position",
-        "group_rows AS count",
-    )
+def descending_ids() -> Sorting:
+    """The sorting of the editors' lists."""
+    return Sorting([F.desc("id")], _band("-id"))
+
+
+def paginate(rows: DataFrame, order: Order, size: int) -> DataFrame:
+    """Add every row's `page_no` and its `position` on that page, both from 1."""
+    numbered = number_rows(rows, [], order)
+    return numbered.selectExpr(*rows.columns, *_page_and_position("row_no", size))
 
 
-def page_stats(requests: DataFrame, size: int) -> DataFrame:
-    """From `count` and the text `page`, add `total_pages`, `valid`, `page_no`, `prev` and `next`.
+def page_stats(requests: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """`PAGE_STATS` for each `(request_id, page)`, given the `count` of those that have matches.
 
     No page means the first and `last` the last. An empty listing has one page.
     """
@@ -58,7 +88,10 @@ def page_stats(requests: DataFrame, size: int) -> DataFrame:
                      WHEN page = 'last' THEN total_pages
                      WHEN page RLIKE r'\A[0-9]+\z' THEN try_cast(page AS BIGINT) END"""
     return (
-        requests.selectExpr("*", f"greatest(1, (count + {size - 1}) DIV {size}) AS total_pages")
+        requests.select("request_id", "page")
+        .join(counts, "request_id", "left")
+        .fillna({"count": 0})
+        .selectExpr("*", f"greatest(1, (count + {size - 1}) DIV {size}) AS total_pages")
         .selectExpr("*", f"if({asked} BETWEEN 1 AND total_pages, {asked}, NULL) AS page_no")
         .selectExpr(
             "*",
@@ -69,10 +102,49 @@ def page_stats(requests: DataFrame, size: int) -> DataFrame:
     )
 
 
-def requested_pages(paged: DataFrame, size: int) -> DataFrame:
-    """The paginated rows that lie on their request's `page`, with that page's statistics."""
-    stats = page_stats(paged.withColumnRenamed("page_no", "_on_page"), size)
-    return stats.where("_on_page = page_no").drop("_on_page")
+def requested_pages(matches: DataFrame, requests: DataFrame, sorting: Sorting, size: int) -> Pages:
+    """The `id` and `position` of the matches on each request's page, with its `PAGE_STATS`.
+
+    The matches are not sorted as a whole. One pass counts them per band, which tells in which
+    bands a page lies and how many rows come before those. A second pass keeps only these bands.
+    """
+    banded = matches.withColumn("band", sorting.band)
+    listing = Window.partitionBy("request_id")
+    histogram = (
+        banded.groupBy("request_id", "band")
+        .agg(F.count("*").alias("in_band"))
+        .withColumn("through_band", F.sum("in_band").over(listing.orderBy("band")))
+        .withColumn("count", F.sum("in_band").over(listing))
+        .withColumn("skipped", F.expr("through_band - in_band"))
+    )
+    on_page = f"skipped < page_no * {size} AND through_band > (page_no - 1) * {size}"
+    # Each request also keeps its first band, or an empty row, to carry its statistics.
+    bands = materialize(
+        page_stats(requests, histogram, size)
+        .withColumn("on_page", F.expr(on_page))
+        .where("on_page OR nvl(skipped, 0) = 0")
+    )
+    wanted = bands.where("on_page").select("request_id", "band", "skipped", *PAGE_STATS)
+    near = materialize(skew_join(banded, wanted, ["request_id", "band"]))
+    rows = (
+        number_rows(near, ["request_id", "band"], sorting.order)
+        .withColumnRenamed("page_no", "asked")
+        .selectExpr("*", *_page_and_position("skipped + row_no", size))
+        .where("page_no = asked")
+    )
+    return Pages(
+        rows.select("request_id", "position", *PAGE_STATS, "id"),
+        bands.where("nvl(skipped, 0) = 0").select("request_id", "page", *PAGE_STATS),
+    )
+
+
+def _page_and_position(row_no: str, size: int) -> list[str]:
+    return [f"({row_no} - 1) DIV {size} + 1 page_no", f"int(({row_no} - 1) % {size} + 1) position"]
+
+
+def _band(key: str) -> Column:
+    band = F.expr(_BANDS[key.lstrip("-")])
+    return -band if key.startswith("-") else band
 
 
 def _directed(value: Column, key: str) -> Column:

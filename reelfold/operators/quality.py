@@ -118,8 +118,7 @@ def _orphans(catalog: Catalog) -> DataFrame:
         .dropna()
         .groupBy("key_value")
         .count()
-        .join(catalog[parent].selectExpr("id AS key_value", "true AS found"), "key_value", "left")
-        .where("found IS NULL")
+        .join(catalog[parent].selectExpr("id AS key_value"), "key_value", "left_anti")
         .selectExpr(
             "*",
             "'orphan' AS problem",

@@ -5,6 +5,7 @@ helpers here also cover the other cases, by salting the keys that a sample shows
 never force a broadcast: Spark broadcasts a side only if its size is below the session's limit.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -30,8 +31,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner already knows that `rows` is under the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", limit.lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -73,8 +75,13 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     keys = [on] if isinstance(on, str) else list(on)
-    sampled = rows if sample_from is None else sample_from
-    hot = [] if fits_broadcast(other) else hot_keys(sampled, keys)
+    if fits_broadcast(other):
+        return rows.join(other, keys, how)
+    if fits_broadcast(rows):
+        # Spark cannot broadcast the kept side of an outer join, but it can broadcast its keys.
+        needed = other if how == "inner" else other.join(rows.select(*keys), keys, "left_semi")
+        return rows.join(needed, keys, how)
+    hot = hot_keys(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(other, keys, how)
     salted = _scatter(rows, keys, hot).join(_replicate(other, keys, hot), [*keys, _SALT], how)

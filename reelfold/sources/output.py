@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from reelfold.plans.frames import concurrently
 from reelfold.plans.scratch import scratch_folder
-from reelfold.sources.stored import StoredTable, current_folders, next_folder
+from reelfold.sources.stored import StoredTable
+from reelfold.sources.versions import current_folders, next_folder
 
 
 class Output:

@@ -4,11 +4,11 @@ import gzip
 import http.client
 import json
 import sys
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from time import sleep
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -141,7 +141,7 @@ class SearchServer:
         wait = self.first_wait_seconds
         yield 1
         for attempt in range(2, self.attempts + 1):
-            time.sleep(wait)
+            sleep(wait)
             wait = min(2 * wait, self.longest_wait_seconds)
             yield attempt
         raise DeliveryError(f"The search server is unavailable after {self.attempts} attempts.")

@@ -1,9 +1,8 @@
 """Keyed Parquet tables that a job can write again after being stopped at any point.
 
-Nothing is overwritten. Each write goes to the next numbered folder, and counts once Spark has
-put its `_SUCCESS` marker there. A folder holds the whole table (`full`), the rows of one merge
-(`delta`), or everything merged since the last full write (`folded`). So a merge costs as much
-as the change and not as much as the table. A table has one writer at a time.
+A merge writes only the changed rows, to a folder of their own, and a read lays them over the last
+full write. So a merge costs as much as the change and not as much as the table. A table has one
+writer at a time.
 """
 
 from collections.abc import Sequence
@@ -12,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelfold import files
 from reelfold.plans.frames import empty_frame, union_all
 from reelfold.plans.joins import estimated_bytes
 from reelfold.schemas import BOOLEAN, LONG, struct
 from reelfold.sources.tables import SchemaMismatch, require_columns
+from reelfold.sources.versions import current_folders, folder_number, next_folder, numbered_folders
 
 MAX_DELTAS = 16
 # Rewriting the whole table pays once the merged rows reach this share of its size.
@@ -26,34 +25,6 @@ VERSION = "version"
 _DELETED = "_deleted"
 
 
-def next_folder(spark: SparkSession, path: str, kind: str = "full") -> str:
-    """The folder for the next write under `path`, after any that a stopped job left unfinished."""
-    last = max(map(_number, _numbered(spark, path)), default=0)
-    return f"{path}/{last + 1:010d}-{kind}"
-
-
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The finished folders that make up the table, oldest first. The first is a full one."""
-    current: list[str] = []
-    wanted = ("delta", "folded", "full")
-    for folder in reversed(_numbered(spark, path)):
-        if folder.endswith(wanted) and files.exists(spark, f"{folder}/_SUCCESS"):
-            current.insert(0, folder)
-            if folder.endswith("full"):
-                break
-            if folder.endswith("folded"):
-                wanted = ("full",)
-    return current
-
-
-def _numbered(spark: SparkSession, path: str) -> list[str]:
-    return [f"{path}/{name}" for name in files.children(spark, path) if name[:10].isdigit()]
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2][:10])
-
-
 class StoredTable:
     """A table at `path` with a strict schema and at most one row per key.
 
@@ -78,7 +49,7 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of the last finished write; 0 while the table is absent."""
-        return max(map(_number, current_folders(self.spark, self.path)), default=0)
+        return max(map(folder_number, current_folders(self.spark, self.path)), default=0)
 
     def read(self, notes: bool = False) -> DataFrame:
         """The current rows, unaffected by later writes.
@@ -131,8 +102,8 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Old folders that new readers no longer need, for a retention job to clear."""
         current, version = current_folders(self.spark, self.path), self.version
-        folders = _numbered(self.spark, self.path)
-        return [folder for folder in folders if folder not in current and _number(folder) < version]
+        folders = numbered_folders(self.spark, self.path)
+        return [folder for folder in folders if folder not in current and folder_number(folder) < version]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         if undeclared := sorted(set(rows.columns) - set(self._declared.names)):
@@ -142,7 +113,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         folder = next_folder(self.spark, self.path, kind)
-        values = {VERSION: _number(folder)} | {name: f"`{name}`" for name in rows.columns}
+        values = {VERSION: folder_number(folder)} | {name: f"`{name}`" for name in rows.columns}
         columns = [
             f"CAST({values.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
             for column in self._on_disk

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.schemas import CATALOG_TABLES, TABLES
+from reelfold.sources.versions import current_folders
 
 
 class SchemaMismatch(ValueError):
@@ -27,9 +28,24 @@ def require_columns(found: StructType, declared: StructType, table: str) -> None
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table lies: `<folder>/<name>.parquet`, which is one file or a folder of files.
+
+    To chain jobs, put their output folders in front, as in `edited,data`. The first of them in
+    which the table has been published is used instead.
+    """
+    *outputs, base = folder.split(",")
+    for output in outputs:
+        if published := current_folders(spark, f"{output}/{name}"):
+            if len(published) > 1:
+                raise ValueError(f"{output}/{name} has been merged into; read it as a StoredTable.")
+            return published[0]
+    return f"{base}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """An input table, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, folder, name))
 
 
 def stream_table(
@@ -40,7 +56,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when it is named by a pattern.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    parent, _, last = table_path(spark, folder, name).rpartition("/")
+    return reader.parquet(f"{parent}/{{{last}}}")
 
 
 def read_requests(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
@@ -62,7 +79,7 @@ class FolderSource:
     folder: str
 
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
-        found = spark.read.option("mergeSchema", True).parquet(f"{self.folder}/{name}.parquet")
+        found = spark.read.parquet(table_path(spark, self.folder, name), mergeSchema=True)
         require_columns(found.schema, TABLES[name], name)
         return found.select(*TABLES[name].names)
 

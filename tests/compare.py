@@ -31,7 +31,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{name}.parquet"
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -9,6 +9,17 @@ from reelfold.session import build_session
 from tests import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="run every job on four kinds of input")
+
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        thorough = metafunc.config.getoption("thorough", default=False)
+        kinds = ["rough", "supplied", "empty", "as_if_large"] if thorough else ["rough"]
+        metafunc.parametrize("tables", kinds, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -68,10 +79,14 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 4)
 
 
-@pytest.fixture(params=["supplied", "rough"])
-def tables(request, data_dir, rough_dir) -> str:
-    """The smallest supplied tables, and then the rough ones treated as if they were large."""
+@pytest.fixture
+def tables(request, data_dir, rough_dir, tmp_path) -> str:
+    """A folder of input tables: the rough ones, and under `--thorough` three more kinds."""
     if request.param == "supplied":
         return data_dir("sf0.001")
-    request.getfixturevalue("as_if_large")
+    if request.param == "empty":
+        return made_up.write_tables(tmp_path / "empty")
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")
+        return made_up.write_tables(tmp_path / "rough", **made_up.rough_tables(seed=2))
     return rough_dir

@@ -62,10 +62,10 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all input tables into `folder`. Those not given are empty."""
+def write_tables(folder: Path, without: str | None = None, **rows: list[dict]) -> str:
+    """Write all input tables but `without` into `folder`. Those not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in TABLES:
+    for name in TABLES.keys() - {without}:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
