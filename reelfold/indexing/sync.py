@@ -72,11 +72,13 @@ def sync_linked(
     marks = next_cursors(catalog, {feed: cursors[feed]})
     if not marks:
         return WriteCounts()
-    linked = films_linked_to(catalog, feed, changed_since(catalog[feed], cursors[feed], marks[feed]))
+    changed = changed_since(catalog[feed], cursors[feed], marks[feed])
+    linked = films_linked_to(catalog, feed, changed)
     affected = materialize(catalog.film_work.select("id").join(linked, "id", "left_semi"))
     stored = materialize(index.read().join(affected, "id", "left_semi"))
     patches = validate_ids(PATCH_BUILDERS[feed](only_films(catalog, stored.select("id"))))
-    written = index.write_documents(_overlay(stored, patches.withColumn("action", F.lit("patched"))))
+    patched = _overlay(stored, patches).withColumn("action", F.lit("patched"))
+    written = index.write_documents(patched)
     unindexed.merge(affected.join(stored, "id", "left_anti"))
     cursors.save(marks)
     return written
@@ -114,7 +116,7 @@ def sync_links(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
 def sync_all(
     catalog: Catalog, index: DocumentIndex, cursors: CursorStore, batch_size: int | None = None
 ) -> WriteCounts:
-    """Apply the film, genre and person feeds together, rebuilding each stale document once per step."""
+    """Apply the film, genre and person feeds together, so a step rebuilds a document only once."""
     written = WriteCounts()
     for marks in batch_cursors(catalog, {feed: cursors[feed] for feed in FEEDS}, batch_size):
         changed = {feed: changed_since(catalog[feed], cursors[feed], marks[feed]) for feed in marks}

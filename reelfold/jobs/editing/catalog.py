@@ -114,6 +114,6 @@ def _publish(edited: dict[str, EditedTable], films: DataFrame, out: Output) -> d
 
 def _stack_links(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
     return union_all(
-        tables[name].withColumnRenamed(f"{other}_id", "other_id").withColumn(name_column, F.lit(name))
+        tables[name].selectExpr("*", f"{other}_id AS other_id", f"'{name}' AS {name_column}")
         for name, other in LINKS.items()
     )

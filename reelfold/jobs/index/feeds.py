@@ -17,7 +17,7 @@ from reelfold.sources.tables import read_catalog, read_table
 def changed_since(
     spark: SparkSession, data_dir: str, since: Cursor = LAST_SYNCED, look_back_minutes: int = 60
 ) -> DataFrame:
-    """The rows changed since a little before the cursor. `past_cursor` is false for those extras."""
+    """The rows changed since a little before the cursor, and whether each is `past_cursor`."""
     look_back = timedelta(minutes=look_back_minutes)
     rows = changes.changed_since(union_all(_feeds(spark, data_dir)), since, look_back=look_back)
     return rows.withColumn("past_cursor", since.precedes())

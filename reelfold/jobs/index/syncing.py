@@ -53,7 +53,8 @@ def sync_links(
     out = Output(spark, out_dir)
     index = adopt_index(out, data_dir)
     sync.sync_links(read_catalog(spark, data_dir), index, open_cursors(out, since))
-    flags = [f"contains(action, '{part}') IS TRUE AS {part}_patched" for part in ("genres", "people")]
+    parts = ("genres", "people")
+    flags = [f"contains(action, '{part}') IS TRUE AS {part}_patched" for part in parts]
     return index.read(notes=True).selectExpr(*DOCUMENT.names, *flags)
 
 
@@ -92,7 +93,7 @@ def patch_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def renames_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the renames of genres and people in the edit log, and store the documents they touch."""
+    """Apply the edit log's renames of genres and people, and store the documents they touch."""
     out = Output(spark, out_dir)
     catalog, edits = read_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits")
     renames = {name: upkeep.rename_rows(catalog[name], edits, name) for name in ("genre", "person")}

@@ -54,7 +54,8 @@ def restore_array_dump(
         dump_dir = out.new_version("dump")
         dumps.dump_arrays(read_table(spark, data_dir, "movies_index"), dump_dir)
     index = open_index(out)
-    _restore(hits.read_documents(dumps.read_arrays(spark, dump_dir)), "origin", index, out, notes=[])
+    judged = hits.read_documents(dumps.read_arrays(spark, dump_dir))
+    _restore(judged, "origin", index, out, notes=[])
     return index.read()
 
 
@@ -138,8 +139,8 @@ def _restore(
     judged: DataFrame, order: str, index: DocumentIndex, out: Output, notes: list[str]
 ) -> None:
     """Quarantine the refused hits, store the last of the others per id, and report both counts."""
-    sorted_out = out.publish_verdicts("hits", judged, F.isnull("reason"))
-    latest = hits.latest_documents(sorted_out.where("verdict = 'accepted'"), order)
+    parted = out.publish_verdicts("hits", judged, F.isnull("reason"))
+    latest = hits.latest_documents(parted.where("verdict = 'accepted'"), order)
     index.merge(latest.selectExpr(*DOCUMENT.names, "'restored' AS action", *notes))
-    counts = sorted_out.selectExpr("count_if(reason IS NULL) AS restored", "count(reason) AS failed")
+    counts = parted.selectExpr("count_if(isnull(reason)) AS restored", "count(reason) AS failed")
     log.info("%d hits restored, %d failed", *out.publish("report", counts).first())

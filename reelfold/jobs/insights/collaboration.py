@@ -27,7 +27,7 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of people who work mostly with each other, and how much of their work stays inside."""
+    """Circles of people who work mostly with each other, and how much of that work is inside."""
     found = find_communities(_credit_graph(spark, data_dir))
     log.info("The circles have a modularity of %.3f", found.modularity)
     return found.members

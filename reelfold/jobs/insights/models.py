@@ -1,4 +1,4 @@
-"""Training models on the catalogue. A predictor writes its test result and a baseline as `report`."""
+"""Training models on the catalogue. A predictor writes its test score and baseline as `report`."""
 
 import logging
 

@@ -52,4 +52,5 @@ def _fit_and_predict(train: DataFrame, films: DataFrame) -> tuple[str, DataFrame
         smoothing=SMOOTHING, weightCol="weight", probabilityCol="", rawPredictionCol=""
     ).fit(vocabulary.transform(names.transform(examples)))
     scored = classifier.transform(vocabulary.transform(films))
-    return commonest, scored.withColumn("genre", F.get(F.lit(names.labels), F.expr("int(prediction)")))
+    name = F.get(F.lit(names.labels), F.col("prediction").cast("int"))
+    return commonest, scored.withColumn("genre", name)

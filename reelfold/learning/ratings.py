@@ -55,14 +55,15 @@ def _add_track_records(expected: DataFrame, credits: DataFrame) -> DataFrame:
     People are too many to be columns of a regression, so their effects are kept as a table. A
     training film is left out of its own people's records, or the weight would be overrated.
     """
-    films = expected.withColumn("surprise", F.expr("if(split = 'train', rating - prediction, NULL)"))
+    films = expected.selectExpr("*", "if(split = 'train', rating - prediction, NULL) AS surprise")
     pairs = credits.selectExpr("film_work_id AS id", "person_id")
     teams = materialize(skew_join(pairs, films.select("id", "surprise"), "id").distinct())
     careers = teams.groupBy("person_id").agg(
         F.expr("nvl(sum(surprise), 0) AS total"), F.count("surprise").alias("made")
     )
     others = f"(total - nvl(surprise, 0)) / (made - int(surprise IS NOT NULL) + {PRIOR_FILMS})"
-    records = skew_join(teams, careers, "person_id").groupBy("id").agg(F.expr(f"avg({others}) record"))
+    record = F.expr(f"avg({others}) AS record")
+    records = skew_join(teams, careers, "person_id").groupBy("id").agg(record)
     scored = materialize(films.join(records, "id", "left").fillna({"record": 0.0}))
     (weight,) = scored.agg(F.expr("nvl(regr_slope(surprise, record), 0)")).first()
     corrected = f"prediction + {max(weight, 0.0)!r}D * record"

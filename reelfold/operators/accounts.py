@@ -84,7 +84,7 @@ def decide_logins(accounts: DataFrame, profiles: DataFrame) -> Logins:
 
 
 def judge_imports(users: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `outcome` of each distinct `(seq, email, is_superuser)` row, and a `user_id` if created."""
+    """The `outcome` of each distinct `(seq, email, is_superuser)`, with a `user_id` if created."""
     listed = rows.select("seq", normalize_email(F.col("email")).alias("email"), "is_superuser")
     firsts = listed.groupBy("email").agg(F.min("seq").alias("first_seq"))
     emails = flag_matches(firsts, users.select("email"), "taken", sample_from=users)

@@ -48,7 +48,7 @@ def backlog(catalog: Catalog, cursors: Mapping[str, Cursor]) -> DataFrame:
 
 
 def high_water_marks(feeds: DataFrame, cursor: Cursor = BEGINNING) -> DataFrame:
-    """The last `(modified, id)` of each feed with rows, and how many are `pending` after `cursor`."""
+    """The last `(modified, id)` of each feed with rows, and the rows `pending` after `cursor`."""
     marks = feeds.groupBy("feed").agg(
         F.max(F.struct("modified", "id")).alias("mark"),
         F.count_if(cursor.precedes()).alias("pending"),
@@ -110,15 +110,16 @@ def affected_films(catalog: Catalog, cursor: Cursor) -> DataFrame:
         links = catalog[link_table].selectExpr("film_work_id AS id", key)
         changed = keyed(changed_since(catalog[table], cursor), table)
         causes = skew_join(links, changed, key, "left_semi").groupBy("id")
-        films = films.join(causes.agg(F.count_distinct(key).alias(f"changed_{table}s")), "id", "left")
+        counts = causes.agg(F.count_distinct(key).alias(f"changed_{table}s"))
+        films = films.join(counts, "id", "left")
     return films.fillna(0).where("film_changed OR changed_genres > 0 OR changed_persons > 0")
 
 
 def change_fanout(catalog: Catalog, documents: DataFrame) -> DataFrame:
     """For each genre and person, the links, films and stored documents that an edit would touch."""
     stored = documents.selectExpr("id", "true AS has_document")
-    films = keyed(
-        catalog.film_work.join(stored, "id", "left"), "film_work", "true AS has_film", "has_document"
+    films = catalog.film_work.join(stored, "id", "left").selectExpr(
+        "id AS film_work_id", "true AS has_film", "has_document"
     )
     fanouts = []
     for link_table, table in LINKS.items():

@@ -66,7 +66,8 @@ def find_communities(graph: CreditGraph, min_gain: float = 0.02) -> Communities:
 
     counted = best.selectExpr("person", "label", "degree AS films", "inside AS films_inside")
     members = name_groups(graph.people, counted, "community").fillna(0)
-    return Communities(members.select("id", "community", "people", "films", "films_inside"), quality)
+    columns = ["id", "community", "people", "films", "films_inside"]
+    return Communities(members.select(*columns), quality)
 
 
 def _choose_circles(join_edges: EdgeJoin, fixed: DataFrame, side: str, total: int) -> DataFrame:
@@ -118,6 +119,8 @@ def _merges(
         target,
         a < b OR (a = b AND label < target) AS is_larger)"""
     best = ties.groupBy("label").agg(F.expr(f"max({option}) AS best"))
-    hooks = materialize(best.where("best.gain > 0 AND best.is_larger").select("label", "best.target"))
+    joining = best.where("best.gain > 0 AND best.is_larger")
+    hooks = materialize(joining.select("label", "best.target"))
     onward = hooks.selectExpr("label AS target", "target AS onward")
-    return skew_join(hooks, onward, "target", "left").selectExpr("label", "nvl(onward, target) target")
+    chained = skew_join(hooks, onward, "target", "left")
+    return chained.selectExpr("label", "coalesce(onward, target) AS target")

@@ -18,7 +18,8 @@ def index_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     both = stored.selectExpr("id", f"{content} AS stored").join(
         fresh.selectExpr("id", f"{content} AS fresh"), "id", "full"
     )
-    status = "CASE WHEN stored IS NULL THEN 'missing' WHEN fresh IS NULL THEN 'orphan' ELSE 'stale' END"
+    status = """CASE WHEN stored IS NULL THEN 'missing'
+                     WHEN fresh IS NULL THEN 'orphan' ELSE 'stale' END"""
     differs = {
         field.name: F.expr(f"status = 'stale' AND NOT stored.{field.name} <=> fresh.{field.name}")
         for field in fields

@@ -54,7 +54,8 @@ def sort_documents(documents: DataFrame, key: str, k: int = 100) -> DataFrame:
     direction = F.desc_nulls_last if key.startswith("-") else F.asc_nulls_last
     order = [direction(key.removeprefix("-")), "id"]
     first = documents.orderBy(*order).limit(k).withColumn("sort_key", F.lit(key))
-    return first.withColumn("rank", F.row_number().over(Window.partitionBy("sort_key").orderBy(*order)))
+    rank = F.row_number().over(Window.partitionBy("sort_key").orderBy(*order))
+    return first.withColumn("rank", rank)
 
 
 def title_suggestions(documents: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
@@ -91,7 +92,7 @@ def fuzzy_title_search(documents: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr("*", "least(2, length(sought) DIV (allowed + 1)) AS width")
         .selectExpr("*", "explode(sequence(1, 1 + allowed * width, width)) AS start")
         .selectExpr("*", "substr(sought, start, width) AS piece")
-        .selectExpr("*", "explode(sequence(greatest(1, start - allowed), start + allowed)) AS place")
+        .selectExpr("*", "explode(sequence(start - allowed, start + allowed)) AS place")
         .selectExpr("*", "explode(sequence(-allowed, allowed)) AS growth")
         .selectExpr(
             "request_id",

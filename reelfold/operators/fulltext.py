@@ -55,7 +55,8 @@ def related_documents(term_table: DataFrame, requests: DataFrame, k: int = 10) -
 
     `term_table` should hold one field. Only documents that share a term with a target are scored.
     """
-    weights = materialize(term_table.selectExpr("id", "term", "tf * ln(1 + field_docs / df) weight"))
+    weight = "tf * ln(1 + field_docs / df) AS weight"
+    weights = materialize(term_table.selectExpr("id", "term", weight))
     norms = weights.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     asked = requests.selectExpr("request_id", "target_id AS id")
     own_weights = weights.join(asked, "id")

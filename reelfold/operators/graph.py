@@ -45,7 +45,8 @@ def credit_graph(catalog: Catalog) -> CreditGraph:
     edges = credits = catalog.person_film_work.select("person_id", "film_work_id")
     for table, node in (("person", "person"), ("film_work", "film")):
         key = f"{table}_id"
-        edges = skew_join(edges, keyed(nodes[table], table, node), key, sample_from=credits).drop(key)
+        numbered = keyed(nodes[table], table, node)
+        edges = skew_join(edges, numbered, key, sample_from=credits).drop(key)
     return CreditGraph(nodes["person"], materialize(edges.distinct()))
 
 
@@ -80,7 +81,7 @@ def collaboration_distance(graph: CreditGraph, starts: DataFrame) -> DataFrame:
             people = join_people(films).select(*reached).distinct()
             # Edges run both ways, so a neighbour seen before is in one of the last two levels.
             levels.append(materialize(people.join(union_all(levels[-2:]), reached, "left_anti")))
-    distances = union_all(level.withColumn("distance", F.lit(at)) for at, level in enumerate(levels))
+    distances = union_all(rows.withColumn("distance", F.lit(at)) for at, rows in enumerate(levels))
     return distances.join(graph.people, "person").select("request_id", "id", "distance")
 
 

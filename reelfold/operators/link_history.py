@@ -60,14 +60,17 @@ def replay_links(
 ) -> LinkHistory:
     """Judge the edits in `log` against the links and parents as they are at each edit."""
     parents = ("film_work", LINKS[link_table])
-    checked = materialize(_check_parents(log, events, {name: final_parents[name] for name in parents}))
+    finals = {name: final_parents[name] for name in parents}
+    checked = materialize(_check_parents(log, events, finals))
     sound = accepted(checked)
 
     # Stored links are followed step by step only if an edit or a genre list can reach them.
     marked = flag_matches(stored, sound.select("id").distinct(), "edited")
-    marked = flag_matches(marked, _subjects(events, "assign", "list", "film_work"), "listed", stored)
+    listed = _subjects(events, "assign", "list", "film_work")
+    marked = flag_matches(marked, listed, "listed", sample_from=stored)
     for name in parents:
-        marked = flag_matches(marked, _subjects(events, "delete", name, name), f"{name}_gone", stored)
+        deleted = _subjects(events, "delete", name, name)
+        marked = flag_matches(marked, deleted, f"{name}_gone", sample_from=stored)
     reached = materialize(marked.where(f"edited OR listed OR film_work_gone OR {parents[1]}_gone"))
     openings = reached.where("edited OR listed").select(
         *stored.columns, F.lit(BEFORE_LOG).alias("seq"), F.lit("insert").alias("op")
@@ -118,8 +121,9 @@ def _settle(pending: DataFrame, link_table: str, events: DataFrame) -> tuple[Dat
     """
     pair = ["film_work_id", f"{LINKS[link_table]}_id"]
     latest = {
-        f"last_{key}": F.expr(
-            f"if(size(reasons) = 0 AND array_contains(set_fields, '{key}'), struct(seq, {key}), NULL)"
+        f"last_{key}": F.when(
+            F.expr(f"size(reasons) = 0 AND array_contains(set_fields, '{key}')"),
+            F.struct("seq", key),
         )
         for key in pair
     }
@@ -162,7 +166,7 @@ def _check_parents(log: DataFrame, events: DataFrame, finals: Mapping[str, DataF
         )
         for name, rows in finals.items()
     )
-    # A row exists now if it is next deleted, or if nothing happens to it and it is there at the end.
+    # A row exists now if its next event is a delete, or if it has none and is there at the end.
     exists = """CASE WHEN next_insert IS NOT NULL THEN (next_end.seq < next_insert) IS TRUE
                      ELSE next_end IS NOT NULL OR survives END"""
     unknown = (
@@ -177,7 +181,8 @@ def _check_parents(log: DataFrame, events: DataFrame, finals: Mapping[str, DataF
 
 def _with_end(pairs: DataFrame, link_table: str, events: DataFrame) -> DataFrame:
     """Add `ends`: the first event after `since` that would remove a link between the pair."""
-    keys = [F.concat_ws("/", F.lit(name), f"{name}_id") for name in ("film_work", LINKS[link_table])]
+    parents = ("film_work", LINKS[link_table])
+    keys = [F.concat_ws("/", F.lit(name), f"{name}_id") for name in parents]
     if link_table == "genre_film_work":
         film_list = F.concat_ws("/", F.lit("list"), "film_work_id")
         keys += [film_list, F.concat_ws("/", film_list, "genre_id")]
@@ -206,4 +211,5 @@ def _subjects(events: DataFrame, event: str, prefix: str, table: str) -> DataFra
 
 
 def _setting_all(inserts: DataFrame, link_table: str) -> DataFrame:
-    return inserts.withColumn("set_fields", F.lit(list(EDITABLE_FIELDS[link_table]))).drop("created")
+    every_field = F.lit(list(EDITABLE_FIELDS[link_table]))
+    return inserts.withColumn("set_fields", every_field).drop("created")

@@ -26,7 +26,7 @@ def missed_changes(notices: DataFrame) -> DataFrame:
 
 
 def sync_lag(notices: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Daily percentiles of the delivery delay per feed, off by `1 / accuracy` of the ranks at most."""
+    """Daily percentiles of each feed's delivery delay, off by at most `1 / accuracy` in rank."""
     delay = micros_between("modified", "arrived")
     quantiles = [percent / 100 for percent in LAG_PERCENTILES]
     days = (

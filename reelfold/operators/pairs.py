@@ -57,7 +57,8 @@ def frequent_collaborators(catalog: Catalog) -> DataFrame:
     )
     return (
         flag_matches(candidates, work, "shares_largest")
-        .selectExpr("director_id", "actor_id", "count + int(shares_largest) films", "director_films")
+        .withColumn("films", F.expr("count + int(shares_largest)"))
+        .select("director_id", "actor_id", "films", "director_films")
         .where("films >= 2")
     )
 

@@ -51,9 +51,7 @@ def replay_edits(catalog: Catalog, edits: DataFrame) -> Replay:
 
     applied = {table: edit_log.accepted(rows) for table, rows in judged.items()}
     changes = {table: edit_log.net_change(catalog[table], applied[table], table) for table in FEEDS}
-    finals = concurrently(
-        spark, lambda table: materialize(changes[table].applied_to(catalog[table]).select("id")), FEEDS
-    )
+    finals = {table: changes[table].applied_to(catalog[table]) for table in FEEDS}
     assignments = applied["film_work"].where("genre_ids IS NOT NULL")
     assignments = assignments.selectExpr("seq", "submitted", "id AS film_work_id", "genre_ids")
     events = link_history.parent_events(union_all(applied.values()), assignments)
@@ -96,7 +94,8 @@ def _genre_lists(edits: DataFrame, genres: DataFrame, genre_edits: DataFrame) ->
         .unionByName(renames.selectExpr("id", "seq", "if(op = 'delete', NULL, name) AS name"))
         .withColumn("naming", F.monotonically_increasing_id())
     )
-    moves = preceding_max(namings, ["id"], ["seq"], old=F.struct("seq", "name", "naming")).selectExpr(
+    renamings = preceding_max(namings, ["id"], ["seq"], old=F.struct("seq", "name", "naming"))
+    moves = renamings.selectExpr(
         "seq", "stack(2, name, 1, naming, old.name, -1, -old.naming) AS (name, step, naming_step)"
     )
     entries = (
@@ -115,7 +114,8 @@ def _genre_lists(edits: DataFrame, genres: DataFrame, genre_edits: DataFrame) ->
         holders=F.col("step"),
         naming=F.col("naming_step"),
     )
-    asked = timeline.where("step IS NULL").withColumn("holders", F.expr("nvl2(item, holders, NULL)"))
+    asked = timeline.where("step IS NULL")
+    asked = asked.withColumn("holders", F.expr("if(item IS NULL, NULL, holders)"))
     return materialize(
         skew_join(asked, namings.select("naming", "id"), "naming", "left")
         .groupBy("seq", "no_list")

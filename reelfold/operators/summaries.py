@@ -97,7 +97,9 @@ def people_per_genre(catalog: Catalog, precision_bits: int = 15) -> DataFrame:
     listed = credits.where(F.col("role").isin(*ROLES))
     hashed = listed.select("film_work_id", "role", F.xxhash64("person_id").alias("person"))
     estimates = (
-        skew_join(hashed, links, "film_work_id").groupBy("genre_id", "role").agg(people.alias("people"))
+        skew_join(hashed, links, "film_work_id")
+        .groupBy("genre_id", "role")
+        .agg(people.alias("people"))
     )
     named = estimates.join(labels(catalog, "genre"), "genre_id")
     return named.select("genre_id", "role", "name", "people")

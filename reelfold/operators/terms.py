@@ -69,7 +69,8 @@ def term_frequencies(
     term_counts = measured(kept.groupBy("field", "term").agg(F.count("*").alias("df")))
     # `field_counts` has one row for each of `fields`.
     table = skew_join(kept, term_counts, ["field", "term"]).join(F.broadcast(field_counts), "field")
-    return table.select("field", "term", "id", "tf", "field_length", "df", "field_docs", "mean_length")
+    counts = ["tf", "field_length", "df", "field_docs", "mean_length"]
+    return table.select("field", "term", "id", *counts)
 
 
 def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataFrame:

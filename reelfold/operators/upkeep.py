@@ -125,7 +125,8 @@ def delete_cascade(catalog: Catalog, deletes: DataFrame) -> Deletion:
     parts = [entities]
     for link_table, table in LINKS.items():
         stored = catalog[link_table].select("id", "film_work_id", f"{table}_id")
-        links = stored.join(ids_in(named, link_table).selectExpr("id", "'direct' cause"), "id", "left")
+        direct = ids_in(named, link_table).withColumn("cause", F.lit("direct"))
+        links = stored.join(direct, "id", "left")
         for parent in ("film_work", table):
             gone = keyed(ids_in(entities, parent), parent)
             links = flag_matches(links, gone, f"{parent}_gone", sample_from=stored)
@@ -167,7 +168,8 @@ def duplicate_persons(catalog: Catalog) -> DataFrame:
     Two rows are one person if their names agree but for case and spacing and they are credited
     on the same film, or if a chain of such pairs joins them. The oldest row survives.
     """
-    names = keyed(catalog.person, "person", "trim(regexp_replace(lower(full_name), ' +', ' ')) name")
+    match_name = "trim(regexp_replace(lower(full_name), ' +', ' ')) AS name"
+    names = keyed(catalog.person, "person", match_name)
     credits = catalog.person_film_work.select("film_work_id", "person_id")
     named = materialize(skew_join(credits, names.where("name != ''"), "person_id"))
     # Tying each namesake on a film to the first of them connects them without listing pairs.

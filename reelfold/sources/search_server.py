@@ -94,7 +94,7 @@ class SearchServer:
                 yield pa.RecordBatch.from_pylist(self._send(request), _RECEIPT)
 
         spread = actions.repartition(connections, "id") if connections else actions
-        return spread.mapInArrow(send_partition, "id string, status int, attempts int, error string")
+        return spread.mapInArrow(send_partition, _RECEIPT_COLUMNS)
 
     def _requests(self, actions: Iterable[Action]) -> Iterator[list[Action]]:
         request: list[Action] = []
@@ -125,7 +125,9 @@ class SearchServer:
                     pending.append((key, lines))
                     continue
                 error = json.dumps(result["error"]) if "error" in result else None
-                receipts.append(dict(id=key, status=result["status"], attempts=attempt, error=error))
+                receipts.append(
+                    {"id": key, "status": result["status"], "attempts": attempt, "error": error}
+                )
             if not pending:
                 break
         return receipts

@@ -103,7 +103,7 @@ class StoredTable:
         """Old folders that new readers no longer need, for a retention job to clear."""
         current, version = current_folders(self.spark, self.path), self.version
         folders = numbered_folders(self.spark, self.path)
-        return [folder for folder in folders if folder not in current and folder_number(folder) < version]
+        return [old for old in folders if old not in current and folder_number(old) < version]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         if undeclared := sorted(set(rows.columns) - set(self._declared.names)):

@@ -66,7 +66,7 @@ def patch_stream(
         f"new_{field}": F.expr(f"if(new_{field}.seq < {field}_seq, NULL, new_{field})")
         for field in _PATCHED
     }
-    advanced = {f"{field}_seq": F.greatest(f"new_{field}.seq", f"{field}_seq") for field in _PATCHED}
+    advanced = {seq: F.greatest(f"new_{field}.seq", seq) for field, seq in zip(_PATCHED, seqs)}
 
     def merge(batch: DataFrame) -> None:
         documents = index.read()

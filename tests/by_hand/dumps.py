@@ -40,7 +40,8 @@ def list_of(value, accepts):
 
 def meets_model(name, value):
     def is_person(one):
-        return isinstance(one, dict) and is_uuid(one.get("id")) and isinstance(one.get("name", ""), str)
+        has_id = isinstance(one, dict) and is_uuid(one.get("id"))
+        return has_id and isinstance(one.get("name", ""), str)
 
     if name in PEOPLE_FIELDS:
         return value is None or list_of(value, is_person)

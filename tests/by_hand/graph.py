@@ -52,4 +52,5 @@ def person_rank(folder):
             node: 0.15 / len(around) + 0.85 * sum(scores[n] / len(around[n]) for n in others)
             for node, others in around.items()
         }
-    return [dict(id=key, films=len(around[key]), score=scores[key]) for key in people & around.keys()]
+    for key in people & around.keys():
+        yield dict(id=key, films=len(around[key]), score=scores[key])

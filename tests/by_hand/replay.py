@@ -71,7 +71,8 @@ def assign_genres(tables, edit):
         lambda link: link["film_work_id"] == film and link["genre_id"] not in wanted,
     )
     links = tables["genre_film_work"]
-    for genre in wanted - {link["genre_id"] for link in links.values() if link["film_work_id"] == film}:
+    held = {link["genre_id"] for link in links.values() if link["film_work_id"] == film}
+    for genre in wanted - held:
         link = dict(id=None, film_work_id=film, genre_id=genre, created=edit["submitted"])
         links[edit["seq"], genre] = link
     return True

@@ -43,7 +43,8 @@ def analyze_text(folder):
         for field in TEXT_FIELDS:
             for item, text in enumerate(texts(document, field)):
                 for position, term in positioned(text).items():
-                    yield dict(id=document["id"], field=field, item=item, position=position, term=term)
+                    place = dict(field=field, item=item, position=position)
+                    yield dict(id=document["id"], term=term, **place)
 
 
 def field_bags(documents, field):
@@ -136,7 +137,8 @@ def search_facets(folder):
         for name, ratings in facets.items():
             known = [rating for rating in ratings if rating is not None]
             mean = fmean(known) if known else None
-            yield dict(request_id=request["request_id"], genre=name, hits=len(ratings), mean_rating=mean)
+            facet = dict(genre=name, hits=len(ratings), mean_rating=mean)
+            yield dict(request_id=request["request_id"], **facet)
 
 
 def phrase_search(folder):
@@ -162,7 +164,10 @@ def match_nested(folder):
             count = sum(
                 person is not None
                 and request["target_id"] in (None, person["id"])
-                and (request["query_text"] is None or bool(bag(request["query_text"]) & bag(person["name"])))
+                and (
+                    request["query_text"] is None
+                    or bool(bag(request["query_text"]) & bag(person["name"]))
+                )
                 for person in document[f"{request['role']}s"] or []
             )
             if count:
@@ -199,7 +204,8 @@ def update_term_index(folder):
             for field in ("title", "description"):
                 old, new = bag(stored[film["id"]][field]), bag(film[field])
                 for term in (old - new) + (new - old):
-                    yield dict(id=film["id"], field=field, term=term, old_tf=old[term], new_tf=new[term])
+                    counts = dict(old_tf=old[term], new_tf=new[term])
+                    yield dict(id=film["id"], field=field, term=term, **counts)
 
 
 def stream_search_alerts(folder):

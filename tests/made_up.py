@@ -32,7 +32,7 @@ def film(number: int, title: str = "Film", modified: datetime = OLD, **values) -
 
 
 def genre(number: int, name: str, modified: datetime = OLD) -> dict:
-    return {"id": uid(number), "name": name, "description": "", "created": OLD, "modified": modified}
+    return dict(id=uid(number), name=name, description="", created=OLD, modified=modified)
 
 
 def person(number: int, name: str = "Someone", modified: datetime = OLD, **values) -> dict:
@@ -217,7 +217,9 @@ class _Rough(random.Random):
     def edit(self) -> dict:
         table = self.choice([*CATALOG_TABLES, "film_work"])
         values = {
-            "title": self.choice([f"A {self.text()}"] * 8 + [None, "  ", "\t", "🎬" * 255, "x" * 256]),
+            "title": self.choice(
+                [f"A {self.text()}"] * 8 + [None, "  ", "\t", "🎬" * 255, "x" * 256]
+            ),
             "description": self.maybe(self.text(8)),
             "rating": self.choice([*RATINGS, 1.0, 2.0, 3.0, math.nan]),
             "type": self.choice(["movie"] * 8 + ["short", None, "t" * 101]),
@@ -238,7 +240,8 @@ class _Rough(random.Random):
 
     def user(self, number: int, key: str) -> dict:
         flags = {"is_active": number % 2 == 0, "is_admin": number == 1}
-        return dict(id=key, email=f"user{number}@example.com", first_name="", last_name="L", **flags)
+        names = {"email": f"user{number}@example.com", "first_name": "", "last_name": "Lee"}
+        return {"id": key, **names, **flags}
 
     def profile(self) -> dict:
         address = f"user{self.randint(0, 20)}@example.com"

@@ -15,7 +15,6 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path, monkeypa
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     folder = write_tables(tmp_path / "in", film_work=[film(1), film(2), film(3, modified=RECENT)])
     result, since = str(tmp_path / "result"), f"{OLD.isoformat()},{uid(1)}"
-    cli.main(
-        ["change_batch", "--data-dir", folder, "--since", since, "--batch-size", "1", "--result", result]
-    )
+    options = ["--since", since, "--batch-size", "1"]
+    cli.main(["change_batch", "--data-dir", folder, "--result", result, *options])
     assert [row.id for row in spark.read.parquet(result).collect()] == [uid(2)]

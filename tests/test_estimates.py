@@ -1,6 +1,7 @@
 """The approximate jobs, against exact answers and their stated error."""
 
 from collections import defaultdict
+from statistics import fmean
 
 from reelfold.functions.times import MICROSECOND
 from reelfold.jobs.index.feeds import approx_sync_lag
@@ -36,6 +37,6 @@ def test_lag_percentiles_are_real_delays_of_nearly_the_right_rank(spark, tables,
             for percent in (50, 95, 99):
                 found = row[f"p{percent}_micros"]
                 assert found in delays
-                assert sum(delay <= found for delay in delays) >= (percent - 0.1) * len(delays) / 100
-                assert sum(delay < found for delay in delays) <= (percent + 0.1) * len(delays) / 100
+                assert 100 * fmean(delay <= found for delay in delays) >= percent - 0.1
+                assert 100 * fmean(delay < found for delay in delays) <= percent + 0.1
         assert not days

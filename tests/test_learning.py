@@ -21,6 +21,10 @@ def held_out(film_id: str) -> bool:
     return film_id[-1] in "012"
 
 
+def guesses(predictions) -> set:
+    return {guess for _, _, guess in predictions.collect()}
+
+
 @pytest.fixture(scope="module")
 def catalog(data_dir) -> dict[str, list[dict]]:
     return {name: table_records(data_dir("sf0.01"), name) for name in CATALOG_TABLES}
@@ -95,14 +99,13 @@ def test_models_cope_with_no_training_film_and_with_a_single_one(spark, tmp_path
         "person_film_work": credits((3, 1, None)),
     }
     untrained = write_tables(tmp_path / "none", **tables)
-    genres, ratings, roles = ({row[2] for row in job(spark, untrained).collect()} for job in PREDICTORS)
+    genres, ratings, roles = (guesses(job(spark, untrained)) for job in PREDICTORS)
     assert genres == ratings == {None} and roles < set(ROLES)
     assert {row.topic for row in models.description_topics(spark, untrained).collect()} == {None}
 
     tables["film_work"].append(film(4, rating=7.0))
     single = write_tables(tmp_path / "one", **tables)
-    guesses = [{row[2] for row in job(spark, single).collect()} for job in PREDICTORS[:2]]
-    assert guesses == [{"War"}, {7.0}]
+    assert [guesses(job(spark, single)) for job in PREDICTORS[:2]] == [{"War"}, {7.0}]
 
 
 def test_films_written_from_one_vocabulary_share_a_theme(spark, tmp_path):
@@ -127,7 +130,8 @@ def test_troupes_are_found_although_one_person_is_in_every_film(spark, tmp_path)
     cast = [
         (number, member, "actor")
         for number in range(120)
-        for member in [*chance.sample(range(number % 4, 60, 4), 5), everywhere, chance.randrange(60)]
+        for guest in [chance.randrange(60)]
+        for member in [*chance.sample(range(number % 4, 60, 4), 5), everywhere, guest]
     ]
     folder = write_tables(
         tmp_path,

@@ -32,7 +32,8 @@ def test_a_database_table_is_read_whole_in_ranges_of_its_key(spark, rough_dir, t
     # Spark bundles Derby, which here runs inside the test's own JVM and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:catalog;create=true"
-    writer = read_table(spark, rough_dir, "person").toDF("ID", "FULL_NAME", "CREATED", "MODIFIED").write
+    stored = read_table(spark, rough_dir, "person")
+    writer = stored.toDF(*[name.upper() for name in stored.columns]).write
     writer.option("createTableColumnTypes", "ID VARCHAR(36)").jdbc(url, "content.person")
     assert open_source(url) == DatabaseSource(url)
     people = DatabaseSource(url, partitions=5).scan(spark, "person")

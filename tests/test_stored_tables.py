@@ -32,7 +32,8 @@ def test_merges_read_the_same_before_and_after_compaction(table, monkeypatch, sh
     assert dict(table.read().collect()) == {1: None, 2: "back", 4: "d"}
     merge(table, {6: "f"})
     assert current_folders(table.spark, table.path)[-1].endswith(kind)
-    assert dict(table.read(notes=True).select("id", "version").collect()) == {1: 2, 2: 3, 4: 1, 6: 4}
+    versions = table.read(notes=True).select("id", "version")
+    assert dict(versions.collect()) == {1: 2, 2: 3, 4: 1, 6: 4}
     merge(table, {}, deletes=(4,))
     assert dict(table.read().collect()) == {1: None, 2: "back", 6: "f"}
     assert len(table.superseded()) == (4 if kind == "full" else 3)
@@ -50,7 +51,9 @@ def test_an_unfinished_write_is_neither_read_nor_reused(table):
     assert (table.version, dict(table.read().collect())) == (3, {1: "a", 2: "b"})
 
 
-@pytest.mark.parametrize("columns", ["id long", "id long, value int", "id long, value string, x int"])
+@pytest.mark.parametrize(
+    "columns", ["id long", "id long, value int", "id long, value string, extra int"]
+)
 def test_missing_retyped_and_undeclared_columns_are_refused(spark, table, columns):
     with pytest.raises(SchemaMismatch):
         table.merge(frame(spark, columns, []))

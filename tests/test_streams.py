@@ -70,7 +70,8 @@ def test_batches_repeats_and_a_restart_do_not_change_the_result(spark, tmp_path,
         assert_same_rows(result, run_sql(load_sql(name), folder))
     if name == "stream_film_edits":
         verdicts = Output(spark, out_dir).table("verdicts", VERDICTS, ["seq"]).read()
-        at_once = apply_edits(read_catalog(spark, folder), read_table(spark, folder, feed), "film_work")
+        edits = read_table(spark, folder, feed)
+        at_once = apply_edits(read_catalog(spark, folder), edits, "film_work")
         assert_same_rows(
             verdicts.where("size(reasons) > 0").select("seq", "reasons"),
             at_once.rejected.select("seq", "reasons"),

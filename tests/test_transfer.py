@@ -24,7 +24,7 @@ def documents(spark, rough_dir):
 
 def test_a_dump_has_one_hit_per_line_with_nulls_written_out(documents, rough_dir, tmp_path):
     dumps.dump_documents(documents, str(tmp_path / "dump"))
-    hits = [json.loads(line) for data in part_files(tmp_path / "dump") for line in data.splitlines()]
+    hits = [json.loads(line) for line in b"".join(part_files(tmp_path / "dump")).splitlines()]
     assert {(hit["_index"], hit["_score"]) for hit in hits} == {("movies", 1.0)}
     assert_same_rows([hit["_source"] for hit in hits], table_records(rough_dir, "movies_index"))
 
