@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.operators.relations import only_films
-from reelfold.schemas import DOCUMENT, LONG, STRING, STRINGS, struct
+from reelfold.schemas import DOCUMENT, LONG, STRING, STRINGS, TIMESTAMP, struct
 from reelfold.sources.stored import StoredTable
 from reelfold.sources.tables import Catalog
 
@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 # What the last write did to a document, and the line or seq of the log entry that it came from.
 NOTES = struct(action=STRING, source_seq=LONG)
 QUARANTINE = struct(id=STRING, reasons=STRINGS, document=STRING)
+# The last save of a catalogue row that is known to have reached the documents.
+PROPAGATED = struct(feed=STRING, id=STRING, modified=TIMESTAMP)
 
 
 class WriteCounts(NamedTuple):
@@ -59,6 +61,7 @@ class DocumentIndex(StoredTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, f"{path}/documents", DOCUMENT, notes=NOTES)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE)
+        self.propagated = StoredTable(spark, f"{path}/propagated", PROPAGATED, ["feed", "id"])
 
     def write_documents(self, checked: DataFrame, deletes: DataFrame | None = None) -> WriteCounts:
         """Insert or wholly replace the documents that `validate_ids` passed, and drop `deletes`."""

@@ -11,8 +11,8 @@ from reelfold.indexing.index import DocumentIndex, WriteCounts
 from reelfold.operators import changes
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.operators.relations import only_films
-from reelfold.plans.joins import measured
 from reelfold.plans.scratch import scratch_scope
+from reelfold.plans.sizes import measured
 from reelfold.schemas import FEEDS
 from reelfold.sources.cursors import BEGINNING, Cursor, CursorStore, collect_cursors
 from reelfold.sources.tables import Catalog

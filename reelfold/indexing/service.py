@@ -1,5 +1,6 @@
 """The long-running indexer: load once, then follow the three change feeds."""
 
+from datetime import timedelta
 from time import sleep
 
 from pyspark.sql import SparkSession
@@ -19,19 +20,22 @@ def run_indexer(
     state: str,
     batch_size: int | None = None,
     poll_seconds: float | None = None,
+    look_back_seconds: float = 0,
 ) -> WriteCounts:
     """Keep the index at `target` equal to the catalogue in `source`, with cursors under `state`.
 
     A start without state does the full load; any later start goes on from the saved state.
     `batch_size` is the number of rows per feed between two saves, by default the whole backlog.
     With `poll_seconds` this runs until it is stopped. Without, it returns once it has caught up.
+    `look_back_seconds` is how late a save may become visible and still be picked up.
     """
     index, cursors = DocumentIndex(spark, target), CursorStore(spark, state)
+    look_back = timedelta(seconds=look_back_seconds)
     while True:
         with scratch_scope(spark):
             catalog = scan_catalog(spark, source)
             loaded = full_load(catalog, index, cursors, batch_size)
-            synced = sync_all(catalog, index, cursors, batch_size)
+            synced = sync_all(catalog, index, cursors, batch_size, look_back)
         if poll_seconds is None:
             return loaded.plus(synced)
         sleep(poll_seconds)

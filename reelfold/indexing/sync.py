@@ -5,17 +5,20 @@ last. Documents are made from the catalogue as it is and not from differences, s
 stopped between the last two steps just writes the same again.
 """
 
+from datetime import timedelta
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.indexing.index import DocumentIndex, WriteCounts
+from reelfold.indexing.index import PROPAGATED, DocumentIndex, WriteCounts
 from reelfold.indexing.load import batch_cursors, next_cursors
-from reelfold.operators.changes import changed_since, stale_film_ids
+from reelfold.operators.changes import changed_since, feed_rows, stale_film_ids
 from reelfold.operators.documents import PATCH_BUILDERS, build_documents, film_patch, validate_ids
 from reelfold.operators.relations import films_linked_to, only_films
 from reelfold.plans.frames import union_all
+from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize, scratch_scope
 from reelfold.schemas import DOCUMENT, FEEDS, LINKS, NAME_FIELDS, PEOPLE_FIELDS, STRING, struct
 from reelfold.sources.cursors import CursorStore
@@ -114,16 +117,49 @@ def sync_links(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
 
 
 def sync_all(
-    catalog: Catalog, index: DocumentIndex, cursors: CursorStore, batch_size: int | None = None
+    catalog: Catalog,
+    index: DocumentIndex,
+    cursors: CursorStore,
+    batch_size: int | None = None,
+    look_back: timedelta | None = None,
 ) -> WriteCounts:
-    """Apply the film, genre and person feeds together, so a step rebuilds a document only once."""
+    """Apply the film, genre and person feeds together, so a step rebuilds a document only once.
+
+    `look_back` also catches saves that became visible up to that long after the cursor had
+    passed their time.
+    """
     written = WriteCounts()
-    for marks in batch_cursors(catalog, {feed: cursors[feed] for feed in FEEDS}, batch_size):
-        changed = {feed: changed_since(catalog[feed], cursors[feed], marks[feed]) for feed in marks}
+    saved = {feed: cursors[feed] for feed in FEEDS}
+    catching_late_saves = [saved] if look_back else []
+    for marks in chain(catching_late_saves, batch_cursors(catalog, saved, batch_size)):
+        changed = {
+            feed: changed_since(feed_rows(catalog, feed), cursors[feed], mark, look_back)
+            for feed, mark in marks.items()
+        }
         with scratch_scope(index.spark):
-            step = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
+            if look_back:
+                step = propagate_once(catalog, index, union_all(changed.values()))
+            else:
+                step = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
         written = written.plus(step)
-        cursors.save(marks)
+        if marks != saved:
+            cursors.save(marks)
+    return written
+
+
+def propagate_once(catalog: Catalog, index: DocumentIndex, saves: DataFrame) -> WriteCounts:
+    """Rebuild what `(feed, id, modified)` rows affect, but for saves that have been propagated.
+
+    One save of a genre can touch a fifth of the index, so hearing of it twice should not cost
+    twice. A row whose `modified` is null always counts.
+    """
+    key = PROPAGATED.names
+    due = materialize(skew_join(saves.select(*key), index.propagated.read(), key, "left_anti"))
+    if due.isEmpty():
+        return WriteCounts()
+    changed = {feed: due.where(F.col("feed") == feed) for feed in FEEDS}
+    written = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
+    index.propagated.merge(due.dropna())
     return written
 
 

@@ -52,8 +52,9 @@ def full_load(
     A stopped load goes on from its last saved batch, and a finished one is skipped unless forced.
     """
     out = Output(spark, out_dir)
-    index = open_index(out)
-    load.full_load(read_catalog(spark, data_dir), index, open_cursors(out), batch_size, force=force)
+    catalog, index = read_catalog(spark, data_dir), open_index(out)
+    written = load.full_load(catalog, index, open_cursors(out), batch_size, force=force)
+    out.report(written._asdict())
     return index.read()
 
 

@@ -1,7 +1,5 @@
 """Moving documents in and out: dumps, restores, bulk action files and live delivery."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from reelfold.operators import hits
 from reelfold.operators.changes import pending_patches
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.plans.frames import concurrently, union_all
+from reelfold.plans.sizes import spread
 from reelfold.schemas import DOCUMENT, FEEDS
 from reelfold.sources import bulk, dumps
 from reelfold.sources.cursors import Cursor
@@ -19,8 +18,6 @@ from reelfold.sources.output import Output
 from reelfold.sources.search_server import HttpTransport, SearchServer
 from reelfold.sources.tables import read_catalog, read_table
 
-log = logging.getLogger(__name__)
-
 
 def dump_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Back up the index as JSON lines under `dump`. Returns the hits as read back."""
@@ -36,9 +33,9 @@ def restore_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = Output(spark, out_dir)
     index = adopt_index(out, data_dir)
-    lines = hits.parse_hits(read_table(spark, data_dir, "dump_lines"))
-    judged = hits.read_documents(lines).withColumn("hit", F.expr("if(reason IS NULL, NULL, hit)"))
-    _restore(judged, "line_no", index, out, notes=["line_no AS source_seq"])
+    judged = hits.read_documents(_dump_hits(spark, data_dir))
+    kept = judged.withColumn("hit", F.expr("if(reason IS NULL, NULL, hit)"))
+    _restore(kept, "line_no", index, out, notes=["line_no AS source_seq"])
     return index.read(notes=True).selectExpr(*DOCUMENT.names, "source_seq AS line_no")
 
 
@@ -61,7 +58,7 @@ def restore_array_dump(
 
 def validate_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge each dump line against the document model, and name the fields that fail."""
-    judged = hits.validate_documents(hits.parse_hits(read_table(spark, data_dir, "dump_lines")))
+    judged = hits.validate_documents(_dump_hits(spark, data_dir))
     kept = judged.withColumn("hit", F.expr("if(valid, NULL, hit)"))
     lines = Output(spark, out_dir).publish_verdicts("lines", kept, F.col("valid"))
     return lines.select("line_no", "valid", "reasons")
@@ -71,7 +68,7 @@ def enforce_strict_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Refuse the dump lines whose document has undeclared keys, at the top or among its people."""
-    judged = hits.enforce_strict_schema(hits.parse_hits(read_table(spark, data_dir, "dump_lines")))
+    judged = hits.enforce_strict_schema(_dump_hits(spark, data_dir))
     lines = Output(spark, out_dir).publish_verdicts("lines", judged, F.expr("status = 'accepted'"))
     return lines.select("line_no", "status", "undeclared")
 
@@ -125,6 +122,10 @@ def deliver_to_search_server(
     return out.publish_verdicts("receipts", receipts, F.expr("status < 300"))
 
 
+def _dump_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hits.parse_hits(spread(read_table(spark, data_dir, "dump_lines"), "line_no"))
+
+
 def _export(documents: DataFrame, op: bulk.Op, out: Output, name: str) -> DataFrame:
     folder = out.new_version(name)
     write_valid(
@@ -142,5 +143,5 @@ def _restore(
     parted = out.publish_verdicts("hits", judged, F.isnull("reason"))
     latest = hits.latest_documents(parted.where("verdict = 'accepted'"), order)
     index.merge(latest.selectExpr(*DOCUMENT.names, "'restored' AS action", *notes))
-    counts = parted.selectExpr("count_if(isnull(reason)) AS restored", "count(reason) AS failed")
-    log.info("%d hits restored, %d failed", *out.publish("report", counts).first())
+    counts = ["count_if(reason IS NULL) AS restored", "count(reason) AS failed"]
+    out.report(parted.selectExpr(*counts))

@@ -1,15 +1,12 @@
 """Who works with whom."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.operators import graph, pairs
 from reelfold.operators.communities import find_communities
+from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog, read_requests
 
-log = logging.getLogger(__name__)
-
 
 def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directors and actors who have made at least two films together."""
@@ -26,10 +23,12 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.collaboration_components(_credit_graph(spark, data_dir))
 
 
-def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def collaboration_communities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Circles of people who work mostly with each other, and how much of that work is inside."""
     found = find_communities(_credit_graph(spark, data_dir))
-    log.info("The circles have a modularity of %.3f", found.modularity)
+    Output(spark, out_dir).report({"modularity": found.modularity})
     return found.members
 
 

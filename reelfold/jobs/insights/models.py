@@ -1,7 +1,5 @@
 """Training models on the catalogue. A predictor writes its test score and baseline as `report`."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.learning import genres, ratings, roles, topics
@@ -9,8 +7,6 @@ from reelfold.learning.holdout import Fitted
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog, read_table
 
-log = logging.getLogger(__name__)
-
 
 def suggest_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A genre for every film, above all those without any, learnt from titles and descriptions."""
@@ -40,6 +36,5 @@ def description_topics(
 
 
 def _reported(fitted: Fitted, out: Output) -> DataFrame:
-    report = out.publish("report", fitted.report).first()
-    log.info("%s on %d test rows: %s, against a baseline of %s", *report)
+    out.report(fitted.report)
     return fitted.predictions

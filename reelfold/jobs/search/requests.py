@@ -6,6 +6,7 @@ from reelfold.operators import exact, fulltext
 from reelfold.operators.terms import term_frequencies
 from reelfold.plans.frames import union_all
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import spread
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_requests, read_table
 
@@ -17,7 +18,7 @@ def match_documents(spark: SparkSession, data_dir: str, terms_dir: str | None =
 
     `terms_dir` is the output folder of `term_frequencies`. Without it, the index is analysed anew.
     """
-    documents, requests = _inputs(spark, data_dir, "match")
+    documents, requests = _text_inputs(spark, data_dir, "match")
     queries = materialize(fulltext.query_terms(requests))
     if terms_dir:
         term_table = Output(spark, terms_dir).read("terms")
@@ -28,28 +29,28 @@ def match_documents(spark: SparkSession, data_dir: str, terms_dir: str | None =
 
 def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents whose descriptions are most like that of each requested one."""
-    documents, requests = _inputs(spark, data_dir, "related")
+    documents, requests = _text_inputs(spark, data_dir, "related")
     return fulltext.related_documents(term_frequencies(documents, ["description"]), requests)
 
 
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best-rated hits of each full-text request within its genre and rating filters."""
-    return fulltext.filtered_search(*_inputs(spark, data_dir, "match"))
+    return fulltext.filtered_search(*_text_inputs(spark, data_dir, "match"))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each full-text request by genre, with their number and mean rating."""
-    return fulltext.search_facets(*_inputs(spark, data_dir, "match"))
+    return fulltext.search_facets(*_text_inputs(spark, data_dir, "match"))
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and descriptions that hold a request's words in order, in any inflection."""
-    return fulltext.phrase_search(*_inputs(spark, data_dir, "phrase"))
+    return fulltext.phrase_search(*_text_inputs(spark, data_dir, "phrase"))
 
 
 def match_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in which one and the same person meets a request's id and name."""
-    return fulltext.match_nested(*_inputs(spark, data_dir, "nested"))
+    return fulltext.match_nested(*_text_inputs(spark, data_dir, "nested"))
 
 
 def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents whose title has a word close to a possibly misspelt one."""
-    return exact.fuzzy_title_search(*_inputs(spark, data_dir, "fuzzy"))
+    return exact.fuzzy_title_search(*_text_inputs(spark, data_dir, "fuzzy"))
 
 
 def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,8 @@ def sort_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "movies_index"), read_requests(spark, data_dir, endpoint)
+
+
+def _text_inputs(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
+    documents, requests = _inputs(spark, data_dir, endpoint)
+    return spread(documents, "id"), requests

@@ -7,6 +7,7 @@ from reelfold.jobs.state import LAST_SYNCED
 from reelfold.operators import terms
 from reelfold.operators.changes import changed_since
 from reelfold.operators.summaries import frequent_words
+from reelfold.plans.sizes import spread
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_table
@@ -14,12 +15,12 @@ from reelfold.sources.tables import read_table
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every English and Russian search term in the index's five text fields, with its position."""
-    return terms.analyze_text(read_table(spark, data_dir, "movies_index"))
+    return terms.analyze_text(_corpus(spark, data_dir))
 
 
 def term_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index's term table as `terms`, with the counts that ranking needs."""
-    table = terms.term_frequencies(read_table(spark, data_dir, "movies_index"))
+    table = terms.term_frequencies(_corpus(spark, data_dir))
     return Output(spark, out_dir).publish("terms", table).drop("mean_length")
 
 
@@ -38,4 +39,8 @@ def approx_frequent_terms(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
     """The words that dominate the indexed descriptions, as candidates for the stop list."""
-    return frequent_words(read_table(spark, data_dir, "movies_index"), "description", min_share)
+    return frequent_words(_corpus(spark, data_dir), "description", min_share)
+
+
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "movies_index"), "id")

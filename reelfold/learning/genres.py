@@ -9,6 +9,7 @@ from reelfold.functions.analysis import distinct_terms
 from reelfold.learning.holdout import Fitted, held_out_report, share_of, split_by_film
 from reelfold.operators.documents import genre_names
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import spread
 from reelfold.sources.tables import Catalog
 
 # The model holds one weight per genre and term, however many films there are.
@@ -20,7 +21,8 @@ def suggest_genres(catalog: Catalog) -> Fitted:
     """`(id, split, genre)` for every film. The baseline always suggests the commonest genre."""
     text = F.concat_ws(" ", "title", "description")
     films = materialize(
-        catalog.film_work.select("id", distinct_terms(text).alias("terms"))
+        spread(catalog.film_work, "id")
+        .select("id", distinct_terms(text).alias("terms"))
         .join(genre_names(catalog), "id", "left")
         .withColumn("split", split_by_film("id", "genres IS NOT NULL"))
     )

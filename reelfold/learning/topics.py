@@ -16,7 +16,7 @@ VOCABULARY_SIZE = 1 << 15
 # A term in fewer films than this, or in a larger share of them, says nothing about a theme.
 MIN_FILMS = 3
 MAX_SHARE = 0.1
-# Each training step learns from a fresh random batch; every film is then scored on its whole text.
+# The steps add up to one pass over the films, or to several if each would otherwise see fewer.
 FILMS_PER_STEP = 100_000
 LABEL_WORDS = 6
 
@@ -31,8 +31,10 @@ class Themes(NamedTuple):
 def description_topics(films: DataFrame, topics: int = 30, steps: int = 20) -> Themes:
     """Learn themes and assign every film. One whose description has no telling term gets none."""
     spark = films.sparkSession
+    # Inference costs far more per film than this shuffle, which gives every core its share.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = materialize(
-        films.select(
+        films.repartition(tasks, "id").select(
             "id",
             tokens("description").alias("token"),
             terms("description", possessive_first=True).alias("term"),
@@ -48,7 +50,7 @@ def description_topics(films: DataFrame, topics: int = 30, steps: int = 20) -> T
         model = LDA(
             k=topics,
             maxIter=steps,
-            subsamplingRate=min(0.3, FILMS_PER_STEP / film_count),
+            subsamplingRate=max(1 / steps, min(0.3, FILMS_PER_STEP / film_count)),
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=1,

@@ -105,6 +105,11 @@ def judge_imports(users: DataFrame, rows: DataFrame) -> DataFrame:
 def import_users(users: DataFrame, judged: DataFrame) -> DataFrame:
     """The stored users, unchanged, and an active one without names for each created row."""
     created = judged.where("outcome = 'created'").selectExpr(
-        "user_id AS id", "email", "true AS is_active", "is_admin", "'' first_name", "'' last_name"
+        "user_id AS id",
+        "email",
+        "true AS is_active",
+        "is_admin",
+        "'' AS first_name",
+        "'' AS last_name",
     )
     return users.unionByName(created)

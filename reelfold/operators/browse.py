@@ -10,8 +10,9 @@ from reelfold.operators import paging
 from reelfold.operators.documents import CARD_LISTS, CARD_VALUES, film_cards
 from reelfold.operators.relations import keyed, only_films
 from reelfold.operators.substring import match_requests
-from reelfold.plans.joins import measured, skew_join
+from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.sources.tables import Catalog
 
 API_PAGE_SIZE = 50

@@ -10,8 +10,9 @@ from reelfold.functions.times import instant
 from reelfold.operators.documents import PATCH_BUILDERS
 from reelfold.operators.relations import films_linked_to, keyed, only_films
 from reelfold.plans.frames import union_all
-from reelfold.plans.joins import measured, skew_join
+from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import number_rows
+from reelfold.plans.sizes import measured
 from reelfold.schemas import LABELS, LINKS
 from reelfold.sources.cursors import BEGINNING, Cursor
 from reelfold.sources.tables import Catalog

@@ -17,9 +17,10 @@ from reelfold.functions.values import labels_where
 from reelfold.operators.patches import apply_winners, winning_values
 from reelfold.operators.quality import edit_reasons, edit_sets
 from reelfold.operators.relations import keyed
-from reelfold.plans.joins import flag_matches, measured, skew_join
+from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.ordering import preceding_max
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.schemas import LINKS, TABLES
 from reelfold.sources.tables import Catalog
 

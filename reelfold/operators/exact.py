@@ -61,7 +61,8 @@ def sort_documents(documents: DataFrame, key: str, k: int = 100) -> DataFrame:
 def title_suggestions(documents: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best-rated distinct titles that start with each `query_text`, in any case."""
     key_length = 4
-    titles = documents.where("title != ''").selectExpr("title", "imdb_rating", "lower(title) text")
+    titles = documents.selectExpr("title", "imdb_rating", "lower(title) AS text")
+    titles = titles.where("title != ''")
     starts = f"transform(sequence(1, least({key_length}, length(text))), n -> left(text, n))"
     typed = requests.selectExpr("request_id", "lower(query_text) AS typed")
     candidates = (

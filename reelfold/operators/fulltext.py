@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelfold.functions.analysis import distinct_terms, terms
 from reelfold.operators.exact import PASSES_FILTERS
 from reelfold.operators.terms import analyze_text
-from reelfold.plans.joins import measured, skew_join
+from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
 from reelfold.schemas import ROLES, TEXT_FIELDS
@@ -83,7 +83,9 @@ def term_hits(
     """
     found = rows.select(*keep, F.explode(distinct_terms(F.concat_ws(" ", *fields))).alias("term"))
     asked = requests.withColumn("terms", distinct_terms("query_text")).selectExpr(
-        *requests.drop("query_text").columns, "size(terms) term_count", "explode_outer(terms) term"
+        *requests.drop("query_text").columns,
+        "size(terms) AS term_count",
+        "explode_outer(terms) AS term",
     )
     return skew_join(found, asked, "term").drop("term")
 
@@ -117,7 +119,7 @@ def match_all_terms(
     """The requests whose terms all occur among a row's `fields`. `keep` must identify a row."""
     hits = term_hits(rows, requests.select("request_id", "query_text"), fields, keep)
     counts = hits.groupBy("request_id", "term_count", *keep).count()
-    return counts.where("count = term_count").select("request_id", *keep)
+    return counts.where("count <=> term_count").select("request_id", *keep)
 
 
 def phrase_search(
@@ -133,7 +135,7 @@ def phrase_search(
         skew_join(analyze_text(documents, fields), phrases, "term")
         .groupBy(*text, "item", "term_count", F.expr("position - offset"))
         .count()
-        .where("count = term_count")
+        .where("count <=> term_count")
     )
     return starts.groupBy(*text).agg(F.count("*").alias("occurrences"))
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from reelfold.operators.relations import keyed
 from reelfold.plans.components import connected_components
 from reelfold.plans.frames import concurrently, union_all
-from reelfold.plans.joins import measured, repeated_join, skew_join
-from reelfold.plans.scratch import materialize
+from reelfold.plans.joins import repeated_join, skew_join
+from reelfold.plans.scratch import materialize, scratch_folder
+from reelfold.plans.sizes import measured
 from reelfold.sources.tables import Catalog
 
 # Iterations chained into one query before the lineage is cut.
@@ -70,18 +71,27 @@ def collaboration_distance(graph: CreditGraph, starts: DataFrame) -> DataFrame:
 
     All requests advance together, one level per job, until none reaches anyone new.
     """
+    spark, folder = starts.sparkSession, scratch_folder(starts.sparkSession)
     reached = ["request_id", "person"]
-    levels = [materialize(starts.join(graph.people, "id").select(*reached))]
+
+    def store(level: DataFrame, distance: int) -> DataFrame:
+        level.write.parquet(f"{folder}/distance={distance}")
+        return spark.read.schema(level.schema).parquet(f"{folder}/distance={distance}")
+
+    distance = 0
+    previous = frontier = store(starts.join(graph.people, "id").select(*reached), distance)
     with (
         repeated_join(graph.edges, "person") as join_films,
         repeated_join(graph.edges, "film") as join_people,
     ):
-        while not levels[-1].isEmpty():
-            films = join_films(levels[-1]).select("request_id", "film").distinct()
+        while not frontier.isEmpty():
+            films = join_films(frontier).select("request_id", "film").distinct()
             people = join_people(films).select(*reached).distinct()
             # Edges run both ways, so a neighbour seen before is in one of the last two levels.
-            levels.append(materialize(people.join(union_all(levels[-2:]), reached, "left_anti")))
-    distances = union_all(rows.withColumn("distance", F.lit(at)) for at, rows in enumerate(levels))
+            unseen = people.join(previous.unionByName(frontier), reached, "left_anti")
+            distance += 1
+            previous, frontier = frontier, store(unseen, distance)
+    distances = spark.read.schema("request_id long, person long, distance int").parquet(folder)
     return distances.join(graph.people, "person").select("request_id", "id", "distance")
 
 

@@ -109,10 +109,10 @@ def _failing(checks: Mapping[str, Check]) -> dict[str, Column]:
 
 
 def _with_document(hits: DataFrame, usable: Column) -> DataFrame:
-    # In two steps, because `withField` evaluates its input once for every field.
-    cast = hits.withColumn("document", F.when(usable, F.col("_source").try_cast(DOCUMENT)))
-    document = F.col("document").withField("id", F.col("_id").try_cast("string"))
-    return cast.withColumn("document", document).drop(*_WORKING_COLUMNS)
+    typed = hits.withColumn("_source", F.when(usable, F.col("_source").try_cast(DOCUMENT)))
+    own_id = F.col("_id").try_cast("string").alias("id")
+    document = F.struct(*[own_id if name == "id" else f"_source.{name}" for name in DOCUMENT.names])
+    return typed.withColumn("document", F.when(usable, document)).drop(*_WORKING_COLUMNS)
 
 
 def _undeclared_keys() -> Column:

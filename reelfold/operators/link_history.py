@@ -129,7 +129,7 @@ def _settle(pending: DataFrame, link_table: str, events: DataFrame) -> tuple[Dat
     }
     birth = F.expr("if(size(reasons) = 0 AND op = 'insert', seq, NULL)")
     settled, spans = [], []
-    while not settled or not pending.isEmpty():
+    while not settled or not pending.where("op = 'insert'").isEmpty():
         unjudged = pending.withColumn("reasons", F.array().cast("array<string>"))
         tried = check_targets(unjudged, pending.limit(0))
         steps = materialize(
@@ -151,7 +151,8 @@ def _settle(pending: DataFrame, link_table: str, events: DataFrame) -> tuple[Dat
         parted = skew_join(steps, cuts, ["id", "life"], "left")
         settled.append(parted.where("cut IS NULL OR seq < cut").select(*pending.columns))
         pending = materialize(parted.where("seq >= cut").select(*pending.columns))
-    return union_all(settled), union_all(spans)
+    too_late = pending.withColumn("reasons", F.lit(["id:unknown"]))
+    return union_all([*settled, too_late]), union_all(spans)
 
 
 def _check_parents(log: DataFrame, events: DataFrame, finals: Mapping[str, DataFrame]) -> DataFrame:
@@ -162,7 +163,10 @@ def _check_parents(log: DataFrame, events: DataFrame, finals: Mapping[str, DataF
             rows.selectExpr(f"id AS {name}_id"),
             "survives",
         ).selectExpr(
-            "seq", "survives", f"concat_ws('/', '{name}', {name}_id) key", f"'{name}_id' AS field"
+            "seq",
+            "survives",
+            f"concat_ws('/', '{name}', {name}_id) AS key",
+            f"'{name}_id' AS field",
         )
         for name, rows in finals.items()
     )

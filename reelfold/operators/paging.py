@@ -139,7 +139,8 @@ def requested_pages(matches: DataFrame, requests: DataFrame, sorting: Sorting, s
 
 
 def _page_and_position(row_no: str, size: int) -> list[str]:
-    return [f"({row_no} - 1) DIV {size} + 1 page_no", f"int(({row_no} - 1) % {size} + 1) position"]
+    before = f"({row_no} - 1)"
+    return [f"{before} DIV {size} + 1 AS page_no", f"int({before} % {size} + 1) AS position"]
 
 
 def _band(key: str) -> Column:

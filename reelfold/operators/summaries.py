@@ -7,9 +7,10 @@ from reelfold.functions.analysis import words
 from reelfold.functions.values import or_empty
 from reelfold.operators.quality import RATED
 from reelfold.operators.relations import keyed, labels
-from reelfold.plans.joins import measured, skew_join
+from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import preceding_sum, top_k
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.schemas import ROLES
 from reelfold.sources.tables import Catalog
 

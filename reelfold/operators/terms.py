@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelfold.functions.analysis import terms
-from reelfold.plans.joins import flag_matches, measured, skew_join
+from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.schemas import TEXT_FIELDS
 
 POSTING_KEY = ["id", "field", "term"]

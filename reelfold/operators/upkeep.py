@@ -10,8 +10,9 @@ from reelfold.operators import edits as edit_log
 from reelfold.operators.relations import films_linked_to, keyed
 from reelfold.plans.components import connected_components
 from reelfold.plans.frames import union_all
-from reelfold.plans.joins import flag_matches, measured, skew_join
+from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.schemas import CATALOG_TABLES, FEEDS, LABELS, LINKS
 from reelfold.sources.tables import Catalog
 
@@ -109,41 +110,42 @@ def delete_cascade(catalog: Catalog, deletes: DataFrame) -> Deletion:
 
     Naming a row that does not exist does nothing, even if links mention its id.
     """
-
-    def ids_in(rows: DataFrame, table: str) -> DataFrame:
-        return rows.where(f"table_name = '{table}'").select("id")
-
-    named = deletes.select("table_name", "id").distinct()
+    named = measured(deletes.select("table_name", "id").distinct())
     entities = materialize(
         union_all(
             catalog[table]
-            .join(ids_in(named, table), "id", "left_semi")
+            .join(_ids_of(table, named), "id", "left_semi")
             .selectExpr(f"'{table}' AS table_name", "id", "'direct' AS cause")
             for table in FEEDS
         ).selectExpr("*", "if(table_name = 'film_work', id, NULL) AS film_work_id")
     )
-    parts = [entities]
-    for link_table, table in LINKS.items():
-        stored = catalog[link_table].select("id", "film_work_id", f"{table}_id")
-        direct = ids_in(named, link_table).withColumn("cause", F.lit("direct"))
-        links = stored.join(direct, "id", "left")
-        for parent in ("film_work", table):
-            gone = keyed(ids_in(entities, parent), parent)
-            links = flag_matches(links, gone, f"{parent}_gone", sample_from=stored)
-        parts.append(
-            links.where(f"cause IS NOT NULL OR film_work_gone OR {table}_gone").selectExpr(
-                f"'{link_table}' AS table_name", "id", "nvl(cause, 'cascade') cause", "film_work_id"
-            )
-        )
-    removed = materialize(union_all(parts))
+    links = [_removed_links(catalog, table, named, entities) for table in LINKS]
+    removed = materialize(union_all([entities, *links]))
     remaining = {
-        table: catalog[table].join(ids_in(removed, table), "id", "left_anti")
+        table: catalog[table].join(_ids_of(table, removed), "id", "left_anti")
         for table in CATALOG_TABLES
     }
     film_ids = removed.selectExpr("film_work_id AS id").dropna().distinct()
     return Deletion(Catalog(**remaining), removed, film_ids)
 
 
+def _removed_links(catalog: Catalog, table: str, named: DataFrame, gone: DataFrame) -> DataFrame:
+    """The links in `table` that are `named` themselves, or that point at a row which is `gone`."""
+    other = LINKS[table]
+    stored = catalog[table].select("id", "film_work_id", f"{other}_id")
+    links = stored.join(_ids_of(table, named).withColumn("named", F.lit(True)), "id", "left")
+    for parent in ("film_work", other):
+        parents = keyed(_ids_of(parent, gone), parent)
+        links = flag_matches(links, parents, f"{parent}_gone", sample_from=stored)
+    return links.where(f"named OR film_work_gone OR {other}_gone").selectExpr(
+        f"'{table}' AS table_name", "id", "if(named, 'direct', 'cascade') AS cause", "film_work_id"
+    )
+
+
+def _ids_of(table: str, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("table_name") == table).select("id")
+
+
 def rename_rows(stored: DataFrame, edits: DataFrame, table: str) -> edit_log.TableChange:
     """The effect of the valid renames of stored genres or people. Other edits are ignored."""
     label = LABELS[table]

@@ -21,8 +21,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognizes and prunes."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*columns).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema]
+    return spark.range(1).selectExpr(*nulls).toDF(*schema.names).limit(0)
 
 
 def concurrently(

@@ -5,17 +5,14 @@ helpers here also cover the other cases, by salting the keys that a sample shows
 never force a broadcast: Spark broadcasts a side only if its size is below the session's limit.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import fits_broadcast, is_negligible
 
-# Below this size no key can slow a task noticeably, so sampling would cost more than it saves.
-SKEW_FREE_BYTES = 4 << 20
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 # Further keys each hold under 1/256 of the rows. They are joined in full, without a salt.
@@ -24,29 +21,9 @@ MAX_SALTED_KEYS = 256
 _SALT = "_salt"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: close for files, and far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner already knows that `rows` is under the session's broadcast limit."""
-    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", limit.lower()).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows` with a size that the planner can trust, for a join side that is probably small.
-
-    Without it, Spark starts to shuffle the large side before it learns that it need not.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the commonest keys, null included. A wrong guess costs time, never rows."""
-    if estimated_bytes(rows) <= SKEW_FREE_BYTES:
+    if is_negligible(rows):
         return []
     commonest = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -103,7 +80,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     The layout is cached while the block runs. `rows` should be a written table, from which
     Spark rebuilds the blocks of a lost executor.
     """
-    if estimated_bytes(rows) <= SKEW_FREE_BYTES:
+    if is_negligible(rows):
         yield lambda other: rows.join(other, key)
         return
     hot = hot_keys(rows, [key])

@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfold.plans.joins import measured
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 
 Order = Sequence[Column | str]
 

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its results, rejects and saved progress."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql.types import StructType
 from reelfold.plans.frames import concurrently
 from reelfold.plans.scratch import scratch_folder
 from reelfold.sources.stored import StoredTable
-from reelfold.sources.versions import current_folders, next_folder
+from reelfold.sources.versions import MARK_FINISHED, current_folders, next_folder
+
+log = logging.getLogger(__name__)
 
 
 class Output:
@@ -48,7 +51,7 @@ class Output:
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `rows` as the table `name`, and return them as read back."""
         folder = self.new_version(name)
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.options(**MARK_FINISHED).parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -59,3 +62,10 @@ class Output:
         """Write rows to the folders `verdict=accepted` and `verdict=rejected`, in one pass."""
         judged = rows.withColumn("verdict", F.when(accepted, "accepted").otherwise("rejected"))
         return self.publish(name, judged, partition_by="verdict")
+
+    def report(self, figures: DataFrame | Mapping[str, float]) -> None:
+        """Publish one row of figures about the run as `report`, and log it."""
+        if not isinstance(figures, DataFrame):
+            values = [F.lit(value).alias(name) for name, value in figures.items()]
+            figures = self.spark.range(0, 1, numPartitions=1).select(*values)
+        log.info("%s: %s", self.folder, self.publish("report", figures).first().asDict())

@@ -13,6 +13,7 @@ from time import sleep
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfold.schemas import INDEX_NAME, PEOPLE_FIELDS, TEXT_FIELDS
 
@@ -94,7 +95,7 @@ class SearchServer:
                 yield pa.RecordBatch.from_pylist(self._send(request), _RECEIPT)
 
         spread = actions.repartition(connections, "id") if connections else actions
-        return spread.mapInArrow(send_partition, _RECEIPT_COLUMNS)
+        return spread.mapInArrow(send_partition, from_arrow_schema(_RECEIPT))
 
     def _requests(self, actions: Iterable[Action]) -> Iterator[list[Action]]:
         request: list[Action] = []

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.plans.frames import empty_frame, union_all
-from reelfold.plans.joins import estimated_bytes
+from reelfold.plans.sizes import estimated_bytes
 from reelfold.schemas import BOOLEAN, LONG, struct
 from reelfold.sources.tables import SchemaMismatch, require_columns
-from reelfold.sources.versions import current_folders, folder_number, next_folder, numbered_folders
+from reelfold.sources.versions import (
+    MARK_FINISHED,
+    current_folders,
+    folder_number,
+    next_folder,
+    numbered_folders,
+)
 
 MAX_DELTAS = 16
 # Rewriting the whole table pays once the merged rows reach this share of its size.
@@ -118,7 +124,8 @@ class StoredTable:
             f"CAST({values.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
             for column in self._on_disk
         ]
-        rows.selectExpr(*columns).toDF(*self._on_disk.names).write.parquet(folder)
+        complete = rows.selectExpr(*columns).toDF(*self._on_disk.names)
+        complete.write.options(**MARK_FINISHED).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

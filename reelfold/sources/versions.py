@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from reelfold import files
 
+# Writer options that ask for the marker even on a cluster that has turned it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def next_folder(spark: SparkSession, path: str, kind: str = "full") -> str:
     """The folder for the next write under `path`, after any that a stopped job left unfinished."""

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelfold.indexing.index import DocumentIndex
+from reelfold.indexing.sync import propagate_once
 from reelfold.operators import patches
-from reelfold.operators.changes import stale_film_ids
+from reelfold.operators.changes import feed_rows
 from reelfold.operators.fulltext import match_all_terms
 from reelfold.operators.notices import usable_notices
-from reelfold.plans.joins import flag_matches
+from reelfold.plans.frames import union_all
+from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize
-from reelfold.schemas import FEEDS, LONG, STRING, struct
+from reelfold.plans.sizes import measured
+from reelfold.schemas import LONG, STRING, struct
 from reelfold.sources.stored import StoredTable
 from reelfold.sources.tables import Catalog
 from reelfold.streaming.runner import start
@@ -39,10 +42,11 @@ def sync_stream(
     """
 
     def refresh(batch: DataFrame) -> None:
-        noticed = materialize(batch.distinct())
-        changed = {feed: noticed.where(f"feed = '{feed}'") for feed in FEEDS}
         catalog = current_catalog()
-        index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
+        # Films get no time here, because an edit of their links does not move it.
+        rows = union_all(feed_rows(catalog, feed).drop("label") for feed in ("genre", "person"))
+        saves = skew_join(materialize(batch.distinct()), rows, ["feed", "id"], "left")
+        propagate_once(catalog, index, measured(saves))
 
     return start(usable_notices(notices).select("feed", "id"), refresh, checkpoint, interval)
 

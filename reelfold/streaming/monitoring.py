@@ -1,6 +1,8 @@
 """Streams that watch the change feeds: their cursors, hourly rates and bursts of saves.
 
-None of them has a watermark, because a notice counts however late it is.
+None of them has a watermark, because a notice counts however late it is. Nor do they drop
+repeats in a step of its own, which would send all copies of a notice to one task. Every aggregate
+is one that a repeat cannot change: a minimum, a maximum, or a set of `seq`s held as bits.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelfold.functions.times import micros_between
 from reelfold.operators.notices import usable_notices
+from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.schemas import LONG, STRING, TIMESTAMP, struct
 from reelfold.sources.stored import StoredTable
@@ -29,18 +32,20 @@ BURSTS = struct(
 )
 BURST_KEY = ["feed", "id", "first_modified"]
 
-# What happened to one row in one window of time. `row` is `#` and the id, or empty for no id.
+# The notices for one row, in one window of time, from one `block` of 64 consecutive `seq`s.
+# `row` is `#` and the id, or empty for no id, because a key must not be null.
 ACTIVITY = struct(
     feed=STRING,
     row=STRING,
     window_start=TIMESTAMP,
-    notices=LONG,
-    late=LONG,
+    block=LONG,
+    seen_bits=LONG,
+    late_bits=LONG,
     max_delay_micros=LONG,
     first_modified=TIMESTAMP,
     last_modified=TIMESTAMP,
 )
-ACTIVITY_KEY = ["feed", "row", "window_start"]
+ACTIVITY_KEY = ["feed", "row", "window_start", "block"]
 
 LATE_MICROS = 60_000_000
 
@@ -77,9 +82,9 @@ def rate_stream(
             _since_earliest(activity.read(), changed)
             .groupBy("feed", "window_start")
             .agg(
-                F.sum("notices").alias("notices"),
-                F.expr("count_if(row != '') AS rows_touched"),
-                F.sum("late").alias("late"),
+                F.sum(F.bit_count("seen_bits")).alias("notices"),
+                F.expr("count(DISTINCT nullif(row, '')) AS rows_touched"),
+                F.sum(F.bit_count("late_bits")).alias("late"),
                 F.max("max_delay_micros").alias("max_delay_micros"),
             )
             .join(changed.select("feed", "window_start").distinct(), ["feed", "window_start"])
@@ -99,30 +104,34 @@ def burst_stream(
 ) -> StreamingQuery:
     """Keep the bursts of saves of each row. A pause of more than `gap_minutes` ends a burst.
 
-    Saves in one window as long as the gap always share a burst, so the stream first reduces them
-    to one entry in `activity`. However often a row is saved, a year gives it some 100,000 entries
-    at most. The bursts of the rows that a batch touches are then made again from their entries.
+    The bursts of the rows that a batch touches are made again from their `activity`. Saves in one
+    window as long as the gap always share a burst, so they are added up first. However often a
+    row is saved, that leaves some 100,000 windows a year at most to be put in order.
     """
-    in_time = Window.partitionBy("feed", "row").orderBy("window_start")
+    row = ["feed", "row"]
+    in_time = Window.partitionBy(*row).orderBy("window_start")
     pause = micros_between(F.lag("last_modified").over(in_time), "first_modified")
+    totals = [
+        F.min("first_modified").alias("first_modified"),
+        F.max("last_modified").alias("last_modified"),
+        F.sum("notices").alias("notices"),
+    ]
 
     def merge(batch: DataFrame) -> None:
         changed = materialize(batch)
         activity.merge(changed)
         current = (
-            activity.read()
-            .join(changed.select("feed", "row"), ["feed", "row"], "left_semi")
+            skew_join(activity.read(), changed.select(*row).distinct(), row, "left_semi")
+            .withColumn("notices", F.bit_count("seen_bits"))
+            .groupBy(*row, "window_start")
+            .agg(*totals)
             .withColumn("after_pause", pause > gap_minutes * 60_000_000)
             .withColumn("burst", F.count_if("after_pause").over(in_time))
-            .groupBy("feed", "row", "burst")
-            .agg(
-                F.min("first_modified").alias("first_modified"),
-                F.max("last_modified").alias("last_modified"),
-                F.sum("notices").alias("notices"),
-            )
+            .groupBy(*row, "burst")
+            .agg(*totals)
             .selectExpr("feed", "substr(row, 2) AS id", *BURSTS.names[2:])
         )
-        touched = changed.selectExpr("feed", "substr(row, 2) AS id")
+        touched = changed.selectExpr("feed", "substr(row, 2) AS id").distinct()
         bursts.merge(current, deletes=bursts.read().join(touched, ["feed", "id"], "left_semi"))
 
     saves = _row_activity(notices.where("id IS NOT NULL"), f"{gap_minutes} minutes")
@@ -130,14 +139,15 @@ def burst_stream(
 
 
 def _row_activity(notices: DataFrame, window: str) -> DataFrame:
-    """The running `ACTIVITY` totals of the stream, with repeated notices counted once."""
+    """The stream's running `ACTIVITY`."""
     delay = micros_between("modified", "arrived")
+    bit = F.expr("shiftleft(1L, int(seq & 63))")
     return (
-        notices.dropDuplicates(["seq"])
-        .groupBy("feed", F.expr("nvl('#' || id, '') AS row"), F.window("modified", window))
+        notices.withColumns({"row": F.expr("nvl('#' || id, '')"), "block": F.shiftright("seq", 6)})
+        .groupBy("feed", "row", F.window("modified", window), "block")
         .agg(
-            F.count("*").alias("notices"),
-            F.count_if(delay > LATE_MICROS).alias("late"),
+            F.bit_or(bit).alias("seen_bits"),
+            F.bit_or(F.when(delay > LATE_MICROS, bit).otherwise(0)).alias("late_bits"),
             F.max(delay).alias("max_delay_micros"),
             F.min("modified").alias("first_modified"),
             F.max("modified").alias("last_modified"),

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelfold.plans import joins
+from reelfold.plans import joins, sizes
 from reelfold.session import build_session
 from tests import made_up
 
@@ -30,6 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         # Tiny queries end before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -73,7 +74,7 @@ def as_if_large(configure, monkeypatch) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    monkeypatch.setattr(joins, "SKEW_FREE_BYTES", 0)
+    monkeypatch.setattr(sizes, "NEGLIGIBLE_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 3)
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 4)

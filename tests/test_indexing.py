@@ -1,6 +1,7 @@
 """Loads and syncs across stops, reruns and changes in between."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 
@@ -95,6 +96,16 @@ def test_changes_between_two_runs_of_one_load_are_not_lost(out, tmp_path):
     assert run_indexer(out, after) == (0, 0)
 
 
+def test_a_look_back_catches_a_late_commit_once(out, tmp_path):
+    run_indexer(out, write_tables(tmp_path / "a", film_work=[film(1), film(3, modified=RECENT)]))
+    films = [film(1), film(2, modified=RECENT - timedelta(seconds=30)), film(3, modified=RECENT)]
+    folder = write_tables(tmp_path / "b", film_work=films)
+    assert run_indexer(out, folder).loaded == 0
+    assert run_indexer(out, folder, look_back_seconds=60).loaded == 2
+    assert run_indexer(out, folder, look_back_seconds=60).loaded == 0
+    assert open_index(out).read().count() == 3
+
+
 def test_the_polling_indexer_follows_a_catalogue_that_starts_empty(out, tmp_path, monkeypatch):
     folder, later = write_tables(tmp_path / "live"), [AFTER]
 

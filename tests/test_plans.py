@@ -10,6 +10,7 @@ from reelfold.plans import joins, ordering
 from reelfold.plans.components import connected_components
 from reelfold.plans.frames import concurrently
 from reelfold.plans.scratch import materialize, scratch_scope, shared_folder
+from reelfold.plans.sizes import fits_broadcast, spread
 from tests.compare import assert_same_rows
 from tests.made_up import frame
 
@@ -43,10 +44,16 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, lopsided, hot_ke
 def test_a_small_kept_side_filters_the_large_side_before_the_shuffle(spark, configure, lopsided):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     few = frame(spark, "id long", [(1,), (1,), (-1,), (None,)])
-    assert joins.fits_broadcast(few) and not joins.fits_broadcast(lopsided)
+    assert fits_broadcast(few) and not fits_broadcast(lopsided)
     assert_same_rows(joins.skew_join(few, lopsided, "id", "left"), few.join(lopsided, "id", "left"))
 
 
+def test_only_a_table_with_too_few_splits_is_dealt_out(as_if_large, configure, lopsided):
+    assert fullest_share(spread(lopsided.coalesce(1), "id")) < 0.3
+    configure({"spark.sql.files.maxPartitionBytes": "1kb"})
+    assert spread(lopsided, "id") is lopsided
+
+
 def test_joins_that_salting_would_falsify_are_refused(lopsided):
     with pytest.raises(ValueError):
         joins.skew_join(lopsided, lopsided, "key", "full")

@@ -1,7 +1,8 @@
 """Streams that get their feed in several batches, and are killed in the middle of one."""
 
 import os
-from itertools import count
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelfold.jobs.registry import all_jobs
 from reelfold.jobs.sql import load_sql
+from reelfold.jobs.state import open_index
 from reelfold.operators.edits import apply_edits
 from reelfold.sources.output import Output
 from reelfold.sources.stored import StoredTable
@@ -17,6 +19,7 @@ from reelfold.streaming.tables import VERDICTS
 from tests import made_up
 from tests.by_hand.search import stream_search_alerts
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import OLD, RECENT, film, genre, genre_links, uid
 
 FEEDS = {
     "sync_stream": "change_notices",
@@ -31,6 +34,14 @@ FEEDS = {
 IN_SEQ_ORDER = ("stream_film_edits", "stream_provision_users")
 
 
+def add_file(folder: Path, feed: str, rows: list[dict]) -> None:
+    table = folder / f"{feed}.parquet"
+    table.mkdir(exist_ok=True)
+    number = len(os.listdir(table)) + 1
+    pq.write_table(made_up.arrow_table(feed, rows), table / f"part-{number}.parquet")
+    os.utime(table / f"part-{number}.parquet", (number, number))
+
+
 @pytest.mark.parametrize("name", FEEDS)
 def test_batches_repeats_and_a_restart_do_not_change_the_result(spark, tmp_path, name):
     job, feed, out_dir = all_jobs()[name], FEEDS[name], str(tmp_path / "out")
@@ -39,15 +50,7 @@ def test_batches_repeats_and_a_restart_do_not_change_the_result(spark, tmp_path,
     rows = tables[feed]
     if name in IN_SEQ_ORDER:
         rows.sort(key=lambda row: row["seq"])
-    arrivals = count(1)
-
-    def deliver(batch):
-        number = next(arrivals)
-        path = tmp_path / "in" / f"{feed}.parquet" / f"part-{number}.parquet"
-        path.parent.mkdir(exist_ok=True)
-        pq.write_table(made_up.arrow_table(feed, batch), path)
-        os.utime(path, (number, number))
-
+    deliver = partial(add_file, tmp_path / "in", feed)
     third = len(rows) // 3
     deliver(rows[:third])
     job(spark, folder, out_dir)
@@ -76,3 +79,19 @@ def test_batches_repeats_and_a_restart_do_not_change_the_result(spark, tmp_path,
             verdicts.where("size(reasons) > 0").select("seq", "reasons"),
             at_once.rejected.select("seq", "reasons"),
         )
+
+
+def test_a_notice_meets_the_catalogue_of_its_moment_and_a_repeat_costs_nothing(spark, tmp_path):
+    out = Output(spark, str(tmp_path / "out"))
+    notice = {"seq": 1, "feed": "genre", "id": uid(1), "modified": OLD, "arrived": OLD}
+
+    def notify(saved: dict) -> tuple[list[str], int]:
+        tables = {"film_work": [film(1)], "genre": [saved], "genre_film_work": genre_links((1, 1))}
+        folder = made_up.write_tables(tmp_path / "in", without="change_notices", **tables)
+        add_file(tmp_path / "in", "change_notices", [notice])
+        (document,) = all_jobs()["sync_stream"](spark, folder, out.folder).collect()
+        return document.genres, open_index(out).version
+
+    assert notify(genre(1, "War")) == (["War"], 2)
+    assert notify(genre(1, "War")) == (["War"], 2)
+    assert notify(genre(1, "Peace", RECENT)) == (["Peace"], 3)
