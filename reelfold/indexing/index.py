@@ -20,6 +20,8 @@ NOTES = struct(action=STRING, source_seq=LONG)
 QUARANTINE = struct(id=STRING, reasons=STRINGS, document=STRING)
 # The last save of a catalogue row that is known to have reached the documents.
 PROPAGATED = struct(feed=STRING, id=STRING, modified=TIMESTAMP)
+# The documents that a search server has been sent, and the version of the index at that time.
+DELIVERED = struct(id=STRING, error=STRING, index_version=LONG)
 
 
 class WriteCounts(NamedTuple):
@@ -62,6 +64,7 @@ class DocumentIndex(StoredTable):
         super().__init__(spark, f"{path}/documents", DOCUMENT, notes=NOTES)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE)
         self.propagated = StoredTable(spark, f"{path}/propagated", PROPAGATED, ["feed", "id"])
+        self.delivered = StoredTable(spark, f"{path}/delivered", DELIVERED)
 
     def write_documents(self, checked: DataFrame, deletes: DataFrame | None = None) -> WriteCounts:
         """Insert or wholly replace the documents that `validate_ids` passed, and drop `deletes`."""

@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 
 from reelfold.indexing.index import DocumentIndex, WriteCounts
 from reelfold.indexing.load import full_load
+from reelfold.indexing.mirror import mirror_index
 from reelfold.indexing.sync import sync_all
 from reelfold.plans.scratch import scratch_scope
 from reelfold.sources.cursors import CursorStore
+from reelfold.sources.search_server import SearchServer, open_server
 from reelfold.sources.tables import Source, scan_catalog
 
 
@@ -21,6 +23,7 @@ def run_indexer(
     batch_size: int | None = None,
     poll_seconds: float | None = None,
     look_back_seconds: float = 0,
+    server: str | SearchServer | None = None,
 ) -> WriteCounts:
     """Keep the index at `target` equal to the catalogue in `source`, with cursors under `state`.
 
@@ -28,14 +31,19 @@ def run_indexer(
     `batch_size` is the number of rows per feed between two saves, by default the whole backlog.
     With `poll_seconds` this runs until it is stopped. Without, it returns once it has caught up.
     `look_back_seconds` is how late a save may become visible and still be picked up.
+    If the URL of a search `server` is given, every change of the index is passed on to it.
     """
     index, cursors = DocumentIndex(spark, target), CursorStore(spark, state)
     look_back = timedelta(seconds=look_back_seconds)
+    mirrored = None
     while True:
         with scratch_scope(spark):
             catalog = scan_catalog(spark, source)
             loaded = full_load(catalog, index, cursors, batch_size)
             synced = sync_all(catalog, index, cursors, batch_size, look_back)
+            if server and index.version != mirrored:
+                mirror_index(index, open_server(server))
+                mirrored = index.version
         if poll_seconds is None:
             return loaded.plus(synced)
         sleep(poll_seconds)

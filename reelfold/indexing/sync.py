@@ -46,9 +46,7 @@ def sync_films(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
         return WriteCounts()
     changed = changed_since(catalog.film_work, cursors["film_work"], marks["film_work"])
     recent = catalog.with_tables({"film_work": changed})
-    changed_ids = materialize(changed.select("id"))
-    stored = materialize(index.read().join(changed_ids, "id", "left_semi"))
-    new_ids = changed_ids.join(stored, "id", "left_anti")
+    stored, _, new_ids = _locate(changed.select("id"), index)
     documents = {
         "patched": _overlay(stored, validate_ids(film_patch(recent))),
         "inserted": validate_ids(build_documents(only_films(recent, new_ids))),
@@ -77,12 +75,12 @@ def sync_linked(
         return WriteCounts()
     changed = changed_since(catalog[feed], cursors[feed], marks[feed])
     linked = films_linked_to(catalog, feed, changed)
-    affected = materialize(catalog.film_work.select("id").join(linked, "id", "left_semi"))
-    stored = materialize(index.read().join(affected, "id", "left_semi"))
-    patches = validate_ids(PATCH_BUILDERS[feed](only_films(catalog, stored.select("id"))))
+    films = catalog.film_work.select("id").join(linked, "id", "left_semi")
+    stored, stored_ids, absent_ids = _locate(films, index)
+    patches = validate_ids(PATCH_BUILDERS[feed](only_films(catalog, stored_ids)))
     patched = _overlay(stored, patches).withColumn("action", F.lit("patched"))
     written = index.write_documents(patched)
-    unindexed.merge(affected.join(stored, "id", "left_anti"))
+    unindexed.merge(absent_ids)
     cursors.save(marks)
     return written
 
@@ -101,10 +99,10 @@ def sync_links(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
         for table, mark in marks.items()
     )
     parts = F.expr("array_join(sort_array(collect_set(part)), '+') AS action")
-    affected = materialize(new_links.groupBy("id").agg(parts))
-    stored = materialize(index.read().join(affected, "id"))
-    fresh = validate_ids(build_documents(only_films(catalog, stored.select("id"))))
-    both = stored.join(fresh.select("id", "reasons", F.struct("*").alias("fresh")), "id")
+    stored, affected, _ = _locate(new_links.groupBy("id").agg(parts), index)
+    fresh = validate_ids(build_documents(only_films(catalog, affected)))
+    packed = fresh.select("id", "reasons", F.struct("*").alias("fresh"))
+    both = stored.join(packed, "id").join(affected, "id")
     refreshed = {
         field: F.expr(f"if(contains(action, '{part.action}'), fresh.{field}, {field})")
         for part in _LINK_PARTS.values()
@@ -163,6 +161,14 @@ def propagate_once(catalog: Catalog, index: DocumentIndex, saves: DataFrame) ->
     return written
 
 
+def _locate(films: DataFrame, index: DocumentIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored documents of `films`, the films that have one, and the films that have none."""
+    documents = index.read()
+    located = materialize(films.join(documents.selectExpr("id", "true AS found"), "id", "left"))
+    present, absent = located.where("found"), located.where("found IS NULL")
+    return documents.join(present, "id", "left_semi"), present.drop("found"), absent.drop("found")
+
+
 def _overlay(stored: DataFrame, patches: DataFrame) -> DataFrame:
     """The stored documents that `patches` address, with the patches' columns in place of theirs."""
     return stored.drop(*[name for name in patches.columns if name != "id"]).join(patches, "id")

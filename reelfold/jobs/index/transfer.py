@@ -15,7 +15,7 @@ from reelfold.schemas import DOCUMENT, FEEDS
 from reelfold.sources import bulk, dumps
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
-from reelfold.sources.search_server import HttpTransport, SearchServer
+from reelfold.sources.search_server import SearchServer, open_server
 from reelfold.sources.tables import read_catalog, read_table
 
 
@@ -102,15 +102,11 @@ def export_update_actions(
 
 
 def deliver_to_search_server(
-    spark: SparkSession,
-    data_dir: str,
-    server: str | SearchServer,
-    out_dir: str | None = None,
-    connections: int | None = None,
+    spark: SparkSession, data_dir: str, server: str | SearchServer, out_dir: str | None = None
 ) -> DataFrame:
     """Send every valid document to the search server at a URL. Returns one receipt for each."""
     out = Output(spark, out_dir)
-    target = SearchServer(HttpTransport(server)) if isinstance(server, str) else server
+    target = open_server(server)
     target.create_index()
     outbox = out.new_version("outbox")
     write_valid(
@@ -118,10 +114,17 @@ def deliver_to_search_server(
         lambda valid: bulk.bulk_actions(valid, "index").write.parquet(outbox),
         out.table("quarantine", QUARANTINE, ["id"]),
     )
-    receipts = target.deliver(spark.read.parquet(outbox), connections)
+    receipts = target.deliver(spark.read.parquet(outbox))
     return out.publish_verdicts("receipts", receipts, F.expr("status < 300"))
 
 
+def dump_search_server(spark: SparkSession, server: str | SearchServer, out_dir: str) -> DataFrame:
+    """Copy the index of the search server at a URL into `dump_lines`, for `restore_dump`."""
+    found = open_server(server).scan(spark)
+    lines = found.select(F.monotonically_increasing_id().alias("line_no"), "hit")
+    return Output(spark, out_dir).publish("dump_lines", lines)
+
+
 def _dump_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.parse_hits(spread(read_table(spark, data_dir, "dump_lines"), "line_no"))
 

@@ -11,12 +11,12 @@ from reelfold import jobs
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package that starts with `(spark, data_dir)`."""
+    """Every public function of this package that takes a session first."""
     found = {}
     for info in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            leading = list(inspect.signature(function).parameters)[:2]
-            if leading == ["spark", "data_dir"] and not name.startswith("_"):
+            is_public = function.__module__ == info.name and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
                 found[name] = function
     return dict(sorted(found.items()))

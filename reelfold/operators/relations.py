@@ -25,7 +25,10 @@ def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def only_films(catalog: Catalog, film_ids: DataFrame) -> Catalog:
     """The catalogue cut down to the films in `film_ids`, each with all of its links."""
     wanted = keyed(film_ids, "film_work")
-    links = {name: skew_join(catalog[name], wanted, "film_work_id", "left_semi") for name in LINKS}
+    links = {
+        name: skew_join(catalog[name], wanted, "film_work_id", "left_semi", salt_by=[f"{other}_id"])
+        for name, other in LINKS.items()
+    }
     films = catalog.film_work.join(film_ids, "id", "left_semi")
     return catalog.with_tables({"film_work": films, **links})
 

@@ -28,13 +28,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     commonest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(SAMPLE_FRACTION, seed=1)
-        .groupBy("key")
+        .rollup("key")
         .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
+        .orderBy(F.desc("count"), F.asc_nulls_first("key"))
+        .take(1 + MAX_SALTED_KEYS)
     )
-    return [row.key for row in commonest.collect()]
+    # The first row is the total. A key is hot if it would fill half of an average partition.
+    total = commonest[0]["count"] if commonest else 0
+    least = max(MIN_SAMPLED_ROWS, total / _salt_count(rows) / 2)
+    return [key for key, count in commonest[1:] if count >= least]
 
 
 def skew_join(
@@ -43,11 +45,13 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `rows` to `other`, spreading each hot key of `rows` over many tasks.
 
     `how` is inner, left, left_semi or left_anti. If `rows` is costly to compute, pass as
-    `sample_from` a plain table whose keys are distributed alike.
+    `sample_from` a plain table whose keys are distributed alike. The salt is a hash of all columns,
+    or of just those in `salt_by`, which lets the scan skip the others if they go unused.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
@@ -61,8 +65,8 @@ def skew_join(
     hot = hot_keys(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(other, keys, how)
-    salted = _scatter(rows, keys, hot).join(_replicate(other, keys, hot), [*keys, _SALT], how)
-    return salted.drop(_SALT)
+    scattered = _scatter(rows, keys, hot, salt_by or rows.columns)
+    return scattered.join(_replicate(other, keys, hot), [*keys, _SALT], how).drop(_SALT)
 
 
 def flag_matches(
@@ -84,8 +88,8 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield lambda other: rows.join(other, key)
         return
     hot = hot_keys(rows, [key])
-    laid_out = _scatter(rows, [key], hot).repartition(key, _SALT).sortWithinPartitions(key, _SALT)
-    laid_out.persist()
+    scattered = _scatter(rows, [key], hot, rows.columns)
+    laid_out = scattered.repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
     try:
         yield lambda other: laid_out.join(_replicate(other, [key], hot), [key, _SALT]).drop(_SALT)
     finally:
@@ -96,9 +100,9 @@ def _salt_count(rows: DataFrame) -> int:
     return max(32, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _scatter(rows: DataFrame, keys: list[str], hot: list[int]) -> DataFrame:
+def _scatter(rows: DataFrame, keys: list[str], hot: list[int], by: Sequence[str]) -> DataFrame:
     # The partition number parts exact copies; unlike rand(), it is the same in a retried task.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_salt_count(rows)))
+    spread = F.pmod(F.hash(F.spark_partition_id(), *by), F.lit(_salt_count(rows)))
     return rows.withColumn(_SALT, F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(0))
 
 

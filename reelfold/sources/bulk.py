@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType
 from reelfold.functions import json_values
 from reelfold.schemas import DOCUMENT, INDEX_NAME, STRING, struct
 
-Op = Literal["index", "update"]
+Op = Literal["index", "update", "delete"]
 
 ACTIONS_PER_FILE = 10_000
 
@@ -20,14 +20,15 @@ _STRICT = {"mode": "FAILFAST"}
 def bulk_actions(rows: DataFrame, op: Op, index: str = INDEX_NAME) -> DataFrame:
     """`(id, action)`: `index` replaces a whole document, `update` only the columns of `rows`.
 
-    Both lines are in one value, so no file or request can split an action.
+    A `delete` has no body. An action is one value, so no file or request can split it.
     """
     target = F.struct(F.lit(index).alias("_index"), F.col("id").alias("_id"))
+    parts = [F.struct(target.alias(op))]
     if op == "index":
-        body = F.struct(*DOCUMENT.names)
-    else:
-        body = F.struct(F.struct(*[name for name in rows.columns if name != "id"]).alias("doc"))
-    lines = [F.to_json(F.struct(target.alias(op))), F.to_json(body, {"ignoreNullFields": "false"})]
+        parts.append(F.struct(*DOCUMENT.names))
+    elif op == "update":
+        parts.append(F.struct(F.struct(*rows.drop("id").columns).alias("doc")))
+    lines = [F.to_json(part, {"ignoreNullFields": "false"}) for part in parts]
     return rows.select("id", F.concat_ws("\n", *lines).alias("action"))
 
 
@@ -37,7 +38,7 @@ def write_actions(actions: DataFrame, path: str, per_file: int = ACTIONS_PER_FIL
 
 
 def read_actions(spark: SparkSession, path: str, op: Op) -> DataFrame:
-    """Read action files back as `op`, `_index`, `_id`, the struct `doc` and its `doc_keys`."""
+    """Read index or update files as `op`, `_index`, `_id`, the struct `doc` and its `doc_keys`."""
     # Quotes inside JSON strings are escaped, so this text occurs only where an action starts.
     opening = f'{{"{op}":{{'
     lines = (

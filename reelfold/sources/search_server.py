@@ -1,4 +1,4 @@
-"""Sending bulk actions to a live search server, straight from the executors."""
+"""Writing to and reading from a live search server, straight from the executors."""
 
 import gzip
 import http.client
@@ -12,7 +12,7 @@ from time import sleep
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfold.schemas import INDEX_NAME, PEOPLE_FIELDS, TEXT_FIELDS
@@ -29,9 +29,10 @@ _RECEIPT = pa.schema(
 )
 _TRY_AGAIN = {408, 429, 500, 502, 503, 504}
 _UNAVAILABLE = 503
+_KEEP_SCROLL = "5m"
 
 
-class DeliveryError(RuntimeError):
+class ServerError(RuntimeError):
     """The server stayed unavailable, or refused a whole request."""
 
 
@@ -59,9 +60,13 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class SearchServer:
-    """A server, with the size of the requests sent to it and the patience shown in an outage."""
+    """A server, the load that may be put on it, and the patience to show in an outage.
+
+    `connections` is the number of tasks that talk to it; by default one per partition or core.
+    """
 
     transport: Transport
+    connections: int | None = None
     batch_actions: int = 1000
     batch_bytes: int = 8 << 20
     attempts: int = 10
@@ -75,14 +80,14 @@ class SearchServer:
             if status < 300 or "resource_already_exists" in str(answer):
                 return
             if status not in _TRY_AGAIN:
-                raise DeliveryError(f"Index {index} was refused with {status}: {answer}")
+                raise ServerError(f"Index {index} was refused with {status}: {answer}")
 
-    def deliver(self, actions: DataFrame, connections: int | None = None) -> DataFrame:
+    def deliver(self, actions: DataFrame) -> DataFrame:
         """Send `(id, action)` rows, giving a receipt `(id, status, attempts, error)` for each.
 
         Sending happens when the receipts are computed, so write them once. An outage that
         outlasts the retries fails the task, and Spark sends that partition again; that is safe
-        because actions are keyed by id. `connections` limits the load on the server.
+        because actions are keyed by id.
         """
 
         def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +99,38 @@ class SearchServer:
             for request in self._requests(pending):
                 yield pa.RecordBatch.from_pylist(self._send(request), _RECEIPT)
 
-        spread = actions.repartition(connections, "id") if connections else actions
+        spread = actions.repartition(self.connections, "id") if self.connections else actions
         return spread.mapInArrow(send_partition, from_arrow_schema(_RECEIPT))
 
+    def scan(self, spark: SparkSession, index: str = INDEX_NAME) -> DataFrame:
+        """Every `hit` of an index as JSON text. Each task scrolls through one slice of it.
+
+        A lost answer would skip a page, so any failure fails the task, which then starts over.
+        """
+        slices = max(2, self.connections or spark.sparkContext.defaultParallelism)
+
+        def scroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    for page in self._pages(index, {"id": number, "max": slices}):
+                        yield pa.RecordBatch.from_pydict({"hit": list(map(json.dumps, page))})
+
+        return spark.range(0, slices, numPartitions=slices).mapInArrow(scroll, "hit string")
+
+    def _pages(self, index: str, part: dict) -> Iterator[list[dict]]:
+        path = f"{index}/_search?scroll={_KEEP_SCROLL}"
+        query = {"slice": part, "size": self.batch_actions, "sort": ["_doc"]}
+        while True:
+            status, answer = self._request("POST", path, json.dumps(query).encode())
+            if status >= 300 or answer["timed_out"] or answer["_shards"]["failed"]:
+                raise ServerError(f"Reading {index} failed with {status}: {answer.get('error')}")
+            scroll = {"scroll_id": answer["_scroll_id"]}
+            if not answer["hits"]["hits"]:
+                self._request("DELETE", "_search/scroll", json.dumps(scroll).encode())
+                return
+            yield answer["hits"]["hits"]
+            path, query = "_search/scroll", {**scroll, "scroll": _KEEP_SCROLL}
+
     def _requests(self, actions: Iterable[Action]) -> Iterator[list[Action]]:
         request: list[Action] = []
         size = 0
@@ -118,7 +152,7 @@ class SearchServer:
             if status in _TRY_AGAIN:
                 continue
             if status >= 300:
-                raise DeliveryError(f"A bulk request was refused with {status}: {answer}")
+                raise ServerError(f"A bulk request was refused with {status}: {answer}")
             sent, pending = pending, []
             for (key, lines), item in zip(sent, answer["items"], strict=True):
                 (result,) = item.values()
@@ -147,7 +181,12 @@ class SearchServer:
             sleep(wait)
             wait = min(2 * wait, self.longest_wait_seconds)
             yield attempt
-        raise DeliveryError(f"The search server is unavailable after {self.attempts} attempts.")
+        raise ServerError(f"The search server is unavailable after {self.attempts} attempts.")
+
+
+def open_server(server: str | SearchServer) -> SearchServer:
+    """The server at a configured URL, with the default limits."""
+    return SearchServer(HttpTransport(server)) if isinstance(server, str) else server
 
 
 def index_definition() -> dict:

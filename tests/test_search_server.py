@@ -10,9 +10,12 @@ import uuid
 import pytest
 from pyspark.errors import PythonException
 
+from reelfold.indexing.index import DocumentIndex
+from reelfold.indexing.service import run_indexer
+from reelfold.jobs.index.transfer import dump_search_server, restore_dump
 from reelfold.sources.bulk import bulk_actions
-from reelfold.sources.search_server import DeliveryError, HttpTransport, SearchServer
-from tests.made_up import frame
+from reelfold.sources.search_server import HttpTransport, SearchServer, ServerError
+from tests.made_up import RECENT, film, frame, uid, write_tables
 
 
 @pytest.fixture
@@ -41,8 +44,8 @@ def test_each_action_arrives_once_through_outages_and_overload(actions, tmp_path
         (tmp_path / uuid.uuid4().hex).write_text(json.dumps(stored))
         return 200, {"items": [{"update": results[key]} for key in ids]}
 
-    server = SearchServer(transport, batch_actions=4, first_wait_seconds=0.001)
-    receipts = server.deliver(actions, connections=2).collect()
+    server = SearchServer(transport, connections=2, batch_actions=4, first_wait_seconds=0.001)
+    receipts = server.deliver(actions).collect()
     stored = [key for path in tmp_path.iterdir() for key in json.loads(path.read_text())]
     assert sorted(map(int, stored)) == [at for at in range(25) if at != 7]
     assert sorted(int(receipt.id) for receipt in receipts) == list(range(25))
@@ -56,10 +59,48 @@ def test_a_lasting_outage_fails_the_job_instead_of_dropping_documents(actions):
         server.deliver(actions).collect()
 
 
+def test_the_indexer_passes_on_only_what_changed(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def transport(method, path, body):
+        lines = [json.loads(line) for line in body.splitlines()]
+        sent = [[op, line[op]["_id"]] for line in lines for op in ("index", "delete") if op in line]
+        (inbox / uuid.uuid4().hex).write_text(json.dumps(sent))
+        return 200, {"items": [{op: {"status": 200}} for op, _ in sent]}
+
+    def run(*films) -> list:
+        earlier = set(inbox.iterdir())
+        folder = write_tables(tmp_path / "in", film_work=list(films))
+        run_indexer(spark, folder, target, str(tmp_path / "state"), server=SearchServer(transport))
+        new = set(inbox.iterdir()) - earlier
+        return sorted(action for path in new for action in json.loads(path.read_text()))
+
+    target = str(tmp_path / "index")
+    assert run(film(1), film(2), film(3)) == [["index", uid(number)] for number in (1, 2, 3)]
+    index = DocumentIndex(spark, target)
+    index.merge(index.read().limit(0), deletes=frame(spark, "id string", [(uid(3),)]))
+    assert run(film(1), film(2, modified=RECENT)) == [["delete", uid(3)], ["index", uid(2)]]
+    assert run(film(1), film(2, modified=RECENT)) == []
+
+
+def test_a_server_is_dumped_slice_by_slice_and_can_be_restored(spark, tmp_path):
+    def transport(method, path, body):
+        query = json.loads(body)
+        start = query["slice"]["id"] if "slice" in query else int(query["scroll_id"])
+        hits = [{"_id": str(start), "_source": {"title": "Ёж"}}] if start < 10 else []
+        done = {"timed_out": False, "_shards": {"failed": 0}}
+        return 200, {"_scroll_id": str(start + 3), "hits": {"hits": hits}, **done}
+
+    dump_search_server(spark, SearchServer(transport, connections=3), str(tmp_path / "dump"))
+    restored = restore_dump(spark, f"{tmp_path / 'dump'},{write_tables(tmp_path / 'in')}")
+    assert sorted(restored.select("id", "title").collect()) == [(str(at), "Ёж") for at in range(10)]
+
+
 def test_waits_double_up_to_the_longest(monkeypatch):
     waits = []
     monkeypatch.setattr("reelfold.sources.search_server.sleep", waits.append)
-    with pytest.raises(DeliveryError):
+    with pytest.raises(ServerError):
         SearchServer(lambda *_: (429, {}), attempts=6, longest_wait_seconds=3).create_index()
     assert waits == [0.5, 1, 2, 3, 3]
 
