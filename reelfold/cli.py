@@ -46,7 +46,12 @@ def _parser(commands: dict[str, Callable]) -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in commands.items():
         about = inspect.getdoc(command)
-        subparser = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
+        subparser = subparsers.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         signature = inspect.signature(command)
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(subparser, parameter)
@@ -61,9 +66,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
+    default = parameter.default
+    if isinstance(default, Cursor):
+        kind, default = parse_cursor, f"{default.modified:%Y-%m-%d}; written TIME or TIME,ID"
     parser.add_argument(
         flag,
-        type=parse_cursor if kind is Cursor else kind,
-        required=parameter.default is parameter.empty,
+        type=kind,
+        required=default is parameter.empty,
         default=argparse.SUPPRESS,
+        help=None if default in (None, parameter.empty) else f"default: {default}",
     )

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.operators import upkeep
+from reelfold.operators import assignments, cascade, duplicates
 from reelfold.operators.changes import stale_film_ids
 from reelfold.operators.edits import EditedTable, apply_edits, relinked_films
 from reelfold.plans.frames import concurrently, union_all
@@ -51,12 +51,12 @@ def apply_link_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def set_film_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genre links after films' genres are replaced by name. New links have no `stored_id`."""
-    assignments = (
+    lists = (
         read_table(spark, data_dir, "catalog_edits")
         .where("entity = 'film_work' AND op = 'update' AND array_contains(set_fields, 'genres')")
         .selectExpr("seq", "submitted", "target_id AS film_work_id", "genres")
     )
-    result = upkeep.set_film_genres(read_catalog(spark, data_dir), assignments)
+    result = assignments.set_film_genres(read_catalog(spark, data_dir), lists)
     written = Output(spark, out_dir).publish_all(
         {
             "genre_film_work": result.links,
@@ -71,8 +71,8 @@ def set_film_genres(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the deletes in the edit log, links to deleted rows included. Returns what went."""
-    deletes = upkeep.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
-    deletion = upkeep.delete_cascade(read_catalog(spark, data_dir), deletes)
+    deletes = cascade.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
+    deletion = cascade.delete_cascade(read_catalog(spark, data_dir), deletes)
     tables = {name: deletion.remaining[name] for name in CATALOG_TABLES}
     Output(spark, out_dir).publish_all({**tables, "affected_films": deletion.film_ids})
     return deletion.removed
@@ -83,7 +83,7 @@ def remove_duplicate_links(
 ) -> DataFrame:
     """Both link tables without repeated links, and how many were `removed` beside each one kept."""
     cleaned = {
-        name: upkeep.remove_duplicate_links(read_table(spark, data_dir, name)) for name in LINKS
+        name: duplicates.remove_duplicate_links(read_table(spark, data_dir, name)) for name in LINKS
     }
     written = Output(spark, out_dir).publish_all(cleaned)
     return _stack_links(written, "table_name").select("table_name", *_LINK_COLUMNS, "removed")
@@ -94,8 +94,8 @@ def merge_duplicate_persons(
 ) -> DataFrame:
     """Merge people who were entered several times into their oldest row. Returns the groups."""
     out, catalog = Output(spark, out_dir), read_catalog(spark, data_dir)
-    groups = out.publish("duplicates", upkeep.duplicate_persons(catalog))
-    merge = upkeep.merge_persons(catalog, groups)
+    groups = out.publish("duplicates", duplicates.duplicate_persons(catalog))
+    merge = duplicates.merge_persons(catalog, groups)
     tables = {"person": merge.persons, "person_film_work": merge.credits}
     out.publish_all({**tables, "affected_films": merge.film_ids})
     return groups

@@ -91,3 +91,16 @@ def index_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the stored index lacks, has too many of, or has with stale fields."""
     fresh = documents.valid_documents(read_catalog(spark, data_dir))
     return index_drift(read_table(spark, data_dir, "movies_index"), fresh)
+
+
+def repair_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the index equal to the catalogue by rewriting only the documents that have drifted.
+
+    `repaired` marks those documents, and `drift` keeps what was wrong with each.
+    """
+    out = Output(spark, out_dir)
+    catalog, index = read_catalog(spark, data_dir), adopt_index(out, data_dir)
+    drift = out.publish("drift", index_drift(index.read(), documents.valid_documents(catalog)))
+    before = index.version
+    index.rebuild(catalog, drift.select("id"))
+    return index.read(notes=True).selectExpr(*DOCUMENT.names, f"version > {before} AS repaired")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelfold.indexing import load, sync
 from reelfold.indexing.index import DocumentIndex
 from reelfold.jobs.state import LAST_SYNCED, adopt_index, open_cursors, open_index
-from reelfold.operators import patches, upkeep
+from reelfold.operators import cascade, patches
 from reelfold.operators.changes import stale_film_ids
+from reelfold.operators.edits import rename_rows
 from reelfold.operators.replay import replay_edits
 from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
@@ -96,7 +97,7 @@ def renames_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Apply the edit log's renames of genres and people, and store the documents they touch."""
     out = Output(spark, out_dir)
     catalog, edits = read_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits")
-    renames = {name: upkeep.rename_rows(catalog[name], edits, name) for name in ("genre", "person")}
+    renames = {name: rename_rows(catalog[name], edits, name) for name in ("genre", "person")}
     tables = out.publish_all({name: renames[name].applied_to(catalog[name]) for name in renames})
     stale = stale_film_ids(catalog, {name: change.touched for name, change in renames.items()})
     index = open_index(out)
@@ -113,8 +114,8 @@ def deletes_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = Output(spark, out_dir)
     catalog, index = read_catalog(spark, data_dir), open_index(out)
     load.full_load(catalog, index, open_cursors(out))
-    deletes = upkeep.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
-    deletion = upkeep.delete_cascade(catalog, deletes)
+    deletes = cascade.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
+    deletion = cascade.delete_cascade(catalog, deletes)
     return _store_and_refresh(deletion.remaining, deletion.film_ids, index, out)
 
 

@@ -35,6 +35,18 @@ def update_term_index(
     return Output(spark, out_dir).publish("term_changes", actions, "action").drop("action")
 
 
+def refresh_term_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+) -> DataFrame:
+    """Apply the term changes of changed films to the stored `terms`, which are built if absent."""
+    out = Output(spark, out_dir)
+    if not out.has("terms"):
+        term_frequencies(spark, data_dir, out.folder)
+    changes = update_term_index(spark, data_dir, out.folder, since)
+    refreshed = terms.apply_term_changes(out.read("terms"), changes)
+    return out.publish("terms", refreshed).drop("mean_length")
+
+
 def approx_frequent_terms(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:

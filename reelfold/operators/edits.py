@@ -21,7 +21,7 @@ from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.ordering import preceding_max
 from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import measured
-from reelfold.schemas import LINKS, TABLES
+from reelfold.schemas import LABELS, LINKS, TABLES
 from reelfold.sources.tables import Catalog
 
 EDITABLE_FIELDS = {
@@ -143,6 +143,15 @@ def net_change(stored: DataFrame, edits: DataFrame, table: str) -> TableChange:
     return TableChange(edits.select("id").distinct(), rows.select(*columns))
 
 
+def rename_rows(stored: DataFrame, edits: DataFrame, table: str) -> TableChange:
+    """The effect of the valid renames of stored genres or people. Other edits are ignored."""
+    label = LABELS[table]
+    renames = edits.where(f"op = 'update' AND array_contains(set_fields, '{label}')")
+    log = table_edits(renames.withColumn("set_fields", F.lit([label])), table)
+    known = skew_join(accepted(log), stored.select("id"), "id", "left_semi")
+    return net_change(stored, measured(known), table)
+
+
 def relinked_films(stored_links: DataFrame, change: TableChange) -> DataFrame:
     """The film `id`s that changed links pointed at before, or point at now."""
     before = stored_links.join(change.touched, "id", "left_semi")

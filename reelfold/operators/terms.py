@@ -61,17 +61,7 @@ def term_frequencies(
             F.count("*").alias("tf"), F.expr("min(place) = 0 AS opens_text")
         )
     )
-    field_counts = (
-        postings.where("opens_text")
-        .groupBy("field")
-        .agg(F.count("*").alias("field_docs"), F.avg("field_length").alias("mean_length"))
-    )
-    kept = postings.where("wanted").drop("wanted", "opens_text")
-    term_counts = measured(kept.groupBy("field", "term").agg(F.count("*").alias("df")))
-    # `field_counts` has one row for each of `fields`.
-    table = skew_join(kept, term_counts, ["field", "term"]).join(F.broadcast(field_counts), "field")
-    counts = ["tf", "field_length", "df", "field_docs", "mean_length"]
-    return table.select("field", "term", "id", *counts)
+    return _term_table(postings.where("wanted"), lengths=postings.where("opens_text"))
 
 
 def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -97,6 +87,26 @@ def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataF
     return counts.where("old_tf != new_tf")
 
 
+def apply_term_changes(term_table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The term table after `term_changes`, with its counts renewed and no text analysed again."""
+    upserts = changes.where("new_tf > 0").selectExpr(*POSTING_KEY, "new_tf AS tf")
+    kept = term_table.select(*POSTING_KEY, "tf").join(changes, POSTING_KEY, "left_anti")
+    counts = kept.unionByName(upserts)
+    lengths = materialize(counts.groupBy("id", "field").agg(F.sum("tf").alias("field_length")))
+    return _term_table(materialize(counts.join(lengths, ["id", "field"])), lengths)
+
+
+def _term_table(postings: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add the corpus-wide counts to `postings`. `lengths` has a row for each text with terms."""
+    field_counts = lengths.groupBy("field").agg(
+        F.count("*").alias("field_docs"), F.avg("field_length").alias("mean_length")
+    )
+    own = postings.select("field", "term", "id", "tf", "field_length")
+    term_counts = measured(own.groupBy("field", "term").agg(F.count("*").alias("df")))
+    # `field_counts` has one row per text field.
+    return skew_join(own, term_counts, ["field", "term"]).join(F.broadcast(field_counts), "field")
+
+
 def _per_field(values: dict[str, Column]) -> Column:
     """Turn columns into `(field, value)` rows."""
     pairs = [F.struct(F.lit(name).alias("field"), values[name].alias("value")) for name in values]

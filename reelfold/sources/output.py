@@ -37,6 +37,10 @@ class Output:
         """An unused folder for the next version of `name`."""
         return next_folder(self.spark, self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether a version of `name` has been finished."""
+        return bool(current_folders(self.spark, self.path(name)))
+
     def latest_version(self, name: str) -> str:
         """The folder of the last finished version of `name`."""
         folders = current_folders(self.spark, self.path(name))

@@ -54,8 +54,19 @@ def field_bags(documents, field):
 
 
 def term_frequencies(folder):
+    return term_table(table_records(folder, "movies_index"))
+
+
+def refresh_term_table(folder):
+    films = table_records(folder, "film_work")
+    changed = {film["id"]: film for film in films if (film["modified"], film["id"]) > LAST_SYNCED}
+    documents = table_records(folder, "movies_index")
+    return term_table([document | changed.get(document["id"], {}) for document in documents])
+
+
+def term_table(documents):
     for field in TEXT_FIELDS:
-        bags, df = field_bags(table_records(folder, "movies_index"), field)
+        bags, df = field_bags(documents, field)
         for key, terms in bags.items():
             for term, tf in terms.items():
                 counts = dict(tf=tf, field_length=terms.total(), df=df[term], field_docs=len(bags))

@@ -192,6 +192,7 @@ class _Rough(random.Random):
             "_source": self.choice([*[source] * 16, None, [source], json.dumps(source)]),
         }
         text = json.dumps(envelope, ensure_ascii=self.random() < 0.7)
+        # Made-up damage: text that is cut off, doubled or followed by something else.
         damaged = [None, "", "null", text[:-1], f"[{text}]", f"{text}}}", f"{text} x", text * 2]
         damaged += [f'{text},"more":1', f"{text},"]
         return self.choice(damaged) if self.random() < 0.15 else self.choice([text, f" {text}\n"])

@@ -151,6 +151,13 @@ def test_deletes_reach_the_index_after_a_stop_between_tables_and_index(spark, ro
     assert_same_rows(index, run_sql(load_sql("deletes_to_index"), rough_dir))
 
 
+def test_a_repair_rewrites_only_the_documents_that_drifted(spark, out, tmp_path):
+    load(out, write_tables(tmp_path / "a", **BEFORE))
+    index = all_jobs()["repair_index"](spark, write_tables(tmp_path / "b", **AFTER), out.folder)
+    untouched = index.where("NOT repaired").sort("id").collect()
+    assert ([row.id for row in untouched], index.count()) == ([uid(2), uid(3), uid(4)], 8)
+
+
 def test_the_output_of_an_editing_job_feeds_the_next_sync(spark, rough_dir, out, tmp_path):
     load(out, rough_dir)
     delete_cascade(spark, rough_dir, str(tmp_path / "edited"))
