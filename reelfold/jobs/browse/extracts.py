@@ -46,3 +46,12 @@ def person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.linked_rows(catalog, "person_film_work", "person", noticed).selectExpr(
         "id AS credit_id", "person_id", "full_name", "film_work_id", "title", "role"
     )
+
+
+def linked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre links of every film that a change notice names, as its editing page lists them."""
+    noticed = read_table(spark, data_dir, "change_notices").where("feed = 'film_work'")
+    catalog = read_catalog(spark, data_dir)
+    return relations.linked_rows(catalog, "genre_film_work", "film_work", noticed).selectExpr(
+        "id AS link_id", "film_work_id", "title", "genre_id", "name"
+    )
