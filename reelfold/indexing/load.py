@@ -12,7 +12,6 @@ from reelfold.operators import changes
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.operators.relations import only_films
 from reelfold.plans.scratch import scratch_scope
-from reelfold.plans.sizes import measured
 from reelfold.schemas import FEEDS
 from reelfold.sources.cursors import BEGINNING, Cursor, CursorStore, collect_cursors
 from reelfold.sources.tables import Catalog
@@ -118,6 +117,6 @@ def _load_step(
     if position == BEGINNING and end is None:
         return index.replace_documents(documents(catalog))
     due = changes.changed_since(catalog.film_work, position, end)
-    part = only_films(catalog, measured(due.select("id"))).with_tables({"film_work": due})
+    part = only_films(catalog, due).with_tables({"film_work": due})
     leftovers = index.read().join(catalog.film_work, "id", "left_anti") if end is None else None
     return index.write_documents(documents(part), deletes=leftovers)

@@ -16,10 +16,11 @@ from reelfold.indexing.index import PROPAGATED, DocumentIndex, WriteCounts
 from reelfold.indexing.load import batch_cursors, next_cursors
 from reelfold.operators.changes import changed_since, feed_rows, stale_film_ids
 from reelfold.operators.documents import PATCH_BUILDERS, build_documents, film_patch, validate_ids
-from reelfold.operators.relations import films_linked_to, only_films
+from reelfold.operators.relations import films_linked_to, lookup_by_key, only_films
 from reelfold.plans.frames import union_all
-from reelfold.plans.joins import skew_join
+from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize, scratch_scope
+from reelfold.plans.sizes import measured
 from reelfold.schemas import DOCUMENT, FEEDS, LINKS, NAME_FIELDS, PEOPLE_FIELDS, STRING, struct
 from reelfold.sources.cursors import CursorStore
 from reelfold.sources.stored import StoredTable
@@ -75,7 +76,7 @@ def sync_linked(
         return WriteCounts()
     changed = changed_since(catalog[feed], cursors[feed], marks[feed])
     linked = films_linked_to(catalog, feed, changed)
-    films = catalog.film_work.select("id").join(linked, "id", "left_semi")
+    films = lookup_by_key(catalog.film_work.select("id"), linked)
     stored, stored_ids, absent_ids = _locate(films, index)
     patches = validate_ids(PATCH_BUILDERS[feed](only_films(catalog, stored_ids)))
     patched = _overlay(stored, patches).withColumn("action", F.lit("patched"))
@@ -164,8 +165,8 @@ def propagate_once(catalog: Catalog, index: DocumentIndex, saves: DataFrame) ->
 def _locate(films: DataFrame, index: DocumentIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored documents of `films`, the films that have one, and the films that have none."""
     documents = index.read()
-    located = materialize(films.join(documents.selectExpr("id", "true AS found"), "id", "left"))
-    present, absent = located.where("found"), located.where("found IS NULL")
+    located = materialize(flag_matches(measured(films), documents.select("id"), "found"))
+    present, absent = located.where("found"), located.where("NOT found")
     return documents.join(present, "id", "left_semi"), present.drop("found"), absent.drop("found")
 
 

@@ -99,7 +99,7 @@ def pending_patches(
     if feed == "film_work":
         affected = catalog.with_tables({feed: changed})
     else:
-        affected = only_films(catalog, measured(films_linked_to(catalog, feed, changed)))
+        affected = only_films(catalog, films_linked_to(catalog, feed, changed))
     return PATCH_BUILDERS[feed](affected)
 
 
@@ -109,7 +109,7 @@ def affected_films(catalog: Catalog, cursor: Cursor) -> DataFrame:
     for link_table, table in LINKS.items():
         key = f"{table}_id"
         links = catalog[link_table].selectExpr("film_work_id AS id", key)
-        changed = keyed(changed_since(catalog[table], cursor), table)
+        changed = measured(keyed(changed_since(catalog[table], cursor), table))
         causes = skew_join(links, changed, key, "left_semi").groupBy("id")
         counts = causes.agg(F.count_distinct(key).alias(f"changed_{table}s"))
         films = films.join(counts, "id", "left")

@@ -37,9 +37,11 @@ def duplicate_persons(catalog: Catalog) -> DataFrame:
     on the same film, or if a chain of such pairs joins them. The oldest row survives.
     """
     match_name = "trim(regexp_replace(lower(full_name), ' +', ' ')) AS name"
-    names = keyed(catalog.person, "person", match_name)
+    names = keyed(catalog.person, "person", match_name).where("name != ''")
+    repeated = measured(names.groupBy("name").count().where("count > 1").select("name"))
+    namesakes = measured(skew_join(names, repeated, "name", "left_semi"))
     credits = catalog.person_film_work.select("film_work_id", "person_id")
-    named = materialize(skew_join(credits, names.where("name != ''"), "person_id"))
+    named = materialize(skew_join(credits, namesakes, "person_id"))
     # Tying each namesake on a film to the first of them connects them without listing pairs.
     firsts = (
         named.groupBy("film_work_id", "name")

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 
 from reelfold.plans.joins import skew_join
+from reelfold.plans.sizes import fits_broadcast, measured
 from reelfold.schemas import LABELS, LINKS
 from reelfold.sources.tables import Catalog
 
+# About how many links a film has. This guides only the choice of a plan.
+TYPICAL_LINKS = 16
+
 
 def keyed(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     """Rows of `table` with their `id` under the name that links use for it, plus `columns`."""
@@ -19,18 +23,19 @@ def labels(catalog: Catalog, table: str) -> DataFrame:
 
 def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose `id` is among `keys`. Repeated, null and unknown keys add nothing."""
-    return rows.join(keys.select("id").distinct(), "id", "left_semi")
+    return rows.join(measured(keys.select("id").distinct()), "id", "left_semi")
 
 
 def only_films(catalog: Catalog, film_ids: DataFrame) -> Catalog:
     """The catalogue cut down to the films in `film_ids`, each with all of its links."""
+    film_ids = measured(film_ids.select("id"))
     wanted = keyed(film_ids, "film_work")
-    links = {
-        name: skew_join(catalog[name], wanted, "film_work_id", "left_semi", salt_by=[f"{other}_id"])
-        for name, other in LINKS.items()
-    }
-    films = catalog.film_work.join(film_ids, "id", "left_semi")
-    return catalog.with_tables({"film_work": films, **links})
+    tables = {"film_work": catalog.film_work.join(film_ids, "id", "left_semi")}
+    for name, other in LINKS.items():
+        own = skew_join(catalog[name], wanted, "film_work_id", "left_semi", salt_by=[f"{other}_id"])
+        # The links of a few films are probably few, and can then meet all people without a shuffle.
+        tables[name] = measured(own) if fits_broadcast(wanted, times=TYPICAL_LINKS) else own
+    return catalog.with_tables(tables)
 
 
 def films_linked_to(catalog: Catalog, table: str, ids: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def films_linked_to(catalog: Catalog, table: str, ids: DataFrame) -> DataFrame:
     Only the links are read, so neither the film nor the genre or person need still exist.
     """
     links = catalog[f"{table}_film_work"].select("film_work_id", f"{table}_id")
-    found = skew_join(links, keyed(ids, table), f"{table}_id", "left_semi")
+    found = skew_join(links, measured(keyed(ids, table)), f"{table}_id", "left_semi")
     return found.selectExpr("film_work_id AS id").distinct()
 
 
@@ -63,7 +68,7 @@ def linked_rows(catalog: Catalog, link_table: str, parent: str, ids: DataFrame)
     (far,) = {"film_work", LINKS[link_table]} - {parent}
     parents = keyed(lookup_by_key(catalog[parent], ids), parent, LABELS[parent])
     links = catalog[link_table].drop("created")
-    own = skew_join(links, parents, f"{parent}_id")
+    own = skew_join(links, measured(parents), f"{parent}_id")
     return skew_join(own, labels(catalog, far), f"{far}_id", sample_from=links)
 
 

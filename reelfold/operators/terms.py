@@ -39,28 +39,28 @@ def term_frequencies(
     """The term table: per field, term and document, the counts that ranking needs.
 
     These are `tf` and `field_length` for the document, `df` for the term, and `field_docs` and
-    `mean_length` for the field. Given the distinct terms `only`, other terms are dropped before
-    the shuffle, while lengths and document counts still cover the whole corpus.
+    `mean_length` for the field. Given the distinct terms `only`, other terms are dropped during
+    the scan, while lengths and document counts still cover the whole corpus.
     """
     whole_texts = {field: F.concat_ws(" ", field) for field in fields}
     texts = documents.select("id", _per_field(whole_texts))
-    # An outer explode keeps the optimizer from analysing each text again to filter on its size.
-    occurrences = (
-        texts.select("id", "field", F.array_compact(terms("value")).alias("terms"))
-        .selectExpr("*", "CAST(size(terms) AS BIGINT) AS field_length")
-        .selectExpr("id", "field", "field_length", "posexplode_outer(terms) AS (place, term)")
-        .where("term IS NOT NULL")
+    # Sorted, the copies of a term form a run, so each text is counted in place without a shuffle.
+    run_ends = "transform(terms, (term, at) -> if(term = get(terms, at + 1), NULL, at + 1))"
+    runs = """transform(run_ends, (last, at) ->
+        struct(terms[last - 1] AS term, bigint(last - nvl(get(run_ends, at - 1), 0)) AS tf))"""
+    postings = (
+        texts.select("id", "field", F.sort_array(F.array_compact(terms("value"))).alias("terms"))
+        .selectExpr("*", f"array_compact({run_ends}) AS run_ends")
+        .selectExpr("*", "bigint(size(terms)) AS field_length")
+        .selectExpr("id", "field", "field_length", f"posexplode({runs}) AS (place, run)")
+        # A text's first posting stands for that text in the field's statistics.
+        .selectExpr("id", "field", "field_length", "run.*", "place = 0 AS opens_text")
     )
     if only is None:
-        occurrences = occurrences.withColumn("wanted", F.lit(True))
+        postings = postings.withColumn("wanted", F.lit(True))
     else:
-        occurrences = flag_matches(occurrences, only, "wanted").where("wanted OR place = 0")
-    # The posting of a text's first term stands for that text in the field's statistics.
-    postings = materialize(
-        occurrences.groupBy(*POSTING_KEY, "field_length", "wanted").agg(
-            F.count("*").alias("tf"), F.expr("min(place) = 0 AS opens_text")
-        )
-    )
+        postings = flag_matches(postings, only, "wanted").where("wanted OR opens_text")
+    postings = materialize(postings)
     return _term_table(postings.where("wanted"), lengths=postings.where("opens_text"))
 
 
@@ -69,9 +69,8 @@ def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataF
 
     Only ids in both frames count, and texts that are unchanged are not analysed.
     """
-    versions = old.select("id", F.struct(*fields).alias("old")).join(
-        new.select("id", F.struct(*fields).alias("new")), "id"
-    )
+    edited = measured(new.select("id", F.struct(*fields).alias("new")))
+    versions = old.select("id", F.struct(*fields).alias("old")).join(edited, "id")
     pairs = {field: F.array(f"old.{field}", f"new.{field}") for field in fields}
     texts = (
         versions.select("id", _per_field(pairs))

@@ -1,4 +1,4 @@
-"""Equi-joins whose large side may have hot keys.
+"""Equi-joins that stay cheap whether their left side is small, or large with hot keys.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. The
 helpers here also cover the other cases, by salting the keys that a sample shows to be hot. They
@@ -56,6 +56,8 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     keys = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise ValueError("Keys of different types hash differently, so salting would lose rows.")
     if fits_broadcast(other):
         return rows.join(other, keys, how)
     if fits_broadcast(rows):
@@ -63,10 +65,8 @@ def skew_join(
         needed = other if how == "inner" else other.join(rows.select(*keys), keys, "left_semi")
         return rows.join(needed, keys, how)
     hot = hot_keys(rows if sample_from is None else sample_from, keys)
-    if not hot:
-        return rows.join(other, keys, how)
     scattered = _scatter(rows, keys, hot, salt_by or rows.columns)
-    return scattered.join(_replicate(other, keys, hot), [*keys, _SALT], how).drop(_SALT)
+    return _join_scattered(scattered, other, keys, hot, how)
 
 
 def flag_matches(
@@ -89,9 +89,12 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         return
     hot = hot_keys(rows, [key])
     scattered = _scatter(rows, [key], hot, rows.columns)
-    laid_out = scattered.repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
+    layout = [key, _SALT] if hot else [key]
+    laid_out = scattered.repartition(*layout).sortWithinPartitions(*layout).persist()
     try:
-        yield lambda other: laid_out.join(_replicate(other, [key], hot), [key, _SALT]).drop(_SALT)
+        # The planner relies on the partitioning of a cache only once the cache is filled.
+        laid_out.count()
+        yield lambda other: _join_scattered(laid_out, other, [key], hot, "inner")
     finally:
         laid_out.unpersist()
 
@@ -101,11 +104,20 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def _scatter(rows: DataFrame, keys: list[str], hot: list[int], by: Sequence[str]) -> DataFrame:
+    """Add a salt that parts the rows of the hot keys, if there are any."""
+    if not hot:
+        return rows
     # The partition number parts exact copies; unlike rand(), it is the same in a retried task.
     spread = F.pmod(F.hash(F.spark_partition_id(), *by), F.lit(_salt_count(rows)))
     return rows.withColumn(_SALT, F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(0))
 
 
-def _replicate(rows: DataFrame, keys: list[str], hot: list[int]) -> DataFrame:
-    last = F.when(F.xxhash64(*keys).isin(hot), _salt_count(rows) - 1).otherwise(0)
-    return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+def _join_scattered(
+    scattered: DataFrame, other: DataFrame, keys: list[str], hot: list[int], how: str
+) -> DataFrame:
+    """Join to `other`, whose rows for the hot keys are copied once per salt."""
+    if not hot:
+        return scattered.join(other, keys, how)
+    last = F.when(F.xxhash64(*keys).isin(hot), _salt_count(scattered) - 1).otherwise(0)
+    copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+    return scattered.join(copies, [*keys, _SALT], how).drop(_SALT)

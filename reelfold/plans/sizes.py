@@ -20,10 +20,10 @@ def is_negligible(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= NEGLIGIBLE_BYTES
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner already knows that `rows` is under the session's broadcast limit."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether `rows`, or so many `times` as much, is known to be under the broadcast limit."""
     limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * times <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfold.plans.frames import empty_frame, union_all
-from reelfold.plans.sizes import estimated_bytes
+from reelfold.plans.joins import skew_join
+from reelfold.plans.sizes import estimated_bytes, measured
 from reelfold.schemas import BOOLEAN, LONG, struct
 from reelfold.sources.tables import SchemaMismatch, require_columns
 from reelfold.sources.versions import (
@@ -92,7 +93,7 @@ class StoredTable:
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new, and leave stored rows as they are."""
-        self.merge(rows.join(self.read(), self.key, "left_anti"))
+        self.merge(skew_join(measured(rows), self.read().select(*self.key), self.key, "left_anti"))
 
     def compact(self) -> None:
         """Fold the merges into one folder, or into a new full table once they have grown large."""

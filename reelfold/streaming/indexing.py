@@ -77,7 +77,7 @@ def patch_stream(
         received = materialize(flag_matches(batch, documents.select("id"), "known"))
         folded = received.where("known").groupBy("id").agg(*patches.winning_values(list(_PATCHED)))
         winners = materialize(
-            folded.join(field_seqs.read(), "id", "left")
+            skew_join(folded, field_seqs.read(), "id", "left")
             .withColumns(unbeaten | advanced)
             .dropna("all", subset=list(unbeaten))
         )

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelfold.operators import edits as edit_log
 from reelfold.operators.accounts import claim_emails, first_per
+from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.schemas import LONG, STRING, STRINGS, struct
 from reelfold.sources.stored import StoredTable
@@ -34,11 +35,11 @@ def edit_stream(
     def apply(batch: DataFrame) -> None:
         stored, version = target.read(), target.version
         log = materialize(edit_log.table_edits(batch, table))
-        unseen = log.join(verdicts.read(), "seq", "left_anti")
+        unseen = skew_join(log, verdicts.read().select("seq"), "seq", "left_anti")
         judged = edit_log.check_targets(unseen, stored)
         verdicts.merge(judged.selectExpr("seq", "op", "id", "reasons", f"{version}L AS judged_at"))
         due = edit_log.accepted(verdicts.read()).where(f"judged_at = {version}")
-        change = edit_log.net_change(stored, log.join(due, "seq", "left_semi"), table)
+        change = edit_log.net_change(stored, skew_join(log, due, "seq", "left_semi"), table)
         target.merge(change.rows, deletes=change.touched)
 
     return start(edits.where(F.col("entity") == table), apply, checkpoint, interval)
@@ -62,7 +63,7 @@ def provision_stream(
         known = accounts.read()
         offered = materialize(claim_emails(batch, known.where("created_seq IS NULL")))
         claims.insert_absent(offered)
-        standing = offered.join(claims.read(), "created_seq", "left_semi")
+        standing = skew_join(offered, claims.read(), "created_seq", "left_semi")
         accounts.insert_absent(first_per(standing, "id"))
 
     return start(profiles, provision, checkpoint, interval)

@@ -57,6 +57,8 @@ def test_only_a_table_with_too_few_splits_is_dealt_out(as_if_large, configure, l
 def test_joins_that_salting_would_falsify_are_refused(lopsided):
     with pytest.raises(ValueError):
         joins.skew_join(lopsided, lopsided, "key", "full")
+    with pytest.raises(ValueError):
+        joins.skew_join(lopsided, lopsided.selectExpr("int(key) AS key"), "key")
 
 
 def test_rows_are_numbered_across_slices(as_if_large, lopsided):
