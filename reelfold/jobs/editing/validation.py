@@ -41,7 +41,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the values of each film, genre and person edit, with every reason for refusal."""
+    """Check the values of each film, genre and person edit, with every reason for refusal."""
     judged = quality.validate_edits(read_table(spark, data_dir, "catalog_edits"))
     edits = Output(spark, out_dir).publish_verdicts("edits", judged, F.col("valid"))
     return edits.select("seq", "entity", "valid", "reasons")

@@ -57,7 +57,7 @@ def restore_array_dump(
 
 
 def validate_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge each dump line against the document model, and name the fields that fail."""
+    """Check each dump line against the document model, and name the fields that fail."""
     judged = hits.validate_documents(_dump_hits(spark, data_dir))
     kept = judged.withColumn("hit", F.expr("if(valid, NULL, hit)"))
     lines = Output(spark, out_dir).publish_verdicts("lines", kept, F.col("valid"))

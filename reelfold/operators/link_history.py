@@ -58,7 +58,7 @@ def replay_links(
     events: DataFrame,
     final_parents: Mapping[str, DataFrame],
 ) -> LinkHistory:
-    """Judge the edits in `log` against the links and parents as they are at each edit."""
+    """Check the edits in `log` against the links and parents as they are at each edit."""
     parents = ("film_work", LINKS[link_table])
     finals = {name: final_parents[name] for name in parents}
     checked = materialize(_check_parents(log, events, finals))
