@@ -15,27 +15,27 @@ from reelfold.plans.sizes import fits_broadcast, is_negligible
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
-# Further keys each hold under 1/256 of the rows. They are joined in full, without a salt.
-MAX_SALTED_KEYS = 256
 
 _SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys, null included. A wrong guess costs time, never rows."""
+    """Hashes of all the hot keys, null included. A wrong guess costs time, never rows."""
     if is_negligible(rows):
         return []
+    # A key is hot if it would fill half of an average partition, so only this many can be.
+    most_keys = 2 * _salt_count(rows)
     commonest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(SAMPLE_FRACTION, seed=1)
         .rollup("key")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        .take(1 + MAX_SALTED_KEYS)
+        .take(1 + most_keys)
     )
-    # The first row is the total. A key is hot if it would fill half of an average partition.
+    # The first row is the total.
     total = commonest[0]["count"] if commonest else 0
-    least = max(MIN_SAMPLED_ROWS, total / _salt_count(rows) / 2)
+    least = max(MIN_SAMPLED_ROWS, total / most_keys)
     return [key for key, count in commonest[1:] if count >= least]
 
 
@@ -56,7 +56,7 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     keys = [on] if isinstance(on, str) else list(on)
-    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
         raise ValueError("Keys of different types hash differently, so salting would lose rows.")
     if fits_broadcast(other):
         return rows.join(other, keys, how)

@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from reelfold.schemas import TABLES
-
 
 def records(rows) -> list[dict]:
     """The rows of a DataFrame, an Arrow table or a list, as dictionaries."""
@@ -27,10 +25,9 @@ def table_records(folder: str, name: str) -> list[dict]:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return connection.sql(statement).to_arrow_table()
 
 

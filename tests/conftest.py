@@ -77,7 +77,6 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(sizes, "NEGLIGIBLE_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 4)
 
 
 @pytest.fixture
