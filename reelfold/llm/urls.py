@@ -2,8 +2,8 @@
 
 The paths of a host form a tree, which is generalised from the root down. Segments that look like
 ids become wildcards, rare siblings are pooled under `*`, and a sibling whose labels do not differ
-significantly from those of a better-known one is merged into it, as `name?`. Each level is a few
-aggregations over all hosts at once, so a host with a third of all pages is no task's burden.
+significantly from those of a better-known one is merged into it, under its name. Each level is a
+few aggregations over all hosts at once, so a host with a third of all pages is no task's burden.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ _VARIABLE_PARTS = (
     (r"[0-9]+", "<n>"),
 )
 _TALLIES = ("pages", "labelled", "unwanted")
+_PARENT = ("host", "template")
 
 
 class Rule(NamedTuple):
@@ -43,7 +44,7 @@ class TreeSettings:
     min_pages: int = 5
     #: Siblings merge unless their shares of unwanted pages are this many standard errors apart.
     max_z: float = 2.0
-    #: A branch's purity starts from its parent's, which counts as this many labelled pages.
+    #: A template's purity starts from that of the rest of its host, which counts as so many labels.
     smoothing: float = 5.0
     #: The purity that a host starts from.
     prior: float = 0.1
@@ -134,73 +135,46 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _grow_tree(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """The `template` and `purity` of every `(host, shape)`."""
     depth = leaves.agg(F.max(F.size("shape"))).first()[0] or 0
-    hosts = _totals(leaves, "host").select("host", _smoothed(F.lit(settings.prior), settings))
-    tree = skew_join(leaves, finish_phase(hosts), "host").withColumn("template", F.lit(""))
+    tree = leaves.withColumn("template", F.lit(""))
     for level in range(depth):
-        # A path that has ended takes the empty step, and so stays a branch of its own.
-        step = F.coalesce(F.concat(F.lit("/"), F.get("shape", level)), F.lit(""))
-        stepping = tree.withColumn("step", step)
-        moves = finish_phase(_moves(stepping.where(F.size("shape") >= level), settings))
-        tree = finish_phase(
-            skew_join(stepping, moves, ["host", "template", "step"], "left").select(
-                "host",
-                "shape",
-                *_TALLIES,
-                F.concat_ws("", "template", "merged").alias("template"),
-                F.coalesce("merged_purity", "purity").alias("purity"),
-            )
-        )
-    return tree.select("host", "shape", "template", "purity")
+        stepping = tree.withColumn("segment", F.get("shape", level))
+        branches = _branches(stepping.where("segment IS NOT NULL"), settings)
+        stepped = skew_join(stepping, branches, [*_PARENT, "segment"], "left")
+        longer = stepped.withColumn("template", F.concat_ws("/", "template", "branch"))
+        tree = finish_phase(longer.select(tree.columns))
+
+    def smoothed(unwanted: str, labelled: str, expected: Column | float) -> Column:
+        weight = settings.smoothing
+        return (F.expr(unwanted) + weight * expected) / (F.expr(labelled) + weight)
+
+    hosts = _totals(leaves, "host").select("host", F.struct(*_TALLIES).alias("whole"))
+    elsewhere = smoothed("whole.unwanted - unwanted", "whole.labelled - labelled", settings.prior)
+    purities = skew_join(_totals(tree, *_PARENT), hosts, "host", sample_from=leaves).select(
+        *_PARENT, smoothed("unwanted", "labelled", elsewhere).alias("purity")
+    )
+    return finish_phase(skew_join(tree.select(*_PARENT, "shape"), purities, _PARENT))
 
 
-def _moves(stepping: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each `step` below a template, the `merged` branch that it joins and that one's purity."""
-    parent = ["host", "template"]
-    is_rare = (F.col("pages") < settings.min_pages) & (F.col("step") != "")
-    steps = _totals(stepping, *parent, "purity", "step").withColumn(
-        "branch", F.when(is_rare, "/*").otherwise(F.col("step"))
-    )
-    steps = finish_phase(steps)
-    branches = _totals(steps, *parent, "purity", "branch").withColumn(
-        "leaning", F.expr("2 * unwanted > labelled")
-    )
+def _branches(stepping: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each `segment` below a template, the `branch` that it is pooled or merged into."""
+    pool = F.when(F.col("pages") < settings.min_pages, "*").otherwise(F.col("segment"))
+    segments = finish_phase(_totals(stepping, *_PARENT, "segment").withColumn("pool", pool))
+    leaning = F.expr("2 * unwanted > labelled")
+    siblings = _totals(segments, *_PARENT, "pool").withColumn("leaning", leaning)
 
-    # A branch is compared with its best-labelled sibling among those that lean the same way.
-    leaders = (
-        branches.where("branch != ''")
-        .groupBy(*parent, "leaning")
-        .agg(F.max(F.struct("labelled", "branch", "unwanted")).alias("leader"))
-    )
-    pooled = "(unwanted + leader.unwanted) / (labelled + leader.labelled)"
-    is_alike = F.expr(
-        "branch != '' AND labelled > 0 AND"
-        " pow(unwanted / labelled - leader.unwanted / leader.labelled, 2)"
-        f" <= {settings.max_z**2} * {pooled} * (1 - {pooled}) * (1 / labelled + 1 / leader.labelled)"
+    # Each is compared with the best-labelled of its siblings that lean the same way.
+    leaders = siblings.groupBy(*_PARENT, "leaning").agg(
+        F.max(F.struct("labelled", "pool", "unwanted")).alias("leader")
     )
-    joined = branches.join(leaders, [*parent, "leaning"], "left").withColumn(
-        "head", F.when(is_alike, F.col("leader.branch")).otherwise(F.col("branch"))
+    share = "(unwanted + leader.unwanted) / (labelled + leader.labelled)"
+    variance = f"{share} * (1 - {share}) * (1 / labelled + 1 / leader.labelled)"
+    gap = "unwanted / labelled - leader.unwanted / leader.labelled"
+    is_alike = f"labelled > 0 AND pow({gap}, 2) <= {settings.max_z**2} * {variance}"
+    merged = skew_join(siblings, leaders, [*_PARENT, "leaning"]).selectExpr(
+        *_PARENT, "pool", f"if({is_alike}, leader.pool, pool) AS branch"
     )
-    joined = finish_phase(joined)
-    merged = (
-        joined.groupBy(*parent, "purity", "head")
-        .agg(*[F.sum(name).alias(name) for name in _TALLIES], F.count("*").alias("branches"))
-        .select(
-            *parent,
-            "head",
-            # No path holds a question mark, so a merged branch cannot be taken for another.
-            F.expr("if(branches > 1, head || '?', head) AS merged"),
-            _smoothed(F.col("purity"), settings).alias("merged_purity"),
-        )
-    )
-    by_branch = joined.select(*parent, "branch", "head").join(merged, [*parent, "head"])
-    moves = skew_join(steps.select(*parent, "step", "branch"), by_branch, [*parent, "branch"])
-    return moves.select(*parent, "step", "merged", "merged_purity")
+    return skew_join(segments.select(*_PARENT, "segment", "pool"), merged, [*_PARENT, "pool"])
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _TALLIES])
-
-
-def _smoothed(expected: Column, settings: TreeSettings) -> Column:
-    weight = settings.smoothing
-    return ((F.col("unwanted") + weight * expected) / (F.col("labelled") + weight)).alias("purity")
