@@ -62,6 +62,7 @@ class ContextMixingModel:
         )
 
     def _code_lengths(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+        table = self.table.value
         known, known_costs = np.empty(0, np.int64), np.empty(0)
         for batch in batches:
             if len(known) > _REMEMBERED_EVENTS:
@@ -80,7 +81,7 @@ class ContextMixingModel:
             places, found = look_up(known, distinct)
             costs = np.empty(len(distinct))
             costs[found] = known_costs[places[found]]
-            costs[~found] = bit_mixer.event_costs(distinct[~found], self.table.value, self.parameters)
+            costs[~found] = bit_mixer.event_costs(distinct[~found], table, self.parameters)
             known = np.insert(known, places[~found], distinct[~found])
             known_costs = np.insert(known_costs, places[~found], costs[~found])
             bits = np.zeros(len(batch))

@@ -106,7 +106,8 @@ def linked_nodes(
         gap = chord(cosines) - reach
         spread = left.nodes["radius"][rows, None] + right.nodes["radius"][columns] + SLACK
         are_points = np.outer(left.nodes["count"][rows] == 1, right.nodes["count"][columns] == 1)
-        row, column = np.nonzero(is_open & np.where(are_points, cosines >= min_cosine, gap < -spread))
+        all_link = np.where(are_points, cosines >= min_cosine, gap < -spread)
+        row, column = np.nonzero(is_open & all_link)
         yield rows[row], columns[column]
 
         is_open &= ~are_points & (np.abs(gap) <= spread)

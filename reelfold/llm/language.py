@@ -195,7 +195,7 @@ def _train_machine(examples: pa.Table) -> pa.Table:
 def fit_linear_svm(
     features: np.ndarray, signs: np.ndarray, penalty: float = 1.0, max_passes: int = 40
 ) -> np.ndarray:
-    """Hinge-loss weights by dual coordinate descent (Hsieh et al., 2008). Both sides weigh alike."""
+    """Hinge-loss weights by dual coordinate descent (Hsieh et al., 2008), with balanced sides."""
     ceilings = penalty * len(signs) / (len(signs) + signs * signs.sum())
     squares = np.maximum(np.einsum("ij,ij->i", features, features), 1e-12)
     weights, duals = np.zeros(features.shape[1], np.float32), np.zeros(len(signs))

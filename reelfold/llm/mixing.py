@@ -130,9 +130,11 @@ def permute(index: Column, count: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, turn: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), count) - place, count)
-        return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
 def _identity() -> Column:

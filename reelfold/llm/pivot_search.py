@@ -52,7 +52,7 @@ def search_top_k(
     )
 
     def copies(table: DataFrame, name: str, count: int) -> DataFrame:
-        return table.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
+        return table.withColumn(name, F.expr(f"explode(sequence(0L, {count - 1}))"))
 
     tiles = copies(finish_phase(index), "round", rounds).join(
         copies(asked, "block", blocks).hint("merge"), ["block", "round"]

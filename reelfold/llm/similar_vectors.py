@@ -128,7 +128,7 @@ def _plant(cell: pa.Table) -> pa.Table:
 
 
 def _tree_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """The pairs of trees whose root balls are within reach. A tree's pair with itself has no other."""
+    """The pairs of trees whose root balls are within reach. A null `other` is the tree itself."""
     others = trees.selectExpr(
         "space", "cell AS other_cell", "centre AS other_centre", "radius AS other_radius"
     )

@@ -58,8 +58,11 @@ def unigram_scores(
             }
             yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    text = F.col("row.text").cast("string")
-    partial = map_texts(score_common, "n_tokens long, common_sum double, rare array<long>", text=text)
+    partial = map_texts(
+        score_common,
+        "n_tokens long, common_sum double, rare array<long>",
+        text=F.col("row.text").cast("string"),
+    )
     scored = finish_phase(
         docs.select(F.struct("*").alias("row"))
         .select(

@@ -49,7 +49,8 @@ def test_the_leftmost_of_equal_pairs_is_merged_first(spark):
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
-    lists = frame(spark, "ids array<int>", [(ids,) for ids in ([97], [], None, [None], [-1], [999])])
+    given = ([97], [], None, [None], [-1], [999])
+    lists = frame(spark, "ids array<int>", [(ids,) for ids in given])
     decoded = lists.select(BytePairCodec(spark, BYTES).decode(F.col("ids"))).collect()
     assert [value for (value,) in decoded] == [b"a", b"", None, None, None, None]
 

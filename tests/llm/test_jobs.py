@@ -55,7 +55,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark):
     assert {row.doc_id: row.text for row in after["substring_dedup"]} == clean | {54: f"{opening} "}
     mixed = Counter(row.source for row in after["source_mixing"] for _ in words(row.text))
     assert mixed == {"a": 2900, "b": 5800, None: 450}
-    assert all(row.n_chars == len(row.text) and row.epoch == "extra" for row in after["source_mixing"])
+    for row in after["source_mixing"]:
+        assert (row.n_chars, row.epoch) == (len(row.text), "extra")
     assert len(after["byte_bpe"]) == len(after["source_mixing"])
     assert all(row.round_trip and row.n_tokens > 0 for row in after["byte_bpe"])
 

@@ -18,8 +18,8 @@ TRAINING = [(None, text) for text in (*ODD_TEXTS * 2, *(prose(CHANCE, 300) for _
 def events_of(text: str | None) -> np.ndarray:
     spelled = "".join(f"{word} " for word in lowered_words(text)).encode()
     data = b"\xff" * bit_mixer.ORDER + spelled + b"\xff"
-    width = bit_mixer.ORDER + 1
-    return np.array([int.from_bytes(data[at : at + width], "big") for at in range(len(spelled) + 1)])
+    grams = [data[at : at + bit_mixer.ORDER + 1] for at in range(len(spelled) + 1)]
+    return np.array([int.from_bytes(gram, "big") for gram in grams])
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,8 @@ def test_each_source_gives_its_target_and_no_document_is_overused(mix):
     assert len(report) == len(ROWS) and targets["tiny"] == 6
     for row in report:
         taken[row.source] += row.taken
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.size * (row.target // max(row.source_size, 1)) <= row.taken <= 3 * row.size
     assert taken == pytest.approx(targets, abs=0.5)
 
@@ -72,7 +73,8 @@ def test_blocks_and_documents_hold_exactly_the_reported_words(mix):
     shards = defaultdict(list)
     for block in sorted(blocks, key=lambda block: block[:2]):
         shards[block.shard].append(block)
-    assert all([block.slot for block in shard] == list(range(len(shard))) for shard in shards.values())
+    for shard in shards.values():
+        assert [block.slot for block in shard] == list(range(len(shard)))
     *full, _ = shards.values()
     assert all(len(shard) == 64 and len({block.source for block in shard}) > 6 for shard in full)
 

@@ -29,7 +29,7 @@ def test_the_removed_words_are_those_in_a_window_of_a_smaller_id(spark, width, b
     passage, very_long = prose(chance, 55), prose(chance, 70_000)
     texts = [
         *ODD_TEXTS * 2,
-        *[f" {prose(chance, at)}\n{edited(chance, passage, at % 3)}\t{passage}" for at in range(40)],
+        *[f" {prose(chance, n)}\n{edited(chance, passage, n % 3)}\t{passage}" for n in range(40)],
         *[" ".join(chance.choices("ab", k=chance.randrange(80))) for _ in range(60)],
         *[very_long, edited(chance, very_long, 500), passage.upper()],
         *[" ".join(passage.split()[:count]) for count in (width - 1, width)],
@@ -48,7 +48,8 @@ def test_the_removed_words_are_those_in_a_window_of_a_smaller_id(spark, width, b
     for row in result:
         found = words(row.original)
         repeats = [] if row.doc_id is None else enumerate(windows(found))
-        covered = {at + i for at, window in repeats if first[window] < row.doc_id for i in range(width)}
+        starts = [at for at, window in repeats if first[window] < row.doc_id]
+        covered = {at for start in starts for at in range(start, start + width)}
         assert words(row.text) == [word for at, word in enumerate(found) if at not in covered]
         assert (row.n_words, row.n_removed, row.row) == (len(found), len(covered), "extra")
         assert {at for start, stop in row.spans for at in range(start, stop)} == covered
@@ -57,7 +58,8 @@ def test_the_removed_words_are_those_in_a_window_of_a_smaller_id(spark, width, b
 
 def test_the_layout_of_what_is_left_stays(spark):
     docs = documents(spark, [(1, "a b c"), (2, "Title\n\na  b\nc\n\tnext  line\n")])
-    assert remove_repeated_spans(docs, 3).sort("doc_id").collect()[1].text == "Title\n\nnext  line\n"
+    _, later = remove_repeated_spans(docs, 3).sort("doc_id").collect()
+    assert later.text == "Title\n\nnext  line\n"
 
 
 def test_an_empty_table_stays_empty(spark):

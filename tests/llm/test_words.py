@@ -27,7 +27,8 @@ def test_long_words_that_differ_only_at_the_end_are_told_apart():
 
 def test_batches_are_cut_between_rows_and_lose_none():
     texts = ["a" * 60, None, "b" * 60, "c" * 500, "d", "e", "f", "g"]
-    cut = [part["text"].to_pylist() for part in bounded_batches([pa.record_batch({"text": texts})], 100, 3)]
+    parts = bounded_batches([pa.record_batch({"text": texts})], max_bytes=100, max_rows=3)
+    cut = [part["text"].to_pylist() for part in parts]
     assert cut == [texts[:3], texts[3:4], texts[4:6], texts[6:]]
 
 
