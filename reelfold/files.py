@@ -27,3 +27,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     system, location = resolve(spark, path)
     system.createNewFile(location)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    system, location = resolve(spark, path)
+    system.delete(location, True)

@@ -24,10 +24,13 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collaboration_communities(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_gain: float = 0.02
 ) -> DataFrame:
-    """Circles of people who work mostly with each other, and how much of that work is inside."""
-    found = find_communities(_credit_graph(spark, data_dir))
+    """Circles of people who work mostly with each other, and how much of that work is inside.
+
+    Circles are merged while a pass adds `min_gain` to the modularity; with 0, while it adds any.
+    """
+    found = find_communities(_credit_graph(spark, data_dir), min_gain)
     Output(spark, out_dir).report({"modularity": found.modularity})
     return found.members
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelfold.operators.graph import CreditGraph, name_groups
 from reelfold.plans.frames import union_all
 from reelfold.plans.joins import repeated_join, skew_join
-from reelfold.plans.scratch import materialize
+from reelfold.plans.scratch import loop_scratch, materialize
 
 EdgeJoin = Callable[[DataFrame], DataFrame]
 
@@ -40,7 +40,11 @@ def find_communities(graph: CreditGraph, min_gain: float = 0.02) -> Communities:
     edges = materialize(edges)
     total = max(1, edges.count())
 
-    with repeated_join(edges, "person") as from_people, repeated_join(edges, "film") as from_films:
+    with (
+        repeated_join(edges, "person") as from_people,
+        repeated_join(edges, "film") as from_films,
+        loop_scratch(edges.sparkSession) as keep_only,
+    ):
 
         def settle(people: DataFrame) -> tuple[DataFrame, DataFrame]:
             films = _choose_circles(from_people, people, "film", total)
@@ -61,7 +65,8 @@ def find_communities(graph: CreditGraph, min_gain: float = 0.02) -> Communities:
             gain = _modularity(volumes, total) - quality
             if gain > 0:
                 best, quality = people, quality + gain
-            if gain < min_gain:
+            keep_only(best, people, films, volumes)
+            if gain <= 0 or gain < min_gain:
                 break
 
     counted = best.selectExpr("person", "label", "degree AS films", "inside AS films_inside")

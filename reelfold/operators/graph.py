@@ -13,7 +13,7 @@ from reelfold.operators.relations import keyed
 from reelfold.plans.components import connected_components
 from reelfold.plans.frames import concurrently, union_all
 from reelfold.plans.joins import repeated_join, skew_join
-from reelfold.plans.scratch import materialize, scratch_folder
+from reelfold.plans.scratch import loop_scratch, materialize, scratch_folder
 from reelfold.plans.sizes import measured
 from reelfold.sources.tables import Catalog
 
@@ -111,6 +111,7 @@ def person_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85)
     with (
         repeated_join(graph.edges, "person") as from_people,
         repeated_join(graph.edges, "film") as from_films,
+        loop_scratch(graph.edges.sparkSession) as keep_only,
     ):
         send = {"person": from_people, "film": from_films}
         for done in range(1, iterations + 1):
@@ -120,4 +121,5 @@ def person_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85)
             source, target = target, source
             if done % STEPS_PER_WRITE == 0 or done == iterations:
                 scores = materialize(scores)
+                keep_only(scores)
     return scores.join(graph.people, "person").selectExpr("id", "count AS films", "score")

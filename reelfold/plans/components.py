@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.plans.joins import skew_join
-from reelfold.plans.scratch import materialize
+from reelfold.plans.scratch import loop_scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` is read several times, so it should be a written table.
     """
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        labels = materialize(_merge_neighbours(edges, seed=len(steps)))
-        steps.append(labels)
-        edges = materialize(_contract(edges, labels))
+    with loop_scratch(edges.sparkSession) as keep_only:
+        while not steps or not edges.isEmpty():
+            labels = materialize(_merge_neighbours(edges, seed=len(steps)))
+            steps.append(labels)
+            edges = materialize(_contract(edges, labels))
+            keep_only(edges, *steps)
 
     resolved = steps.pop()
     for labels in reversed(steps):

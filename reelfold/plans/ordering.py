@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfold.plans.scratch import materialize
-from reelfold.plans.sizes import measured
+from reelfold.plans.sizes import is_negligible, measured
 
 Order = Sequence[Column | str]
 
@@ -25,13 +25,16 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """
     if not by:
         return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
+    group = Window.partitionBy(*by)
+    if is_negligible(rows):
+        row_no = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({"row_no": row_no, "group_rows": F.count("*").over(group)})
     # The generated ids are consecutive within a partition, which spares a second shuffle.
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by)
     offsets = (
         sliced.groupBy(_SLICE, *by)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfold import files
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_loop: ContextVar[list[str] | None] = ContextVar("scratch_loop", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return tempfile.gettempdir()
 
@@ -34,6 +35,8 @@ def scratch_folder(spark: SparkSession) -> str:
         system.deleteOnExit(location)
     else:
         scope.append(path)
+    if (loop := _loop.get()) is not None:
+        loop.append(path)
     return path
 
 
@@ -47,8 +50,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for path in made:
-            system, location = files.resolve(spark, path)
-            system.delete(location, True)
+            files.remove_own(spark, path)
+
+
+@contextmanager
+def loop_scratch(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield `keep_only(*frames)`, which removes the block's scratch tables that no frame reads.
+
+    A loop that calls it after each pass needs room for two passes, however many it makes.
+    """
+    made: list[str] = []
+
+    def keep_only(*frames: DataFrame) -> None:
+        in_use = {part for rows in frames for file in rows.inputFiles() for part in file.split("/")}
+        for path in [path for path in made if path.rpartition("/")[2] not in in_use]:
+            files.remove_own(spark, path)
+            made.remove(path)
+
+    token = _loop.set(made)
+    try:
+        yield keep_only
+    finally:
+        _loop.reset(token)
+        if (outer := _loop.get()) is not None:
+            outer.extend(made)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

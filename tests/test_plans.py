@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelfold.plans import joins, ordering
 from reelfold.plans.components import connected_components
 from reelfold.plans.frames import concurrently
-from reelfold.plans.scratch import materialize, scratch_scope, shared_folder
+from reelfold.plans.scratch import loop_scratch, materialize, scratch_scope, shared_folder
 from reelfold.plans.sizes import fits_broadcast, spread
 from tests.compare import assert_same_rows
 from tests.made_up import frame
@@ -105,6 +105,21 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, lopsided):
     assert lopsided.count() == 3000
 
 
+def test_a_loop_keeps_only_the_tables_that_it_still_reads(spark, lopsided):
+    before, rows = len(os.listdir(shared_folder(spark))), lopsided
+    with loop_scratch(spark) as keep_only:
+        for _ in range(3):
+            rows = materialize(rows)
+            keep_only(rows)
+    assert len(os.listdir(shared_folder(spark))) == before + 1
+    assert rows.count() == lopsided.count() == 3000
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert len(joins.hot_keys(spark.range(3000).selectExpr("id % 300 AS key"), ["key"])) == 300
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
