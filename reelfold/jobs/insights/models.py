@@ -27,10 +27,14 @@ def predict_credit_roles(
 
 
 def description_topics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, themes: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    themes: int = 30,
+    passes: int = 8,
 ) -> DataFrame:
     """Each film's main theme, its weight and its typical words. The list is written as `themes`."""
-    found = topics.description_topics(read_table(spark, data_dir, "film_work"), themes)
+    found = topics.description_topics(read_table(spark, data_dir, "film_work"), themes, passes)
     Output(spark, out_dir).publish("themes", found.themes)
     return found.films
 

@@ -1,19 +1,19 @@
-"""Suggesting a genre from a film's title and description, with naive Bayes over stemmed terms."""
+"""Suggesting a genre from a film's title and description, with naive Bayes over stemmed terms.
+
+The model is a table with a row for each term and genre seen together, so no term is left out.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.analysis import distinct_terms
 from reelfold.learning.holdout import Fitted, held_out_report, share_of, split_by_film
 from reelfold.operators.documents import genre_names
+from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import spread
 from reelfold.sources.tables import Catalog
 
-# The model holds one weight per genre and term, however many films there are.
-VOCABULARY_SIZE = 1 << 16
 SMOOTHING = 0.3
 
 
@@ -43,16 +43,40 @@ def suggest_genres(catalog: Catalog) -> Fitted:
 def _fit_and_predict(train: DataFrame, films: DataFrame) -> tuple[str, DataFrame]:
     # A film with several genres is an example of each, with its weight divided among them.
     examples = train.selectExpr("terms", "explode(genres) AS name", "1 / size(genres) AS weight")
-    names = StringIndexer(inputCol="name", outputCol="label").fit(examples)
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE
-    ).fit(train)
-    commonest = names.labels[0]
-    if not vocabulary.vocabulary:
-        return commonest, films.withColumn("genre", F.lit(commonest))
-    classifier = NaiveBayes(
-        smoothing=SMOOTHING, weightCol="weight", probabilityCol="", rawPredictionCol=""
-    ).fit(vocabulary.transform(names.transform(examples)))
-    scored = classifier.transform(vocabulary.transform(films))
-    name = F.get(F.lit(names.labels), F.col("prediction").cast("int"))
-    return commonest, scored.withColumn("genre", name)
+    genres = materialize(
+        examples.groupBy("name").agg(
+            F.expr(f"{_total('weight')} AS films"),
+            F.expr(f"{_total('weight * size(terms)')} AS uses"),
+        )
+    )
+    (commonest,) = genres.orderBy(F.desc("films"), "name").select("name").first()
+    evidence = materialize(
+        examples.selectExpr("explode(terms) AS term", "name", "weight")
+        .groupBy("term", "name")
+        .agg(F.expr(f"ln(1 + {_total('weight')} / {SMOOTHING}) AS gain"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("name", "gain")).alias("gains"))
+    )
+    matched = skew_join(films.selectExpr("id", "explode(terms) AS term"), evidence, "term")
+
+    # Every known term counts as unseen in a genre, and gains on that where it was seen. So only
+    # the genres that share a term with a film need a score.
+    unseen = f"ln({SMOOTHING} / (uses + {SMOOTHING}D * {evidence.count()}))"
+    gains = (
+        matched.selectExpr("id", "posexplode(gains) AS (place, found)")
+        .groupBy("id", "found.name")
+        .agg(F.expr(f"{_total('found.gain')} AS gain"), F.expr("count_if(place = 0) AS firsts"))
+        .withColumn("known_terms", F.expr("sum(firsts) OVER (PARTITION BY id)"))
+    )
+    best = (
+        skew_join(gains, genres, "name")
+        .groupBy("id")
+        .agg(F.expr(f"max((ln(films) + known_terms * {unseen} + gain, name)).name AS genre"))
+    )
+    suggested = films.drop("terms").join(best, "id", "left").fillna({"genre": commonest})
+    return commonest, materialize(suggested)
+
+
+def _total(value: str) -> str:
+    """A sum that does not depend on the order of the rows, so that ties always fall alike."""
+    return f"double(sum(CAST({value} AS DECIMAL(18, 9))))"

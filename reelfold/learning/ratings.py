@@ -1,7 +1,7 @@
 """Estimating a film's rating from its type and genres, corrected by its people's track record."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.sources.tables import Catalog
 
-# Few enough for the regression to be solved in one pass, by its normal equations.
-MAX_TRAITS = 1024
+# Genres and types are hashed into so few columns that the regression is solved in one pass, by its
+# normal equations. Each takes two, so that a collision in one does not tie it to another trait.
+TRAIT_COLUMNS = 1024
 RIDGE_PENALTY = 0.01
 # A person's record counts as if they had also made this many perfectly average films.
 PRIOR_FILMS = 5
@@ -30,6 +31,7 @@ def predict_ratings(catalog: Catalog) -> Fitted:
         .selectExpr(
             "id", "split", "rating", "array_append(nvl(genres, array()), 'type:' || type) AS traits"
         )
+        .withColumn("traits", F.expr("traits || transform(traits, trait -> 'again:' || trait)"))
     )
     train = films.where("split = 'train'")
     mean, spread = train.agg(F.avg("rating"), F.stddev_pop("rating")).first()
@@ -37,7 +39,7 @@ def predict_ratings(catalog: Catalog) -> Fitted:
     if spread:
         regression = Pipeline(
             stages=[
-                CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
+                HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_COLUMNS),
                 LinearRegression(labelCol="rating", regParam=RIDGE_PENALTY, solver="normal"),
             ]
         ).fit(train)

@@ -1,23 +1,18 @@
-"""Themes of the film descriptions, by online latent Dirichlet allocation over stemmed terms."""
+"""Themes of the film descriptions, by latent Dirichlet allocation over hashed, stemmed terms."""
 
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.analysis import terms, tokens
+from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
 
-# The model holds one weight per theme and term, however many films there are.
-VOCABULARY_SIZE = 1 << 15
-# A term in fewer films than this, or in a larger share of them, says nothing about a theme.
-MIN_FILMS = 3
-MAX_SHARE = 0.1
-# The steps add up to one pass over the films, or to several if each would otherwise see fewer.
-FILMS_PER_STEP = 100_000
 LABEL_WORDS = 6
 
 
@@ -28,11 +23,16 @@ class Themes(NamedTuple):
     films: DataFrame
 
 
-def description_topics(films: DataFrame, topics: int = 30, steps: int = 20) -> Themes:
-    """Learn themes and assign every film. One whose description has no telling term gets none."""
-    spark = films.sparkSession
+def description_topics(
+    films: DataFrame, topics: int = 30, passes: int = 8, term_columns: int = 1 << 15
+) -> Themes:
+    """Learn themes and assign every film. Only one whose description has no term gets none.
+
+    Each of the `passes` reads every film. Every term takes part, hashed into `term_columns` and
+    weighted by its rarity, so the model has one weight per theme and column at any size.
+    """
     # Inference costs far more per film than this shuffle, which gives every core its share.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(films.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = materialize(
         films.repartition(tasks, "id").select(
             "id",
@@ -40,51 +40,54 @@ def description_topics(films: DataFrame, topics: int = 30, steps: int = 20) -> T
             terms("description", possessive_first=True).alias("term"),
         )
     )
-    film_count = texts.count()
-    spellings = _vocabulary(texts, film_count)
-    labels: list[str] = []
-    mixtures = texts.selectExpr("id", "CAST(NULL AS ARRAY<DOUBLE>) AS mixture")
-    if spellings:
-        counter = CountVectorizerModel.from_vocabulary(list(spellings), "terms", "features")
-        counts = counter.transform(texts.select("id", F.array_compact("term").alias("terms")))
-        model = LDA(
+    bags = texts.select("id", F.array_compact("term").alias("terms"))
+    mixtures = bags.selectExpr("id", "CAST(NULL AS ARRAY<DOUBLE>) AS mixture")
+    if not bags.where("size(terms) > 0").isEmpty():
+        # With all films in each step and hardly any decay, this is batch variational Bayes.
+        allocation = LDA(
             k=topics,
-            maxIter=steps,
-            subsamplingRate=max(1 / steps, min(0.3, FILMS_PER_STEP / film_count)),
+            maxIter=passes,
+            subsamplingRate=1.0,
             learningOffset=1.0,
+            learningDecay=0.01,
             optimizeDocConcentration=False,
             seed=1,
-        ).fit(counts)
-        words = list(spellings.values())
-        described = sorted(model.describeTopics(LABEL_WORDS).collect())
-        labels = [" ".join(words[at] for at in theme.termIndices) for theme in described]
-        mixture = vector_to_array(F.col("topicDistribution"))
-        mixtures = model.transform(counts).select("id", mixture.alias("mixture"))
+        )
+        stages = [
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=term_columns),
+            IDF(inputCol="counts", outputCol="features"),
+            allocation,
+        ]
+        mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
+        mixtures = Pipeline(stages=stages).fit(bags).transform(bags).select("id", mixture)
 
-    named = F.lit(labels).cast("array<string>")
-    assigned = (
-        mixtures.selectExpr("*", "nullif(array_max(mixture), 0) AS weight")
-        .selectExpr("id", "int(array_position(mixture, weight)) - 1 AS topic", "weight")
-        .withColumn("words", F.get(named, "topic"))
+    assigned = materialize(
+        mixtures.selectExpr("*", "nullif(array_max(mixture), 0) AS weight").selectExpr(
+            "id", "int(array_position(mixture, weight)) - 1 AS topic", "weight"
+        )
     )
-    return Themes(spark.range(1).select(F.posexplode(named).alias("topic", "words")), assigned)
+    themes = materialize(_typical_words(texts.join(assigned.dropna(), "id")))
+    # There is one row per theme.
+    named = assigned.join(F.broadcast(themes), "topic", "left")
+    return Themes(themes, named.select("id", "topic", "weight", "words"))
 
 
-def _vocabulary(texts: DataFrame, film_count: int) -> dict[str, str]:
-    """The commonest telling terms, each with its usual spelling, which reads better than a stem."""
+def _typical_words(texts: DataFrame) -> DataFrame:
+    """Per theme, the terms that are both common in its films and rare elsewhere.
+
+    Each is given in its usual spelling, which reads better than a stem.
+    """
     once_per_film = "filter(uses, (use, at) -> NOT use.term <=> get(uses, at - 1).term)"
-    uses = (
-        texts.selectExpr("sort_array(arrays_zip(term, token)) AS uses")
-        .selectExpr(f"inline({once_per_film})")
-        .where(F.col("term").rlike(r"\p{L}"))
-    )
-    commonest = (
-        uses.groupBy("term", F.lower("token").alias("spelling"))
+    in_theme = (
+        texts.selectExpr("topic", "sort_array(arrays_zip(term, token)) AS uses")
+        .selectExpr("topic", f"inline({once_per_film})")
+        .where("term IS NOT NULL")
+        .groupBy("topic", "term", F.lower("token").alias("spelling"))
         .count()
-        .groupBy("term")
-        .agg(F.sum("count").alias("films"), F.max(F.struct("count", "spelling")).alias("usual"))
-        .where(F.col("films").between(MIN_FILMS, max(MIN_FILMS, MAX_SHARE * film_count)))
-        .orderBy(F.desc("films"), "term")
-        .limit(VOCABULARY_SIZE)
+        .groupBy("topic", "term")
+        .agg(F.sum("count").alias("films"), F.expr("max((count, spelling)).spelling AS spelling"))
+        .withColumn("typical", F.expr("films * (films / sum(films) OVER (PARTITION BY term))"))
     )
-    return {row.term: row.usual.spelling for row in commonest.collect()}
+    best = top_k(in_theme, ["topic"], [F.desc("typical"), "term"], LABEL_WORDS)
+    words = "array_join(sort_array(collect_list((rank, spelling))).spelling, ' ') AS words"
+    return best.groupBy("topic").agg(F.expr(words))

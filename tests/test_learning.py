@@ -108,6 +108,28 @@ def test_models_cope_with_no_training_film_and_with_a_single_one(spark, tmp_path
     assert [guesses(job(spark, single)) for job in PREDICTORS[:2]] == [{"War"}, {7.0}]
 
 
+def test_a_rare_term_counts_in_a_very_large_vocabulary(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    texts = {3: filler, 4: filler, 5: "zebra", 16: "zebra"}
+    folder = write_tables(
+        tmp_path,
+        film_work=[film(number, "", description=text) for number, text in texts.items()],
+        genre=[genre(1, "War"), genre(2, "Nature")],
+        genre_film_work=genre_links((3, 1), (4, 1), (5, 2)),
+    )
+    assert models.suggest_genres(spark, folder).sort("id").collect()[-1].genre == "Nature"
+    themed = models.description_topics(spark, folder, themes=3, passes=2)
+    *_, rare, same = themed.sort("id").collect()
+    assert rare.topic is not None and rare.topic == same.topic
+
+
+def test_a_rare_type_counts_among_very_many(spark, tmp_path):
+    common = [film(16 * at + 3, type=f"t{at % 1100}", rating=5.0) for at in range(3300)]
+    rare = [film(at, type="rare", rating=rating) for at, rating in ((4, 9.0), (5, 9.0), (6, None))]
+    predictions = models.predict_ratings(spark, write_tables(tmp_path, film_work=common + rare))
+    assert predictions.where("split = 'unlabelled'").first().predicted > 6
+
+
 def test_films_written_from_one_vocabulary_share_a_theme(spark, tmp_path):
     chance = random.Random(1)
     # Twelve made-up vocabularies, half of them in Cyrillic letters.
