@@ -44,7 +44,13 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's page and position by falling rating, then title, for exporting all pages."""
     films = read_table(spark, data_dir, "film_work").select("id", "title", "rating")
-    return paging.paginate(films, paging.order_films(["-rating", "title"]), browse.API_PAGE_SIZE)
+    paged = paging.paginate(films, paging.order_films(["-rating", "title"]), browse.API_PAGE_SIZE)
+    return paged.drop("count", "total_pages")
+
+
+def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All genres in pages, once in the order of the editors' list and once in that of the API."""
+    return browse.list_genres(read_table(spark, data_dir, "genre"))
 
 
 def search_film_text(spark: SparkSession, data_dir: str) -> DataFrame:

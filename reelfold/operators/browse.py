@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.times import timestamp_text
 from reelfold.operators import paging
 from reelfold.operators.documents import CARD_LISTS, CARD_VALUES, film_cards
 from reelfold.operators.relations import keyed, only_films
-from reelfold.operators.substring import match_requests
+from reelfold.operators.substring import find_terms, match_requests, request_terms
+from reelfold.plans.frames import union_all
 from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import measured
@@ -28,24 +29,24 @@ class FilmListing(NamedTuple):
 
 def search_films(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """The films that match each request in title, creation time or genre names."""
+    asked = request_terms(requests)
     links = catalog.genre_film_work.selectExpr("film_work_id AS id", "genre_id")
-    names = skew_join(links, keyed(catalog.genre, "genre", "lower(name) AS name"), "genre_id")
-    genres = names.groupBy("id").agg(F.collect_set("name").alias("_genres"))
-    texts = [F.lower("title"), timestamp_text("created"), F.col("_genres")]
-    films = catalog.film_work.join(genres, "id", "left")
-    return match_requests(films, requests, texts).drop("_genres")
+    in_genres = keyed(find_terms(catalog.genre, [F.lower("name")], asked), "genre", "term")
+    through_links = skew_join(links, measured(in_genres), "genre_id").select("id", "term")
+    in_films = find_terms(catalog.film_work, [F.lower("title"), timestamp_text("created")], asked)
+    return match_requests(catalog.film_work, asked, in_films.union(through_links).distinct())
 
 
 def search_film_text(films: DataFrame, requests: DataFrame) -> DataFrame:
     """The films that match each request in title, description or id, and have its exact type."""
     texts = [F.lower("title"), F.lower("description"), F.lower("id")]
-    return match_requests(films, requests, texts, exact="type")
+    return _search(films, requests, texts, exact="type")
 
 
 def search_persons(persons: DataFrame, requests: DataFrame) -> DataFrame:
     """The people who match each request in name, creation time or id, and have its exact name."""
     texts = [F.lower("full_name"), timestamp_text("created"), F.lower("id")]
-    return match_requests(persons, requests, texts, exact="full_name")
+    return _search(persons, requests, texts, exact="full_name")
 
 
 def filter_by_value(rows: DataFrame, column: str, requests: DataFrame) -> DataFrame:
@@ -89,3 +90,19 @@ def list_rows(
     pages = paging.requested_pages(keys, requests, paging.descending_ids(), size)
     place = ["request_id", "position", "count"]
     return measured(pages.rows.select(*place, "id")).join(rows, "id").select(*place, *rows.columns)
+
+
+def list_genres(genres: DataFrame) -> DataFrame:
+    """Each genre's page in the editors' `listing`, by falling id, and the API's, by rising id."""
+    listings = {"admin": (F.desc("id"), ADMIN_PAGE_SIZE), "api": (F.asc("id"), API_PAGE_SIZE)}
+    names = genres.select("id", "name")
+    paged = union_all(
+        paging.paginate(names, [order], size).withColumn("listing", F.lit(name))
+        for name, (order, size) in listings.items()
+    )
+    return paged.select("listing", "page_no", "position", "count", "total_pages", "id", "name")
+
+
+def _search(rows: DataFrame, requests: DataFrame, texts: list[Column], exact: str) -> DataFrame:
+    asked = request_terms(requests)
+    return match_requests(rows, asked, find_terms(rows, texts, asked), exact)

@@ -74,9 +74,13 @@ def descending_ids() -> Sorting:
 
 
 def paginate(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """Add every row's `page_no` and its `position` on that page, both from 1."""
-    numbered = number_rows(rows, [], order)
-    return numbered.selectExpr(*rows.columns, *_page_and_position("row_no", size))
+    """Add every row's `page_no` and `position` there, from 1, and the `count` and `total_pages`."""
+    return number_rows(rows, [], order).selectExpr(
+        *rows.columns,
+        *_page_and_position("row_no", size),
+        "group_rows AS count",
+        f"(group_rows + {size - 1}) DIV {size} AS total_pages",
+    )
 
 
 def page_stats(requests: DataFrame, counts: DataFrame, size: int) -> DataFrame:
@@ -105,10 +109,10 @@ def page_stats(requests: DataFrame, counts: DataFrame, size: int) -> DataFrame:
 def requested_pages(matches: DataFrame, requests: DataFrame, sorting: Sorting, size: int) -> Pages:
     """The `id` and `position` of the matches on each request's page, with its `PAGE_STATS`.
 
-    The matches are not sorted as a whole. One pass counts them per band, which tells in which
-    bands a page lies and how many rows come before those. A second pass keeps only these bands.
+    The matches are written once, and never sorted as a whole. One pass counts them per band, which
+    tells in which bands a page lies and how many rows come before those. A second keeps them.
     """
-    banded = matches.withColumn("band", sorting.band)
+    banded = materialize(matches.withColumn("band", sorting.band))
     listing = Window.partitionBy("request_id")
     histogram = (
         banded.groupBy("request_id", "band")

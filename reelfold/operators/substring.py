@@ -1,64 +1,80 @@
-"""Case-blind substring search for a whole table of requests in one pass over the rows.
+"""Case-blind substring search for a whole table of requests, with one plan for any number.
 
 A row matches a request if each of its `terms` occurs in one of the row's texts. All characters
 are literal. Null and empty terms are ignored, so a request without terms matches every row.
+
+Each distinct term is sought once. Texts and terms are joined on a short gram that the term starts
+with, which moves only ids, and a text is fetched once to check all the terms that it may hold.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelfold.plans.joins import skew_join
 
-# Up to this many requests are tested against each row directly; more are joined on trigrams.
-MAX_DIRECT_REQUESTS = 256
-
 # Terms are lower-cased, so none can contain this capital and reach from one text into the next.
 SEPARATOR = "X"
 
+# A term is joined on the longest of these that it fills, in bytes of UTF-8.
+_GRAM_BYTES = (1, 3, 6)
 
-def match_requests(
-    rows: DataFrame, requests: DataFrame, texts: Sequence[Column], exact: str | None = None
-) -> DataFrame:
-    """One row per request and matching row, with the columns of both but for `terms`.
 
-    `texts` are lower-cased strings or arrays of them. If `exact` names a column, it must also
-    equal the request's `exact_value`, unless that is null.
-    """
-    searched = rows.withColumn("_text", F.concat_ws(SEPARATOR, *texts))
-    lowered = "transform(filter(coalesce(terms, array()), term -> term != ''), term -> lower(term))"
-    wanted = requests.withColumn("terms", F.expr(lowered))
-    listed = wanted.select(F.to_json(F.struct("*"))).take(MAX_DIRECT_REQUESTS + 1)
-    if len(listed) <= MAX_DIRECT_REQUESTS:
-        as_json = F.lit(f"[{','.join(text for (text,) in listed)}]")
-        constant = F.from_json(as_json, ArrayType(wanted.schema))
-        matches = searched.select("*", F.inline(F.filter(constant, lambda one: _meets(one, exact))))
-    else:
-        candidates = _join_on_grams(searched, wanted, exact)
-        matches = candidates.where(_meets(F.struct(*wanted.columns), exact))
-    return matches.select(*requests.drop("terms").columns, *rows.columns)
+def request_terms(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct `term`, with its `term_count`; null if it has none."""
+    given = "filter(coalesce(terms, array()), term -> term != '')"
+    lowered = F.expr(f"array_distinct(transform({given}, term -> lower(term)))")
+    return requests.withColumn("terms", lowered).selectExpr(
+        *requests.drop("terms").columns, "size(terms) AS term_count", "explode_outer(terms) AS term"
+    )
 
 
-def _meets(request: Column, exact: str | None) -> Column:
-    found = F.forall(request["terms"], lambda term: F.contains("_text", term))
-    if exact is None:
-        return found
-    return (F.isnull(request["exact_value"]) | (request["exact_value"] == F.col(exact))) & found
+def find_terms(rows: DataFrame, texts: Sequence[Column], asked: DataFrame) -> DataFrame:
+    """`(id, term)` for each of the `request_terms` that occurs in a row's lower-cased `texts`."""
+    searched = rows.select("id", F.concat_ws(SEPARATOR, *texts).alias("text"))
+    width = f"array_max(filter(array{_GRAM_BYTES}, width -> width <= octet_length(term)))"
+    terms = asked.select("term").dropna().distinct()
+    anchors = terms.selectExpr("term", f"substr(binary(term), 1, {width}) AS gram")
+    at_place = ", ".join(f"substr(bytes, place, {width})" for width in _GRAM_BYTES)
+    grams = (
+        searched.selectExpr("id", "binary(text) AS bytes")
+        .selectExpr("*", "explode(sequence(1, length(bytes))) AS place")
+        .selectExpr("id", f"explode(array({at_place})) AS gram")
+    )
+    candidates = skew_join(grams, anchors, "gram")
+    suspected = candidates.groupBy("id").agg(F.collect_set("term").alias("terms"))
+    return suspected.join(searched, "id").selectExpr(
+        "id", "explode(filter(terms, term -> contains(text, term))) AS term"
+    )
 
 
-def _join_on_grams(searched: DataFrame, wanted: DataFrame, exact: str | None) -> DataFrame:
-    """Pair rows and requests through one key that every match of the request must have.
+def match_requests(
+    rows: DataFrame, asked: DataFrame, found: DataFrame, exact: str | None = None
+) -> DataFrame:
+    """One row per request and matching row, with the columns of both but for `terms`.
 
-    That is the exact value, or else the first three characters of the longest term.
+    `asked` comes from `request_terms`, and `found` holds distinct `(id, term)`. If `exact` names a
+    column, it must also equal the request's `exact_value`, unless that is null.
     """
-    longest = "array_max(transform(terms, term -> struct(length(term), term AS term))).term"
-    anchor = F.expr(f"coalesce(left({longest}, 3), '')")
-    keys = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}}))")) for size in (1, 2, 3)]
-    keys.append(F.lit([""]))
+    own = asked.drop("term", "term_count").columns
+    with_terms = (
+        skew_join(found, asked, "term")
+        .groupBy("id", *own, "term_count")
+        .count()
+        .where("count = term_count")
+        .join(rows, "id")
+    )
+    # A request without terms lists all rows, or all those with its value: it joins on that alone.
+    offered, sought = F.lit([SEPARATOR]), F.lit(SEPARATOR)
     if exact is not None:
-        anchor = F.coalesce(F.concat(F.lit(SEPARATOR), "exact_value"), anchor)
-        keys.append(F.array(F.concat(F.lit(SEPARATOR), exact)))
-    by_key = searched.withColumn("_key", F.explode(F.array_distinct(F.concat(*keys))))
-    return skew_join(by_key, wanted.withColumn("_key", anchor), "_key")
+        with_terms = with_terms.where(f"exact_value IS NULL OR exact_value = {exact}")
+        offered = F.array_append(offered, F.concat(F.lit("="), exact))
+        sought = F.coalesce(F.concat(F.lit("="), "exact_value"), sought)
+    without_terms = skew_join(
+        rows.withColumn("listing", F.explode(offered)),
+        asked.where("term IS NULL").withColumn("listing", F.explode(F.array(sought))),
+        "listing",
+        salt_by=["id"],
+    )
+    return with_terms.select(*own, *rows.columns).union(without_terms.select(*own, *rows.columns))
