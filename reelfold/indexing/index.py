@@ -1,25 +1,31 @@
 """The stored index: validated documents keyed by id, and a quarantine for those that fail."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelfold import files
+from reelfold.indexing.term_store import TermStore
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.operators.relations import only_films
-from reelfold.schemas import DOCUMENT, LONG, STRING, STRINGS, TIMESTAMP, struct
+from reelfold.schemas import DOCUMENT, INDEX_NAME, LONG, STRING, STRINGS, TIMESTAMP, struct
+from reelfold.sources.cursors import BEGINNING, Cursor, CursorStore
 from reelfold.sources.stored import StoredTable
 from reelfold.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
 
-# What the last write did to a document, and the line or seq of the log entry that it came from.
-NOTES = struct(action=STRING, source_seq=LONG)
+# The job that last wrote a document, what it did, and the line or seq of the log entry behind it.
+NOTES = struct(writer=STRING, action=STRING, source_seq=LONG)
 QUARANTINE = struct(id=STRING, reasons=STRINGS, document=STRING)
 # The last save of a catalogue row that is known to have reached the documents.
 PROPAGATED = struct(feed=STRING, id=STRING, modified=TIMESTAMP)
+# The notices of changed genres and people that have been acted on.
+NOTICED = struct(seq=LONG, feed=STRING, id=STRING)
 # The documents that a search server has been sent, and the version of the index at that time.
 DELIVERED = struct(id=STRING, error=STRING, index_version=LONG)
 
@@ -58,13 +64,38 @@ def write_valid(
 
 
 class DocumentIndex(StoredTable):
-    """The documents under `path`, created with their strict schema by the first write."""
+    """The documents under `path`, created with their strict schema by the first write.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `name` is what the index is called in dumps and on a search server. `writer` names the job that
+    writes through this object, and is noted with each of its documents.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str = INDEX_NAME, writer: str = ""):
         super().__init__(spark, f"{path}/documents", DOCUMENT, notes=NOTES)
+        self.folder, self.name, self.writer = path, name, writer
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE)
         self.propagated = StoredTable(spark, f"{path}/propagated", PROPAGATED, ["feed", "id"])
-        self.delivered = StoredTable(spark, f"{path}/delivered", DELIVERED)
+        self.noticed = StoredTable(spark, f"{path}/noticed", NOTICED, NOTICED.names)
+        self.delivered = StoredTable(spark, f"{path}/delivered/{name}", DELIVERED)
+        self.terms = TermStore(spark, f"{path}/terms")
+
+    def cursors(self, state: str, start: Cursor = BEGINNING) -> CursorStore:
+        """This index's own cursors in the folder `state`.
+
+        They are filed under a random identity that the index keeps, so neither another index nor
+        a new one in the same place can take them for its own.
+        """
+        marks = f"{self.folder}/identity"
+        if not files.children(self.spark, marks):
+            files.touch(self.spark, f"{marks}/{uuid.uuid4().hex}")
+        identity = files.children(self.spark, marks)[0]
+        return CursorStore(self.spark, f"{state}/index-{identity}", start)
+
+    def read_own_notes(self) -> DataFrame:
+        """The documents with `action` and `source_seq`, null unless this job wrote them last."""
+        is_own = F.col("writer") == self.writer
+        notes = [F.when(is_own, F.col(note)).alias(note) for note in ("action", "source_seq")]
+        return self.read(notes=True).select(*DOCUMENT.names, *notes)
 
     def write_documents(self, checked: DataFrame, deletes: DataFrame | None = None) -> WriteCounts:
         """Insert or wholly replace the documents that `validate_ids` passed, and drop `deletes`."""
@@ -81,3 +112,21 @@ class DocumentIndex(StoredTable):
         """
         documents = validate_ids(build_documents(only_films(catalog, film_ids)))
         return self.write_documents(documents.withColumn("action", F.lit("rebuilt")), film_ids)
+
+    def refresh_terms(self) -> None:
+        """Bring `terms` into step, analysing only the documents written since it last was."""
+        analysed, version = self.terms.index_version, self.version
+        if not analysed:
+            self.terms.replace(self.read(), version)
+        elif analysed != version:
+            written = self.read(notes=True).where(F.col("version") > analysed)
+            gone = self.terms.document_ids().join(self.read(), "id", "left_anti")
+            self.terms.update(written, gone, version)
+
+    def release_old_versions(self) -> None:
+        super().release_old_versions()
+        for table in (self.quarantine, self.propagated, self.noticed, self.delivered):
+            table.release_old_versions()
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return super()._checked(rows).withColumn("writer", F.lit(self.writer))

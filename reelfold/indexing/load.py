@@ -1,26 +1,29 @@
 """The first load of an index, which can be stopped at any point and continued."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from itertools import groupby
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.indexing.index import DocumentIndex, WriteCounts
+from reelfold.indexing.staging import staged_steps
 from reelfold.operators import changes
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.operators.relations import only_films
+from reelfold.plans.frames import empty_frame
 from reelfold.plans.scratch import scratch_scope
-from reelfold.schemas import FEEDS
+from reelfold.schemas import DOCUMENT, FEEDS
 from reelfold.sources.cursors import BEGINNING, Cursor, CursorStore, collect_cursors
 from reelfold.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
 
-# While a load is under way, the cursor table holds the last film stored under this name, and
-# under `load/<feed>` where each feed stood when the load began.
-PROGRESS = "load"
+FILMS_PER_STEP = 10_000_000
+
+# The record of a load is kept with its index. It holds where each feed stood when the load began,
+# the last film stored so far, and in the end a mark that the load is complete.
+_PROGRESS, _COMPLETE = "progress", "complete"
 
 
 def next_cursors(catalog: Catalog, cursors: Mapping[str, Cursor]) -> dict[str, Cursor]:
@@ -28,22 +31,9 @@ def next_cursors(catalog: Catalog, cursors: Mapping[str, Cursor]) -> dict[str, C
     return collect_cursors(changes.high_water_marks(changes.backlog(catalog, cursors)))
 
 
-def batch_cursors(
-    catalog: Catalog, cursors: Mapping[str, Cursor], batch_size: int | None
-) -> Iterator[dict[str, Cursor]]:
-    """The cursors after each step through the backlog, taking `batch_size` rows of every feed."""
-    if batch_size is None:
-        yield from filter(None, [next_cursors(catalog, cursors)])
-        return
-    batches = changes.change_batches(changes.backlog(catalog, cursors), batch_size)
-    ends = batches.select("batch_no", "feed", F.unix_micros("last_modified"), "last_id")
-    for _, step in groupby(ends.orderBy("batch_no").toLocalIterator(), lambda end: end.batch_no):
-        yield {feed: Cursor.from_micros(micros, row_id) for _, feed, micros, row_id in step}
-
-
-def is_loaded(cursors: CursorStore) -> bool:
-    """Whether a load has finished: the feed cursors are the last thing that it saves."""
-    return all(feed in cursors for feed in FEEDS)
+def is_loaded(index: DocumentIndex) -> bool:
+    """Whether a load of this very index has finished."""
+    return _COMPLETE in _load_record(index)
 
 
 def full_load(
@@ -56,67 +46,63 @@ def full_load(
 ) -> WriteCounts:
     """Store a document for every film, in `(modified, id)` order, then start the feed cursors.
 
-    Progress is saved after each `batch_size` films. Every step scans the link tables, so steps
-    should be large. `until` ends this run early, at that position. A finished load is skipped
-    unless `force` is set.
+    Progress is saved after each `batch_size` films, by default `FILMS_PER_STEP`. `until` ends this
+    run early, at that position. A finished load is skipped unless `force` is set.
 
     The feeds start from where they stood when the load first began, so whatever changed while
     it ran, or between two of its runs, is picked up by the next sync.
     """
+    record = _load_record(index)
     if force:
-        cursors.clear()
-    if is_loaded(cursors):
+        record.clear()
+    marks = {feed: record[feed] for feed in FEEDS}
+    if _COMPLETE in record:
         log.info("%s is already loaded", index.path)
+        if lost := {feed: mark for feed, mark in marks.items() if feed not in cursors}:
+            cursors.save(lost)
         return WriteCounts()
-
-    if PROGRESS in cursors:
-        position = cursors[PROGRESS]
-        marks = {feed: cursors[f"{PROGRESS}/{feed}"] for feed in FEEDS}
-    else:
-        position = BEGINNING
-        marks = dict.fromkeys(FEEDS, BEGINNING)
+    position = record[_PROGRESS]
+    if until is not None and until <= position:
+        return WriteCounts()
+    if _PROGRESS not in record:
         marks |= next_cursors(catalog, marks)
 
-    written = WriteCounts()
-    for end in _step_ends(catalog, position, batch_size, until):
-        with scratch_scope(index.spark):
-            written = written.plus(_load_step(catalog, index, position, end))
-        position = end
-        if end is None:
-            cursors.save(marks)
+    due_films = changes.changed_since(catalog.film_work, position, until)
+    due = catalog.with_tables({"film_work": due_films})
+    batch_size = FILMS_PER_STEP if batch_size is None else batch_size
+    has_leftovers = index.version > 0
+    with scratch_scope(index.spark):
+        if due_films.count() > batch_size:
+            written = WriteCounts()
+            for step in staged_steps(catalog, changes.feed_rows(due, "film_work"), batch_size):
+                written = written.plus(index.write_documents(_as_loaded(step.documents)))
+                record.save(marks | {_PROGRESS: step.cursors["film_work"]})
+        elif position == BEGINNING and until is None:
+            written, has_leftovers = index.replace_documents(_documents(catalog)), False
         else:
-            cursors.save({PROGRESS: end} | {f"{PROGRESS}/{feed}": marks[feed] for feed in FEEDS})
+            written = index.write_documents(_documents(only_films(due, due_films)))
+
+    if until is not None:
+        record.save(marks | {_PROGRESS: until})
+        return written
+    if has_leftovers:
+        gone = index.read().join(catalog.film_work, "id", "left_anti")
+        index.merge(empty_frame(index.spark, DOCUMENT), deletes=gone)
+    cursors.save(marks)
+    record.save(marks | {_COMPLETE: marks["film_work"]})
     return written
 
 
-def _step_ends(
-    catalog: Catalog, position: Cursor, batch_size: int | None, until: Cursor | None
-) -> Iterator[Cursor | None]:
-    """Where each step of this run ends. None stands for the end of the table."""
-    if until is not None and until <= position:
-        return
-    if batch_size is not None:
-        previous = None
-        for step in batch_cursors(catalog, {"film_work": position}, batch_size):
-            if previous is not None:
-                yield previous
-            previous = step["film_work"]
-            if until is not None and until <= previous:
-                break
-    yield until
-
-
-def _load_step(
-    catalog: Catalog, index: DocumentIndex, position: Cursor, end: Cursor | None
-) -> WriteCounts:
-    """Store the films after `position` up to `end`. The last step also drops leftover documents."""
+def _load_record(index: DocumentIndex) -> CursorStore:
+    record = CursorStore(index.spark, f"{index.folder}/load")
+    if not index.version and (_PROGRESS in record or _COMPLETE in record):
+        record.clear()
+    return record
+
+
+def _documents(catalog: Catalog) -> DataFrame:
+    return _as_loaded(validate_ids(build_documents(catalog)))
 
-    def documents(films: Catalog) -> DataFrame:
-        return validate_ids(build_documents(films)).withColumn("action", F.lit("loaded"))
 
-    if position == BEGINNING and end is None:
-        return index.replace_documents(documents(catalog))
-    due = changes.changed_since(catalog.film_work, position, end)
-    part = only_films(catalog, due).with_tables({"film_work": due})
-    leftovers = index.read().join(catalog.film_work, "id", "left_anti") if end is None else None
-    return index.write_documents(documents(part), deletes=leftovers)
+def _as_loaded(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("action", F.lit("loaded"))

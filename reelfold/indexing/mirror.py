@@ -8,21 +8,25 @@ from reelfold.sources.bulk import bulk_actions
 from reelfold.sources.search_server import SearchServer
 
 
-def mirror_index(index: DocumentIndex, server: SearchServer) -> None:
+def mirror_index(index: DocumentIndex, server: SearchServer) -> int:
     """Send the documents written since the last delivery, and delete those that have gone.
 
     The receipts are saved last and all at once, so after a stop the same actions are sent again.
-    A document that the server refuses for good keeps its error in `index.delivered`.
+    Returns how many actions the server refused. Those are sent again by every later call, and
+    until then a refused document keeps its error in `index.delivered`.
     """
-    server.create_index()
+    server.create_index(index.name)
     version = index.version
     current, delivered = index.read(notes=True), index.delivered.read()
     (sent_through,) = delivered.agg(F.max("index_version")).first()
-    written = current.where(F.col("version") > (sent_through or 0))
+    is_new = F.col("version") > (sent_through or 0)
+    refused = current.where(~is_new).join(delivered.where("error IS NOT NULL"), "id", "left_semi")
+    due = current.where(is_new).unionByName(refused)
     gone = delivered.join(current, "id", "left_anti")
-    stored = materialize(server.deliver(bulk_actions(written, "index")))
-    deleted = materialize(server.deliver(bulk_actions(gone, "delete")))
+    stored = materialize(server.deliver(bulk_actions(due, "index", index.name)))
+    deleted = materialize(server.deliver(bulk_actions(gone, "delete", index.name)))
     index.delivered.merge(
         stored.selectExpr("id", "error", f"{version}L AS index_version"),
         deletes=deleted.where("error IS NULL"),
     )
+    return stored.union(deleted).where("error IS NOT NULL").count()

@@ -1,18 +1,21 @@
-"""The long-running indexer: load once, then follow the three change feeds."""
+"""The long-running indexer: load once, then follow the catalogue's changes."""
 
 from datetime import timedelta
+from itertools import count
 from time import sleep
 
 from pyspark.sql import SparkSession
 
 from reelfold.indexing.index import DocumentIndex, WriteCounts
-from reelfold.indexing.load import full_load
+from reelfold.indexing.load import full_load, is_loaded, next_cursors
 from reelfold.indexing.mirror import mirror_index
-from reelfold.indexing.sync import sync_all
+from reelfold.indexing.sync import reconcile, sync_all, sync_late_saves
 from reelfold.plans.scratch import scratch_scope
-from reelfold.sources.cursors import CursorStore
+from reelfold.schemas import CATALOG_TABLES, FEEDS, INDEX_NAME
+from reelfold.sources.cursors import Cursor, CursorStore
+from reelfold.sources.polling import fetch_everything, fetch_for_changes
 from reelfold.sources.search_server import SearchServer, open_server
-from reelfold.sources.tables import Source, scan_catalog
+from reelfold.sources.tables import Source, open_source, scan_catalog
 
 
 def run_indexer(
@@ -23,27 +26,83 @@ def run_indexer(
     batch_size: int | None = None,
     poll_seconds: float | None = None,
     look_back_seconds: float = 0,
+    audit_every: int = 100,
     server: str | SearchServer | None = None,
+    index_name: str = INDEX_NAME,
 ) -> WriteCounts:
     """Keep the index at `target` equal to the catalogue in `source`, with cursors under `state`.
 
-    A start without state does the full load; any later start goes on from the saved state.
+    A target that has not been loaded gets the full load; any later start goes on from the saved
+    state. A poll applies changed films, genres and people, and new links. Deletes and edited links
+    show in no feed, so the first poll and every `audit_every`-th also compare the whole catalogue
+    with the index; 0 turns that off.
+
     `batch_size` is the number of rows per feed between two saves, by default the whole backlog.
     With `poll_seconds` this runs until it is stopped. Without, it returns once it has caught up.
-    `look_back_seconds` is how late a save may become visible and still be picked up.
-    If the URL of a search `server` is given, every change of the index is passed on to it.
+    `look_back_seconds` is how late a save may become visible and still be picked up by a poll.
+    If the URL of a search `server` is given, every change is passed on to its index `index_name`,
+    and what it refuses counts as failed and is sent again.
     """
-    index, cursors = DocumentIndex(spark, target), CursorStore(spark, state)
+    source = open_source(source)
+    index = DocumentIndex(spark, target, index_name, writer="indexer")
+    cursors = index.cursors(state)
     look_back = timedelta(seconds=look_back_seconds)
     mirrored = None
-    while True:
+    for poll in count():
         with scratch_scope(spark):
-            catalog = scan_catalog(spark, source)
-            loaded = full_load(catalog, index, cursors, batch_size)
-            synced = sync_all(catalog, index, cursors, batch_size, look_back)
+            is_audit = audit_every > 0 and poll % audit_every == 0
+            if is_audit or not all(feed in cursors for feed in FEEDS) or not is_loaded(index):
+                written = _load_and_audit(source, index, cursors, batch_size, is_audit)
+            else:
+                written = _poll(source, index, cursors, batch_size, look_back)
+            if index.terms.exists:
+                index.refresh_terms()
             if server and index.version != mirrored:
-                mirror_index(index, open_server(server))
-                mirrored = index.version
+                refused = mirror_index(index, open_server(server))
+                mirrored = None if refused else index.version
+                written = written.plus(WriteCounts(failed=refused))
         if poll_seconds is None:
-            return loaded.plus(synced)
+            return written
+        index.release_old_versions()
+        cursors.release_old_versions()
         sleep(poll_seconds)
+
+
+def _pending(source: Source, index: DocumentIndex, cursors: CursorStore) -> dict[str, Cursor]:
+    """The end of each table's backlog. It is fixed before any rows are fetched."""
+    saved = {table: cursors[table] for table in CATALOG_TABLES}
+    return next_cursors(scan_catalog(index.spark, source), saved)
+
+
+def _poll(
+    source: Source,
+    index: DocumentIndex,
+    cursors: CursorStore,
+    batch_size: int | None,
+    look_back: timedelta,
+) -> WriteCounts:
+    marks = _pending(source, index, cursors)
+    since = {table: cursors[table] for table in marks}
+    if look_back:
+        since |= {feed: cursors[feed].earlier_by(look_back) for feed in FEEDS}
+    if not since:
+        return WriteCounts()
+    catalog = fetch_for_changes(index.spark, source, since)
+    late = sync_late_saves(catalog, index, cursors, look_back) if look_back else WriteCounts()
+    return late.plus(sync_all(catalog, index, cursors, batch_size, marks))
+
+
+def _load_and_audit(
+    source: Source, index: DocumentIndex, cursors: CursorStore, batch_size: int | None, audit: bool
+) -> WriteCounts:
+    is_new = not index.version
+    marks = _pending(source, index, cursors)
+    catalog = fetch_everything(index.spark, source)
+    written = full_load(catalog, index, cursors, batch_size)
+    backlog = {feed: marks[feed] for feed in FEEDS if feed in marks and cursors[feed] < marks[feed]}
+    written = written.plus(sync_all(catalog, index, cursors, batch_size, backlog))
+    if audit and not is_new:
+        written = written.plus(reconcile(catalog, index))
+    if marks and (audit or is_new):
+        cursors.save(marks)
+    return written

@@ -5,24 +5,32 @@ last. Documents are made from the catalogue as it is and not from differences, s
 stopped between the last two steps just writes the same again.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
-from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.indexing.index import PROPAGATED, DocumentIndex, WriteCounts
-from reelfold.indexing.load import batch_cursors, next_cursors
+from reelfold.indexing.load import next_cursors
+from reelfold.indexing.staging import staged_steps
 from reelfold.operators.changes import changed_since, feed_rows, stale_film_ids
-from reelfold.operators.documents import PATCH_BUILDERS, build_documents, film_patch, validate_ids
+from reelfold.operators.documents import (
+    PATCH_BUILDERS,
+    build_documents,
+    film_patch,
+    valid_documents,
+    validate_ids,
+)
+from reelfold.operators.drift import index_drift
 from reelfold.operators.relations import films_linked_to, lookup_by_key, only_films
 from reelfold.plans.frames import union_all
 from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize, scratch_scope
 from reelfold.plans.sizes import measured
 from reelfold.schemas import DOCUMENT, FEEDS, LINKS, NAME_FIELDS, PEOPLE_FIELDS, STRING, struct
-from reelfold.sources.cursors import CursorStore
+from reelfold.sources.cursors import Cursor, CursorStore
 from reelfold.sources.stored import StoredTable
 from reelfold.sources.tables import Catalog
 
@@ -120,48 +128,66 @@ def sync_all(
     index: DocumentIndex,
     cursors: CursorStore,
     batch_size: int | None = None,
-    look_back: timedelta | None = None,
+    marks: Mapping[str, Cursor] | None = None,
 ) -> WriteCounts:
-    """Apply the film, genre and person feeds together, so a step rebuilds a document only once.
+    """Apply several feeds together, so that a document is rebuilt only once.
 
-    `look_back` also catches saves that became visible up to that long after the cursor had
-    passed their time.
+    `marks` names the feeds, link tables included, and how far each is to be read. By default the
+    film, genre and person feeds are read to their ends. With `batch_size`, the cursors are saved
+    after every so many rows of each feed.
     """
+    if marks is None:
+        marks = next_cursors(catalog, {feed: cursors[feed] for feed in FEEDS})
+    changed = {
+        feed: changed_since(feed_rows(catalog, feed), cursors[feed], marks[feed]) for feed in marks
+    }
     written = WriteCounts()
-    saved = {feed: cursors[feed] for feed in FEEDS}
-    catching_late_saves = [saved] if look_back else []
-    for marks in chain(catching_late_saves, batch_cursors(catalog, saved, batch_size)):
-        changed = {
-            feed: changed_since(feed_rows(catalog, feed), cursors[feed], mark, look_back)
-            for feed, mark in marks.items()
-        }
-        with scratch_scope(index.spark):
-            if look_back:
-                step = propagate_once(catalog, index, union_all(changed.values()))
-            else:
-                step = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
-        written = written.plus(step)
-        if marks != saved:
-            cursors.save(marks)
+    if not changed:
+        return written
+    with scratch_scope(index.spark):
+        if batch_size is None:
+            written = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
+        else:
+            for step in staged_steps(catalog, union_all(changed.values()), batch_size):
+                documents = step.documents.withColumn("action", F.lit("rebuilt"))
+                written = written.plus(index.write_documents(documents, step.film_ids))
+                cursors.save(step.cursors)
+    cursors.save(marks)
     return written
 
 
-def propagate_once(catalog: Catalog, index: DocumentIndex, saves: DataFrame) -> WriteCounts:
-    """Rebuild what `(feed, id, modified)` rows affect, but for saves that have been propagated.
+def sync_late_saves(
+    catalog: Catalog, index: DocumentIndex, cursors: CursorStore, look_back: timedelta
+) -> WriteCounts:
+    """Apply the saves that became visible up to `look_back` after a cursor had passed their time.
 
-    One save of a genre can touch a fifth of the index, so hearing of it twice should not cost
-    twice. A row whose `modified` is null always counts.
+    One save of a genre can touch a fifth of the index, so each is remembered and applied once.
     """
     key = PROPAGATED.names
+    saves = union_all(
+        changed_since(feed_rows(catalog, feed), cursors[feed], cursors[feed], look_back)
+        for feed in FEEDS
+    )
     due = materialize(skew_join(saves.select(*key), index.propagated.read(), key, "left_anti"))
     if due.isEmpty():
         return WriteCounts()
-    changed = {feed: due.where(F.col("feed") == feed) for feed in FEEDS}
-    written = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
-    index.propagated.merge(due.dropna())
+    written = propagate(catalog, index, due)
+    index.propagated.merge(due)
     return written
 
 
+def propagate(catalog: Catalog, index: DocumentIndex, saves: DataFrame) -> WriteCounts:
+    """Rebuild or remove the documents that the rows in a written table `(feed, id)` affect."""
+    changed = {feed: saves.where(F.col("feed") == feed) for feed in FEEDS}
+    return index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
+
+
+def reconcile(catalog: Catalog, index: DocumentIndex) -> WriteCounts:
+    """Mend each document that differs from the catalogue, as after a delete that no feed shows."""
+    drifted = materialize(index_drift(index.read(), valid_documents(catalog)).select("id"))
+    return WriteCounts() if drifted.isEmpty() else index.rebuild(catalog, drifted)
+
+
 def _locate(films: DataFrame, index: DocumentIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored documents of `films`, the films that have one, and the films that have none."""
     documents = index.read()

@@ -43,7 +43,7 @@ def apply_link_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Both link tables after the edits in the log. A link to a missing row is refused."""
     edited = _edit(spark, data_dir, LINKS)
     films = union_all(
-        relinked_films(read_table(spark, data_dir, name), edited[name].change) for name in LINKS
+        relinked_films(read_table(spark, data_dir, name), edited[name].accepted) for name in LINKS
     )
     written = _publish(edited, films.distinct(), Output(spark, out_dir))
     return _stack_links(written, "entity").select("entity", *_LINK_COLUMNS)

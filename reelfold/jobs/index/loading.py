@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfold.indexing import load
-from reelfold.jobs.state import adopt_index, open_cursors, open_index
+from reelfold.jobs.state import adopt_index, open_cursors, open_index, read_documents
 from reelfold.operators import documents
 from reelfold.operators.drift import index_drift
-from reelfold.schemas import DOCUMENT, NAME_FIELDS
+from reelfold.schemas import DOCUMENT, INDEX_NAME, NAME_FIELDS
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
-from reelfold.sources.tables import read_catalog, read_table
+from reelfold.sources.tables import read_catalog
 
 ARCHIVE_END = Cursor(
     datetime(2023, 1, 1, tzinfo=timezone.utc), "80000000-0000-0000-0000-000000000000"
@@ -46,14 +46,15 @@ def full_load(
     out_dir: str | None = None,
     batch_size: int | None = None,
     force: bool = False,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Store one validated document per film, and start the feed cursors. Returns the index.
 
     A stopped load goes on from its last saved batch, and a finished one is skipped unless forced.
     """
     out = Output(spark, out_dir)
-    catalog, index = read_catalog(spark, data_dir), open_index(out)
-    written = load.full_load(catalog, index, open_cursors(out), batch_size, force=force)
+    index, cursors = open_index(out, "full_load", index_name), open_cursors(out, name=index_name)
+    written = load.full_load(read_catalog(spark, data_dir), index, cursors, batch_size, force=force)
     out.report(written._asdict())
     return index.read()
 
@@ -68,38 +69,44 @@ def resume_full_load(
     out = Output(spark, out_dir)
     versions = []
     for until in (pause_at, None, None):
-        index = open_index(out)
+        index = open_index(out, "full_load")
         load.full_load(read_catalog(spark, data_dir), index, open_cursors(out), until=until)
         versions.append(index.version)
     earlier_runs = F.size(F.filter(F.lit(versions), lambda last: last < F.col("version")))
     return index.read(notes=True).select(*DOCUMENT.names, (earlier_runs + 1).alias("loaded_by"))
 
 
-def reload_into_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reload_into_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Write fresh documents over the existing index, leaving those with other ids alone.
 
     `outcome` says whether a document was `inserted`, `replaced` or `kept`.
     """
-    index = adopt_index(Output(spark, out_dir), data_dir)
+    index = adopt_index(Output(spark, out_dir), data_dir, "reload_into_index", index_name)
     stored = index.read().selectExpr("id", "'replaced' AS action")
     fresh = documents.validate_ids(build_documents(spark, data_dir))
     index.write_documents(fresh.join(stored, "id", "left").fillna({"action": "inserted"}))
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "nvl(action, 'kept') AS outcome")
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "nvl(action, 'kept') AS outcome")
 
 
-def index_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_drift_report(
+    spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME
+) -> DataFrame:
     """The documents that the stored index lacks, has too many of, or has with stale fields."""
     fresh = documents.valid_documents(read_catalog(spark, data_dir))
-    return index_drift(read_table(spark, data_dir, "movies_index"), fresh)
+    return index_drift(read_documents(spark, data_dir, index_name), fresh)
 
 
-def repair_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Make the index equal to the catalogue by rewriting only the documents that have drifted.
 
     `repaired` marks those documents, and `drift` keeps what was wrong with each.
     """
-    out = Output(spark, out_dir)
-    catalog, index = read_catalog(spark, data_dir), adopt_index(out, data_dir)
+    out, catalog = Output(spark, out_dir), read_catalog(spark, data_dir)
+    index = adopt_index(out, data_dir, "repair_index", index_name)
     drift = out.publish("drift", index_drift(index.read(), documents.valid_documents(catalog)))
     before = index.version
     index.rebuild(catalog, drift.select("id"))

@@ -10,9 +10,10 @@ from reelfold.operators import cascade, patches
 from reelfold.operators.changes import stale_film_ids
 from reelfold.operators.edits import rename_rows
 from reelfold.operators.replay import replay_edits
+from reelfold.plans.frames import union_all
 from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
-from reelfold.schemas import CATALOG_TABLES, DOCUMENT
+from reelfold.schemas import CATALOG_TABLES, DOCUMENT, INDEX_NAME
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
 from reelfold.sources.tables import Catalog, read_catalog, read_table
@@ -21,27 +22,39 @@ LINKS_LAST_SYNCED = Cursor.end_of(LAST_SYNCED.modified)
 
 
 def sync_films(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Carry changed and new films into the index. `outcome` is `patched`, `inserted` or `kept`."""
     out = Output(spark, out_dir)
-    index = adopt_index(out, data_dir)
-    sync.sync_films(read_catalog(spark, data_dir), index, open_cursors(out, since))
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "nvl(action, 'kept') AS outcome")
+    index = adopt_index(out, data_dir, "sync_films", index_name)
+    sync.sync_films(read_catalog(spark, data_dir), index, open_cursors(out, since, index_name))
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "nvl(action, 'kept') AS outcome")
 
 
 def sync_genres(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Refresh `genres` in every stored document of a changed genre, and flag those as `patched`."""
-    return _sync_linked("genre", Output(spark, out_dir), data_dir, since)
+    return _sync_linked("genre", Output(spark, out_dir), data_dir, since, index_name)
 
 
 def sync_persons(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Refresh the people in every stored document of a changed person, and flag it as `patched`."""
-    return _sync_linked("person", Output(spark, out_dir), data_dir, since)
+    return _sync_linked("person", Output(spark, out_dir), data_dir, since, index_name)
 
 
 def sync_links(
@@ -49,36 +62,45 @@ def sync_links(
     data_dir: str,
     out_dir: str | None = None,
     since: Cursor = LINKS_LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Refresh the genres or the people of stored documents whose film has gained a link."""
     out = Output(spark, out_dir)
-    index = adopt_index(out, data_dir)
-    sync.sync_links(read_catalog(spark, data_dir), index, open_cursors(out, since))
+    index = adopt_index(out, data_dir, "sync_links", index_name)
+    sync.sync_links(read_catalog(spark, data_dir), index, open_cursors(out, since, index_name))
     parts = ("genres", "people")
     flags = [f"contains(action, '{part}') IS TRUE AS {part}_patched" for part in parts]
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, *flags)
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, *flags)
 
 
 def sync_affected(
-    spark: SparkSession, data_dir: str, edited_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    edited_dir: str,
+    out_dir: str | None = None,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
-    """Refresh or remove the documents of the `affected_films` that an editing job left behind.
+    """Refresh or remove the documents of the `affected_films` that editing jobs left behind.
 
-    `edited_dir` is that job's output folder. Its tables take the place of those in `data_dir`.
+    `edited_dir` is such a job's output folder, or several parted by commas. Their tables take the
+    place of those in `data_dir`.
     """
-    index = adopt_index(Output(spark, out_dir), data_dir)
-    affected = Output(spark, edited_dir).read("affected_films")
+    index = adopt_index(Output(spark, out_dir), data_dir, "sync_affected", index_name)
+    lists = [Output(spark, folder).read("affected_films") for folder in edited_dir.split(",")]
+    affected = materialize(union_all(lists).select("id").dropna().distinct())
     index.rebuild(read_catalog(spark, f"{edited_dir},{data_dir}"), affected)
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
 
 
-def patch_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patch_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Apply the film updates in the edit log to stored documents, counting the `patches` of each.
 
     Patches for ids without a document create nothing and are written to `rejected`.
     """
     out = Output(spark, out_dir)
-    index = adopt_index(out, data_dir)
+    index = adopt_index(out, data_dir, "patch_documents", index_name)
     stored = index.read()
     sent = patches.film_patches(read_table(spark, data_dir, "catalog_edits"))
     folded = materialize(
@@ -100,10 +122,10 @@ def renames_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     renames = {name: rename_rows(catalog[name], edits, name) for name in ("genre", "person")}
     tables = out.publish_all({name: renames[name].applied_to(catalog[name]) for name in renames})
     stale = stale_film_ids(catalog, {name: change.touched for name, change in renames.items()})
-    index = open_index(out)
+    index = open_index(out, "renames_to_index")
     before = index.version
     index.rebuild(catalog.with_tables(tables), out.publish("affected_films", stale))
-    return index.read(notes=True).where(f"version > {before}").select(*DOCUMENT.names)
+    return index.read_own_notes().where(f"version > {before}").select(*DOCUMENT.names)
 
 
 def deletes_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,7 +134,7 @@ def deletes_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     `rebuilt` marks the documents whose film lost a link.
     """
     out = Output(spark, out_dir)
-    catalog, index = read_catalog(spark, data_dir), open_index(out)
+    catalog, index = read_catalog(spark, data_dir), open_index(out, "deletes_to_index")
     load.full_load(catalog, index, open_cursors(out))
     deletes = cascade.requested_deletes(read_table(spark, data_dir, "catalog_edits"))
     deletion = cascade.delete_cascade(catalog, deletes)
@@ -125,7 +147,7 @@ def replay_edit_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the new tables and the `rejected` edits. `rebuilt` marks the refreshed documents.
     """
     out = Output(spark, out_dir)
-    catalog, index = read_catalog(spark, data_dir), open_index(out)
+    catalog, index = read_catalog(spark, data_dir), open_index(out, "replay_edit_log")
     load.full_load(catalog, index, open_cursors(out))
     replay = replay_edits(catalog, read_table(spark, data_dir, "catalog_edits"))
     out.publish("rejected", replay.rejected)
@@ -139,11 +161,12 @@ def _store_and_refresh(
     affected = out.publish("affected_films", film_ids)
     tables = out.publish_all({name: edited[name] for name in CATALOG_TABLES})
     index.rebuild(Catalog(**tables), affected)
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "action = 'rebuilt' AS rebuilt")
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
 
 
-def _sync_linked(feed: str, out: Output, data_dir: str, since: Cursor) -> DataFrame:
-    catalog, index = read_catalog(out.spark, data_dir), adopt_index(out, data_dir)
+def _sync_linked(feed: str, out: Output, data_dir: str, since: Cursor, name: str) -> DataFrame:
+    catalog = read_catalog(out.spark, data_dir)
+    index = adopt_index(out, data_dir, f"sync_{feed}s", name)
     unindexed = out.table("films_without_document", sync.UNINDEXED, ["id"])
-    sync.sync_linked(catalog, index, open_cursors(out, since), feed, unindexed)
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "action <=> 'patched' AS patched")
+    sync.sync_linked(catalog, index, open_cursors(out, since, name), feed, unindexed)
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "action <=> 'patched' AS patched")

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from reelfold.indexing.index import QUARANTINE, DocumentIndex, write_valid
 from reelfold.indexing.load import next_cursors
-from reelfold.jobs.state import LAST_SYNCED, adopt_index, open_cursors, open_index
+from reelfold.jobs.state import (
+    LAST_SYNCED,
+    adopt_index,
+    consumer_cursors,
+    open_index,
+    read_documents,
+)
 from reelfold.operators import hits
 from reelfold.operators.changes import pending_patches
 from reelfold.operators.documents import build_documents, validate_ids
 from reelfold.plans.frames import concurrently, union_all
+from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import spread
-from reelfold.schemas import DOCUMENT, FEEDS
+from reelfold.schemas import DOCUMENT, FEEDS, INDEX_NAME
 from reelfold.sources import bulk, dumps
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
@@ -19,38 +26,44 @@ from reelfold.sources.search_server import SearchServer, open_server
 from reelfold.sources.tables import read_catalog, read_table
 
 
-def dump_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dump_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Back up the index as JSON lines under `dump`. Returns the hits as read back."""
     folder = Output(spark, out_dir).new_version("dump")
-    dumps.dump_documents(read_table(spark, data_dir, "movies_index"), folder)
+    dumps.dump_documents(read_documents(spark, data_dir, index_name), folder, index_name)
     return dumps.read_dump(spark, folder).select("_index", "_id", "_score", "_source.*")
 
 
-def restore_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restore_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Restore dump lines into the index: per id, the last line that fits the strict schema wins.
 
     `line_no` is that line, or null for a document that the dump left alone.
     """
     out = Output(spark, out_dir)
-    index = adopt_index(out, data_dir)
-    judged = hits.read_documents(_dump_hits(spark, data_dir))
-    kept = judged.withColumn("hit", F.expr("if(reason IS NULL, NULL, hit)"))
-    _restore(kept, "line_no", index, out, notes=["line_no AS source_seq"])
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "source_seq AS line_no")
+    index = adopt_index(out, data_dir, "restore_dump", index_name)
+    _restore(_judged_lines(spark, data_dir), "line_no", index, out, notes=["line_no AS source_seq"])
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "source_seq AS line_no")
 
 
 def restore_array_dump(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, dump_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dump_dir: str | None = None,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Move an index into a new target through files that each hold an indented JSON array.
 
-    The files are those in `dump_dir`, or else a new dump of `movies_index`.
+    The files are those in `dump_dir`, or else a new dump of the index in `data_dir`.
     """
     out = Output(spark, out_dir)
     if dump_dir is None:
         dump_dir = out.new_version("dump")
-        dumps.dump_arrays(read_table(spark, data_dir, "movies_index"), dump_dir)
-    index = open_index(out)
+        dumps.dump_arrays(read_documents(spark, data_dir), dump_dir)
+    index = open_index(out, "restore_array_dump", index_name)
     judged = hits.read_documents(dumps.read_arrays(spark, dump_dir))
     _restore(judged, "origin", index, out, notes=[])
     return index.read()
@@ -74,26 +87,32 @@ def enforce_strict_schema(
 
 
 def export_index_actions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
 ) -> DataFrame:
     """Write every valid document as a bulk index action under `actions`, and read them back."""
     out = Output(spark, out_dir)
     documents = build_documents(read_catalog(spark, data_dir))
-    return _export(documents, "index", out, "actions").select("op", "_index", "_id", "doc.*")
+    actions = _export(documents, "index", out, "actions", index_name)
+    return actions.select("op", "_index", "_id", "doc.*")
 
 
 def export_update_actions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Write each feed's pending changes as bulk partial updates, then move the cursors."""
-    out = Output(spark, out_dir)
-    catalog, cursors = read_catalog(spark, data_dir), open_cursors(out, since)
+    out, catalog = Output(spark, out_dir), read_catalog(spark, data_dir)
+    cursors = consumer_cursors(out, f"update_actions-{index_name}", since)
     saved = {feed: cursors[feed] for feed in FEEDS}
     marks = saved | next_cursors(catalog, saved)
 
     def export(feed: str) -> DataFrame:
         patches = pending_patches(catalog, feed, saved[feed], marks[feed])
-        return _export(patches, "update", out, f"{feed}_actions").withColumn("feed", F.lit(feed))
+        exported = _export(patches, "update", out, f"{feed}_actions", index_name)
+        return exported.withColumn("feed", F.lit(feed))
 
     actions = union_all(concurrently(spark, export, FEEDS).values())
     cursors.save(marks)
@@ -102,25 +121,63 @@ def export_update_actions(
 
 
 def deliver_to_search_server(
-    spark: SparkSession, data_dir: str, server: str | SearchServer, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    server: str | SearchServer,
+    out_dir: str | None = None,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Send every valid document to the search server at a URL. Returns one receipt for each."""
     out = Output(spark, out_dir)
     target = open_server(server)
-    target.create_index()
+    target.create_index(index_name)
     outbox = out.new_version("outbox")
     write_valid(
         validate_ids(build_documents(read_catalog(spark, data_dir))),
-        lambda valid: bulk.bulk_actions(valid, "index").write.parquet(outbox),
+        lambda valid: bulk.bulk_actions(valid, "index", index_name).write.parquet(outbox),
         out.table("quarantine", QUARANTINE, ["id"]),
     )
     receipts = target.deliver(spark.read.parquet(outbox))
     return out.publish_verdicts("receipts", receipts, F.expr("status < 300"))
 
 
-def dump_search_server(spark: SparkSession, server: str | SearchServer, out_dir: str) -> DataFrame:
+def restore_to_search_server(
+    spark: SparkSession,
+    data_dir: str,
+    server: str | SearchServer,
+    out_dir: str | None = None,
+    index_name: str = INDEX_NAME,
+) -> DataFrame:
+    """Send dump lines to the index `index_name` of the search server at a URL, under their own ids.
+
+    Only the last usable line of each id is sent, so the order of requests does not matter. Each
+    line gets a receipt whose `outcome` is `delivered`, `refused`, `superseded` or `quarantined`.
+    """
+    out, target = Output(spark, out_dir), open_server(server)
+    lines = out.publish_verdicts("hits", _judged_lines(spark, data_dir), F.isnull("reason"))
+    latest = materialize(hits.latest_documents(lines.where("verdict = 'accepted'"), "line_no"))
+    target.create_index(index_name)
+    answers = materialize(target.deliver(bulk.bulk_actions(latest, "index", index_name)))
+    sent = answers.join(latest.select("id", "line_no"), "id").drop("id")
+    outcome = """CASE WHEN reason IS NOT NULL THEN 'quarantined'
+                      WHEN status IS NULL THEN 'superseded'
+                      WHEN status < 300 THEN 'delivered' ELSE 'refused' END AS outcome"""
+    columns = ["line_no", outcome, "document.id", "coalesce(reason, error) AS reason"]
+    receipts = out.publish("receipts", lines.join(sent, "line_no", "left").selectExpr(*columns))
+    out.report(
+        receipts.selectExpr(
+            "count_if(outcome = 'delivered') AS restored",
+            "count_if(outcome IN ('quarantined', 'refused')) AS failed",
+        )
+    )
+    return receipts
+
+
+def dump_search_server(
+    spark: SparkSession, server: str | SearchServer, out_dir: str, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Copy the index of the search server at a URL into `dump_lines`, for `restore_dump`."""
-    found = open_server(server).scan(spark)
+    found = open_server(server).scan(spark, index_name)
     lines = found.select(F.monotonically_increasing_id().alias("line_no"), "hit")
     return Output(spark, out_dir).publish("dump_lines", lines)
 
@@ -129,11 +186,17 @@ def _dump_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.parse_hits(spread(read_table(spark, data_dir, "dump_lines"), "line_no"))
 
 
-def _export(documents: DataFrame, op: bulk.Op, out: Output, name: str) -> DataFrame:
+def _judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dump line with its `document`, or else with the `reason` against it and its raw text."""
+    judged = hits.read_documents(_dump_hits(spark, data_dir))
+    return judged.withColumn("hit", F.expr("if(reason IS NULL, NULL, hit)"))
+
+
+def _export(documents: DataFrame, op: bulk.Op, out: Output, name: str, index: str) -> DataFrame:
     folder = out.new_version(name)
     write_valid(
         validate_ids(documents),
-        lambda valid: bulk.write_actions(bulk.bulk_actions(valid, op), folder),
+        lambda valid: bulk.write_actions(bulk.bulk_actions(valid, op, index), folder),
         out.table(f"{name}_quarantine", QUARANTINE, ["id"]),
     )
     return bulk.read_actions(out.spark, folder, op)

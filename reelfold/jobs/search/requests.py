@@ -1,84 +1,134 @@
-"""Running the saved search requests against the stored index."""
+"""Running the saved search requests against the stored index.
+
+Ranked and filtered searches read a stored term table if there is one: that in `terms_dir`, an
+output folder of `term_frequencies`, or else the index's own while it is in step. Otherwise they
+analyse the documents anew.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfold.indexing.term_store import TermStore
+from reelfold.jobs.state import maintained_index, read_documents
 from reelfold.operators import exact, fulltext
 from reelfold.operators.terms import term_frequencies
 from reelfold.plans.frames import union_all
 from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import spread
-from reelfold.sources.output import Output
-from reelfold.sources.tables import read_requests, read_table
+from reelfold.schemas import INDEX_NAME, TEXT_FIELDS
+from reelfold.sources.tables import read_requests
 
 SORT_KEYS = ("title", "-title", "imdb_rating", "-imdb_rating")
 
 
-def match_documents(spark: SparkSession, data_dir: str, terms_dir: str | None = None) -> DataFrame:
-    """The ten best documents for each full-text request, by BM25.
-
-    `terms_dir` is the output folder of `term_frequencies`. Without it, the index is analysed anew.
-    """
-    documents, requests = _text_inputs(spark, data_dir, "match")
-    queries = materialize(fulltext.query_terms(requests))
-    if terms_dir:
-        term_table = Output(spark, terms_dir).read("terms")
-    else:
-        term_table = term_frequencies(documents, only=queries.select("term").distinct())
-    return fulltext.match_documents(term_table, queries)
-
-
-def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
+class _Corpus:
+    """The documents of an index, and their terms from wherever they are cheapest."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, terms_dir: str | None, index_name: str):
+        self.documents = read_documents(spark, data_dir, index_name)
+        self._store = None
+        if terms_dir:
+            self._store = TermStore(spark, f"{terms_dir}/terms")
+            if not self._store.exists:
+                raise FileNotFoundError(f"There is no term table in {terms_dir}.")
+        elif index := maintained_index(spark, data_dir, index_name):
+            self._store = index.terms if index.terms.index_version == index.version else None
+
+    def term_table(self, fields: Sequence[str], queries: DataFrame | None = None) -> DataFrame:
+        only = None if queries is None else queries.select("term").distinct()
+        if self._store:
+            return self._store.read(fields, only)
+        return term_frequencies(spread(self.documents, "id"), fields, only)
+
+    def hits(self, requests: DataFrame) -> DataFrame:
+        queries = materialize(fulltext.query_terms(requests))
+        if self._store:
+            postings = self._store.postings(queries.select("term").distinct())
+        else:
+            postings = fulltext.document_terms(spread(self.documents, "id"))
+        return fulltext.any_term_hits(postings, queries)
+
+
+def match_documents(
+    spark: SparkSession, data_dir: str, terms_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
+    """The ten best documents for each full-text request, by BM25."""
+    corpus = _Corpus(spark, data_dir, terms_dir, index_name)
+    queries = materialize(fulltext.query_terms(read_requests(spark, data_dir, "match")))
+    return fulltext.match_documents(corpus.term_table(TEXT_FIELDS, queries), queries)
+
+
+def related_films(
+    spark: SparkSession, data_dir: str, terms_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """The ten documents whose descriptions are most like that of each requested one."""
-    documents, requests = _text_inputs(spark, data_dir, "related")
-    return fulltext.related_documents(term_frequencies(documents, ["description"]), requests)
+    term_table = _Corpus(spark, data_dir, terms_dir, index_name).term_table(["description"])
+    return fulltext.related_documents(term_table, read_requests(spark, data_dir, "related"))
 
 
-def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_search(
+    spark: SparkSession, data_dir: str, terms_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """The fifty best-rated hits of each full-text request within its genre and rating filters."""
-    return fulltext.filtered_search(*_text_inputs(spark, data_dir, "match"))
+    corpus = _Corpus(spark, data_dir, terms_dir, index_name)
+    requests = read_requests(spark, data_dir, "match")
+    return fulltext.filtered_search(corpus.documents, requests, corpus.hits(requests))
 
 
-def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_facets(
+    spark: SparkSession, data_dir: str, terms_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """All hits of each full-text request by genre, with their number and mean rating."""
-    return fulltext.search_facets(*_text_inputs(spark, data_dir, "match"))
+    corpus = _Corpus(spark, data_dir, terms_dir, index_name)
+    hits = corpus.hits(read_requests(spark, data_dir, "match"))
+    return fulltext.search_facets(corpus.documents, hits)
 
 
-def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_search(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME) -> DataFrame:
     """The titles and descriptions that hold a request's words in order, in any inflection."""
-    return fulltext.phrase_search(*_text_inputs(spark, data_dir, "phrase"))
+    return fulltext.phrase_search(*_text_inputs(spark, data_dir, index_name, "phrase"))
 
 
-def match_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_nested(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME) -> DataFrame:
     """The documents in which one and the same person meets a request's id and name."""
-    return fulltext.match_nested(*_text_inputs(spark, data_dir, "nested"))
+    return fulltext.match_nested(*_text_inputs(spark, data_dir, index_name, "nested"))
 
 
-def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_documents(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME) -> DataFrame:
     """The documents that pass each request's exact id, title, genre and rating range."""
-    return exact.filter_documents(*_inputs(spark, data_dir, "filter"))
+    return exact.filter_documents(*_inputs(spark, data_dir, index_name, "filter"))
 
 
-def fuzzy_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_title_search(
+    spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME
+) -> DataFrame:
     """The documents whose title has a word close to a possibly misspelt one."""
-    return exact.fuzzy_title_search(*_text_inputs(spark, data_dir, "fuzzy"))
+    return exact.fuzzy_title_search(*_text_inputs(spark, data_dir, index_name, "fuzzy"))
 
 
-def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_suggestions(
+    spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME
+) -> DataFrame:
     """The ten best-rated titles that complete each typed prefix."""
-    return exact.title_suggestions(*_inputs(spark, data_dir, "suggest"))
+    return exact.title_suggestions(*_inputs(spark, data_dir, index_name, "suggest"))
 
 
-def sort_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_documents(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME) -> DataFrame:
     """The first hundred documents by title and by rating, in both directions."""
-    documents = read_table(spark, data_dir, "movies_index").select("id", "title", "imdb_rating")
+    documents = read_documents(spark, data_dir, index_name).select("id", "title", "imdb_rating")
     first = union_all(exact.sort_documents(documents, key) for key in SORT_KEYS)
     return first.select("sort_key", "rank", *documents.columns)
 
 
-def _inputs(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "movies_index"), read_requests(spark, data_dir, endpoint)
+def _inputs(
+    spark: SparkSession, data_dir: str, index_name: str, endpoint: str
+) -> tuple[DataFrame, DataFrame]:
+    return read_documents(spark, data_dir, index_name), read_requests(spark, data_dir, endpoint)
 
 
-def _text_inputs(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
-    documents, requests = _inputs(spark, data_dir, endpoint)
+def _text_inputs(
+    spark: SparkSession, data_dir: str, index_name: str, endpoint: str
+) -> tuple[DataFrame, DataFrame]:
+    documents, requests = _inputs(spark, data_dir, index_name, endpoint)
     return spread(documents, "id"), requests

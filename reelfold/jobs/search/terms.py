@@ -3,56 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfold.jobs.state import LAST_SYNCED
+from reelfold.indexing.term_store import TermStore
+from reelfold.jobs.state import LAST_SYNCED, read_documents
 from reelfold.operators import terms
 from reelfold.operators.changes import changed_since
 from reelfold.operators.summaries import frequent_words
+from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import spread
+from reelfold.schemas import INDEX_NAME
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_table
 
+_FILM_TEXTS = ("title", "description")
 
-def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def analyze_text(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME) -> DataFrame:
     """Every English and Russian search term in the index's five text fields, with its position."""
-    return terms.analyze_text(_corpus(spark, data_dir))
+    return terms.analyze_text(_corpus(spark, data_dir, index_name))
 
 
-def term_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def term_frequencies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_name: str = INDEX_NAME
+) -> DataFrame:
     """Write the index's term table as `terms`, with the counts that ranking needs."""
-    table = terms.term_frequencies(_corpus(spark, data_dir))
-    return Output(spark, out_dir).publish("terms", table).drop("mean_length")
+    store = TermStore(spark, Output(spark, out_dir).path("terms"))
+    store.replace(read_documents(spark, data_dir, index_name))
+    return store.read().drop("mean_length")
 
 
 def update_term_index(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """The term counts that changed films alter, written as upserts and deletes."""
     changed = changed_since(read_table(spark, data_dir, "film_work"), since)
-    stored = read_table(spark, data_dir, "movies_index")
-    differences = terms.term_changes(stored, changed, ["title", "description"])
+    stored = read_documents(spark, data_dir, index_name)
+    differences = terms.term_changes(stored, changed, _FILM_TEXTS)
     actions = differences.withColumn("action", F.expr("if(new_tf > 0, 'upsert', 'delete')"))
     return Output(spark, out_dir).publish("term_changes", actions, "action").drop("action")
 
 
 def refresh_term_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: Cursor = LAST_SYNCED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: Cursor = LAST_SYNCED,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
-    """Apply the term changes of changed films to the stored `terms`, which are built if absent."""
-    out = Output(spark, out_dir)
-    if not out.has("terms"):
-        term_frequencies(spark, data_dir, out.folder)
-    changes = update_term_index(spark, data_dir, out.folder, since)
-    refreshed = terms.apply_term_changes(out.read("terms"), changes)
-    return out.publish("terms", refreshed).drop("mean_length")
+    """Carry the texts of changed films into the stored `terms`, which are built if absent."""
+    store = TermStore(spark, Output(spark, out_dir).path("terms"))
+    stored = read_documents(spark, data_dir, index_name)
+    if not store.exists:
+        store.replace(stored)
+    changed = changed_since(read_table(spark, data_dir, "film_work"), since)
+    texts = changed.select("id", *_FILM_TEXTS)
+    store.update(materialize(stored.drop(*_FILM_TEXTS).join(texts, "id")))
+    return store.read().drop("mean_length")
 
 
 def approx_frequent_terms(
-    spark: SparkSession, data_dir: str, min_share: float = 0.002
+    spark: SparkSession, data_dir: str, min_share: float = 0.002, index_name: str = INDEX_NAME
 ) -> DataFrame:
     """The words that dominate the indexed descriptions, as candidates for the stop list."""
-    return frequent_words(_corpus(spark, data_dir), "description", min_share)
+    return frequent_words(_corpus(spark, data_dir, index_name), "description", min_share)
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "movies_index"), "id")
+def _corpus(spark: SparkSession, data_dir: str, index_name: str) -> DataFrame:
+    return spread(read_documents(spark, data_dir, index_name), "id")

@@ -1,8 +1,11 @@
-"""Where jobs start from when their output folder holds no state yet."""
+"""Where jobs find their index and cursors, and what they start from when there are none yet."""
 
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, SparkSession
+
 from reelfold.indexing.index import DocumentIndex
+from reelfold.schemas import INDEX_NAME
 from reelfold.sources.cursors import BEGINNING, Cursor, CursorStore
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_table
@@ -13,18 +16,38 @@ LAST_SYNCED = Cursor(
 )
 
 
-def open_index(out: Output) -> DocumentIndex:
-    """The index in the output folder, which may not exist yet."""
-    return DocumentIndex(out.spark, out.path("index"))
+def open_index(out: Output, job: str = "", name: str = INDEX_NAME) -> DocumentIndex:
+    """The index `name` in the output folder, which may not exist yet, for `job` to write to."""
+    folder = "index" if name == INDEX_NAME else f"index-{name}"
+    return DocumentIndex(out.spark, out.path(folder), name, writer=job)
 
 
-def adopt_index(out: Output, data_dir: str) -> DocumentIndex:
-    """The index in the output folder, which on the first run starts as `movies_index`."""
-    index = open_index(out)
-    index.create_if_absent(read_table(out.spark, data_dir, "movies_index"))
+def adopt_index(out: Output, data_dir: str, job: str, name: str = INDEX_NAME) -> DocumentIndex:
+    """The same index, which on the first run starts as a copy of that in `data_dir`."""
+    index = open_index(out, job, name)
+    index.create_if_absent(read_documents(out.spark, data_dir, name))
     return index
 
 
-def open_cursors(out: Output, start: Cursor = BEGINNING) -> CursorStore:
-    """The cursors saved in the output folder. A feed without one is read from `start`."""
-    return CursorStore(out.spark, out.path("cursors"), start)
+def maintained_index(
+    spark: SparkSession, data_dir: str, name: str = INDEX_NAME
+) -> DocumentIndex | None:
+    """The index that jobs have written to the first of the folders in `data_dir` that has one."""
+    indexes = (open_index(Output(spark, folder), name=name) for folder in data_dir.split(","))
+    return next((index for index in indexes if index.version), None)
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str = INDEX_NAME) -> DataFrame:
+    """The documents of the maintained index, or without one those of the table `movies_index`."""
+    index = maintained_index(spark, data_dir, name)
+    return index.read() if index else read_table(spark, data_dir, "movies_index")
+
+
+def open_cursors(out: Output, start: Cursor = BEGINNING, name: str = INDEX_NAME) -> CursorStore:
+    """How far the index `name` has read the feeds. A feed without a cursor is read from `start`."""
+    return open_index(out, name=name).cursors(out.path("cursors"), start)
+
+
+def consumer_cursors(out: Output, consumer: str, start: Cursor) -> CursorStore:
+    """The cursors of a job that reads the feeds for something other than a stored index."""
+    return CursorStore(out.spark, out.path(f"cursors/{consumer}"), start)

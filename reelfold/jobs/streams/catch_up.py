@@ -10,35 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfold.jobs.state import adopt_index
 from reelfold.operators.accounts import ACCOUNT
-from reelfold.schemas import DOCUMENT, TABLES
+from reelfold.schemas import DOCUMENT, INDEX_NAME, TABLES
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog, read_requests, read_table, stream_table
 from reelfold.streaming import indexing, monitoring, tables
 
 
 def sync_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 0,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Keep the index fresh from change notices. `rebuilt` marks the documents they affected."""
     out = Output(spark, out_dir)
     notices = stream_table(spark, data_dir, "change_notices", files_per_batch)
-    index = adopt_index(out, data_dir)
+    index = adopt_index(out, data_dir, "sync_stream", index_name)
     catalog = partial(read_catalog, spark, data_dir)
-    indexing.sync_stream(notices, catalog, index, out.path("checkpoint")).awaitTermination()
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
+    checkpoint = out.path(f"checkpoints/sync-{index_name}")
+    indexing.sync_stream(notices, catalog, index, checkpoint).awaitTermination()
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "action <=> 'rebuilt' AS rebuilt")
 
 
 def stream_patch_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 0,
+    index_name: str = INDEX_NAME,
 ) -> DataFrame:
     """Apply film updates to the index. `last_seq` is the last one that set a document's field."""
     out = Output(spark, out_dir)
     edits = stream_table(spark, data_dir, "catalog_edits", files_per_batch)
-    index = adopt_index(out, data_dir)
+    index = adopt_index(out, data_dir, "stream_patch_documents", index_name)
     seqs = out.table("field_seqs", indexing.FIELD_SEQS, ["id"])
     rejected = out.table("rejected", indexing.UNKNOWN_PATCHES, ["seq"])
-    indexing.patch_stream(edits, index, seqs, rejected, out.path("checkpoint")).awaitTermination()
-    return index.read(notes=True).selectExpr(*DOCUMENT.names, "source_seq AS last_seq")
+    checkpoint = out.path(f"checkpoints/patches-{index_name}")
+    indexing.patch_stream(edits, index, seqs, rejected, checkpoint).awaitTermination()
+    return index.read_own_notes().selectExpr(*DOCUMENT.names, "source_seq AS last_seq")
 
 
 def stream_search_alerts(
@@ -49,7 +59,8 @@ def stream_search_alerts(
     edits = stream_table(spark, data_dir, "catalog_edits", files_per_batch)
     searches = partial(read_requests, spark, data_dir, "match")
     alerts = out.table("alerts", indexing.ALERTS, ["request_id", "seq"])
-    indexing.alert_stream(edits, searches, alerts, out.path("checkpoint")).awaitTermination()
+    checkpoint = out.path("checkpoints/alerts")
+    indexing.alert_stream(edits, searches, alerts, checkpoint).awaitTermination()
     return alerts.read()
 
 
@@ -62,7 +73,8 @@ def stream_film_edits(
     films = out.table("film_work", TABLES["film_work"], ["id"])
     films.create_if_absent(read_table(spark, data_dir, "film_work"))
     verdicts = out.table("verdicts", tables.VERDICTS, ["seq"])
-    query = tables.edit_stream(edits, "film_work", films, verdicts, out.path("checkpoint"))
+    checkpoint = out.path("checkpoints/film_edits")
+    query = tables.edit_stream(edits, "film_work", films, verdicts, checkpoint)
     query.awaitTermination()
     return films.read()
 
@@ -77,7 +89,8 @@ def stream_provision_users(
     stored = read_table(spark, data_dir, "app_users")
     users.create_if_absent(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS created_seq"))
     claims = out.table("email_claims", ACCOUNT, ["email"])
-    tables.provision_stream(profiles, users, claims, out.path("checkpoint")).awaitTermination()
+    checkpoint = out.path("checkpoints/users")
+    tables.provision_stream(profiles, users, claims, checkpoint).awaitTermination()
     return users.read()
 
 
@@ -88,7 +101,8 @@ def stream_feed_cursors(
     out = Output(spark, out_dir)
     notices = stream_table(spark, data_dir, "change_notices", files_per_batch)
     cursors = out.table("feed_cursors", monitoring.FEED_CURSORS, ["feed"])
-    monitoring.cursor_stream(notices, cursors, out.path("checkpoint")).awaitTermination()
+    checkpoint = out.path("checkpoints/feed_cursors")
+    monitoring.cursor_stream(notices, cursors, checkpoint).awaitTermination()
     return cursors.read()
 
 
@@ -100,7 +114,8 @@ def stream_change_rates(
     notices = stream_table(spark, data_dir, "change_notices", files_per_batch)
     rates = out.table("rates", monitoring.RATES, monitoring.RATE_KEY)
     activity = out.table("hourly_activity", monitoring.ACTIVITY, monitoring.ACTIVITY_KEY)
-    monitoring.rate_stream(notices, rates, activity, out.path("checkpoint")).awaitTermination()
+    checkpoint = out.path("checkpoints/rates")
+    monitoring.rate_stream(notices, rates, activity, checkpoint).awaitTermination()
     return rates.read()
 
 
@@ -112,5 +127,6 @@ def stream_change_bursts(
     notices = stream_table(spark, data_dir, "change_notices", files_per_batch)
     bursts = out.table("bursts", monitoring.BURSTS, monitoring.BURST_KEY)
     activity = out.table("burst_activity", monitoring.ACTIVITY, monitoring.ACTIVITY_KEY)
-    monitoring.burst_stream(notices, bursts, activity, out.path("checkpoint")).awaitTermination()
+    checkpoint = out.path("checkpoints/bursts")
+    monitoring.burst_stream(notices, bursts, activity, checkpoint).awaitTermination()
     return bursts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelfold.functions.times import instant
 from reelfold.operators.documents import PATCH_BUILDERS
-from reelfold.operators.relations import films_linked_to, keyed, only_films
+from reelfold.operators.relations import films_linked_to, keyed, lookup_by_key, only_films
 from reelfold.plans.frames import union_all
 from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import number_rows
@@ -84,11 +84,23 @@ def change_batches(feeds: DataFrame, size: int) -> DataFrame:
 
 def stale_film_ids(catalog: Catalog, changed: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct film `id`s that changed rows, given per feed, make stale. Some may be gone."""
-    films = [
-        rows.select("id") if feed == "film_work" else films_linked_to(catalog, feed, rows)
-        for feed, rows in changed.items()
-    ]
-    return union_all(films).distinct()
+
+    def films_of(feed: str, rows: DataFrame) -> DataFrame:
+        if feed in LINKS:
+            return lookup_by_key(catalog[feed], rows).selectExpr("film_work_id AS id")
+        return rows.select("id") if feed == "film_work" else films_linked_to(catalog, feed, rows)
+
+    return union_all(films_of(feed, rows) for feed, rows in changed.items()).distinct()
+
+
+def needed_rows(catalog: Catalog, changed: Mapping[str, DataFrame]) -> Catalog:
+    """The `changed` rows of each feed, and all that the documents they affect are made from."""
+    needed = only_films(catalog, lookup_by_key(catalog.film_work, stale_film_ids(catalog, changed)))
+    parents = {}
+    for link_table, table in LINKS.items():
+        named = needed[link_table].selectExpr(f"{table}_id AS id")
+        parents[table] = lookup_by_key(catalog[table], named.union(changed[table].select("id")))
+    return needed.with_tables(parents)
 
 
 def pending_patches(

@@ -6,13 +6,11 @@ follows from the last such edit before it, and the final values follow from aggr
 """
 
 from collections.abc import Mapping
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.functions.times import instant
 from reelfold.functions.values import labels_where
 from reelfold.operators.patches import apply_winners, winning_values
 from reelfold.operators.quality import edit_reasons, edit_sets
@@ -49,10 +47,11 @@ class TableChange(NamedTuple):
 
 
 class EditedTable(NamedTuple):
-    """A table after a log of edits, the net change, and the refused edits with their reasons."""
+    """A table after a log of edits, the net change, and the edits that were applied or refused."""
 
     table: DataFrame
     change: TableChange
+    accepted: DataFrame
     rejected: DataFrame
 
 
@@ -63,7 +62,8 @@ def apply_edits(catalog: Catalog, edits: DataFrame, table: str) -> EditedTable:
         log = check_parents(log, {name: catalog[name] for name in ("film_work", LINKS[table])})
     judged = materialize(check_targets(log, catalog[table]))
     change = net_change(catalog[table], accepted(judged), table)
-    return EditedTable(change.applied_to(catalog[table]), change, rejected(judged))
+    edited = change.applied_to(catalog[table])
+    return EditedTable(edited, change, accepted(judged), rejected(judged))
 
 
 def table_edits(edits: DataFrame, table: str) -> DataFrame:
@@ -152,26 +152,8 @@ def rename_rows(stored: DataFrame, edits: DataFrame, table: str) -> TableChange:
     return net_change(stored, measured(known), table)
 
 
-def relinked_films(stored_links: DataFrame, change: TableChange) -> DataFrame:
-    """The film `id`s that changed links pointed at before, or point at now."""
-    before = stored_links.join(change.touched, "id", "left_semi")
-    return before.unionByName(change.rows).selectExpr("film_work_id AS id").distinct()
-
-
-def insert_rows(stored: DataFrame, rows: DataFrame, now: datetime) -> DataFrame:
-    """Append checked rows, with a new id where they have none and `now` for all their times."""
-    times = [name for name in (*_SET_ON_INSERT, "modified") if name in stored.columns]
-    row_id = F.expr("coalesce(id, uuid())" if "id" in rows.columns else "uuid()")
-    filled = rows.withColumns({"id": row_id, **dict.fromkeys(times, instant(now))})
-    # Written once, so that every later reader sees the same random ids.
-    return stored.unionByName(materialize(filled.select(*stored.columns)))
-
-
-def update_rows(stored: DataFrame, patches: DataFrame, table: str, now: datetime) -> DataFrame:
-    """Apply checked patches by id, moving `modified` to `now`. Unknown ids create nothing."""
-    fields = EDITABLE_FIELDS[table]
-    folded = patches.groupBy("id").agg(*winning_values(fields)).withColumn("_saved", instant(now))
-    rows = apply_winners(stored.join(folded, "id", "left"), dict(zip(fields, fields)))
-    if "modified" in stored.columns:
-        rows = rows.withColumn("modified", F.coalesce("_saved", "modified"))
-    return rows.select(*stored.columns)
+def relinked_films(stored_links: DataFrame, edits: DataFrame) -> DataFrame:
+    """The film `id`s that links pointed at before or after any of their accepted `edits`."""
+    before = stored_links.join(edits.select("id").distinct(), "id", "left_semi")
+    after = edits.where("array_contains(set_fields, 'film_work_id')")
+    return before.select("film_work_id").union(after.select("film_work_id")).toDF("id").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelfold.functions.analysis import words
 from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import top_k
+from reelfold.plans.sizes import measured
 
 # On a document joined to a request. A null list or rating fails any condition on it.
 PASSES_FILTERS = """(genre IS NULL OR array_contains(genres, genre))
@@ -111,15 +112,22 @@ def fuzzy_title_search(documents: DataFrame, requests: DataFrame) -> DataFrame:
         for width, last in last_place.items()
         for place in range(1, last + 1)
     )
-    title_pieces = (
-        documents.select("id", "title", F.explode(words("title")).alias("word"))
-        .withColumn("word", F.lower("word"))
-        .selectExpr("*", "length(word) AS letters", f"inline(array({pieces}))")
+    title_words = documents.select("id", "title", F.explode(words("title")).alias("word"))
+    title_words = title_words.withColumn("word", F.lower("word"))
+    word_pieces = (
+        title_words.select("word")
+        .distinct()
+        .selectExpr("word", "length(word) AS letters", f"inline(array({pieces}))")
     )
-    return (
-        skew_join(title_pieces, queries, ["letters", "place", "piece"])
+    close_words = (
+        skew_join(word_pieces, queries, ["letters", "place", "piece"])
+        .select("word", "request_id", "sought", "allowed")
+        .distinct()
         .withColumn("distance", F.levenshtein("word", "sought", MAX_TYPOS))
         .where("distance BETWEEN 0 AND allowed")
+    )
+    return (
+        skew_join(title_words, measured(close_words), "word")
         .groupBy("request_id", "id", "title")
         .agg(F.min("distance").alias("distance"))
     )

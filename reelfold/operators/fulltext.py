@@ -11,6 +11,7 @@ from reelfold.operators.terms import analyze_text
 from reelfold.plans.joins import skew_join
 from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
+from reelfold.plans.sizes import measured
 from reelfold.schemas import ROLES, TEXT_FIELDS
 
 # The customary BM25 parameters (Robertson and Zaragoza, 2009).
@@ -36,18 +37,27 @@ def match_documents(term_table: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     `term_table` comes from `term_frequencies` and `queries` from `query_terms`.
     """
+    return _best(_bm25_scores(term_table, queries), "score", k)
+
+
+def match_with_totals(term_table: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of `match_documents`, with the number of all documents that share a query term."""
+    scores = materialize(_bm25_scores(term_table, queries))
+    return _best(scores, "score", k).join(_totals(scores), "request_id")
+
+
+def _bm25_scores(term_table: DataFrame, queries: DataFrame) -> DataFrame:
     rarity = "ln(1 + (field_docs - df + 0.5D) / (df + 0.5D))"
     damping = f"{K1}D * (1 - {B}D + {B}D * field_length / mean_length)"
     weights = term_table.selectExpr(
         "id", "field", "term", f"{rarity} * ({K1}D + 1) * tf / (tf + {damping}) AS weight"
     )
     by_field = [f"sum(if(field = '{field}', weight, NULL))" for field in TEXT_FIELDS]
-    scores = (
+    return (
         skew_join(weights, queries.select("request_id", "term"), "term")
         .groupBy("request_id", "id")
         .agg(F.expr(f"greatest({', '.join(by_field)}) AS score"))
     )
-    return _best(scores, "score", k)
 
 
 def related_documents(term_table: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
@@ -56,16 +66,16 @@ def related_documents(term_table: DataFrame, requests: DataFrame, k: int = 10) -
     `term_table` should hold one field. Only documents that share a term with a target are scored.
     """
     weight = "tf * ln(1 + field_docs / df) AS weight"
-    weights = materialize(term_table.selectExpr("id", "term", weight))
+    weights = term_table.selectExpr("id", "term", weight)
     norms = weights.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     asked = requests.selectExpr("request_id", "target_id AS id")
-    own_weights = weights.join(asked, "id")
+    own_weights = materialize(weights.join(asked, "id"))
     own_norms = own_weights.groupBy("request_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     targets = own_weights.join(own_norms, "request_id").selectExpr(
         "request_id", "id AS target_id", "term", "weight / norm AS target_weight"
     )
     products = (
-        skew_join(weights, materialize(targets), "term")
+        skew_join(weights, measured(targets), "term")
         .where("id != target_id")
         .groupBy("request_id", "id")
         .agg(F.expr("sum(weight * target_weight) AS product"))
@@ -90,24 +100,36 @@ def term_hits(
     return skew_join(found, asked, "term").drop("term")
 
 
-def filtered_search(documents: DataFrame, requests: DataFrame, k: int = 50) -> DataFrame:
-    """Each request's `k` best-rated hits that pass its filters, with the number of all of them."""
-    asked = requests.select("request_id", "query_text", "genre", "min_rating", "max_rating")
+def document_terms(documents: DataFrame) -> DataFrame:
+    """`(id, term)` for each distinct term of a document's text fields."""
+    whole_text = F.concat_ws(" ", *TEXT_FIELDS)
+    return documents.select("id", F.explode(distinct_terms(whole_text)).alias("term"))
+
+
+def any_term_hits(postings: DataFrame, queries: DataFrame) -> DataFrame:
+    """The distinct `(request_id, id)` of the queries and documents that share a term."""
+    pairs = skew_join(postings.select("id", "term"), queries.select("request_id", "term"), "term")
+    return pairs.select("request_id", "id").distinct()
+
+
+def filtered_search(
+    documents: DataFrame, requests: DataFrame, hits: DataFrame, k: int = 50
+) -> DataFrame:
+    """Each request's `k` best-rated `hits` that pass its filters, with the number of all those."""
+    filters = requests.select("request_id", "genre", "min_rating", "max_rating")
     shown = ["id", "title", "imdb_rating"]
-    found = term_hits(documents, asked, TEXT_FIELDS, [*shown, "genres"]).where(PASSES_FILTERS)
-    hits = materialize(found.select("request_id", *shown).distinct())
-    totals = hits.groupBy("request_id").agg(F.count("*").alias("total_hits"))
-    best = top_k(hits, ["request_id"], [F.desc_nulls_last("imdb_rating"), "id"], k)
-    return best.join(totals, "request_id").select("request_id", "rank", *shown, "total_hits")
+    found = skew_join(hits, filters, "request_id").join(documents.select(*shown, "genres"), "id")
+    passed = materialize(found.where(PASSES_FILTERS).select("request_id", *shown))
+    best = top_k(passed, ["request_id"], [F.desc_nulls_last("imdb_rating"), "id"], k)
+    return best.select("request_id", "rank", *shown).join(_totals(passed), "request_id")
 
 
-def search_facets(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The number and mean rating of each request's hits per genre; null stands for no genre."""
-    asked = requests.select("request_id", "query_text")
-    hits = term_hits(documents, asked, TEXT_FIELDS, ["id", "genres", "imdb_rating"]).distinct()
+def search_facets(documents: DataFrame, hits: DataFrame) -> DataFrame:
+    """The number and mean rating of each request's `hits` per genre; null stands for no genre."""
     genre = F.explode_outer(F.array_distinct(F.array_compact("genres")))
     return (
-        hits.withColumn("genre", genre)
+        hits.join(documents.select("id", "genres", "imdb_rating"), "id")
+        .withColumn("genre", genre)
         .groupBy("request_id", "genre")
         .agg(F.count("*").alias("hits"), F.avg("imdb_rating").alias("mean_rating"))
     )
@@ -169,6 +191,10 @@ def match_nested(documents: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _totals(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("request_id").agg(F.count("*").alias("total_hits"))
+
+
 def _best(scored: DataFrame, score: str, k: int) -> DataFrame:
     order = [F.round(score, SCORE_DECIMALS).desc(), "id"]
     return top_k(scored, ["request_id"], order, k).select("request_id", "rank", "id", score)

@@ -70,7 +70,7 @@ def replay_edits(catalog: Catalog, edits: DataFrame) -> Replay:
 
     result = Catalog(**{table: changes[table].applied_to(catalog[table]) for table in changes})
     stale = [stale_film_ids(catalog, {table: changes[table].touched for table in FEEDS})]
-    stale += [edit_log.relinked_films(catalog[table], changes[table]) for table in LINKS]
+    stale += [edit_log.relinked_films(catalog[table], histories[table].edits) for table in LINKS]
     refused = [*map(edit_log.rejected, judged.values()), *(h.rejected for h in histories.values())]
     return Replay(result, union_all(refused), union_all(stale).distinct())
 

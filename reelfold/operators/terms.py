@@ -33,22 +33,15 @@ def analyze_text(
     return texts.select("id", "field", "item", found).where("term IS NOT NULL")
 
 
-def term_frequencies(
-    documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS, only: DataFrame | None = None
-) -> DataFrame:
-    """The term table: per field, term and document, the counts that ranking needs.
-
-    These are `tf` and `field_length` for the document, `df` for the term, and `field_docs` and
-    `mean_length` for the field. Given the distinct terms `only`, other terms are dropped during
-    the scan, while lengths and document counts still cover the whole corpus.
-    """
+def postings(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """`(id, field, field_length, term, tf, opens_text)` for each distinct term of each text."""
     whole_texts = {field: F.concat_ws(" ", field) for field in fields}
     texts = documents.select("id", _per_field(whole_texts))
     # Sorted, the copies of a term form a run, so each text is counted in place without a shuffle.
     run_ends = "transform(terms, (term, at) -> if(term = get(terms, at + 1), NULL, at + 1))"
     runs = """transform(run_ends, (last, at) ->
         struct(terms[last - 1] AS term, bigint(last - nvl(get(run_ends, at - 1), 0)) AS tf))"""
-    postings = (
+    return (
         texts.select("id", "field", F.sort_array(F.array_compact(terms("value"))).alias("terms"))
         .selectExpr("*", f"array_compact({run_ends}) AS run_ends")
         .selectExpr("*", "bigint(size(terms)) AS field_length")
@@ -56,12 +49,37 @@ def term_frequencies(
         # A text's first posting stands for that text in the field's statistics.
         .selectExpr("id", "field", "field_length", "run.*", "place = 0 AS opens_text")
     )
+
+
+def term_frequencies(
+    documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS, only: DataFrame | None = None
+) -> DataFrame:
+    """The term table: per field, term and document, the counts that ranking needs.
+
+    These are `tf` and `field_length` for the document, `df` for the term, and `field_docs` and
+    `mean_length` for the field. Given the distinct terms `only`, other terms are dropped during
+    the scan, while lengths and document counts still cover the whole corpus.
+    """
+    found = postings(documents, fields)
     if only is None:
-        postings = postings.withColumn("wanted", F.lit(True))
+        found = found.withColumn("wanted", F.lit(True))
     else:
-        postings = flag_matches(postings, only, "wanted").where("wanted OR opens_text")
-    postings = materialize(postings)
-    return _term_table(postings.where("wanted"), lengths=postings.where("opens_text"))
+        found = flag_matches(found, only, "wanted").where("wanted OR opens_text")
+    found = materialize(found)
+    return with_corpus_counts(found.where("wanted"), field_counts(found))
+
+
+def field_counts(found: DataFrame) -> DataFrame:
+    """Per field, how many documents have postings in it, and their mean length."""
+    texts = found.where("opens_text").groupBy("field")
+    return texts.agg(F.count("*").alias("field_docs"), F.avg("field_length").alias("mean_length"))
+
+
+def with_corpus_counts(found: DataFrame, fields: DataFrame) -> DataFrame:
+    """To all the postings of some terms, add `df` and the `field_counts`, one row per field."""
+    own = found.select("field", "term", "id", "tf", "field_length")
+    term_counts = measured(own.groupBy("field", "term").agg(F.count("*").alias("df")))
+    return skew_join(own, term_counts, ["field", "term"]).join(F.broadcast(fields), "field")
 
 
 def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -86,26 +104,6 @@ def term_changes(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataF
     return counts.where("old_tf != new_tf")
 
 
-def apply_term_changes(term_table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The term table after `term_changes`, with its counts renewed and no text analysed again."""
-    upserts = changes.where("new_tf > 0").selectExpr(*POSTING_KEY, "new_tf AS tf")
-    kept = term_table.select(*POSTING_KEY, "tf").join(changes, POSTING_KEY, "left_anti")
-    counts = kept.unionByName(upserts)
-    lengths = materialize(counts.groupBy("id", "field").agg(F.sum("tf").alias("field_length")))
-    return _term_table(materialize(counts.join(lengths, ["id", "field"])), lengths)
-
-
-def _term_table(postings: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Add the corpus-wide counts to `postings`. `lengths` has a row for each text with terms."""
-    field_counts = lengths.groupBy("field").agg(
-        F.count("*").alias("field_docs"), F.avg("field_length").alias("mean_length")
-    )
-    own = postings.select("field", "term", "id", "tf", "field_length")
-    term_counts = measured(own.groupBy("field", "term").agg(F.count("*").alias("df")))
-    # `field_counts` has one row per text field.
-    return skew_join(own, term_counts, ["field", "term"]).join(F.broadcast(field_counts), "field")
-
-
 def _per_field(values: dict[str, Column]) -> Column:
     """Turn columns into `(field, value)` rows."""
     pairs = [F.struct(F.lit(name).alias("field"), values[name].alias("value")) for name in values]

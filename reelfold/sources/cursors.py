@@ -1,7 +1,7 @@
 """Read positions in the change feeds, and the small table that keeps them between runs."""
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,10 @@ class Cursor(NamedTuple):
         """The position after every row that has exactly this time."""
         return cls(moment, chr(0x10FFFF))
 
+    def earlier_by(self, look_back: timedelta) -> "Cursor":
+        """The position before every row that is at most `look_back` older than this one."""
+        return Cursor(self.modified - look_back, "") if look_back and self != BEGINNING else self
+
     def precedes(self) -> Column:
         """Whether a row lies strictly after this position, in a form that scans can push down."""
         modified, moment = F.col("modified"), instant(self.modified)
@@ -71,6 +75,10 @@ class CursorStore:
         self._table.replace(one_row.select(F.inline(F.array(*rows))))
         self._saved = updated
 
+    def release_old_versions(self) -> None:
+        """Remove this object's own outdated saves."""
+        self._table.release_old_versions()
+
     def clear(self) -> None:
         """Forget every saved cursor."""
         self._table.replace(empty_frame(self._table.spark, CURSORS))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelfold import files
 from reelfold.plans.frames import empty_frame, union_all
 from reelfold.plans.joins import skew_join
-from reelfold.plans.sizes import estimated_bytes, measured
+from reelfold.plans.sizes import estimated_bytes, is_negligible, measured
 from reelfold.schemas import BOOLEAN, LONG, struct
 from reelfold.sources.tables import SchemaMismatch, require_columns
 from reelfold.sources.versions import (
@@ -33,9 +34,10 @@ _DELETED = "_deleted"
 
 
 class StoredTable:
-    """A table at `path` with a strict schema and at most one row per key.
+    """A table at `path` with a strict schema, in which a write replaces all the rows of a key.
 
-    `notes` declares optional bookkeeping columns, which a writer may attach to its rows.
+    `notes` declares optional bookkeeping columns, which a writer may attach to its rows. Files are
+    sorted by `order`, or else by the key, so that a filter on its first column skips most pages.
     """
 
     def __init__(
@@ -45,11 +47,15 @@ class StoredTable:
         schema: StructType,
         key: Sequence[str] = ("id",),
         notes: StructType | None = None,
+        order: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.order = list(order or key)
+        self._written: set[str] = set()
+        self._expiring: set[str] = set()
         self._declared = StructType([*schema, *(notes or [])])
         self._on_disk = StructType([*self._declared, *struct(**{VERSION: LONG, _DELETED: BOOLEAN})])
 
@@ -88,7 +94,7 @@ class StoredTable:
         if deletes is not None:
             rows = union_all([rows, deletes.select(*self.key, F.lit(True).alias(_DELETED))])
         self._write(rows, "delta")
-        if len(folders) >= MAX_DELTAS:
+        if len(folders) >= MAX_DELTAS or self._reads_are_costly():
             self.compact()
 
     def insert_absent(self, rows: DataFrame) -> None:
@@ -100,11 +106,10 @@ class StoredTable:
         folders = current_folders(self.spark, self.path)
         if len(folders) < 2:
             return
-        base, merged = self._scan(folders[:1]), self._scan(folders[1:])
-        if estimated_bytes(merged) >= REWRITE_SHARE * estimated_bytes(base):
-            self._write(self._resolve(folders), "full")
+        if self._outgrown(folders):
+            self._write(self._resolve(folders).repartitionByRange(*self.order), "full")
         else:
-            self._write(self._latest(merged), "folded")
+            self._write(self._latest(self._scan(folders[1:])), "folded")
 
     def superseded(self) -> list[str]:
         """Old folders that new readers no longer need, for a retention job to clear."""
@@ -112,6 +117,25 @@ class StoredTable:
         folders = numbered_folders(self.spark, self.path)
         return [old for old in folders if old not in current and folder_number(old) < version]
 
+    def release_old_versions(self) -> None:
+        """Remove the folders that this object wrote and that were superseded by the previous call.
+
+        An endless writer calls this between steps, which gives readers one step to finish.
+        """
+        for folder in self._expiring:
+            files.remove_own(self.spark, folder)
+        self._written -= self._expiring
+        self._expiring = self._written & set(self.superseded()) if self._written else set()
+
+    def _outgrown(self, folders: Sequence[str]) -> bool:
+        base, merged = self._scan(folders[:1]), self._scan(folders[1:])
+        return estimated_bytes(merged) >= REWRITE_SHARE * estimated_bytes(base)
+
+    def _reads_are_costly(self) -> bool:
+        """Whether so much has been merged that every read would shuffle a large table."""
+        folders = current_folders(self.spark, self.path)
+        return not is_negligible(self._scan(folders[1:])) and self._outgrown(folders)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         if undeclared := sorted(set(rows.columns) - set(self._declared.names)):
             raise SchemaMismatch(f"{self.path}: undeclared columns {', '.join(undeclared)}")
@@ -126,7 +150,8 @@ class StoredTable:
             for column in self._on_disk
         ]
         complete = rows.selectExpr(*columns).toDF(*self._on_disk.names)
-        complete.write.options(**MARK_FINISHED).parquet(folder)
+        complete.sortWithinPartitions(*self.order).write.options(**MARK_FINISHED).parquet(folder)
+        self._written.add(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -143,6 +168,6 @@ class StoredTable:
         return untouched.unionByName(latest.where(F.isnull(_DELETED)))
 
     def _latest(self, merged: DataFrame) -> DataFrame:
-        # A key has at most two rows per folder, so these windows stay tiny.
+        # A window holds one key's rows from a few folders, so it stays small.
         newest = Window.partitionBy(*self.key).orderBy(F.desc(VERSION), F.asc_nulls_first(_DELETED))
-        return merged.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("_age")
+        return merged.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfold.indexing.index import DocumentIndex
-from reelfold.indexing.sync import propagate_once
+from reelfold.indexing.index import NOTICED, DocumentIndex
+from reelfold.indexing.sync import propagate
 from reelfold.operators import patches
-from reelfold.operators.changes import feed_rows
 from reelfold.operators.fulltext import match_all_terms
 from reelfold.operators.notices import usable_notices
-from reelfold.plans.frames import union_all
 from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import measured
@@ -38,17 +36,19 @@ def sync_stream(
     """Rebuild or remove the documents that each batch of change notices affects.
 
     Documents come from the catalogue as it is when the batch is handled. So repeated, late and
-    reordered notices are harmless, provided that a notice is published after its change.
+    reordered notices are harmless, provided that a notice is published after its change. A notice
+    for a genre or person can touch a large share of the index, so its `seq` is remembered and a
+    second delivery of it costs nothing.
     """
 
     def refresh(batch: DataFrame) -> None:
-        catalog = current_catalog()
-        # Films get no time here, because an edit of their links does not move it.
-        rows = union_all(feed_rows(catalog, feed).drop("label") for feed in ("genre", "person"))
-        saves = skew_join(materialize(batch.distinct()), rows, ["feed", "id"], "left")
-        propagate_once(catalog, index, measured(saves))
+        due = materialize(batch.distinct().join(index.noticed.read(), NOTICED.names, "left_anti"))
+        if not due.isEmpty():
+            propagate(current_catalog(), index, measured(due.select("feed", "id").distinct()))
+            index.noticed.merge(due.where("feed != 'film_work'"))
 
-    return start(usable_notices(notices).select("feed", "id"), refresh, checkpoint, interval)
+    usable = usable_notices(notices).select(*NOTICED.names)
+    return start(usable, refresh, [index], checkpoint, interval)
 
 
 def patch_stream(
@@ -87,7 +87,8 @@ def patch_stream(
         field_seqs.merge(winners.select("id", *seqs))
         unknown.merge(received.where("NOT known").select("seq", "id").distinct())
 
-    return start(patches.film_patches(edits).drop("genres"), merge, checkpoint, interval)
+    sent = patches.film_patches(edits).drop("genres")
+    return start(sent, merge, [index, field_seqs, unknown], checkpoint, interval)
 
 
 def alert_stream(
@@ -107,4 +108,4 @@ def alert_stream(
 
     submissions = edits.where("entity = 'film_work' AND op = 'insert'")
     texts = submissions.select("seq", "target_id", "title", "description")
-    return start(texts, match, checkpoint, interval)
+    return start(texts, match, [alerts], checkpoint, interval)

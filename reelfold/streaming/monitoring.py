@@ -3,13 +3,18 @@
 None of them has a watermark, because a notice counts however late it is. Nor do they drop
 repeats in a step of its own, which would send all copies of a notice to one task. Every aggregate
 is one that a repeat cannot change: a minimum, a maximum, or a set of `seq`s held as bits.
+
+Those sets grow with the feed, so they are kept once, in a stored table ordered by day, and not in
+the stream's own state. A batch reads only the days that it touches.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfold.functions.times import micros_between
+from reelfold.functions.times import floor_time, micros_between
 from reelfold.operators.notices import usable_notices
 from reelfold.plans.joins import skew_join
 from reelfold.plans.scratch import materialize
@@ -35,6 +40,7 @@ BURST_KEY = ["feed", "id", "first_modified"]
 # The notices for one row, in one window of time, from one `block` of 64 consecutive `seq`s.
 # `row` is `#` and the id, or empty for no id, because a key must not be null.
 ACTIVITY = struct(
+    day=LONG,
     feed=STRING,
     row=STRING,
     window_start=TIMESTAMP,
@@ -45,7 +51,7 @@ ACTIVITY = struct(
     first_modified=TIMESTAMP,
     last_modified=TIMESTAMP,
 )
-ACTIVITY_KEY = ["feed", "row", "window_start", "block"]
+ACTIVITY_KEY = ["day", "feed", "row", "window_start", "block"]
 
 LATE_MICROS = 60_000_000
 
@@ -58,8 +64,9 @@ def cursor_stream(
         usable_notices(notices)
         .groupBy("feed")
         .agg(F.max(F.struct("modified", "id")).alias("mark"), F.max("seq").alias("last_seq"))
+        .select("feed", "mark.*", "last_seq")
     )
-    return start(marks.select("feed", "mark.*", "last_seq"), cursors.merge, checkpoint, interval)
+    return start(marks, cursors.merge, [cursors], checkpoint, interval)
 
 
 def rate_stream(
@@ -76,10 +83,10 @@ def rate_stream(
     """
 
     def merge(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        activity.merge(changed)
+        changed = _record(batch, activity, timedelta(hours=1))
+        touched = changed.select("feed", "window_start").distinct()
         hours = (
-            _since_earliest(activity.read(), changed)
+            _on_days(activity, changed)
             .groupBy("feed", "window_start")
             .agg(
                 F.sum(F.bit_count("seen_bits")).alias("notices"),
@@ -87,11 +94,11 @@ def rate_stream(
                 F.sum(F.bit_count("late_bits")).alias("late"),
                 F.max("max_delay_micros").alias("max_delay_micros"),
             )
-            .join(changed.select("feed", "window_start").distinct(), ["feed", "window_start"])
+            .join(touched, touched.columns)
         )
         rates.merge(hours.withColumnRenamed("window_start", "hour_start"))
 
-    return start(_row_activity(notices, "1 hour"), merge, checkpoint, interval)
+    return start(notices, merge, [rates, activity], checkpoint, interval)
 
 
 def burst_stream(
@@ -104,11 +111,11 @@ def burst_stream(
 ) -> StreamingQuery:
     """Keep the bursts of saves of each row. A pause of more than `gap_minutes` ends a burst.
 
-    The bursts of the rows that a batch touches are made again from their `activity`. Saves in one
+    The bursts that a batch's saves can reach are made again from their `activity`. Saves in one
     window as long as the gap always share a burst, so they are added up first. However often a
     row is saved, that leaves some 100,000 windows a year at most to be put in order.
     """
-    row = ["feed", "row"]
+    row, gap = ["feed", "row"], timedelta(minutes=gap_minutes)
     in_time = Window.partitionBy(*row).orderBy("window_start")
     pause = micros_between(F.lag("last_modified").over(in_time), "first_modified")
     totals = [
@@ -118,10 +125,15 @@ def burst_stream(
     ]
 
     def merge(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        activity.merge(changed)
+        changed = _record(batch, activity, gap)
+        reached = materialize(_bursts_near(bursts, changed, gap))
+        both = changed.select(reached.columns).union(reached)
+        spans = materialize(_spans(both))
+        covered = F.sequence(_day(floor_time("since", gap)), _day("until"))
+        days = spans.select(F.explode(covered).alias("day"))
         current = (
-            skew_join(activity.read(), changed.select(*row).distinct(), row, "left_semi")
+            skew_join(_on_days(activity, days), spans, row)
+            .where("first_modified BETWEEN since AND until")
             .withColumn("notices", F.bit_count("seen_bits"))
             .groupBy(*row, "window_start")
             .agg(*totals)
@@ -131,33 +143,73 @@ def burst_stream(
             .agg(*totals)
             .selectExpr("feed", "substr(row, 2) AS id", *BURSTS.names[2:])
         )
-        touched = changed.selectExpr("feed", "substr(row, 2) AS id").distinct()
-        bursts.merge(current, deletes=bursts.read().join(touched, ["feed", "id"], "left_semi"))
+        replaced = reached.selectExpr("feed", "substr(row, 2) AS id", "first_modified")
+        bursts.merge(current, deletes=replaced)
 
-    saves = _row_activity(notices.where("id IS NOT NULL"), f"{gap_minutes} minutes")
-    return start(saves, merge, checkpoint, interval)
+    return start(notices.where("id IS NOT NULL"), merge, [bursts, activity], checkpoint, interval)
 
 
-def _row_activity(notices: DataFrame, window: str) -> DataFrame:
-    """The stream's running `ACTIVITY`."""
+def _record(notices: DataFrame, activity: StoredTable, window: timedelta) -> DataFrame:
+    """Fold a batch of notices into `activity`, and return the entries that it touched."""
     delay = micros_between("modified", "arrived")
     bit = F.expr("shiftleft(1L, int(seq & 63))")
-    return (
-        notices.withColumns({"row": F.expr("nvl('#' || id, '')"), "block": F.shiftright("seq", 6)})
-        .groupBy("feed", "row", F.window("modified", window), "block")
-        .agg(
-            F.bit_or(bit).alias("seen_bits"),
-            F.bit_or(F.when(delay > LATE_MICROS, bit).otherwise(0)).alias("late_bits"),
-            F.max(delay).alias("max_delay_micros"),
-            F.min("modified").alias("first_modified"),
-            F.max("modified").alias("last_modified"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .select(*ACTIVITY.names)
+    start_time = floor_time("modified", window)
+    entries = notices.select(
+        _day(start_time).alias("day"),
+        "feed",
+        F.expr("nvl('#' || id, '') AS row"),
+        start_time.alias("window_start"),
+        F.shiftright("seq", 6).alias("block"),
+        bit.alias("seen_bits"),
+        F.when(delay > LATE_MICROS, bit).otherwise(0).alias("late_bits"),
+        delay.alias("max_delay_micros"),
+        F.col("modified").alias("first_modified"),
+        F.col("modified").alias("last_modified"),
+    )
+    arrived = materialize(_fold(entries))
+    known = _on_days(activity, arrived).join(arrived, ACTIVITY_KEY, "left_semi")
+    activity.merge(_fold(arrived.unionByName(known)))
+    return arrived
+
+
+def _fold(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*ACTIVITY_KEY).agg(
+        F.bit_or("seen_bits").alias("seen_bits"),
+        F.bit_or("late_bits").alias("late_bits"),
+        F.max("max_delay_micros").alias("max_delay_micros"),
+        F.min("first_modified").alias("first_modified"),
+        F.max("last_modified").alias("last_modified"),
     )
 
 
-def _since_earliest(activity: DataFrame, changed: DataFrame) -> DataFrame:
-    """Skip the entries older than any in `changed`, with a filter that reaches the files."""
-    (earliest,) = changed.agg(F.unix_micros(F.min("window_start"))).first()
-    return activity.where(F.col("window_start") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+def _day(moment: Column | str) -> Column:
+    return F.floor(F.unix_seconds(moment) / 86400)
+
+
+def _on_days(activity: StoredTable, wanted: DataFrame) -> DataFrame:
+    """The entries of each `day` in `wanted`, a list that the calendar bounds and the scan gets."""
+    days = [day for (day,) in wanted.select("day").distinct().collect()]
+    return activity.read().where(F.col("day").isin(days))
+
+
+def _spans(saves: DataFrame) -> DataFrame:
+    """Per catalogue row, the time from its first save, `since`, to its last, `until`."""
+    bounds = [F.min("first_modified").alias("since"), F.max("last_modified").alias("until")]
+    return saves.groupBy("feed", "row").agg(*bounds)
+
+
+def _bursts_near(bursts: StoredTable, changed: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored bursts that lie within `gap` of the span of their row's `changed` activity."""
+    (earliest,) = changed.agg(F.unix_micros(F.min("first_modified"))).first()
+    reach = F.make_dt_interval(secs=F.lit(int(gap.total_seconds())))
+    recent = (
+        bursts.read()
+        .where(F.col("last_modified") >= F.timestamp_micros(F.lit(earliest).cast("long")) - reach)
+        .selectExpr("feed", "'#' || id AS row", "first_modified", "last_modified")
+    )
+    return (
+        skew_join(recent, _spans(changed), ["feed", "row"])
+        .where(F.col("last_modified") >= F.col("since") - reach)
+        .where(F.col("first_modified") <= F.col("until") + reach)
+        .select(recent.columns)
+    )

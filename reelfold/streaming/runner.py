@@ -1,45 +1,35 @@
 """Starting a stream whose micro-batches are merged into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelfold.plans.scratch import scratch_scope
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from reelfold.sources.stored import StoredTable
 
 
 def start(
-    rows: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, interval: str | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame], None],
+    tables: Sequence[StoredTable],
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Call `handle` on each micro-batch of `rows`, going on from the progress in `checkpoint`.
 
     With an `interval` like `10 seconds` the query runs until stopped; without, until it has read
     what is there. After a stop Spark repeats the unfinished batch, so `handle` must be safe to
-    repeat. The batches of an aggregation hold the groups that changed.
+    repeat. The batches of an aggregation hold the groups that changed. `tables` are those that
+    `handle` writes; the versions of them that this run has made and outgrown are removed.
     """
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             handle(batch)
+        for table in tables:
+            table.release_old_versions()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
-        return writer.start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB: no row may be dropped for being late, so state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    return writer.start(checkpointLocation=checkpoint)

@@ -17,6 +17,10 @@ from reelfold.streaming.runner import start
 VERDICTS = struct(seq=LONG, op=STRING, id=STRING, reasons=STRINGS, judged_at=LONG)
 
 
+class OutOfOrder(RuntimeError):
+    """A batch holds an entry that should have come before one which has already been applied."""
+
+
 def edit_stream(
     edits: DataFrame,
     table: str,
@@ -27,22 +31,27 @@ def edit_stream(
 ) -> StreamingQuery:
     """Apply each edit of the film, genre or person table to `target` exactly once.
 
-    Batches must come in `seq` order, though repeats may come at any time. An edit is judged
-    once, and its verdict is saved before the target is written. Writing the target moves its
-    version on, so the verdicts that carry the current version are those still to be applied.
+    The edits of one row must not go back in `seq` from one batch to the next, though repeats may
+    come at any time. Otherwise the stream fails with `OutOfOrder` before it writes anything.
+
+    An edit is judged once, and its verdict is saved before the target is written. Writing the
+    target moves its version on, so the verdicts with the current version are still to be applied.
     """
 
     def apply(batch: DataFrame) -> None:
         stored, version = target.read(), target.version
         log = materialize(edit_log.table_edits(batch, table))
         unseen = skew_join(log, verdicts.read().select("seq"), "seq", "left_anti")
+        judged_before = verdicts.read().join(log.select("id").distinct(), "id", "left_semi")
+        _require_order(unseen, judged_before, "id", "seq")
         judged = edit_log.check_targets(unseen, stored)
         verdicts.merge(judged.selectExpr("seq", "op", "id", "reasons", f"{version}L AS judged_at"))
         due = edit_log.accepted(verdicts.read()).where(f"judged_at = {version}")
         change = edit_log.net_change(stored, skew_join(log, due, "seq", "left_semi"), table)
         target.merge(change.rows, deletes=change.touched)
 
-    return start(edits.where(F.col("entity") == table), apply, checkpoint, interval)
+    own = edits.where(F.col("entity") == table)
+    return start(own, apply, [target, verdicts], checkpoint, interval)
 
 
 def provision_stream(
@@ -56,14 +65,27 @@ def provision_stream(
 
     An email's first sound profile settles it for good, even if that profile creates no user
     because its id has been used meanwhile. `claims`, keyed by email, remembers those profiles, so
-    the result is that of one batch over all profiles.
+    the result is that of one batch over all profiles. A profile that comes too late for that makes
+    the stream fail with `OutOfOrder`.
     """
 
     def provision(batch: DataFrame) -> None:
         known = accounts.read()
         offered = materialize(claim_emails(batch, known.where("created_seq IS NULL")))
+        _require_order(offered, claims.read(), "email", "created_seq")
         claims.insert_absent(offered)
         standing = skew_join(offered, claims.read(), "created_seq", "left_semi")
+        _require_order(standing, known, "id", "created_seq")
         accounts.insert_absent(first_per(standing, "id"))
 
-    return start(profiles, provision, checkpoint, interval)
+    return start(profiles, provision, [accounts, claims], checkpoint, interval)
+
+
+def _require_order(arriving: DataFrame, applied: DataFrame, key: str, seq: str) -> None:
+    earliest = arriving.groupBy(key).agg(F.min(seq).alias("arriving"))
+    overtaken = applied.select(key, seq).join(earliest, key).where(F.col("arriving") < F.col(seq))
+    if late := overtaken.first():
+        raise OutOfOrder(
+            f"seq {late.arriving} arrived after seq {late[seq]}, which has the same {key}."
+            " Replay the feed into a new folder, in seq order or in one batch."
+        )

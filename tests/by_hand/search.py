@@ -8,9 +8,10 @@ from statistics import fmean
 import regex
 
 from reelfold.functions.stemming import search_term
+from reelfold.jobs.sql import load_sql
 from reelfold.jobs.state import LAST_SYNCED
 from reelfold.schemas import ROLES, TEXT_FIELDS
-from tests.compare import table_records
+from tests.compare import run_sql, table_records
 
 
 @cache
@@ -74,7 +75,19 @@ def term_table(documents):
 
 
 def match_documents(folder):
-    documents, requests = inputs(folder, "match")
+    for request, scores in bm25_scores(*inputs(folder, "match")):
+        yield from best(request, scores, "score")
+
+
+def sync_then_search(folder):
+    documents = run_sql(load_sql("sync_then_dump"), folder).to_pylist()
+    titles = {document["id"]: document["title"] for document in documents}
+    for request, scores in bm25_scores(documents, inputs(folder, "match")[1]):
+        for hit in best(request, scores, "score"):
+            yield hit | {"title": titles[hit["id"]], "total_hits": len(scores)}
+
+
+def bm25_scores(documents, requests):
     fields = [field_bags(documents, field) for field in TEXT_FIELDS]
     for request in requests:
         scores = {}
@@ -90,7 +103,7 @@ def match_documents(folder):
                 ]
                 if parts:
                     scores[key] = max(sum(parts), scores.get(key, 0))
-        yield from best(request, scores, "score")
+        yield request, scores
 
 
 def related_films(folder):

@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelfold.plans import joins, sizes
 from reelfold.session import build_session
@@ -79,6 +79,30 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 3)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def explained(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def written_plans(plan_of, monkeypatch) -> list[str]:
+    """The plan of everything that is written during the test."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def tables(request, data_dir, rough_dir, tmp_path) -> str:
     """A folder of input tables: the rough ones, and under `--thorough` three more kinds."""

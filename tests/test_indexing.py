@@ -6,8 +6,10 @@ from datetime import timedelta
 import pytest
 
 from reelfold.indexing import service
+from reelfold.indexing.index import DocumentIndex
 from reelfold.indexing.load import full_load
-from reelfold.jobs.editing.catalog import delete_cascade
+from reelfold.jobs.editing.catalog import apply_film_edits, apply_link_edits, delete_cascade
+from reelfold.jobs.index.extracting import diff_snapshots
 from reelfold.jobs.index.syncing import sync_affected
 from reelfold.jobs.registry import all_jobs
 from reelfold.jobs.sql import load_sql
@@ -17,7 +19,18 @@ from reelfold.sources.output import Output
 from reelfold.sources.stored import StoredTable
 from reelfold.sources.tables import read_catalog
 from tests.compare import assert_same_rows, records, run_sql
-from tests.made_up import OLD, RECENT, credits, film, genre, genre_links, person, uid, write_tables
+from tests.made_up import (
+    OLD,
+    RECENT,
+    credits,
+    edit,
+    film,
+    genre,
+    genre_links,
+    person,
+    uid,
+    write_tables,
+)
 
 BEFORE = {
     "film_work": [film(1, "The Ocean's Stars", rating=8.6), film(2), film(3), film(4)],
@@ -100,9 +113,10 @@ def test_a_look_back_catches_a_late_commit_once(out, tmp_path):
     run_indexer(out, write_tables(tmp_path / "a", film_work=[film(1), film(3, modified=RECENT)]))
     films = [film(1), film(2, modified=RECENT - timedelta(seconds=30)), film(3, modified=RECENT)]
     folder = write_tables(tmp_path / "b", film_work=films)
-    assert run_indexer(out, folder).loaded == 0
-    assert run_indexer(out, folder, look_back_seconds=60).loaded == 2
-    assert run_indexer(out, folder, look_back_seconds=60).loaded == 0
+    # An audit would find the film as well, and so hide whether the look-back does.
+    assert run_indexer(out, folder, audit_every=0).loaded == 0
+    assert run_indexer(out, folder, audit_every=0, look_back_seconds=60).loaded == 2
+    assert run_indexer(out, folder, audit_every=0, look_back_seconds=60).loaded == 0
     assert open_index(out).read().count() == 3
 
 
@@ -163,3 +177,104 @@ def test_the_output_of_an_editing_job_feeds_the_next_sync(spark, rough_dir, out,
     delete_cascade(spark, rough_dir, str(tmp_path / "edited"))
     index = sync_affected(spark, rough_dir, str(tmp_path / "edited"), out.folder)
     assert_same_rows(index, run_sql(load_sql("deletes_to_index"), rough_dir))
+
+
+def numbers(documents) -> list[int]:
+    return sorted(int(row.id[-12:], 16) for row in documents.collect())
+
+
+def test_a_restart_refreshes_exactly_the_documents_that_changes_touch(out, tmp_path):
+    run_indexer(out, write_tables(tmp_path / "a", **BEFORE))
+    index, after = open_index(out), write_tables(tmp_path / "b", **AFTER)
+    loaded = index.version
+    run_indexer(out, after)
+    assert numbers(index.read(notes=True).where(f"version > {loaded}")) == [1, 3, 5, 6, 7, 8]
+    assert_same_rows(index.read(), run_sql(load_sql("full_load"), after))
+
+
+def test_targets_that_share_a_state_folder_each_get_everything(spark, tmp_path):
+    before, after = write_tables(tmp_path / "a", **BEFORE), write_tables(tmp_path / "b", **AFTER)
+    first, second, state = (str(tmp_path / name) for name in ("first", "second", "state"))
+    assert service.run_indexer(spark, before, first, state) == (4, 0)
+    assert service.run_indexer(spark, after, second, state) == (8, 0)
+    assert service.run_indexer(spark, after, first, state, audit_every=0) == (6, 0)
+    assert_same_rows(DocumentIndex(spark, first).read(), DocumentIndex(spark, second).read())
+
+
+def test_new_links_arrive_with_a_poll_and_deletes_with_an_audit(out, tmp_path):
+    run_indexer(out, write_tables(tmp_path / "a", **BEFORE))
+    credit = {**credits((4, 3, "director"))[0], "id": uid(99), "created": RECENT}
+    linked = BEFORE | {"person_film_work": [*BEFORE["person_film_work"], credit]}
+    assert run_indexer(out, write_tables(tmp_path / "b", **linked), audit_every=0) == (1, 0)
+    pruned = linked | {"film_work": linked["film_work"][1:], "genre_film_work": []}
+    folder = write_tables(tmp_path / "c", **pruned)
+    assert run_indexer(out, folder) == (1, 0)
+    assert_same_rows(open_index(out).read(), run_sql(load_sql("full_load"), folder))
+
+
+def test_jobs_in_one_folder_keep_their_own_cursors_and_flags(spark, out, tmp_path):
+    before, after = write_tables(tmp_path / "a", **BEFORE), write_tables(tmp_path / "b", **AFTER)
+
+    def run(name: str, folder: str):
+        return all_jobs()[name](spark, folder, out.folder)
+
+    run("export_update_actions", after)
+    assert_same_rows(run("full_load", before), run_sql(load_sql("full_load"), before))
+    outcomes = run("sync_films", after).sort("id").collect()
+    assert [row.outcome for row in outcomes] == ["kept"] * 4 + ["inserted"] * 4
+    assert numbers(run("sync_persons", after).where("patched")) == [1, 3]
+    synced = run("sync_genres", after)
+    assert numbers(synced.where("patched")) == [1]
+    assert_same_rows(synced.drop("patched"), run_sql(load_sql("full_load"), after))
+
+
+def test_searches_dumps_and_audits_see_the_maintained_index(spark, out, tmp_path):
+    jobs, request = all_jobs(), {"request_id": 1, "endpoint": "match", "query_text": "comets stars"}
+    load(out, write_tables(tmp_path / "a", **BEFORE))
+    index = open_index(out)
+    index.refresh_terms()
+    retitled = BEFORE | {"film_work": [film(2, "A Comet", RECENT), *BEFORE["film_work"][2:]]}
+    folder = write_tables(tmp_path / "b", **retitled, search_requests=[request])
+    jobs["sync_films"](spark, folder, out.folder)
+
+    site = f"{out.folder},{folder}"
+    assert numbers(jobs["match_documents"](spark, site)) == [1, 2]
+    assert numbers(jobs["dump_index"](spark, site).where("title = 'A Comet'")) == [2]
+    assert numbers(jobs["index_drift_report"](spark, site)) == [1]
+    run_indexer(out, folder)
+    assert index.terms.index_version == index.version
+    assert numbers(jobs["match_documents"](spark, site)) == [2]
+
+
+def test_a_link_that_is_moved_and_moved_back_affects_both_films(spark, tmp_path):
+    moves = [
+        edit(seq, "person_film_work", "update", 0, film_work_id=uid(number))
+        for seq, number in enumerate([4, 1, 77])
+    ]
+    edits = [*moves, edit(5, "film_work", "delete", 2)]
+    stored = [{"id": uid(number)} for number in (2, 3)]
+    folder = write_tables(tmp_path / "in", **BEFORE, catalog_edits=edits, movies_index=stored)
+    apply_film_edits(spark, folder, str(tmp_path / "films"))
+    apply_link_edits(spark, folder, str(tmp_path / "links"))
+    index = sync_affected(spark, folder, f"{tmp_path / 'films'},{tmp_path / 'links'}")
+    assert (numbers(index), numbers(index.where("rebuilt"))) == ([1, 3, 4], [1, 4])
+
+
+def test_two_snapshots_differ_in_every_insert_update_and_delete(spark, out, tmp_path):
+    unrated = film(3, rating=float("nan"))
+    earlier = BEFORE | {"film_work": [film(1, rating=8.6), film(2), unrated]}
+    later = earlier | {
+        "film_work": [film(1, "film"), unrated, film(4)],
+        "person": [*BEFORE["person"][:2], person(3, "Bo Roe")],
+        "genre_film_work": genre_links((1, 1), (1, 1), (1, 2), (2, 2), (3, 9), (6, 2)),
+    }
+    folders = write_tables(tmp_path / "a", **earlier), write_tables(tmp_path / "b", **later)
+    assert sorted(diff_snapshots(spark, *folders, out.folder).collect()) == [
+        ("film_work", uid(1), "update", ["rating", "title"], [uid(1)]),
+        ("film_work", uid(2), "delete", [], [uid(2)]),
+        ("film_work", uid(4), "insert", [], [uid(4)]),
+        ("genre_film_work", uid(5), "update", ["film_work_id"], [uid(5), uid(6)]),
+        ("person", uid(3), "update", ["full_name"], []),
+    ]
+    assert numbers(out.read("affected_films")) == [1, 2, 3, 4, 5, 6]
+    assert out.read("person_changes").first().new.full_name == "Bo Roe"

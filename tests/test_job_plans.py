@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from reelfold.indexing.load import full_load
 from reelfold.indexing.sync import sync_all
@@ -18,30 +17,6 @@ from tests.made_up import RECENT, credits, film, person, write_tables
 JOBS = all_jobs()
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def explained(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
-@pytest.fixture
-def written_plans(plan_of, monkeypatch) -> list[str]:
-    """The plan of everything that is written during the test."""
-    plans, make_writer = [], DataFrameWriter.__init__
-
-    def record(writer, rows):
-        plans.append(plan_of(rows))
-        make_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
-
-
 def test_documents_are_built_in_the_jvm_from_one_narrow_scan_per_table(spark, rough_dir, plan_of):
     plan = plan_of(JOBS["build_documents"](spark, rough_dir))
     assert plan.count("FileScan") == 5
@@ -78,6 +53,17 @@ def test_a_small_sync_shuffles_neither_the_people_nor_the_credits(
     assert not re.search(r"hashpartitioning\((person|film_work)_id", "".join(written_plans))
 
 
+def test_the_links_are_scanned_no_more_often_for_more_batches(
+    spark, rough_dir, tmp_path, written_plans
+):
+    def link_scans(batch_size: int) -> int:
+        written_plans.clear()
+        JOBS["full_load"](spark, rough_dir, str(tmp_path / str(batch_size)), batch_size)
+        return "".join(written_plans).count("person_film_work.parquet")
+
+    assert link_scans(100) == link_scans(30) == 1
+
+
 @pytest.mark.parametrize("sources", [3, 300], ids=["hot keys", "no hot key"])
 def test_a_repeated_join_shuffles_only_the_other_side(spark, as_if_large, plan_of, sources):
     edges = materialize(spark.range(300).selectExpr(f"id % {sources} AS source", "id AS target"))

@@ -26,3 +26,15 @@ def test_job_equals_its_sql(spark, tables, name):
 @pytest.mark.parametrize("name", sorted(BY_HAND))
 def test_job_equals_the_version_by_hand(spark, tables, name):
     assert_same_rows(JOBS[name](spark, tables), BY_HAND[name](tables))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["full_load", "sync_films", "sync_persons", "sync_stream", "api_film_list"],
+        *["admin_film_list", "apply_film_edits", "delete_cascade", "match_documents"],
+    ],
+)
+def test_the_plans_for_large_inputs_give_the_same_rows(spark, rough_dir, as_if_large, name):
+    expected = BY_HAND[name](rough_dir) if name in BY_HAND else run_sql(load_sql(name), rough_dir)
+    assert_same_rows(JOBS[name](spark, rough_dir), expected)

@@ -1,23 +1,63 @@
-"""The other ways through the search operators: many requests, and a stored term table."""
+"""Searching with few and with many requests, and from a stored term table."""
+
+import random
 
 import pytest
 
 from reelfold.jobs.registry import all_jobs
-from reelfold.jobs.search.requests import match_documents
 from reelfold.jobs.search.terms import term_frequencies
 from reelfold.jobs.sql import load_sql
-from reelfold.operators import substring
+from tests import made_up
 from tests.by_hand import search
 from tests.compare import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", ["search_films", "search_film_text"])
-def test_the_trigram_join_for_many_requests_finds_the_same(spark, rough_dir, monkeypatch, name):
-    monkeypatch.setattr(substring, "MAX_DIRECT_REQUESTS", 2)
-    assert_same_rows(all_jobs()[name](spark, rough_dir), run_sql(load_sql(name), rough_dir))
+@pytest.mark.parametrize("count", [10, 1000])
+@pytest.mark.parametrize(
+    "name, endpoint",
+    [
+        ("api_film_list", "api_list"),
+        ("search_film_text", "admin_films"),
+        ("admin_person_list", "admin_persons"),
+    ],
+)
+def test_substrings_are_found_for_any_number_of_requests(spark, tmp_path, name, endpoint, count):
+    chance = random.Random(count)
+    texts = [*made_up.WORDS, *made_up.NAMES, *made_up.GENRE_NAMES, "the star of", "2020-03-08 05"]
+
+    def term() -> str:
+        return chance.choice(texts)[chance.randrange(3) :][: chance.randrange(12)]
+
+    requests = [
+        dict(request_id=at, endpoint=endpoint, terms=[term() for _ in range(1 + at % 3)])
+        for at in range(count)
+    ]
+    tables = made_up.rough_tables(seed=1) | {"search_requests": requests}
+    folder = made_up.write_tables(tmp_path, **tables)
+    assert_same_rows(all_jobs()[name](spark, folder), run_sql(load_sql(name), folder))
+
+
+@pytest.fixture(scope="module")
+def terms_dir(spark, data_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("terms"))
+    term_frequencies(spark, data_dir("sf0.001"), folder)
+    return folder
 
 
-def test_a_stored_term_table_ranks_like_a_fresh_analysis(spark, data_dir, tmp_path):
-    folder = data_dir("sf0.001")
-    term_frequencies(spark, folder, str(tmp_path))
-    assert_same_rows(match_documents(spark, folder, str(tmp_path)), search.match_documents(folder))
+@pytest.mark.parametrize(
+    "name, pushed_filter",
+    [
+        ("match_documents", "In(bucket"),
+        ("filtered_search", "In(bucket"),
+        ("search_facets", "In(bucket"),
+        ("related_films", "EqualTo(field,description)"),
+    ],
+)
+def test_a_search_reads_only_part_of_a_stored_term_table_and_finds_the_same(
+    spark, data_dir, terms_dir, plan_of, written_plans, name, pushed_filter
+):
+    found = all_jobs()[name](spark, data_dir("sf0.001"), terms_dir)
+    lines = "".join([*written_plans, plan_of(found)]).splitlines()
+    scans = [line for line in lines if "FileScan" in line and "/postings/" in line]
+    assert scans and all(pushed_filter in scan for scan in scans)
+    assert_same_rows(found, getattr(search, name)(data_dir("sf0.001")))

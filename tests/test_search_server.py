@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from reelfold.indexing.index import DocumentIndex
 from reelfold.indexing.service import run_indexer
-from reelfold.jobs.index.transfer import dump_search_server, restore_dump
+from reelfold.jobs.index.transfer import dump_search_server, restore_dump, restore_to_search_server
 from reelfold.sources.bulk import bulk_actions
 from reelfold.sources.search_server import HttpTransport, SearchServer, ServerError
 from tests.made_up import RECENT, film, frame, uid, write_tables
@@ -84,6 +84,40 @@ def test_the_indexer_passes_on_only_what_changed(spark, tmp_path):
     assert run(film(1), film(2, modified=RECENT)) == []
 
 
+def test_refused_documents_count_as_failed_and_are_sent_again(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", film_work=[film(1), film(2)])
+    target, state = str(tmp_path / "index"), str(tmp_path / "state")
+
+    def run(result: dict):
+        def transport(method, path, body):
+            assert path in ("films", "_bulk")
+            return 200, {"items": [{"index": result}] * body.count(b'"_index":"films"')}
+
+        server = SearchServer(transport)
+        return run_indexer(spark, folder, target, state, server=server, index_name="films")
+
+    assert run({"status": 403, "error": {"type": "cluster_block_exception"}}) == (2, 2)
+    assert run({"status": 201}) == (0, 0)
+    receipts = DocumentIndex(spark, target, "films").delivered.read().collect()
+    assert [receipt.error for receipt in receipts] == [None, None]
+
+
+def test_a_dump_is_delivered_with_a_receipt_for_every_line(spark, tmp_path):
+    def transport(method, path, body):
+        lines = [json.loads(line) for line in body.splitlines()] if path == "_bulk" else []
+        assert all(header["index"]["_index"] == "copy" for header in lines[::2])
+        statuses = [{"new": 201, "bad": 400}[document["title"]] for document in lines[1::2]]
+        return 200, {"items": [{"index": {"status": status}} for status in statuses]}
+
+    sent = [("a", "old"), ("a", "new"), ("b", "bad"), ("c", 5)]
+    hits = [json.dumps({"_id": key, "_source": {"title": title}}) for key, title in sent]
+    lines = [{"line_no": number, "hit": hit} for number, hit in enumerate(hits)]
+    folder = write_tables(tmp_path / "in", dump_lines=lines)
+    receipts = restore_to_search_server(spark, folder, SearchServer(transport), index_name="copy")
+    outcomes = [row.outcome for row in receipts.sort("line_no").collect()]
+    assert outcomes == ["superseded", "delivered", "refused", "quarantined"]
+
+
 def test_a_server_is_dumped_slice_by_slice_and_can_be_restored(spark, tmp_path):
     def transport(method, path, body):
         query = json.loads(body)

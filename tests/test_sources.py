@@ -1,12 +1,18 @@
 import pyarrow.parquet as pq
 import pytest
 
+from reelfold.indexing.index import DocumentIndex
+from reelfold.indexing.service import run_indexer
 from reelfold.jobs.browse.extracts import snapshot_catalog
-from reelfold.schemas import CATALOG_TABLES
+from reelfold.jobs.index.extracting import incremental_extract
+from reelfold.jobs.sql import load_sql
+from reelfold.jobs.state import LAST_SYNCED
+from reelfold.schemas import CATALOG_TABLES, FEEDS
 from reelfold.sources.output import Output
+from reelfold.sources.polling import fetch_for_changes
 from reelfold.sources.tables import DatabaseSource, SchemaMismatch, open_source, read_table
 from tests import made_up
-from tests.compare import assert_same_rows, table_records
+from tests.compare import assert_same_rows, run_sql, table_records
 
 
 def test_a_snapshot_is_an_exact_copy_that_jobs_can_read(spark, data_dir, tmp_path):
@@ -28,14 +34,40 @@ def test_nothing_is_copied_if_a_column_is_missing_or_retyped(spark, tmp_path, pr
     assert not (tmp_path / "out").exists()
 
 
-def test_a_database_table_is_read_whole_in_ranges_of_its_key(spark, rough_dir, tmp_path):
-    # Spark bundles Derby, which here runs inside the test's own JVM and opens no port.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+@pytest.fixture(scope="module")
+def url(spark, rough_dir, tmp_path_factory) -> str:
+    """The rough catalogue in Spark's own Derby, which runs inside the JVM and opens no port."""
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:catalog;create=true"
-    stored = read_table(spark, rough_dir, "person")
-    writer = stored.toDF(*[name.upper() for name in stored.columns]).write
-    writer.option("createTableColumnTypes", "ID VARCHAR(36)").jdbc(url, "content.person")
+    for name in CATALOG_TABLES:
+        stored = read_table(spark, rough_dir, name)
+        columns = [column.upper() for column in stored.columns]
+        keys = ", ".join(f"{column} VARCHAR(40)" for column in columns if column.endswith("ID"))
+        writer = stored.toDF(*columns).write.option("createTableColumnTypes", keys)
+        writer.jdbc(url, f"content.{name}")
+    return url
+
+
+def test_a_database_table_is_read_whole_in_ranges_of_its_key(spark, rough_dir, url):
     assert open_source(url) == DatabaseSource(url)
     people = DatabaseSource(url, partitions=5).scan(spark, "person")
     assert people.selectExpr("spark_partition_id()").distinct().count() == 5
     assert_same_rows(people, table_records(rough_dir, "person"))
+
+
+def test_a_database_sends_only_the_rows_that_the_changes_need(spark, rough_dir, url, tmp_path):
+    source = DatabaseSource(url, partitions=2)
+    expected = run_sql(load_sql("incremental_extract"), rough_dir)
+    fetched = fetch_for_changes(spark, source, dict.fromkeys(FEEDS, LAST_SYNCED))
+    assert fetched.film_work.count() == expected["table_name"].to_pylist().count("film_work")
+    assert_same_rows(incremental_extract(spark, source, str(tmp_path)), expected)
+    assert incremental_extract(spark, source, str(tmp_path)).isEmpty()
+
+
+def test_a_poll_fetches_each_database_table_once(spark, rough_dir, url, tmp_path, written_plans):
+    target, state = str(tmp_path / "index"), str(tmp_path / "state")
+    run_indexer(spark, made_up.write_tables(tmp_path / "empty"), target, state)
+    run_indexer(spark, DatabaseSource(url, partitions=2), target, state, audit_every=0)
+    assert "".join(written_plans).count("JDBCRelation") == len(CATALOG_TABLES)
+    assert_same_rows(DocumentIndex(spark, target).read(), run_sql(load_sql("full_load"), rough_dir))

@@ -40,6 +40,17 @@ def test_merges_read_the_same_before_and_after_compaction(table, monkeypatch, sh
     assert first.count() == 4
 
 
+def test_a_large_merge_is_compacted_at_once_and_only_own_versions_are_released(table, as_if_large):
+    merge(stored.StoredTable(table.spark, table.path, table.schema), {1: "a"})
+    merge(table, {2: "b"})
+    assert len(current_folders(table.spark, table.path)) == 1
+    table.release_old_versions()
+    assert len(table.superseded()) == 2
+    table.release_old_versions()
+    assert table.superseded() == [f"{table.path}/0000000001-full"]
+    assert dict(table.read().collect()) == {1: "a", 2: "b"}
+
+
 def test_an_unfinished_write_is_neither_read_nor_reused(table):
     merge(table, {1: "a"})
     unfinished = Path(next_folder(table.spark, table.path, "delta"))

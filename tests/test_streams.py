@@ -1,6 +1,7 @@
 """Streams that get their feed in several batches, and are killed in the middle of one."""
 
 import os
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from reelfold.streaming.tables import VERDICTS
 from tests import made_up
 from tests.by_hand.search import stream_search_alerts
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import OLD, RECENT, film, genre, genre_links, uid
+from tests.made_up import OLD, credits, edit, film, person, uid
 
 FEEDS = {
     "sync_stream": "change_notices",
@@ -81,17 +82,57 @@ def test_batches_repeats_and_a_restart_do_not_change_the_result(spark, tmp_path,
         )
 
 
-def test_a_notice_meets_the_catalogue_of_its_moment_and_a_repeat_costs_nothing(spark, tmp_path):
+def test_a_new_notice_meets_the_catalogue_of_its_moment_and_a_repeat_costs_nothing(spark, tmp_path):
     out = Output(spark, str(tmp_path / "out"))
-    notice = {"seq": 1, "feed": "genre", "id": uid(1), "modified": OLD, "arrived": OLD}
 
-    def notify(saved: dict) -> tuple[list[str], int]:
-        tables = {"film_work": [film(1)], "genre": [saved], "genre_film_work": genre_links((1, 1))}
+    def notify(seq: int, name: str, films: list[int], out_dir: str = out.folder) -> list:
+        tables = {
+            "film_work": [film(1), film(2)],
+            "person": [person(1, name)],
+            "person_film_work": credits(*[(number, 1, "actor") for number in films]),
+        }
         folder = made_up.write_tables(tmp_path / "in", without="change_notices", **tables)
+        notice = {"seq": seq, "feed": "person", "id": uid(1), "modified": OLD, "arrived": OLD}
         add_file(tmp_path / "in", "change_notices", [notice])
-        (document,) = all_jobs()["sync_stream"](spark, folder, out.folder).collect()
-        return document.genres, open_index(out).version
+        index = all_jobs()["sync_stream"](spark, folder, out_dir)
+        return [document.actors_names for document in index.collect()]
 
-    assert notify(genre(1, "War")) == (["War"], 2)
-    assert notify(genre(1, "War")) == (["War"], 2)
-    assert notify(genre(1, "Peace", RECENT)) == (["Peace"], 3)
+    assert notify(1, "Ann", [1]) == notify(1, "Ann", [1]) == [["Ann"]]
+    assert open_index(out).version == 2
+    in_steps = notify(2, "Bea", [1, 2])
+    assert in_steps == notify(2, "Bea", [1, 2], str(tmp_path / "at_once")) == [["Bea"], ["Bea"]]
+
+
+PROFILE = dict(id=uid(1), email="a@example.org", first_name="", last_name="", is_active=True)
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("stream_film_edits", [edit(seq, "film_work", "update", 1, title="T") for seq in (2, 1)]),
+        ("stream_provision_users", [PROFILE | {"seq": seq} for seq in (2, 1)]),
+    ],
+)
+def test_an_entry_that_was_overtaken_stops_the_stream(spark, tmp_path, name, rows):
+    folder = made_up.write_tables(tmp_path / "in", without=FEEDS[name], film_work=[film(1)])
+    for row in rows:
+        add_file(tmp_path / "in", FEEDS[name], [row])
+    with pytest.raises(StreamingQueryException, match="seq 1 arrived after seq 2"):
+        all_jobs()[name](spark, folder, files_per_batch=1)
+
+
+def test_a_late_notice_joins_two_bursts_and_other_days_are_not_read(spark, tmp_path, written_plans):
+    folder = made_up.write_tables(tmp_path / "in", without="change_notices")
+
+    def notify(*minutes: int) -> list[int]:
+        times = {at: OLD + timedelta(minutes=at) for at in minutes}
+        rows = [dict(seq=at, feed="f", id="a", modified=t, arrived=t) for at, t in times.items()]
+        add_file(tmp_path / "in", "change_notices", rows)
+        written_plans.clear()
+        bursts = all_jobs()["stream_change_bursts"](spark, folder, str(tmp_path / "out"))
+        return [burst.notices for burst in bursts.sort("first_modified").collect()]
+
+    assert notify(0, 10, 16, 9000) == [1, 1, 1, 1]
+    assert notify(5) == [3, 1, 1]
+    scans = [line for line in "".join(written_plans).splitlines() if "burst_activity" in line]
+    assert scans and all("EqualTo(day," in scan for scan in scans)
