@@ -28,7 +28,13 @@ from reelfold.llm.arrays import (
     segment_numbers,
 )
 from reelfold.llm.fingerprints import FingerprintExchange
-from reelfold.llm.layout import finish_phase, group_count, in_lanes, smallest_reachable
+from reelfold.llm.layout import (
+    finish_phase,
+    group_count,
+    in_lanes,
+    leaves_only_its_result,
+    smallest_reachable,
+)
 from reelfold.llm.words import Words, binary_column, lower_ascii
 from reelfold.plans.joins import skew_join
 
@@ -37,8 +43,10 @@ _LOAD = "size(shingles) + 64"
 _SEVERAL_ROWS = 0xFFFF
 
 
+@leaves_only_its_result
 def near_duplicate_classes(
     docs: DataFrame,
+    /,
     shingle_words: int = 5,
     threshold: float = 0.8,
     max_level: int = 8,

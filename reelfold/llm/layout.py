@@ -1,12 +1,15 @@
 """Plan shapes that keep the groups of the corpus operators bounded and evenly dealt."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelfold.plans.components import connected_components
 from reelfold.plans.joins import skew_join
-from reelfold.plans.scratch import materialize
+from reelfold.plans.scratch import loop_scratch, materialize
 
 # Hashing deals groups evenly only if each shuffle partition gets several.
 _GROUPS_PER_PARTITION = 3
@@ -27,6 +30,19 @@ def finish_phase(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def leaves_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step on a DataFrame write its result, and remove its other scratch tables."""
+
+    @wraps(step)
+    def tidied(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with loop_scratch(rows.sparkSession) as keep_only:
+            result = finish_phase(step(rows, *arguments, **options))
+            keep_only(result)
+        return result
+
+    return tidied
+
+
 def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct `row`, with `added` columns replacing any of the same names.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelfold.llm.arrays import offsets_of, ranges, run_offsets, segment_numbers
 from reelfold.llm.fingerprints import FingerprintExchange
-from reelfold.llm.layout import finish_phase, group_count, in_lanes, unwrap
+from reelfold.llm.layout import finish_phase, group_count, in_lanes, leaves_only_its_result, unwrap
 from reelfold.llm.suffix_automaton import SuffixAutomaton
 from reelfold.llm.words import Words, binary_column, bounded_batches, map_texts
 
@@ -72,6 +72,7 @@ def remove_repeated_spans(
     )
 
 
+@leaves_only_its_result
 def _matched_spans(
     texts: DataFrame, min_words: int, shard_words: int, broadcast_words: int
 ) -> DataFrame:
