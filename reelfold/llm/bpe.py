@@ -64,20 +64,38 @@ class BytePairCodec:
         ranks = self._ranks
 
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            unknown = max(by_id) + 1
-            tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
+            tokens = _token_table(ranks.value)
             for batch in batches:
                 for start in range(0, len(batch), _DECODED_ROWS):
-                    lists = batch.slice(start, _DECODED_ROWS)
-                    flat = lists.flatten().fill_null(unknown).to_numpy()
-                    parts = tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-                    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                    joined = pc.binary_join(list_column(parts, offsets), b"")
-                    yield pc.if_else(lists.is_valid(), joined, None)
+                    yield _decode(batch.slice(start, _DECODED_ROWS), tokens)
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and their `decoded` bytes, from one Python worker, not two."""
+        ranks, pairs, pattern = self._ranks, self._pairs, self._pattern
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+            tokens = _token_table(ranks.value)
+            for ids in _encode(batches, ranks.value, pairs.value, pattern):
+                yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
+
+        return map_texts(there_and_back, "ids array<int>, decoded binary", text=text.cast("string"))
+
+
+def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id, and a null at the end."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_column(parts, offsets), b""), None)
+
 
 def _pair_table(ranks: Mapping[bytes, int]) -> np.ndarray:
     """Two rows: `left id << 32 | right id` in order, and the rank of the two tokens joined."""
