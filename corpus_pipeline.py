@@ -60,20 +60,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its `token_ids`, and say whether they decode to its text. Null has no tokens."""
-    codec = load_codec(spark)
+    """Give each row its `token_ids`, none for a null text, and say whether they decode to it."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    encoded = docs.select(
+    coded = load_codec(spark).round_trip(text).alias("coded")
+    return docs.select("doc_id", "lang", "source", "text", coded).select(
         *["doc_id", "lang", "source"],
-        F.sha2(text, 256).alias("text_sha256"),
-        codec.encode(text).alias("token_ids"),
-    )
-    decoded_sha256 = F.sha2(codec.decode(F.col("token_ids")), 256)
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": decoded_sha256 == F.col("text_sha256"),
-        }
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == text.cast("binary")).alias("round_trip"),
     )
 
 
