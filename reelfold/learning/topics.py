@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
 
 LABEL_WORDS = 6
+# What a term weighs even if every film has it.
+LEAST_WEIGHT = 0.1
 
 
 class Themes(NamedTuple):
@@ -53,13 +55,9 @@ def description_topics(
             optimizeDocConcentration=False,
             seed=1,
         )
-        stages = [
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=term_columns),
-            IDF(inputCol="counts", outputCol="features"),
-            allocation,
-        ]
+        features = _weighted_counts(bags, term_columns)
         mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-        mixtures = Pipeline(stages=stages).fit(bags).transform(bags).select("id", mixture)
+        mixtures = allocation.fit(features).transform(features).select("id", mixture)
 
     assigned = materialize(
         mixtures.selectExpr("*", "nullif(array_max(mixture), 0) AS weight").selectExpr(
@@ -72,6 +70,13 @@ def description_topics(
     return Themes(themes, named.select("id", "topic", "weight", "words"))
 
 
+def _weighted_counts(bags: DataFrame, columns: int) -> DataFrame:
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=columns).transform(bags)
+    weights = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + LEAST_WEIGHT)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return weighting.transform(counts)
+
+
 def _typical_words(texts: DataFrame) -> DataFrame:
     """Per theme, the terms that are both common in its films and rare elsewhere.
 

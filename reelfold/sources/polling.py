@@ -33,22 +33,25 @@ def fetch_for_changes(spark: SparkSession, source: Source, since: Mapping[str, C
     if not isinstance(source, DatabaseSource):
         return scan_catalog(spark, source)
 
-    def changed(table: str) -> str:
+    def changed(table: str, column: str = "id") -> str:
         time = "created" if table in LINKS else "modified"
-        return _after(spark, time, since[table]) if table in since else "1 = 0"
+        condition = _after(spark, time, since[table]) if table in since else "1 = 0"
+        return f"SELECT {column} AS id FROM {source.namespace}.{table} WHERE {condition}"
 
-    def select(column: str, table: str, condition: str) -> str:
-        return f"SELECT {column} FROM {source.namespace}.{table} WHERE {condition}"
+    def matching(table: str, key: str, distinct_ids: str, columns: str = "t.*") -> str:
+        joined = f"{source.namespace}.{table} t JOIN ({distinct_ids}) ids ON t.{key} = ids.id"
+        return f"SELECT {columns} FROM {joined}"
 
-    causes = [select("id", "film_work", changed("film_work"))]
+    causes = [changed("film_work")]
     for table, other in LINKS.items():
-        of_changed = f"{other}_id IN ({select('id', other, changed(other))})"
-        causes += [select("film_work_id", table, cause) for cause in (of_changed, changed(table))]
+        causes.append(changed(table, "film_work_id"))
+        causes.append(matching(table, f"{other}_id", changed(other), "t.film_work_id AS id"))
     films = " UNION ".join(causes)
-    wanted = {"film_work": f"id IN ({films})"}
+    wanted = {"film_work": matching("film_work", "id", films)}
     for table, other in LINKS.items():
-        wanted[table] = f"film_work_id IN ({films})"
-        wanted[other] = f"{changed(other)} OR id IN ({select(f'{other}_id', table, wanted[table])})"
+        wanted[table] = matching(table, "film_work_id", films)
+        named = matching(table, "film_work_id", films, f"t.{other}_id AS id")
+        wanted[other] = matching(other, "id", f"{changed(other)} UNION {named}")
     return Catalog(
         **{name: materialize(source.scan(spark, name, wanted[name])) for name in _FETCH_ORDER}
     )

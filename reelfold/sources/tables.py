@@ -96,12 +96,12 @@ class DatabaseSource:
     partitions: int = 16
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def scan(self, spark: SparkSession, name: str, where: str = "1 = 1") -> DataFrame:
-        """The table, or the rows of it for which the database finds the SQL `where` true."""
+    def scan(self, spark: SparkSession, name: str, query: str | None = None) -> DataFrame:
+        """The table, or the rows of it that the database selects by the SQL `query`."""
         found = spark.read.jdbc(
             self.url,
-            f"{self.namespace}.{name}",
-            predicates=[f"{id_range} AND ({where})" for id_range in self.id_ranges()],
+            f"({query}) selected" if query else f"{self.namespace}.{name}",
+            predicates=self.id_ranges(),
             properties={"fetchsize": "10000", **self.properties},
         )
         found = found.toDF(*[column.lower() for column in found.columns])

@@ -35,13 +35,21 @@ def test_nothing_is_copied_if_a_column_is_missing_or_retyped(spark, tmp_path, pr
 
 
 @pytest.fixture(scope="module")
-def url(spark, rough_dir, tmp_path_factory) -> str:
-    """The rough catalogue in Spark's own Derby, which runs inside the JVM and opens no port."""
+def folder(tmp_path_factory) -> str:
+    """The rough tables with ordinary ratings, since Derby cannot store NaN."""
+    tables = made_up.rough_tables(seed=1)
+    tables["film_work"] = [film | {"rating": 7.5} for film in tables["film_work"]]
+    return made_up.write_tables(tmp_path_factory.mktemp("tables"), **tables)
+
+
+@pytest.fixture(scope="module")
+def url(spark, folder, tmp_path_factory) -> str:
+    """The same catalogue in Spark's own Derby, which runs inside the JVM and opens no port."""
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:catalog;create=true"
     for name in CATALOG_TABLES:
-        stored = read_table(spark, rough_dir, name)
+        stored = read_table(spark, folder, name)
         columns = [column.upper() for column in stored.columns]
         keys = ", ".join(f"{column} VARCHAR(40)" for column in columns if column.endswith("ID"))
         writer = stored.toDF(*columns).write.option("createTableColumnTypes", keys)
@@ -49,25 +57,25 @@ def url(spark, rough_dir, tmp_path_factory) -> str:
     return url
 
 
-def test_a_database_table_is_read_whole_in_ranges_of_its_key(spark, rough_dir, url):
+def test_a_database_table_is_read_whole_in_ranges_of_its_key(spark, folder, url):
     assert open_source(url) == DatabaseSource(url)
     people = DatabaseSource(url, partitions=5).scan(spark, "person")
     assert people.selectExpr("spark_partition_id()").distinct().count() == 5
-    assert_same_rows(people, table_records(rough_dir, "person"))
+    assert_same_rows(people, table_records(folder, "person"))
 
 
-def test_a_database_sends_only_the_rows_that_the_changes_need(spark, rough_dir, url, tmp_path):
+def test_a_database_sends_only_the_rows_that_the_changes_need(spark, folder, url, tmp_path):
     source = DatabaseSource(url, partitions=2)
-    expected = run_sql(load_sql("incremental_extract"), rough_dir)
+    expected = run_sql(load_sql("incremental_extract"), folder)
     fetched = fetch_for_changes(spark, source, dict.fromkeys(FEEDS, LAST_SYNCED))
     assert fetched.film_work.count() == expected["table_name"].to_pylist().count("film_work")
     assert_same_rows(incremental_extract(spark, source, str(tmp_path)), expected)
     assert incremental_extract(spark, source, str(tmp_path)).isEmpty()
 
 
-def test_a_poll_fetches_each_database_table_once(spark, rough_dir, url, tmp_path, written_plans):
+def test_a_poll_fetches_each_database_table_once(spark, folder, url, tmp_path, written_plans):
     target, state = str(tmp_path / "index"), str(tmp_path / "state")
     run_indexer(spark, made_up.write_tables(tmp_path / "empty"), target, state)
     run_indexer(spark, DatabaseSource(url, partitions=2), target, state, audit_every=0)
     assert "".join(written_plans).count("JDBCRelation") == len(CATALOG_TABLES)
-    assert_same_rows(DocumentIndex(spark, target).read(), run_sql(load_sql("full_load"), rough_dir))
+    assert_same_rows(DocumentIndex(spark, target).read(), run_sql(load_sql("full_load"), folder))
