@@ -73,8 +73,8 @@ def full_load(
     has_leftovers = index.version > 0
     with scratch_scope(index.spark):
         if due_films.count() > batch_size:
-            written = WriteCounts()
-            for step in staged_steps(catalog, changes.feed_rows(due, "film_work"), batch_size):
+            written, backlog = WriteCounts(), {"film_work": changes.feed_rows(due, "film_work")}
+            for step in staged_steps(catalog, backlog, batch_size):
                 written = written.plus(index.write_documents(_as_loaded(step.documents)))
                 record.save(marks | {_PROGRESS: step.cursors["film_work"]})
         elif position == BEGINNING and until is None:

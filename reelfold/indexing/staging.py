@@ -4,7 +4,7 @@ Building each step's documents on its own would scan the link tables once per st
 documents are built once, into a table with a folder per step, and a step only copies its folder.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
@@ -30,19 +30,24 @@ class Step(NamedTuple):
     cursors: dict[str, Cursor]
 
 
-def staged_steps(catalog: Catalog, backlog: DataFrame, batch_size: int) -> Iterator[Step]:
-    """Steps through `backlog (feed, id, modified)` that each take `batch_size` rows of every feed.
+def staged_steps(
+    catalog: Catalog, backlog: Mapping[str, DataFrame], batch_size: int
+) -> Iterator[Step]:
+    """Steps that each take `batch_size` of the pending `feed_rows` of every feed in `backlog`.
 
     A film is rebuilt in the first step that affects it. Its document already shows the later
     changes too, since it is made from the catalogue as it is.
     """
     if batch_size < 1:
         raise ValueError("A batch holds at least one row.")
-    numbered = number_rows(backlog.select("feed", "modified", "id"), ["feed"], ["modified", "id"])
+    pending = union_all(backlog.values()).select("feed", "modified", "id")
+    numbered = number_rows(pending, ["feed"], ["modified", "id"])
     saves = materialize(numbered.withColumn("step", F.expr(f"(row_no - 1) DIV {batch_size}")))
-    films = materialize(_first_steps(catalog, saves))
+    causes = union_all(_films_of_saves(catalog, feed, saves) for feed in backlog)
+    by_film = causes.groupBy(F.expr("film_work_id AS id"))
+    films = materialize(by_film.agg(F.min("step").alias("step")))
     built = films.join(validate_ids(build_documents(only_films(catalog, films))), "id", "left")
-    spark = backlog.sparkSession
+    spark = pending.sparkSession
     folder = f"{scratch_folder(spark)}/steps"
     built.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
     staged = spark.read.schema(built.schema).parquet(folder)
@@ -55,13 +60,12 @@ def staged_steps(catalog: Catalog, backlog: DataFrame, batch_size: int) -> Itera
         yield Step(rows.where("reasons IS NOT NULL"), rows.select("id"), cursors)
 
 
-def _first_steps(catalog: Catalog, saves: DataFrame) -> DataFrame:
-    def saved(feed: str) -> DataFrame:
-        return saves.where(F.col("feed") == feed).select("id", "step")
-
-    causes = [keyed(saved("film_work"), "film_work", "step")]
-    for table, other in LINKS.items():
-        links = catalog[table].select("film_work_id", f"{other}_id")
-        causes.append(skew_join(links, keyed(saved(other), other, "step"), f"{other}_id"))
-        causes.append(catalog[table].select("id", "film_work_id").join(saved(table), "id"))
-    return union_all(causes).groupBy(F.expr("film_work_id AS id")).agg(F.min("step").alias("step"))
+def _films_of_saves(catalog: Catalog, feed: str, saves: DataFrame) -> DataFrame:
+    """The `film_work_id` and `step` of everything that one feed's saves affect."""
+    own = saves.where(F.col("feed") == feed).select("id", "step")
+    if feed in LINKS:
+        return catalog[feed].select("id", "film_work_id").join(own, "id")
+    if feed == "film_work":
+        return keyed(own, feed, "step")
+    links = catalog[f"{feed}_film_work"].select("film_work_id", f"{feed}_id")
+    return skew_join(links, keyed(own, feed, "step"), f"{feed}_id")

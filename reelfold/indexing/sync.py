@@ -148,7 +148,7 @@ def sync_all(
         if batch_size is None:
             written = index.rebuild(catalog, materialize(stale_film_ids(catalog, changed)))
         else:
-            for step in staged_steps(catalog, union_all(changed.values()), batch_size):
+            for step in staged_steps(catalog, changed, batch_size):
                 documents = step.documents.withColumn("action", F.lit("rebuilt"))
                 written = written.plus(index.write_documents(documents, step.film_ids))
                 cursors.save(step.cursors)
