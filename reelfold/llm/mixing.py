@@ -118,7 +118,8 @@ def mix_sources(
     targets = sources.select("source_key", "source_no", "source_size", "target")
     packed = finish_phase(skew_join(positioned, targets, "source_key", sample_from=sized))
 
-    slots = _fill_slots(_draw_counts(sources, shard_blocks, seed), block_words, seed)
+    counts = finish_phase(_draw_counts(sources, shard_blocks, seed))
+    slots = finish_phase(_fill_slots(counts, block_words, seed))
     return Mix(docs, packed, _join_blocks(packed, slots, block_words))
 
 
@@ -219,13 +220,12 @@ def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The `block` of its source that each slot holds, and how many `words` of it."""
-    earlier_shards = "sum(count) OVER (PARTITION BY source_no ORDER BY shard) - count"
     earlier_sources = "sum(count) OVER (PARTITION BY shard ORDER BY source_no) - count"
     full_blocks = F.expr(f"source_size DIV {block_words}")
     drawn = permute(F.col("turn"), full_blocks, F.xxhash64(F.lit(seed), "source_no", "epoch"))
     slot = permute(F.expr("first_seat + nth"), F.col("seats"), F.xxhash64(F.lit(seed), "shard"))
     return (
-        counts.selectExpr("*", f"{earlier_shards} AS first_draw")
+        preceding_sum(counts, ["source_no"], ["shard"], first_draw=F.col("count"))
         .selectExpr(
             "*", f"{earlier_sources} AS first_seat", "sum(count) OVER (PARTITION BY shard) AS seats"
         )
@@ -252,7 +252,7 @@ def _join_blocks(packed: DataFrame, slots: DataFrame, block_words: int) -> DataF
     return (
         packed.where("size > 0")
         .selectExpr("doc", *_PACKED_AT, f"explode({touched}) AS block")
-        .join(finish_phase(slots), ["source_no", "block"])
+        .join(slots, ["source_no", "block"])
         .withColumn("block_start", F.col("block") * block_words)
         .withColumn("first", F.greatest("position", "block_start"))
         .selectExpr(
