@@ -15,9 +15,9 @@ from reelfold.session import build_session
 from reelfold.sources.cursors import Cursor
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: dict[str, Callable] | None = None) -> None:
     """Run a job, then write its result to `--result`, or else show its first rows."""
-    commands = {"indexer": run_indexer, **all_jobs()}
+    commands = commands or {"indexer": run_indexer, **all_jobs()}
     options = vars(_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelfold").setLevel(logging.INFO)
@@ -48,7 +48,7 @@ def _parser(commands: dict[str, Callable]) -> argparse.ArgumentParser:
         about = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             name,
-            help=about.splitlines()[0],
+            help=about.splitlines()[0].replace("%", "%%"),
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )

@@ -34,7 +34,7 @@ def search_films(catalog: Catalog, requests: DataFrame) -> DataFrame:
     in_genres = keyed(find_terms(catalog.genre, [F.lower("name")], asked), "genre", "term")
     through_links = skew_join(links, measured(in_genres), "genre_id").select("id", "term")
     in_films = find_terms(catalog.film_work, [F.lower("title"), timestamp_text("created")], asked)
-    return match_requests(catalog.film_work, asked, in_films.union(through_links).distinct())
+    return match_requests(catalog.film_work, asked, in_films.union(through_links))
 
 
 def search_film_text(films: DataFrame, requests: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def filter_choices(rows: DataFrame, column: str) -> DataFrame:
 def with_cards(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Join each row to the card of the film in its `id`. Only those cards are built."""
     wanted = measured(rows)
-    cards = film_cards(only_films(catalog, wanted.select("id").distinct()))
+    cards = film_cards(only_films(catalog, wanted))
     own = [name for name in rows.columns if name != "id"]
     return skew_join(wanted, cards, "id").select(*own, *CARD_VALUES, *CARD_LISTS)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.plans.joins import skew_join
+from reelfold.plans.sizes import spread
 
 # Terms are lower-cased, so none can contain this capital and reach from one text into the next.
 SEPARATOR = "X"
@@ -32,7 +33,8 @@ def request_terms(requests: DataFrame) -> DataFrame:
 
 def find_terms(rows: DataFrame, texts: Sequence[Column], asked: DataFrame) -> DataFrame:
     """`(id, term)` for each of the `request_terms` that occurs in a row's lower-cased `texts`."""
-    searched = rows.select("id", F.concat_ws(SEPARATOR, *texts).alias("text"))
+    whole_texts = rows.select("id", F.concat_ws(SEPARATOR, *texts).alias("text"))
+    searched = spread(whole_texts, "id", growth=sum(_GRAM_BYTES))
     width = f"array_max(filter(array{_GRAM_BYTES}, width -> width <= octet_length(term)))"
     terms = asked.select("term").dropna().distinct()
     anchors = terms.selectExpr("term", f"substr(binary(term), 1, {width}) AS gram")
@@ -54,12 +56,13 @@ def match_requests(
 ) -> DataFrame:
     """One row per request and matching row, with the columns of both but for `terms`.
 
-    `asked` comes from `request_terms`, and `found` holds distinct `(id, term)`. If `exact` names a
-    column, it must also equal the request's `exact_value`, unless that is null.
+    `asked` comes from `request_terms`, and `found` from `find_terms`. If `exact` names a column,
+    it must also equal the request's `exact_value`, unless that is null.
     """
     own = asked.drop("term", "term_count").columns
     with_terms = (
-        skew_join(found, asked, "term")
+        # One shuffle by row serves the removal of repeats, the count and the join.
+        skew_join(found.repartition("id").distinct(), asked, "term")
         .groupBy("id", *own, "term_count")
         .count()
         .where("count = term_count")

@@ -15,9 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_negligible(rows: DataFrame) -> bool:
-    """Whether `rows` is known to be so small that one task could take it all."""
-    return estimated_bytes(rows) <= NEGLIGIBLE_BYTES
+def is_negligible(rows: DataFrame, times: int = 1) -> bool:
+    """Whether `rows`, or so many `times` as much, is known to be small enough for one task."""
+    return estimated_bytes(rows) * times <= NEGLIGIBLE_BYTES
 
 
 def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
@@ -34,15 +34,16 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(table: DataFrame, unique_key: str) -> DataFrame:
+def spread(table: DataFrame, unique_key: str, growth: int = 1) -> DataFrame:
     """Before costly per-row work, deal out a table that has too few row groups for all cores.
 
-    A large table has enough of them and is not shuffled.
+    `growth` is how many times larger that work makes it. A large table has enough row groups and
+    is not shuffled.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     plenty = cores * _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if is_negligible(table) or estimated_bytes(table) >= plenty:
+    if is_negligible(table, growth) or estimated_bytes(table) >= plenty:
         return table
     return table.repartition(cores, unique_key)
 

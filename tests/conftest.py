@@ -33,7 +33,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         # Tiny queries end before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Without checksum files, a write starts half as many `chmod` processes.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
