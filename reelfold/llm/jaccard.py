@@ -8,7 +8,8 @@ probing and verifying is least, and a pair is verified only if it shares as many
 Pairs never become rows. Equal sets count once, likely relatives are placed in one block, and a
 task returns only a spanning forest of the links in its block. A set then visits the other blocks
 that hold one of its prefix shingles, unless it belongs to the main cluster of that shingle. So a
-large family of near copies costs as much as its size, and no connection is lost.
+large family of near copies costs as much as its size, and no connection is lost. Only sets that
+resemble a whole family without linking to it must meet all of it, a bounded block at a time.
 """
 
 from fractions import Fraction
@@ -36,11 +37,14 @@ from reelfold.llm.layout import (
     smallest_reachable,
 )
 from reelfold.llm.words import Words, binary_column, lower_ascii
+from reelfold.plans.components import connected_components
 from reelfold.plans.joins import skew_join
 
 # What a set adds to a block: its shingles, and a fixed part that bounds the number of sets.
 _LOAD = "size(shingles) + 64"
 _SEVERAL_ROWS = 0xFFFF
+# Up to this many blocks per shingle, visiting them all is cheaper than a round to avoid it.
+_FEW_BLOCKS = 16
 
 
 @leaves_only_its_result
@@ -213,8 +217,27 @@ def _link_across_blocks(members: DataFrame, threshold: Fraction, block_shingles:
     """Edges between the clusters that a link across two blocks joins.
 
     Linked sets share a shingle of their shortest prefixes. If their clusters differ, one of the
-    two is outside that shingle's main cluster, and so visits the block of the other.
+    two is outside that shingle's main cluster, and so visits the block of the other. Where a
+    shingle is in many blocks, its outsiders first visit only the main one, which settles most.
     """
+    postings = _contested_postings(members)
+    settled = members.selectExpr("node AS a", "node AS b").limit(0)
+    if not postings.where(F.col("blocks") > _FEW_BLOCKS).isEmpty():
+        first_visits = postings.withColumn("host", F.col("main.block"))
+        settled = finish_phase(_visit(members, first_visits, threshold, block_shingles))
+        merged = finish_phase(connected_components(settled).toDF("cluster", "label"))
+        renamed = skew_join(members, merged, "cluster", "left", salt_by=["node"])
+        members = finish_phase(
+            renamed.withColumn("cluster", F.coalesce("label", "cluster")).select(members.columns)
+        )
+        postings = _contested_postings(members)
+    hosts = postings.selectExpr("shingle", "block AS host").distinct()
+    all_visits = skew_join(postings, hosts, "shingle")
+    return settled.union(_visit(members, all_visits, threshold, block_shingles))
+
+
+def _contested_postings(members: DataFrame) -> DataFrame:
+    """The shortest prefixes, as far as their shingles are in several blocks and clusters."""
     postings = members.selectExpr(
         "node", "block", "cluster", "explode(slice(shingles, 1, prefix - level + 1)) AS shingle"
     )
@@ -223,16 +246,21 @@ def _link_across_blocks(members: DataFrame, threshold: Fraction, block_shingles:
         .count()
         .groupBy("shingle")
         .agg(
-            F.expr("min(block) < max(block) AND min(cluster) < max(cluster) AS is_contested"),
-            F.expr("max((count, cluster)).cluster AS main"),
+            F.count_distinct("block").alias("blocks"),
+            F.expr("min(cluster) < max(cluster) AS is_divided"),
+            F.max(F.struct("count", "cluster", "block")).alias("main"),
         )
-        .where("is_contested")
+        .where("blocks > 1 AND is_divided")
     )
-    postings = finish_phase(postings.join(contested, "shingle"))
-    hosts = postings.selectExpr("shingle", "block AS host").distinct()
+    return finish_phase(postings.join(contested, "shingle"))
+
+
+def _visit(
+    members: DataFrame, postings: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
+    """Send the sets outside the main cluster of their postings to each `host`, and link them."""
     visits = (
-        skew_join(postings.where("cluster != main"), hosts, "shingle")
-        .where("host != block")
+        postings.where("cluster != main.cluster AND host != block")
         .selectExpr("node", "host AS block")
         .distinct()
     )
