@@ -109,13 +109,14 @@ def test_models_cope_with_no_training_film_and_with_a_single_one(spark, tmp_path
 
 
 def test_a_rare_term_counts_in_a_very_large_vocabulary(spark, tmp_path):
-    filler = " ".join(f"w{number}" for number in range(70_000))
-    texts = {3: filler, 4: filler, 5: "zebra", 16: "zebra"}
+    fillers = [" ".join(f"w{part}x{at}" for at in range(700)) for part in range(100)]
+    wars = {16 * at + 3: text for at, text in enumerate(fillers * 2)}
+    texts = wars | {16 * 300 + 3: "zebra", 16 * 400: "zebra"}
     folder = write_tables(
         tmp_path,
         film_work=[film(number, "", description=text) for number, text in texts.items()],
         genre=[genre(1, "War"), genre(2, "Nature")],
-        genre_film_work=genre_links((3, 1), (4, 1), (5, 2)),
+        genre_film_work=genre_links(*[(number, 1 if number in wars else 2) for number in texts]),
     )
     assert models.suggest_genres(spark, folder).sort("id").collect()[-1].genre == "Nature"
     themed = models.description_topics(spark, folder, themes=3, passes=2)
