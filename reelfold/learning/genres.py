@@ -14,7 +14,7 @@ from reelfold.plans.scratch import materialize
 from reelfold.plans.sizes import spread
 from reelfold.sources.tables import Catalog
 
-SMOOTHING = 0.3
+SMOOTHING = 0.1
 
 
 def suggest_genres(catalog: Catalog) -> Fitted:

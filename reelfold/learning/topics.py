@@ -1,5 +1,6 @@
 """Themes of the film descriptions, by latent Dirichlet allocation over hashed, stemmed terms."""
 
+from math import log
 from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
@@ -14,8 +15,9 @@ from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
 
 LABEL_WORDS = 6
-# What a term weighs even if every film has it.
-LEAST_WEIGHT = 0.1
+# A term counts fully up to this share of the films, and from there less, down to the least weight.
+TELLING_SHARE = 0.02
+LEAST_WEIGHT = 0.05
 
 
 class Themes(NamedTuple):
@@ -72,7 +74,8 @@ def description_topics(
 
 def _weighted_counts(bags: DataFrame, columns: int) -> DataFrame:
     counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=columns).transform(bags)
-    weights = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + LEAST_WEIGHT)
+    rarity = IDF(inputCol="counts").fit(counts).idf.toArray() / -log(TELLING_SHARE)
+    weights = Vectors.dense((rarity**2).clip(LEAST_WEIGHT, 1))
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
     return weighting.transform(counts)
 
