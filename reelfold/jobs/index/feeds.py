@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfold.jobs.state import LAST_SYNCED
+from reelfold.jobs.state import LAST_SYNCED, read_documents
 from reelfold.operators import changes, notices
 from reelfold.operators.relations import films_linked_to
 from reelfold.plans.frames import union_all
@@ -78,8 +78,7 @@ def person_patch(spark: SparkSession, data_dir: str, since: Cursor = LAST_SYNCED
 
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links, films and stored documents an edit of each genre or person would touch."""
-    stored = read_table(spark, data_dir, "movies_index")
-    return changes.change_fanout(read_catalog(spark, data_dir), stored)
+    return changes.change_fanout(read_catalog(spark, data_dir), read_documents(spark, data_dir))
 
 
 def missed_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:

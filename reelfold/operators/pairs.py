@@ -2,8 +2,8 @@
 
 If two sets must share several members, the rarest shared member is not among the commonest few
 of either (Chaudhuri and others, 2006; Xiao and others, "PPJoin", 2008). So pairs are sought only
-through each set's rarer members: a show with an enormous cast or a person credited everywhere is
-never expanded into pairs. Both results are exact.
+through each set's rarer members: a show pairs only those of its people who also have a larger one,
+and a person credited everywhere pairs only films with hardly anyone else. Both results are exact.
 """
 
 from fractions import Fraction
