@@ -3,7 +3,7 @@
 A corpus has as many word windows as words, and a Spark row for each would outweigh the text
 several times. So fingerprints travel in packets, one from each batch of texts to each range of
 fingerprints, and only those that recur are answered. A batch sends a fingerprint once, however
-often it holds it, so a passage that fills a third of the corpus makes no task larger than others.
+often it holds it, so even a passage that fills the corpus adds only one record per batch.
 """
 
 import pickle
