@@ -44,7 +44,7 @@ def stream_patch_documents(
     out = Output(spark, out_dir)
     edits = stream_table(spark, data_dir, "catalog_edits", files_per_batch)
     index = adopt_index(out, data_dir, "stream_patch_documents", index_name)
-    seqs = out.table("field_seqs", indexing.FIELD_SEQS, ["id"])
+    seqs = out.table(f"field_seqs-{index_name}", indexing.FIELD_SEQS, ["id"])
     rejected = out.table("rejected", indexing.UNKNOWN_PATCHES, ["seq"])
     checkpoint = out.path(f"checkpoints/patches-{index_name}")
     indexing.patch_stream(edits, index, seqs, rejected, checkpoint).awaitTermination()

@@ -103,6 +103,7 @@ def test_a_new_notice_meets_the_catalogue_of_its_moment_and_a_repeat_costs_nothi
     assert in_steps == notify(2, "Bea", [1, 2], str(tmp_path / "at_once")) == [["Bea"], ["Bea"]]
 
 
+# A login that is made up for the test.
 PROFILE = dict(id=uid(1), email="a@example.org", first_name="", last_name="", is_active=True)
 
 
