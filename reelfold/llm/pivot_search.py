@@ -20,11 +20,11 @@ from reelfold.plans.ordering import top_k
 
 _BLOCKS = """
     block long,
-    index struct<ids: array<long>, vectors: array<long>, pivots: array<long>, table: array<double>>
+    index struct<ids: array<long>, vectors: array<long>, pivots: array<long>, table: array<float>>
 """
 _LONG = np.iinfo(np.int64)
 # Relative room for rounding in the bounds. It can cost a few evaluations, never a result.
-_SLACK = 1e-9
+_SLACK = 1e-5
 
 
 def search_top_k(
@@ -70,8 +70,8 @@ class PivotTable:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, table: np.ndarray):
         self.ids, self.vectors = ids, vectors.reshape(len(ids), vectors.size // len(ids))
         self.pivots, self.table = pivots, table.reshape(len(pivots), len(ids))
-        self.floats = self.vectors.astype(float)
-        self.squares = np.square(self.floats).sum(axis=1)
+        self.singles = self.vectors.astype(np.float32)
+        self.squares = np.square(self.vectors, dtype=float).sum(axis=1)
         #: How many inner products the searches have computed so far.
         self.evaluated = 0
 
@@ -84,14 +84,15 @@ class PivotTable:
             chosen.append(nearest.argmax())
             table.append(np.linalg.norm(floats - floats[chosen[-1]], axis=1))
             nearest = np.minimum(nearest, table[-1])
-        return cls(ids, vectors, np.array(chosen), np.array(table))
+        return cls(ids, vectors, np.array(chosen), np.array(table, np.float32))
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k`, best first. `query` is as long as the vectors."""
         point = query.astype(float)
         square, largest = point @ point, self.squares.max()
-        gaps = self.table - np.linalg.norm(self.floats[self.pivots] - point, axis=1)[:, None]
-        least_distance = np.maximum(gaps.max(axis=0), -gaps.min(axis=0))
+        to_pivots = np.linalg.norm(self.vectors[self.pivots] - point, axis=1)
+        gaps = self.table - to_pivots.astype(np.float32)[:, None]
+        least_distance = np.abs(gaps, out=gaps).max(axis=0).astype(float)
         bounds = (square + self.squares - least_distance**2) / 2 + _SLACK * (square + largest)
         bounds = np.maximum(bounds, float(_LONG.min))
         waiting = np.argsort(-bounds)
@@ -99,8 +100,8 @@ class PivotTable:
 
         best, scores, step = waiting[:0], np.empty(0, np.int64), 2 * k
         while len(waiting):
-            rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            found = self._scores(rows, query, fits_double=square * largest < 2.0**104)
+            rows, waiting, step = waiting[:step], waiting[step:], 4 * step
+            found = self._scores(rows, query, at_most=np.sqrt(square * largest))
             if len(best) == k:
                 rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
             best, scores = np.concatenate([best, rows]), np.concatenate([scores, found])
@@ -110,10 +111,13 @@ class PivotTable:
                 waiting = waiting[bounds[waiting] >= scores[-1]]
         return self.ids[best], scores
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray, fits_double: bool) -> np.ndarray:
+    def _scores(self, rows: np.ndarray, query: np.ndarray, at_most: float) -> np.ndarray:
+        """Inner products, in the fastest kind of number that holds every partial sum exactly."""
         self.evaluated += len(rows)
-        if fits_double:
-            return (self.floats[rows] @ query.astype(float)).astype(np.int64)
+        if at_most < 2**23:
+            return (self.singles.take(rows, axis=0) @ query.astype(np.float32)).astype(np.int64)
+        if at_most < 2**62:
+            return self.vectors.take(rows, axis=0) @ query
         exact = self.vectors[rows].astype(object) @ query.astype(object)
         return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
 
