@@ -39,7 +39,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """Column functions that turn texts into token ids and back. There are no special tokens."""
+    """Column functions that turn texts into token ids and back. There are no special tokens.
+
+    Each value is handled on its own and whole, however long. So repeated rows give equal results,
+    other columns are untouched, and an empty table stays empty.
+    """
 
     def __init__(
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN

@@ -50,7 +50,8 @@ class ContextMixingModel:
 
         The model reads the words with A-Z in lower case, each followed by one space, and then an
         end mark; a null or blank text is just that mark. Scoring teaches the model nothing, so
-        equal texts score alike wherever they stand. The columns replace any of the same names.
+        equal texts score alike wherever they stand. The columns replace any of the same names,
+        and an empty table stays empty.
         """
         text = F.col("row.text").cast("string")
         coded = map_texts(self._code_lengths, "bits double, bytes long", text=text)

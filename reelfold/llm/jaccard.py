@@ -64,8 +64,9 @@ def near_duplicate_classes(
     id that links reach. `max_level` bounds the prefix matches that a set may demand, and
     `block_shingles` sizes a task's work. Neither changes the result.
 
-    A null or blank text links with nothing. Repeated rows give repeated results. A row with a
-    null id joins a class but cannot name it. Other columns are ignored.
+    Texts of any length are taken whole. A null or blank one links with nothing. Repeated rows give
+    repeated results, and an empty table none. A row with a null id joins a class but cannot name
+    it. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -42,7 +42,8 @@ def search_top_k(
     The block sizes bound a task's memory and do not change the result.
 
     Rows with a null id, vector or component take no part, and repeated rows count once. A shorter
-    vector is padded with zeros. A score beyond the range of a long is held at its limit.
+    vector is padded with zeros. A score beyond the range of a long is held at its limit. If either
+    table is empty, so is the result.
     """
     indexed, blocks = _in_blocks(vectors, "block", block_rows)
     asking, rounds = _in_blocks(queries, "round", block_queries)

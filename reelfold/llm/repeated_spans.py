@@ -41,7 +41,7 @@ def remove_repeated_spans(
 
     Matches are judged on the input. A text does not match itself or a row with the same id, so
     repeated rows get equal results. Null and empty texts stay so. A row with a null id neither
-    loses words nor causes a loss.
+    loses words nor causes a loss. Texts of any length are taken whole; an empty table stays empty.
 
     One automaton indexes about `shard_words` words, or the repeated part of one longer document.
     The automata are broadcast to all executors if together they index at most `broadcast_words`.

@@ -30,7 +30,7 @@ def assign_shards(
     shards. `size` defaults to the `stored_size` of `text`, and counts as 1 if it is less or null.
 
     A hash of the other columns breaks ties, so even one very common key is split evenly. Repeated
-    rows each get a slot. Columns called `shard` or `slot` are replaced.
+    rows each get a slot, and an empty table stays empty. Columns `shard` and `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

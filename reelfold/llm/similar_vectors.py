@@ -48,7 +48,8 @@ def near_duplicate_vectors(
 
     A vector that is null, zero or not finite links with nothing. Repeated rows link with each
     other. A row with a null id links, but neither names a component nor is kept. Other columns
-    are ignored. `cell_rows` bounds a tree, and does not change the result.
+    are ignored, and an empty table gives no rows. `cell_rows` bounds a tree, and does not change
+    the result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1.")

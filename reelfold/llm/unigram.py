@@ -66,6 +66,7 @@ def unigram_scores(
     scored = finish_phase(
         docs.select(F.struct("*").alias("row"))
         .select(
+            # A struct must keep a field, even if the text is the only column.
             F.col("row").withField("n_tokens", F.lit(0)).dropFields("text").alias("row"),
             partial.alias("partial"),
         )

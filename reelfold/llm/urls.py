@@ -67,7 +67,7 @@ def judge_urls(
     long ones; without one, a page is blocked if its template is rejected.
 
     A URL that is null or lacks `://` has an empty host and path. Repeated rows each count and each
-    get a verdict. The added columns replace any of the same names.
+    get a verdict, and an empty table stays empty. The added columns replace any of the same names.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
