@@ -210,7 +210,7 @@ def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .withColumn(
             "run", F.expr(f"explode(sequence(run, least(run + {step**3}, tickets) - 1, {step}))")
         )
-        .repartition("source_no", "run")
+        .repartition(_tasks(sources), "source_no", "run")
         .withColumn("ticket", F.expr(f"explode(sequence(run, least(run + {step}, tickets) - 1))"))
         .withColumn("shard", F.floor(place / shard_blocks))
         .groupBy("shard", "source_no", "source_size", "blocks", "quota")
@@ -226,6 +226,7 @@ def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     slot = permute(F.expr("first_seat + nth"), F.col("seats"), F.xxhash64(F.lit(seed), "shard"))
     return (
         preceding_sum(counts, ["source_no"], ["shard"], first_draw=F.col("count"))
+        .repartition(_tasks(counts), "shard")
         .selectExpr(
             "*", f"{earlier_sources} AS first_seat", "sum(count) OVER (PARTITION BY shard) AS seats"
         )
@@ -252,7 +253,8 @@ def _join_blocks(packed: DataFrame, slots: DataFrame, block_words: int) -> DataF
     return (
         packed.where("size > 0")
         .selectExpr("doc", *_PACKED_AT, f"explode({touched}) AS block")
-        .join(slots, ["source_no", "block"])
+        # Slots grow with the corpus, but compress so well that Spark would take them for small.
+        .join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("block_start", F.col("block") * block_words)
         .withColumn("first", F.greatest("position", "block_start"))
         .selectExpr(
@@ -263,3 +265,8 @@ def _join_blocks(packed: DataFrame, slots: DataFrame, block_words: int) -> DataF
         )
         .where("length > 0")
     )
+
+
+def _tasks(rows: DataFrame) -> int:
+    """A fixed number of partitions, for rows that are few now but stand for much work each."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
