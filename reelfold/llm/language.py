@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -116,12 +116,7 @@ def fit_language_identifier(
         .where(F.col("lang").isNotNull() & has_letter(F.col("text")))
         .withColumn("draw", F.xxhash64("text"))
     )
-    drawn = finish_phase(
-        top_k(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], examples_per_language)
-    )
-    languages = sorted(lang for (lang,) in drawn.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"There are more than {max_languages} languages; raise max_languages.")
+    drawn, languages = _draw_examples(usable, examples_per_language, max_languages)
     grouped = _group_by_family(languages, families)
 
     sides = spark.createDataFrame(
@@ -145,6 +140,21 @@ def fit_language_identifier(
     return LanguageIdentifier(grouped, spark.sparkContext.broadcast(weights))
 
 
+def _draw_examples(usable: DataFrame, wanted: int, max_languages: int) -> tuple[DataFrame, list]:
+    """The `wanted` lowest distinct draws of each language with their `rank`, and the languages."""
+    draws = finish_phase(usable.select("lang", "draw").distinct())
+    counts = dict(draws.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; raise max_languages.")
+    # Draws are uniform, so those wanted lie below this share of their range, by eight standard
+    # deviations. Only these few meet in the task that ranks a language.
+    ample = wanted + 8 * sqrt(wanted) + 32
+    by_language = F.create_map(*[F.lit(value) for pair in counts.items() for value in pair])
+    count = by_language.cast("map<string, bigint>")[F.col("lang")]
+    low = draws.where(F.col("draw") / 2.0**64 + 0.5 <= ample / count)
+    return finish_phase(top_k(low, ["lang"], ["draw"], wanted)), sorted(counts)
+
+
 def _group_by_family(
     languages: list[str], families: Mapping[str, Sequence[str]]
 ) -> list[list[str]]:

@@ -2,9 +2,11 @@ import random
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelfold.llm import jobs
 from reelfold.llm.language import fit_language_identifier
+from reelfold.plans.ordering import top_k
 from tests.compare import table_records
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -50,6 +52,13 @@ def test_no_language_or_a_single_one_can_be_learned(spark, rows, answer):
     assert identifier.identify(documents(spark, [])).collect() == []
 
 
+def test_the_examples_are_the_texts_with_the_lowest_hashes(spark):
+    everything = documents(spark, examples(1, 400, 8)).where("lang IN ('de', 'en')")
+    lowest = top_k(everything, ["lang"], [F.xxhash64("text")], 10)
+    sampled, given = (fit_language_identifier(rows, 10) for rows in (everything, lowest))
+    assert (sampled.weights.value == given.weights.value).all()
+
+
 def test_too_many_labels_are_an_error(spark):
     with pytest.raises(ValueError, match="max_languages"):
         fit_language_identifier(documents(spark, examples(1, 1, 3)), max_languages=4)
