@@ -68,6 +68,7 @@ class LanguageIdentifier:
 
         They replace columns of the same names. A text that is null or has no letter gets `und`
         and 0, as does every text if nothing was learned. Ties go to the first in the alphabet.
+        Repeated rows get equal answers, and an empty table stays empty.
         """
         guess = map_texts(
             lambda batches: map(self._guess, _features(batches)),

@@ -98,6 +98,7 @@ def mix_sources(
 
     A null source is a source. Null and blank texts have size 0 and are never taken. Repeated rows
     and rows without an id count like any others. The mix depends only on the rows and `seed`.
+    A long text spans many blocks, other columns are carried along, and no rows give an empty mix.
     Targets are worked out in one task, so more than `max_sources` sources are an error.
     """
     sized = finish_phase(
