@@ -11,10 +11,12 @@ from reelfold import jobs
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package that takes a session first."""
+    """Every public function in the subpackages of this one that takes a session first."""
     found = {}
     for info in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
         module = importlib.import_module(info.name)
+        if module.__package__ == jobs.__name__:
+            continue
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == info.name and not name.startswith("_")
             if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
