@@ -134,11 +134,12 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = load_codec(spark, tokenizer_dir)
+    coded = load_codec(spark, tokenizer_dir).round_trip(F.col("text")).alias("coded")
+    listed_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    return docs.select("doc_id", coded).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
