@@ -24,6 +24,19 @@ from reelfold.llm.words import bounded_batches, map_texts
 # The public GPT-2 pattern: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and numbers that came after Unicode 16. The `regex` module knows
+# them, but to tiktoken they are unassigned, and so part words like any other sign.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_RECENT = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", run) for run in _RECENT_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _REMEMBERED_PIECES = 400_000
 _SPLIT_BYTES = 1 << 20
 _DECODED_ROWS = 256
@@ -112,17 +125,29 @@ def _pair_table(ranks: Mapping[bytes, int]) -> np.ndarray:
     return np.array([*sorted(pairs), (_NO_PAIR, 0)]).T.copy()
 
 
+def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The pieces of each text, with the character classes of Unicode 16."""
+    splitter = regex.compile(pattern)
+    masks = pc.replace_substring_regex(texts, _RECENT, _NEVER_ASSIGNED)
+    as_bytes = [column.cast(pa.binary()).fill_null(b"").to_pylist() for column in (texts, masks)]
+    for raw, masked in zip(*as_bytes):
+        text = raw.decode(errors="replace")
+        if raw == masked:
+            yield splitter.findall(text)
+        else:
+            matches = splitter.finditer(masked.decode(errors="replace"))
+            yield [text[match.start() : match.end()] for match in matches]
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pairs: np.ndarray, pattern: str
 ) -> Iterator[pa.Array]:
-    split = regex.compile(pattern).findall
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
     known: dict[str, bytes] = {}
     for batch in bounded_batches(batches, _SPLIT_BYTES):
         if len(known) > _REMEMBERED_PIECES:
             known.clear()
-        raw_texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-        texts = [split(text.decode(errors="replace")) for text in raw_texts]
+        texts = list(_split(batch["text"], pattern))
         by_depth = defaultdict(list)
         for piece in set(chain.from_iterable(texts)).difference(known):
             if (raw := piece.encode()) in ranks:

@@ -1,8 +1,10 @@
 import hashlib
 import os
 import random
+import sys
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
     assert encoded.limit(0).collect() == []
 
 
+def test_every_letter_and_number_is_split_as_tiktoken_splits_it(spark, library):
+    signs = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or a number, `'s` is one token. Any other sign takes the apostrophe with it.
+    texts = ["'s".join(signs[start : start + 500]) + "'s" for start in range(0, len(signs), 500)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(docs.select("doc_id", jobs.load_codec(spark).encode(F.col("text"))).collect())
+    assert [at for at, text in enumerate(texts) if found[at] != library.encode_ordinary(text)] == []
+
+
 def test_the_leftmost_of_equal_pairs_is_merged_first(spark):
     codec = BytePairCodec(spark, BYTES | {b"aa": 256, b"ba": 257})
     (ids,) = documents(spark, [(1, "baaa")]).select(codec.encode(F.col("text"))).first()
