@@ -7,6 +7,7 @@ shuffled; only the vocabulary is broadcast.
 """
 
 import base64
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import chain
@@ -40,6 +41,8 @@ _NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_PIECES = 400_000
 _SPLIT_BYTES = 1 << 20
 _DECODED_ROWS = 256
+# A step in NumPy costs as much as this many merges in plain Python.
+_FEW_TREES = 12
 # A tree node is `rank << 32 | position`, so the least one is also the leftmost of its rank.
 _NO_PAIR = np.iinfo(np.int64).max
 
@@ -187,7 +190,7 @@ class _MergeTrees:
     def merge(self) -> list[bytes]:
         """Merge until no pair has a rank, and return each piece's ids as packed 32-bit integers."""
         rows = np.arange(len(self.tokens))
-        while len(rows := rows[self.nodes[rows, 1] != _NO_PAIR]):
+        while len(rows := rows[self.nodes[rows, 1] != _NO_PAIR]) > _FEW_TREES:
             root = self.nodes[rows, 1]
             token, at = root >> 32, root & 0xFFFFFFFF
             absorbed = self.after[rows, at]
@@ -197,11 +200,34 @@ class _MergeTrees:
             self._update(rows, absorbed, _NO_PAIR)
             self._update(rows, at, self._leaves(token, self.tokens[rows, right], at))
             self._update(rows, left, self._leaves(self.tokens[rows, left], token, left))
+        for row in rows:
+            self._finish_alone(row)
         live = self.tokens >= 0
         packed = self.tokens[live].astype(np.int32).tobytes()
         cuts = offsets_of(4 * live.sum(axis=1)).tolist()
         return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
+    def _finish_alone(self, row: int) -> None:
+        """Make the remaining merges of one tree, such as that of a very long piece."""
+        tokens, before, after, nodes = (
+            memoryview(table[row]) for table in (self.tokens, self.before, self.after, self.nodes)
+        )
+        keys, ranks = map(memoryview, self.pairs)
+        while (root := nodes[1]) != _NO_PAIR:
+            at = root & 0xFFFFFFFF
+            absorbed = after[at]
+            right = after[absorbed]
+            tokens[at], tokens[absorbed] = root >> 32, -1
+            after[at], before[right] = right, at
+            for position in (absorbed, before[at], at):
+                wanted = tokens[position] << 32 | tokens[after[position]]
+                found = bisect_left(keys, wanted)
+                least = ranks[found] << 32 | position if keys[found] == wanted else _NO_PAIR
+                node = self.width + position
+                while node and nodes[node] != least:
+                    nodes[node] = least
+                    node, least = node >> 1, min(least, nodes[node ^ 1])
+
     def _leaves(self, left: np.ndarray, right: np.ndarray, positions: np.ndarray) -> np.ndarray:
         keys, ranks = self.pairs
         wanted = left << 32 | right

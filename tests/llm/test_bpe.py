@@ -31,7 +31,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
         *["".join(chance.choices(signs, k=40)) for _ in range(300)],
         *["a" * length for length in range(1, 70)],
         prose(chance, 200_000, "fr"),
-        prose(chance, 1000).replace(" ", ""),
+        prose(chance, 20_000).replace(" ", ""),
+        "=" * 100_000,
     ]
     codec = jobs.load_codec(spark)
     encoded = documents(spark, [(None, text) for text in texts]).withColumn(
