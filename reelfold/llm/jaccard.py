@@ -16,18 +16,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfold.llm.arrays import (
-    flat_lists,
-    list_column,
-    offsets_of,
-    ranges,
-    run_offsets,
-    scramble,
-    segment_numbers,
-)
+from reelfold.llm.arrays import list_column, offsets_of, run_offsets, scramble, segment_numbers
 from reelfold.llm.fingerprints import FingerprintExchange
 from reelfold.llm.layout import (
     finish_phase,
@@ -36,6 +29,7 @@ from reelfold.llm.layout import (
     leaves_only_its_result,
     smallest_reachable,
 )
+from reelfold.llm.prefix_index import PrefixIndex, ceil_share, choose_prefixes
 from reelfold.llm.words import Words, binary_column, lower_ascii
 from reelfold.plans.components import connected_components
 from reelfold.plans.joins import skew_join
@@ -55,6 +49,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     max_level: int = 8,
     block_shingles: int = 1 << 17,
+    count_links: bool = False,
 ) -> DataFrame:
     """Give each row of `docs (doc_id, text)` its `n_shingles` and its class, `component_id`.
 
@@ -64,6 +59,10 @@ def near_duplicate_classes(
     id that links reach. `max_level` bounds the prefix matches that a set may demand, and
     `block_shingles` sizes a task's work. Neither changes the result.
 
+    `count_links` adds `n_links`, the exact number of other rows that a row links with. Equal sets
+    are counted by weight, but every other link is then verified, so a family of near copies costs
+    the square of its size, in bounded tasks.
+
     Texts of any length are taken whole. A null or blank one links with nothing. Repeated rows give
     repeated results, and an empty table none. A row with a null id joins a class but cannot name
     it. Other columns are ignored.
@@ -81,9 +80,15 @@ def near_duplicate_classes(
 
     nodes = profiles.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     classes = finish_phase(smallest_reachable(nodes, edges))
-    return skew_join(profiles.select("doc_id", "size", "node"), classes, "node", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
-    )
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+    if count_links:
+        copies = profiles.where("prefix > 0").groupBy("node").agg(F.count("*").alias("copies"))
+        members = finish_phase(placed.where("is_home").join(copies, "node"))
+        links = _count_links(members, share, block_shingles)
+        classes = finish_phase(classes.join(links, "node", "left"))
+        columns.append("zeroifnull(n_links) AS n_links")
+    rows = profiles.select("doc_id", "size", "node")
+    return skew_join(rows, classes, "node", "left").selectExpr(*columns)
 
 
 class _Profiles(FingerprintExchange):
@@ -141,7 +146,7 @@ class _Profiles(FingerprintExchange):
         rows = np.concatenate([single["row"], notes["rows"]])
 
         sizes = notes["sizes"]
-        least_overlap = _ceil_share(sizes, self.threshold)
+        least_overlap = ceil_share(sizes, self.threshold)
         shared = np.bincount(rows, minlength=len(sizes))
         shared[shared < least_overlap] = 0
         order = np.flatnonzero(shared[rows])
@@ -158,27 +163,6 @@ class _Profiles(FingerprintExchange):
         )
 
 
-def choose_prefixes(
-    counts: np.ndarray, offsets: np.ndarray, least_overlap: np.ndarray, max_level: int
-) -> dict[str, np.ndarray]:
-    """The cheapest `level` of each set, with its `prefix` and its `candidates` at level 1.
-
-    `counts` says how many texts hold each shared shingle. A prefix costs the postings that it
-    scans. At most one in `level` of these is a candidate, which costs the length of the set.
-    """
-    shared, levels = np.diff(offsets)[:, None], np.arange(1, max_level + 1)
-    lengths = np.clip(shared - least_overlap[:, None] + levels, 0, shared)
-    running = offsets_of(counts - 1).astype(float)
-    scanned = running[offsets[:-1, None] + lengths] - running[offsets[:-1, None]]
-    costs = np.where(levels <= least_overlap[:, None], scanned + scanned / levels * shared, np.inf)
-    best = costs.argmin(axis=1)
-    return {
-        "prefix": lengths[np.arange(len(best)), best],
-        "level": levels[best],
-        "candidates": scanned[:, 0],
-    }
-
-
 def _link_within_blocks(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Add each set's `block`, and its `cluster`: a set that it is connected with there.
 
@@ -237,11 +221,16 @@ def _link_across_blocks(members: DataFrame, threshold: Fraction, block_shingles:
     return settled.union(_visit(members, all_visits, threshold, block_shingles))
 
 
-def _contested_postings(members: DataFrame) -> DataFrame:
-    """The shortest prefixes, as far as their shingles are in several blocks and clusters."""
-    postings = members.selectExpr(
+def _postings(members: DataFrame) -> DataFrame:
+    """A row for each shingle of each set's shortest prefix."""
+    return members.selectExpr(
         "node", "block", "cluster", "explode(slice(shingles, 1, prefix - level + 1)) AS shingle"
     )
+
+
+def _contested_postings(members: DataFrame) -> DataFrame:
+    """The shortest prefixes, as far as their shingles are in several blocks and clusters."""
+    postings = _postings(members)
     contested = (
         postings.groupBy("shingle", "block", "cluster")
         .count()
@@ -276,50 +265,44 @@ def _visit(
     return lanes.applyInArrow(link, "a binary, b binary")
 
 
+def _count_links(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """The `n_links` of each set, summed over all blocks that share a shingle of its prefix."""
+    postings = finish_phase(_postings(members).drop("cluster"))
+    hosts = postings.select("shingle", "block").distinct()
+    visits = skew_join(postings.drop("block"), hosts, "shingle").select("node", "block").distinct()
+    visitors = finish_phase(visits.join(members.drop("block"), "node").select(*members.columns))
+
+    def count(residents: pa.Table, lane: pa.Table) -> pa.Table:
+        both = pa.concat_tables([residents, lane], promote_options="default")
+        index, copies = PrefixIndex(both, len(residents), threshold), both["copies"].to_numpy()
+        own_rows = pc.index_in(lane["node"], residents["node"]).fill_null(-1).to_numpy()
+        reached = []
+        for probe, own_row in enumerate(own_rows, len(residents)):
+            rows = index.candidates(probe)
+            reached.append(copies[index.linked(probe, rows[rows != own_row])].sum())
+        return lane.select(["node", "copies"]).append_column("reached", pa.array(reached, "int64"))
+
+    return (
+        in_lanes(members, visitors, "block", F.expr(_LOAD), block_shingles)
+        .applyInArrow(count, "node binary, copies long, reached long")
+        .groupBy("node")
+        .agg(F.expr("sum(reached) + max(copies) - 1 AS n_links"))
+    )
+
+
 def _merged_clusters(sets: pa.Table, indexed: int, probes: range, threshold: Fraction) -> pa.Array:
     """The clusters after linking the rows `probes` with the first `indexed` rows.
 
     Merged clusters take the name that comes first in the table.
     """
-    values, offsets = flat_lists(sets["shingles"])
-    vocabulary, codes = np.unique(values, return_inverse=True)
-    size, prefix, level = (sets[name].to_numpy() for name in ("size", "prefix", "level"))
-    shared = np.diff(offsets)
-    suffix = shared - prefix
+    index = PrefixIndex(sets, indexed, threshold)
     names = sets["cluster"].combine_chunks().dictionary_encode()
     clusters = names.indices.to_numpy().copy()
-
-    index_codes = codes[ranges(offsets[:indexed], prefix[:indexed])]
-    postings = np.repeat(np.arange(indexed), prefix[:indexed])[np.argsort(index_codes)]
-    list_sizes = np.bincount(index_codes, minlength=len(vocabulary))
-    list_starts = offsets_of(list_sizes)
-    is_held = np.zeros(len(vocabulary), bool)
-    overlap_share = threshold / (1 + threshold)
-
     for probe in probes:
-        own = codes[offsets[probe] : offsets[probe + 1]]
-        head = own[: prefix[probe]]
-        matches = np.bincount(postings[ranges(list_starts[head], list_sizes[head])])
-        others = np.flatnonzero(matches)
-        needed = _ceil_share(size[probe] + size[others], overlap_share)
-        # Shingles that the prefixes do not share can lie in only one of the two suffixes.
-        demanded = np.maximum(
-            np.minimum(level[probe], level[others]),
-            needed - np.maximum(suffix[probe], suffix[others]),
-        )
-        waiting = np.flatnonzero(matches[others] >= demanded)
-        is_held[own], step = True, 1
+        waiting, step = index.candidates(probe), 1
         # One link settles a whole cluster, so candidates are verified a few at a time.
-        while len(waiting := waiting[clusters[others[waiting]] != clusters[probe]]):
-            now, waiting, step = waiting[:step], waiting[step:], 4 * step
-            rows = others[now]
-            hits = offsets_of(is_held[codes[ranges(offsets[rows], shared[rows])]])
-            linked = rows[np.diff(hits[offsets_of(shared[rows])]) >= needed[now]]
-            joined = clusters[np.append(linked, probe)]
+        while len(waiting := waiting[clusters[waiting] != clusters[probe]]):
+            rows, waiting, step = waiting[:step], waiting[step:], 4 * step
+            joined = clusters[np.append(index.linked(probe, rows), probe)]
             clusters[np.isin(clusters, joined)] = joined.min()
-        is_held[own] = False
     return names.dictionary.take(clusters)
-
-
-def _ceil_share(counts: np.ndarray, share: Fraction) -> np.ndarray:
-    return -(-counts * share.numerator // share.denominator)

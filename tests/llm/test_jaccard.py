@@ -1,35 +1,40 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from reelfold.llm.jaccard import choose_prefixes, near_duplicate_classes
+from reelfold.llm.jaccard import near_duplicate_classes
+from reelfold.llm.prefix_index import choose_prefixes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowered_words, prose
 
 
-def brute_force(rows: list[tuple], width: int, threshold: float) -> list[dict]:
+def brute_force(rows: list[tuple], width: int, threshold: float, count_links: bool) -> list[dict]:
     sets = [
         {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1) if found}
         for found in (lowered_words(text) for _, text in rows)
     ]
-    labels, share = list(range(len(rows))), Fraction(str(threshold))
+    labels, links, share = list(range(len(rows))), Counter(), Fraction(str(threshold))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
-        if common and common >= share * (len(a) + len(b) - common) and labels[i] != labels[j]:
+        if common and common >= share * (len(a) + len(b) - common):
+            links.update((i, j))
             labels = [labels[i] if label == labels[j] else label for label in labels]
     named = [(label, key) for label, (key, _) in zip(labels, rows) if key is not None]
     least = dict(sorted(named, reverse=True))
     return [
         {"doc_id": key, "n_shingles": len(shingles), "component_id": least.get(label)}
-        for (key, _), shingles, label in zip(rows, sets, labels)
+        | ({"n_links": links[at]} if count_links else {})
+        for at, ((key, _), shingles, label) in enumerate(zip(rows, sets, labels))
     ]
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize("width, threshold, block_shingles", [(4, 0.85, 400), (2, 0.5, 1 << 17)])
-def test_classes_equal_those_of_all_pairs(spark, width, threshold, block_shingles):
+def test_classes_equal_those_of_all_pairs(spark, width, threshold, block_shingles, count_links):
     chance = random.Random(width)
     original, footer, very_long = prose(chance, 90), prose(chance, 30), prose(chance, 70_000)
     chain = [prose(chance, 60)]
@@ -48,14 +53,15 @@ def test_classes_equal_those_of_all_pairs(spark, width, threshold, block_shingle
     ]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[30], rows[0], (None, original), (None, "quite alone"), (None, None)]
-    found = near_duplicate_classes(
-        documents(spark, rows), width, threshold, block_shingles=block_shingles
-    )
-    assert_same_rows(found, brute_force(rows, width, threshold))
+    options = {"block_shingles": block_shingles, "count_links": count_links}
+    found = near_duplicate_classes(documents(spark, rows), width, threshold, **options)
+    assert ("n_links" in found.columns) == count_links
+    assert_same_rows(found, brute_force(rows, width, threshold, count_links))
 
 
-def test_an_empty_table_has_no_classes(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_classes(spark, count_links):
+    assert near_duplicate_classes(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones():
