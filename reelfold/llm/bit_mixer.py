@@ -34,6 +34,22 @@ def bits_and_slots(events: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarr
     return bits.ravel(), partial.ravel(), places.reshape(_PREDICTORS, -1)
 
 
+def tighten(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Take out of the slots' `(zeros, ones)` what only other contexts can have put there.
+
+    Sharing a slot can only raise a count. But no outcome follows a context more often than it
+    follows a shorter one, or more often than the bit before it did, so the least of these bounds is
+    nearest to the truth, as in a count-min sketch. A bit plays no part in its own counts.
+    """
+    bounds = counts.reshape(_PREDICTORS, 8, -1, 2).copy()
+    for length in range(1, _PREDICTORS):
+        np.minimum(bounds[length], bounds[length - 1], out=bounds[length])
+    for place, previous in enumerate(bits.reshape(8, -1)[:-1]):
+        arrivals = np.where(previous, bounds[:, place, :, 1], bounds[:, place, :, 0])
+        np.minimum(bounds[:, place + 1], arrivals[..., None], out=bounds[:, place + 1])
+    return bounds.reshape(counts.shape)
+
+
 def initial_parameters() -> np.ndarray:
     """Mixer weights that average the predictors, then a refining map that changes nothing."""
     parameters = np.zeros(_WEIGHTS + 256 * _KNOTS, np.float32)
@@ -94,7 +110,7 @@ def learn_online(
     for start in range(0, len(events), step_events):
         bits, partial, places = bits_and_slots(events[start : start + step_events], len(table))
         counts = table.take(places, axis=0) - np.eye(2, dtype=np.float32)[bits]
-        slope = Prediction(counts, partial, parameters).gradient(
+        slope = Prediction(tighten(counts, bits), partial, parameters).gradient(
             bits, np.tile(repeats[start : start + step_events], 8)
         )
         squares += slope**2
@@ -107,6 +123,7 @@ def event_costs(events: np.ndarray, table: np.ndarray, parameters: np.ndarray) -
     costs = np.empty(len(events))
     for start in range(0, len(events), 1024):
         bits, partial, places = bits_and_slots(events[start : start + 1024], len(table))
-        cost = Prediction(table.take(places, axis=0), partial, parameters).cost(bits)
+        counts = tighten(table.take(places, axis=0), bits)
+        cost = Prediction(counts, partial, parameters).cost(bits)
         costs[start : start + 1024] = cost.reshape(8, -1).sum(axis=0)
     return costs

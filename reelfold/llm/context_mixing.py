@@ -96,8 +96,9 @@ def fit_context_mixing(
     """Learn from every byte of `training (text)`. Repeated rows each count.
 
     The broadcast table has `2 ** table_bits` slots of 8 bytes, whatever the corpus; contexts that
-    share a slot blur each other, and none is dropped. A task learns from about `stream_events`
-    distinct events. Without any rows, the model gives every byte 8 bits.
+    share a slot blur each other, which `bit_mixer.tighten` largely undoes, and none is dropped. A
+    task learns from about `stream_events` distinct events. Without any rows, the model gives every
+    byte 8 bits.
     """
     events = finish_phase(
         training.select(F.col("text").cast("string"))

@@ -34,6 +34,22 @@ def test_the_table_counts_every_bit_of_every_training_text(model):
     assert (model.table.value.ravel() == expected).all()
 
 
+def test_tightened_counts_come_nearer_to_the_true_ones_and_never_fall_below():
+    events = np.concatenate([events_of(text) for _, text in TRAINING])
+
+    def counted(slots: int) -> tuple[np.ndarray, np.ndarray]:
+        bits, _, places = bit_mixer.bits_and_slots(events, slots)
+        used, places = np.unique(places, return_inverse=True)
+        table = np.bincount((2 * places + bits).ravel(), minlength=2 * len(used))
+        return table.reshape(-1, 2)[places], bits
+
+    (true, bits), (crowded, _) = counted(1 << 60), counted(1 << 17)
+    tightened = bit_mixer.tighten(crowded, bits)
+    assert (bit_mixer.tighten(true, bits) == true).all()
+    assert (true <= tightened).all()
+    assert 2 * (tightened - true).sum() < (crowded - true).sum()
+
+
 @pytest.mark.parametrize("context", [b" thin", b"\xff" * 5, b"qzqzq"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
     events = int.from_bytes(context, "big") << 8 | np.arange(256)
