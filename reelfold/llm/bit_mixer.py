@@ -1,15 +1,18 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on many bytes at once.
 
 An event is a byte with the `ORDER` bytes before it, packed into one integer. The byte is predicted
-a bit at a time. For each context length from 0 to `ORDER`, a hash of that context and of the bits
-so far picks a slot, which counts the zeros and ones that followed in training.
+a bit at a time. For each context length from 0 to `ORDER`, a predictor counts the zeros and ones
+that followed that context and the bits so far in training. A gram is an event cut to one of these
+lengths, with the length in the bits above.
 """
 
 import numpy as np
 
-from reelfold.llm.arrays import scramble
+from reelfold.llm.arrays import offsets_of
 
 ORDER = 5
+# For each context length, the bits of an event that its gram keeps, and the mark that it gains.
+GRAM_FORMS = [((0x100 << 8 * length) - 1, length << 8 * (ORDER + 1)) for length in range(ORDER + 1)]
 
 _PREDICTORS = ORDER + 1
 _PSEUDO_COUNT = np.float32(0.2)
@@ -22,32 +25,38 @@ _MIXER_RATE, _REFINER_RATE = 0.05, 0.02
 _BIT_PLACES = np.arange(7, -1, -1)[:, None]
 
 
-def bits_and_slots(events: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all bits: the value, the bits before it behind a leading 1, and a slot per predictor."""
+def split_bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all bits, highest places first: the value, and the bits before it behind a leading 1."""
     marked = events & 0xFF | 0x100
-    bits, partial = marked >> _BIT_PLACES & 1, marked >> _BIT_PLACES + 1
-    lengths = np.arange(_PREDICTORS)[:, None]
-    contexts = (events >> 8 & (1 << 8 * lengths) - 1) << 3 | lengths
-    # The slots of one context lie together, which spares cache misses.
-    buckets = scramble(contexts.view(np.uint64)).view(np.int64) & slots - 1
-    places = buckets[:, None, :] + partial & slots - 1
-    return bits.ravel(), partial.ravel(), places.reshape(_PREDICTORS, -1)
+    return (marked >> _BIT_PLACES & 1).ravel(), (marked >> _BIT_PLACES + 1).ravel()
 
 
-def tighten(counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Take out of the slots' `(zeros, ones)` what only other contexts can have put there.
+class GramCounts:
+    """How often each byte followed some contexts. Any other context counts as never seen."""
 
-    Sharing a slot can only raise a count. But no outcome follows a context more often than it
-    follows a shorter one, or more often than the bit before it did, so the least of these bounds is
-    nearest to the truth, as in a count-min sketch. A bit plays no part in its own counts.
-    """
-    bounds = counts.reshape(_PREDICTORS, 8, -1, 2).copy()
-    for length in range(1, _PREDICTORS):
-        np.minimum(bounds[length], bounds[length - 1], out=bounds[length])
-    for place, previous in enumerate(bits.reshape(8, -1)[:-1]):
-        arrivals = np.where(previous, bounds[:, place, :, 1], bounds[:, place, :, 0])
-        np.minimum(bounds[:, place + 1], arrivals[..., None], out=bounds[:, place + 1])
-    return bounds.reshape(counts.shape)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.sums = grams[order], offsets_of(counts[order])
+
+    def of_bits(self, events: np.ndarray) -> np.ndarray:
+        """Each predictor's exact `(zeros, ones)` for all bits, in the order of `split_bits`.
+
+        The bytes that begin with the same bits are a range, and its halves are the two outcomes.
+        """
+        grams = np.stack([events & mask | mark for mask, mark in GRAM_FORMS])
+        distinct, uses = np.unique(grams, return_inverse=True)
+        counts = np.empty((8, len(distinct), 2), np.int64)
+        low, high = self._below(distinct & ~0xFF), self._below((distinct | 0xFF) + 1)
+        for at, place in enumerate(_BIT_PLACES.ravel()):
+            middle = self._below((distinct >> place | 1) << place)
+            counts[at, :, 0], counts[at, :, 1] = middle - low, high - middle
+            is_one = distinct >> place & 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        used = counts.take(uses.reshape(grams.shape), axis=1)
+        return used.swapaxes(0, 1).reshape(_PREDICTORS, -1, 2)
+
+    def _below(self, grams: np.ndarray) -> np.ndarray:
+        return self.sums[np.searchsorted(self.grams, grams)]
 
 
 def initial_parameters() -> np.ndarray:
@@ -58,7 +67,7 @@ def initial_parameters() -> np.ndarray:
 
 
 class Prediction:
-    """The odds of a one for some bits, from the `(zeros, ones)` in the slot of each predictor.
+    """The odds of a one for some bits, from the `(zeros, ones)` of each predictor.
 
     A predictor's weight is chosen by a gate: how much it has seen, whether it has only seen one
     outcome, and how much the next longer context has seen. An adaptive map then refines the
@@ -66,7 +75,7 @@ class Prediction:
     """
 
     def __init__(self, counts: np.ndarray, partial: np.ndarray, parameters: np.ndarray):
-        zeros, ones = counts[..., 0], counts[..., 1]
+        zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
         self.inputs = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         seen = np.minimum(np.ceil(np.log(zeros + ones + 1)), _CONFIDENCES - 1).astype(np.int16)
         self.gates = (2 * seen + (np.minimum(zeros, ones) == 0)) * _CONFIDENCES
@@ -97,33 +106,32 @@ class Prediction:
 
 
 def learn_online(
-    events: np.ndarray, repeats: np.ndarray, table: np.ndarray, step_events: int = 256
+    events: np.ndarray, repeats: np.ndarray, table: GramCounts, step_events: int = 256
 ) -> np.ndarray:
     """Pass once over a stream of events, predicting a few and then correcting the parameters.
 
-    `table` already counts these events, so each is first taken out of its slots; otherwise the
+    `table` already counts these events, so each is first taken out of its counts; otherwise the
     longest context would seem never to err. Steps shrink as in AdaGrad (Duchi et al., 2011).
     """
     parameters = initial_parameters()
     rates = np.where(np.arange(len(parameters)) < _WEIGHTS, _MIXER_RATE, _REFINER_RATE)
     squares = np.ones(len(parameters))
     for start in range(0, len(events), step_events):
-        bits, partial, places = bits_and_slots(events[start : start + step_events], len(table))
-        counts = table.take(places, axis=0) - np.eye(2, dtype=np.float32)[bits]
-        slope = Prediction(tighten(counts, bits), partial, parameters).gradient(
-            bits, np.tile(repeats[start : start + step_events], 8)
-        )
+        step = slice(start, start + step_events)
+        bits, partial = split_bits(events[step])
+        counts = table.of_bits(events[step]) - np.eye(2, dtype=np.int64)[bits]
+        slope = Prediction(counts, partial, parameters).gradient(bits, np.tile(repeats[step], 8))
         squares += slope**2
         parameters -= rates * slope / np.sqrt(squares)
     return parameters
 
 
-def event_costs(events: np.ndarray, table: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+def event_costs(events: np.ndarray, table: GramCounts, parameters: np.ndarray) -> np.ndarray:
     """The code length of each event's byte, in bits."""
     costs = np.empty(len(events))
     for start in range(0, len(events), 1024):
-        bits, partial, places = bits_and_slots(events[start : start + 1024], len(table))
-        counts = tighten(table.take(places, axis=0), bits)
+        bits, partial = split_bits(events[start : start + 1024])
+        counts = table.of_bits(events[start : start + 1024])
         cost = Prediction(counts, partial, parameters).cost(bits)
         costs[start : start + 1024] = cost.reshape(8, -1).sum(axis=0)
     return costs

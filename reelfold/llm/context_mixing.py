@@ -1,10 +1,11 @@
 """Scoring texts with a byte-level context-mixing language model, trained on a whole corpus.
 
-Spark counts every event (a byte in its context) of the training texts. The distinct events are
-dealt into bounded streams, which first fill the hashed bit counts and then each train the mixer
-online; the streams' parameters are averaged (McDonald, Hall and Mann, 2010). Working on distinct
-events with their counts gives the same sums as reading every byte, at a small part of the cost,
-and makes the model independent of how the corpus is partitioned.
+Spark counts every event (a byte in its context) of the training texts, and from those the outcomes
+of every shorter context. These exact counts stay in a table, which grows with the corpus. Distinct
+events are dealt into bounded streams, each with the counts of just its own contexts. A stream
+trains the mixer online, and the streams' parameters are averaged (McDonald, Hall and Mann, 2010).
+Working on distinct events with their counts gives the same sums as reading every byte, at a small
+part of the cost, and makes the model independent of how the corpus is partitioned.
 """
 
 from collections.abc import Iterator
@@ -14,36 +15,42 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelfold.llm import bit_mixer
-from reelfold.llm.arrays import look_up, ranges, run_offsets, scramble, tally
-from reelfold.llm.bit_mixer import ORDER
-from reelfold.llm.layout import finish_phase, unwrap
-from reelfold.llm.words import (
-    binary_column,
-    bounded_batches,
-    is_space,
-    lower_ascii,
-    map_texts,
-    text_bytes,
+from reelfold.llm.arrays import (
+    list_column,
+    look_up,
+    offsets_of,
+    ranges,
+    run_offsets,
+    scramble,
+    tally,
 )
+from reelfold.llm.bit_mixer import GRAM_FORMS, ORDER, GramCounts
+from reelfold.llm.layout import finish_phase, unwrap
+from reelfold.llm.words import bounded_batches, is_space, lower_ascii, map_texts, text_bytes
+from reelfold.plans.joins import skew_join
 
 # UTF-8 never uses this byte. It fills the context at the start of a text, and marks its end.
 _EDGE = 0xFF
-_REMEMBERED_EVENTS = 2_000_000
-_TABLE_PARTS = 1024
-# Parameters are summed in whole units, so that the order of the sum plays no part.
+# Spark sums parameters in whole units and code lengths as decimals, so the order plays no part.
 _UNIT = 2.0**-24
+_EXACT_BITS = "decimal(18, 14)"
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The hashed bit counts, and the parameters that mix and refine their predictions."""
+    """The counts of all contexts, and the parameters that mix and refine their predictions."""
 
-    table: Broadcast
+    #: `(gram, count)`: how often each byte followed each context of every length.
+    grams: DataFrame
     parameters: np.ndarray
+    #: The commonest events, sorted, and their code lengths in bits.
+    common: Broadcast
+    stream_events: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the log10 probability `score` of each whole `text`, `n_bytes` and `bits_per_byte`.
@@ -53,52 +60,43 @@ class ContextMixingModel:
         equal texts score alike wherever they stand. The columns replace any of the same names,
         and an empty table stays empty.
         """
-        text = F.col("row.text").cast("string")
-        coded = map_texts(self._code_lengths, "bits double, bytes long", text=text)
+        common = self.common
+        coded = map_texts(
+            lambda batches: (_code_common(batch, *common.value) for batch in batches),
+            "bits double, bytes long, rare array<long>",
+            text=F.col("row.text").cast("string"),
+        )
+        scored = finish_phase(
+            docs.select(F.struct("*").alias("row"))
+            .withColumn("coded", coded)
+            .select("row", "coded.*", F.monotonically_increasing_id().alias("row_id"))
+        )
+        uses = scored.select("row_id", F.explode("rare").alias("key"))
+        rare = finish_phase(uses.select("key").distinct())
+        costs = _code_lengths(_streams(rare, self.grams, self.stream_events), self.parameters)
+        rare_sums = finish_phase(
+            skew_join(uses, costs.select("key", F.col("bits").cast(_EXACT_BITS)), "key")
+            .groupBy("row_id")
+            .agg(F.sum("bits").cast("double").alias("rare_bits"))
+        )
+        bits = F.col("bits") + F.zeroifnull("rare_bits")
         return unwrap(
-            docs.select(F.struct("*").alias("row")).withColumn("coded", coded),
-            score=F.col("coded.bits") * -log10(2),
-            n_bytes=F.col("coded.bytes"),
-            bits_per_byte=F.col("coded.bits") / F.col("coded.bytes"),
+            scored.join(rare_sums, "row_id", "left"),
+            score=bits * -log10(2),
+            n_bytes=F.col("bytes"),
+            bits_per_byte=bits / F.col("bytes"),
         )
 
-    def _code_lengths(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        table = self.table.value
-        known, known_costs = np.empty(0, np.int64), np.empty(0)
-        for batch in batches:
-            if len(known) > _REMEMBERED_EVENTS:
-                known, known_costs = known[:0], known_costs[:0]
-            events, sizes = _events(batch)
-            # One sort of events tagged with their rows finds both the distinct ones and their uses.
-            tagged = events.view(np.uint64)
-            tagged <<= np.uint64(16)
-            tagged |= np.repeat(np.arange(len(batch), dtype=np.uint16), sizes)
-            tagged.sort()
-            rows = tagged.astype(np.uint16)
-            tagged >>= np.uint64(16)
-            runs = run_offsets(events)
-            distinct = events[runs[:-1]]
-
-            places, found = look_up(known, distinct)
-            costs = np.empty(len(distinct))
-            costs[found] = known_costs[places[found]]
-            costs[~found] = bit_mixer.event_costs(distinct[~found], table, self.parameters)
-            known = np.insert(known, places[~found], distinct[~found])
-            known_costs = np.insert(known_costs, places[~found], costs[~found])
-            bits = np.zeros(len(batch))
-            np.add.at(bits, rows, np.repeat(costs, np.diff(runs)))
-            yield pa.StructArray.from_arrays([bits, sizes], ["bits", "bytes"])
-
 
 def fit_context_mixing(
-    training: DataFrame, table_bits: int = 22, stream_events: int = 400_000
+    training: DataFrame, *, common_events: int = 1 << 21, stream_events: int = 400_000
 ) -> ContextMixingModel:
     """Learn from every byte of `training (text)`. Repeated rows each count.
 
-    The broadcast table has `2 ** table_bits` slots of 8 bytes, whatever the corpus; contexts that
-    share a slot blur each other, which `bit_mixer.tighten` largely undoes, and none is dropped. A
-    task learns from about `stream_events` distinct events. Without any rows, the model gives every
-    byte 8 bits.
+    No two contexts share their counts. The code lengths of at most `common_events` of the commonest
+    events are broadcast, at 16 bytes each. All others are joined, which changes no score beyond
+    rounding. A task works on about `stream_events` distinct events. Without any rows, the model
+    gives every byte 8 bits.
     """
     events = finish_phase(
         training.select(F.col("text").cast("string"))
@@ -109,12 +107,12 @@ def fit_context_mixing(
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
     )
-    # The outcomes of one context stay together, since their errors largely cancel.
-    stream_count = max(1, -(-events.count() // stream_events))
-    stream = F.pmod(F.xxhash64(F.shiftright("key", 8)), F.lit(stream_count))
-    streams = events.withColumn("stream", stream).groupBy("stream")
-    table = training.sparkSession.sparkContext.broadcast(_count_bits(streams, 1 << table_bits))
-    return ContextMixingModel(table, _learn_parameters(streams, table))
+    grams = finish_phase(_with_grams(events).groupBy("gram").agg(F.sum("count").alias("count")))
+    parameters = _learn_parameters(_streams(events, grams, stream_events))
+    commonest = _streams(_commonest(events, common_events), grams, stream_events)
+    head = _code_lengths(commonest, parameters).toArrow().sort_by("key")
+    common = training.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head])
+    return ContextMixingModel(grams, parameters, common, stream_events)
 
 
 def _events(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -133,38 +131,79 @@ def _events(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return events.view(np.int64), np.diff(offsets) - ORDER
 
 
-def _count_bits(streams: GroupedData, slots: int) -> np.ndarray:
-    """The zeros and ones seen in each slot, summed over the streams part by part."""
-    schema = "part long, counts binary"
+def _code_common(batch: pa.RecordBatch, keys: np.ndarray, costs: np.ndarray) -> pa.StructArray:
+    """Per text, the summed `costs` of its events among `keys`, its size, and its other events."""
+    events, sizes = _events(batch)
+    # One sort of events tagged with their rows finds both the distinct ones and their uses.
+    tagged = events.view(np.uint64)
+    tagged <<= np.uint64(16)
+    tagged |= np.repeat(np.arange(len(batch), dtype=np.uint16), sizes)
+    tagged.sort()
+    rows = tagged.astype(np.uint16)
+    tagged >>= np.uint64(16)
+    runs = run_offsets(events)
+    starts, lengths = runs[:-1], np.diff(runs)
+
+    places, found = look_up(keys, events[starts])
+    known, bits = np.zeros(len(starts)), np.zeros(len(batch))
+    known[found] = costs[places[found]]
+    np.add.at(bits, rows, np.repeat(known, lengths))
+    others = ranges(starts[~found], lengths[~found])
+    others = others[np.argsort(rows[others], kind="stable")]
+    rare = list_column(events[others], offsets_of(np.bincount(rows[others], minlength=len(batch))))
+    return pa.StructArray.from_arrays([bits, sizes, rare], ["bits", "bytes", "rare"])
+
+
+def _with_grams(events: DataFrame) -> DataFrame:
+    """Each event once per context length, with that `gram`."""
+    grams = [F.col("key").bitwiseAND(mask).bitwiseOR(mark) for mask, mark in GRAM_FORMS]
+    return events.withColumn("gram", F.explode(F.array(*grams)))
+
+
+def _commonest(events: DataFrame, most: int) -> DataFrame:
+    """The keys whose count reaches the lowest power of two that `most` or fewer do."""
+    magnitude = F.floor(F.log2("count"))
+    for level, size in sorted(events.groupBy(magnitude).count().collect(), reverse=True):
+        most -= size
+        if most < 0:
+            return events.where(magnitude > level).select("key")
+    return events.select("key")
+
+
+def _streams(events: DataFrame, grams: DataFrame, stream_events: int) -> PandasCogroupedOps:
+    """Bounded streams of distinct events, each beside all the grams of its contexts."""
+    # The outcomes of one context stay together, since their errors largely cancel.
+    stream_count = max(1, -(-events.count() // stream_events))
+    stream = F.pmod(F.xxhash64(F.shiftright("key", 8)), F.lit(stream_count)).alias("stream")
+    context = F.shiftright("gram", 8).alias("context")
+    # A stream asks for a context once and gets 256 grams at most, so no key is hot.
+    needed = _with_grams(events).select(stream, context).distinct()
+    copies = grams.select("*", context).join(needed, "context").drop("context")
+    # Fresh column ids keep the two sides apart.
+    left, right = (side.toDF(*side.columns) for side in (events.select("*", stream), copies))
+    return left.groupBy("stream").cogroup(right.groupBy("stream"))
+
+
+def _table_of(grams: pa.Table) -> GramCounts:
+    return GramCounts(grams["gram"].to_numpy(), grams["count"].to_numpy())
+
 
-    def count(stream: pa.Table) -> pa.Table:
-        counts = np.zeros(2 * slots)
-        for batch in stream.to_batches(max_chunksize=8192):
-            bits, _, places = bit_mixer.bits_and_slots(batch["key"].to_numpy(), slots)
-            repeats = np.tile(batch["count"].to_numpy().astype(float), 8)
-            for predictor_places in places:
-                np.add.at(counts, 2 * predictor_places + bits, repeats)
-        data = counts.astype(np.float32).view(np.uint8)
-        cuts = np.arange(_TABLE_PARTS + 1) * slots // _TABLE_PARTS * 8
-        return pa.table({"part": np.arange(_TABLE_PARTS), "counts": binary_column(data, cuts)})
+def _code_lengths(streams: PandasCogroupedOps, parameters: np.ndarray) -> DataFrame:
+    """`(key, bits)`: the code length of every event of the streams."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            counts = text_bytes(batch["counts"])[0].view(np.float32)
-            total = total + counts.reshape(len(batch), -1).sum(axis=0, dtype=float)
-        yield pa.record_batch({"part": batch["part"][:1], "counts": [total.astype("f4").tobytes()]})
+    def code(stream: pa.Table, grams: pa.Table) -> pa.Table:
+        events = np.sort(stream["key"].to_numpy())
+        costs = bit_mixer.event_costs(events, _table_of(grams), parameters)
+        return pa.table({"key": events, "bits": costs})
 
-    parts = streams.applyInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
-    data = b"".join(counts for _, counts in sorted(parts.collect())) or bytes(8 * slots)
-    return np.frombuffer(data, np.float32).reshape(slots, 2)
+    return finish_phase(streams.applyInArrow(code, "key long, bits double"))
 
 
-def _learn_parameters(streams: GroupedData, table: Broadcast) -> np.ndarray:
-    def learn(stream: pa.Table) -> pa.Table:
+def _learn_parameters(streams: PandasCogroupedOps) -> np.ndarray:
+    def learn(stream: pa.Table, grams: pa.Table) -> pa.Table:
         events, repeats = stream["key"].to_numpy(), stream["count"].to_numpy()
         order = np.lexsort((events, scramble((events >> 8).view(np.uint64))))
-        learned = bit_mixer.learn_online(events[order], repeats[order], table.value)
+        learned = bit_mixer.learn_online(events[order], repeats[order], _table_of(grams))
         return pa.table({"place": np.arange(len(learned)), "units": (learned / _UNIT).astype("i8")})
 
     means = (

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter
 from math import log10
+from string import printable
 
 import numpy as np
 import pytest
@@ -22,68 +23,100 @@ def events_of(text: str | None) -> np.ndarray:
     return np.array([int.from_bytes(gram, "big") for gram in grams])
 
 
+def bit_contexts(events: np.ndarray) -> list[tuple]:
+    """For each predictor, bit place and event: the bytes and bits before the bit, and the bit."""
+    spelled = [int(event).to_bytes(bit_mixer.ORDER + 1, "big") for event in events]
+    return [
+        ((data[-1 - length : -1], f"{data[-1]:08b}"[:place]), f"{data[-1]:08b}"[place])
+        for length in range(bit_mixer.ORDER + 1)
+        for place in range(8)
+        for data in spelled
+    ]
+
+
+def plain_counts(training: list[str | None], events: np.ndarray) -> np.ndarray:
+    seen = Counter()
+    for text in training:
+        seen.update(bit_contexts(events_of(text)))
+    counts = [(seen[before, "0"], seen[before, "1"]) for before, _ in bit_contexts(events)]
+    return np.array(counts).reshape(bit_mixer.ORDER + 1, -1, 2)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_mixing(documents(spark, TRAINING), table_bits=18, stream_events=1500)
+    return fit_context_mixing(documents(spark, TRAINING), stream_events=1500)
+
+
+@pytest.fixture(scope="module")
+def table(model):
+    return bit_mixer.GramCounts(*(column.to_numpy() for column in model.grams.toArrow()))
 
 
-def test_the_table_counts_every_bit_of_every_training_text(model):
-    events = np.concatenate([events_of(text) for _, text in TRAINING])
-    bits, _, places = bit_mixer.bits_and_slots(events, 1 << 18)
-    expected = np.bincount((2 * places + bits).ravel(), minlength=2 << 18)
-    assert (model.table.value.ravel() == expected).all()
+def test_the_table_counts_every_bit_of_every_training_text(table):
+    texts = [text for _, text in TRAINING]
+    events = np.concatenate([events_of(text) for text in texts])
+    asked = np.union1d(events, events_of(prose(random.Random(4), 50, "de")))
+    assert (table.of_bits(asked) == plain_counts(texts, asked)).all()
+    assert table.sums[-1] == (bit_mixer.ORDER + 1) * len(events)
 
 
-def test_tightened_counts_come_nearer_to_the_true_ones_and_never_fall_below():
-    events = np.concatenate([events_of(text) for _, text in TRAINING])
+def test_among_many_contexts_none_is_scored_with_the_counts_of_another(spark):
+    # Made-up noise, in which nearly every long context is new.
+    chance = random.Random(5)
+    seen, unseen = ("".join(chance.choices(printable, k=size)) for size in (30_000, 1000))
+    text = seen[:1000] + unseen
+    model = fit_context_mixing(documents(spark, [(1, seen)]))
+    contexts = bit_contexts(events_of(text))[: 8 * len(events_of(text))]
+    partial, bits = np.array([(int(f"1{before}", 2), int(bit)) for (_, before), bit in contexts]).T
+    exact = bit_mixer.Prediction(plain_counts([seen], events_of(text)), partial, model.parameters)
+    found = model.score(documents(spark, [(1, text)])).first()
+    assert found.score == pytest.approx(-exact.cost(bits).sum() * log10(2), rel=1e-7)
 
-    def counted(slots: int) -> tuple[np.ndarray, np.ndarray]:
-        bits, _, places = bit_mixer.bits_and_slots(events, slots)
-        used, places = np.unique(places, return_inverse=True)
-        table = np.bincount((2 * places + bits).ravel(), minlength=2 * len(used))
-        return table.reshape(-1, 2)[places], bits
 
-    (true, bits), (crowded, _) = counted(1 << 60), counted(1 << 17)
-    tightened = bit_mixer.tighten(crowded, bits)
-    assert (bit_mixer.tighten(true, bits) == true).all()
-    assert (true <= tightened).all()
-    assert 2 * (tightened - true).sum() < (crowded - true).sum()
+@pytest.mark.parametrize("common_events", [0, 500], ids=["all joined", "mostly joined"])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, as_if_large, common_events):
+    training = documents(spark, TRAINING)
+    narrow = fit_context_mixing(training, common_events=common_events, stream_events=1500)
+    assert common_events / 10 <= len(narrow.common.value[0]) <= common_events
+    docs = documents(spark, [*TRAINING[:25], *[(7, prose(random.Random(6), 50, "de"))] * 2])
+    found, expected = (each.score(docs).sort("text").collect() for each in (narrow, model))
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-10)
 
 
 @pytest.mark.parametrize("context", [b" thin", b"\xff" * 5, b"qzqzq"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model, table, context):
     events = int.from_bytes(context, "big") << 8 | np.arange(256)
-    costs = bit_mixer.event_costs(events, model.table.value, model.parameters)
+    costs = bit_mixer.event_costs(events, table, model.parameters)
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_online_learning_shortens_unseen_text(model):
+def test_online_learning_shortens_unseen_text(model, table):
     events = events_of(prose(random.Random(2), 2000))
     before, after = (
-        bit_mixer.event_costs(events, model.table.value, parameters).mean()
+        bit_mixer.event_costs(events, table, parameters).mean()
         for parameters in (bit_mixer.initial_parameters(), model.parameters)
     )
     assert after < before and after < 2
 
 
-def test_a_score_is_the_sum_over_all_bytes_and_prefers_familiar_text(spark, model):
+def test_a_score_is_the_sum_over_all_bytes_and_prefers_familiar_text(spark, model, table):
     chance = random.Random(3)
     texts = [prose(chance, 30_000), prose(chance, 50, "de"), *ODD_TEXTS * 2]
     found = model.score(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
     for text, row in zip(texts, found, strict=True):
-        costs = bit_mixer.event_costs(events_of(text), model.table.value, model.parameters)
+        costs = bit_mixer.event_costs(events_of(text), table, model.parameters)
         assert (row.score, row.n_bytes) == pytest.approx((-costs.sum() * log10(2), len(costs)))
     assert 2 * found[0].bits_per_byte < found[1].bits_per_byte
 
 
 def test_the_partitioning_does_not_change_the_model(spark, model):
-    again = fit_context_mixing(documents(spark, TRAINING[::-1], 1), 18, stream_events=1500)
+    again = fit_context_mixing(documents(spark, TRAINING[::-1], 1), stream_events=1500)
     assert (again.parameters == model.parameters).all()
 
 
 def test_without_training_text_nothing_is_known(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "a b")])
-    model = fit_context_mixing(nothing, table_bits=12)
+    model = fit_context_mixing(nothing)
     row = unigram_scores(model.score(docs), nothing).first()
     assert (row.bits_per_byte, row.n_tokens, row.n_known) == pytest.approx((8, 3, 0))
     assert unigram_scores(model.score(nothing), docs).collect() == []
