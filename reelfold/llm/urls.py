@@ -4,10 +4,12 @@ The paths of a host form a tree, which is generalised from the root down. Segmen
 ids become wildcards, rare siblings are pooled under `*`, and a sibling whose labels do not differ
 significantly from those of a better-known one is merged into it, under its name. Each level is a
 few aggregations over all hosts at once, so a host with a third of all pages is no task's burden.
+Paths are followed to their ends, and levels that leave nothing to decide are crossed in one step.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +52,6 @@ class TreeSettings:
     prior: float = 0.1
     #: A template is rejected from this purity on.
     reject_from: float = 0.8
-    #: Segments below this depth are all covered by one `**`.
-    max_depth: int = 5
 
 
 def judge_urls(
@@ -77,7 +77,7 @@ def judge_urls(
         F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()).alias("host"),
         F.regexp_extract(url, parts, 2).alias("path"),
         unwanted.alias("label"),
-    ).withColumn("shape", _shape(F.col("path"), settings.max_depth))
+    ).withColumn("shape", _shape(F.col("path")))
 
     leaves = located.groupBy("host", "shape").agg(
         F.count("*").alias("pages"),
@@ -109,12 +109,15 @@ def looks_like_junk(html: Column) -> Column:
     return F.try_divide(symbols, F.length(visible)) >= 0.2
 
 
-def _shape(path: Column, max_depth: int) -> Column:
-    """The segments of a path, with wildcards for ids and for whatever lies too deep."""
+def _shape(path: Column) -> Column:
+    """All segments of a path, with wildcards for ids."""
     for pattern, wildcard in _VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
-    segments = F.slice(F.split(path, "/", max_depth + 2), 2, max_depth + 1)
-    return F.transform(segments, lambda name, at: F.when(at < max_depth, name).otherwise("**"))
+    return _after(F.split(path, "/"), F.lit(1))
+
+
+def _after(segments: Column, depth: Column) -> Column:
+    return F.slice(segments, depth + 1, F.size(segments))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -134,14 +137,12 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 def _grow_tree(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """The `template` and `purity` of every `(host, shape)`."""
-    depth = leaves.agg(F.max(F.size("shape"))).first()[0] or 0
-    tree = leaves.withColumn("template", F.lit(""))
-    for level in range(depth):
-        stepping = tree.withColumn("segment", F.get("shape", level))
-        branches = _branches(stepping.where("segment IS NOT NULL"), settings)
-        stepped = skew_join(stepping, branches, [*_PARENT, "segment"], "left")
-        longer = stepped.withColumn("template", F.concat_ws("/", "template", "branch"))
-        tree = finish_phase(longer.select(tree.columns))
+    growing, finished = leaves.withColumns({"template": F.lit(""), "depth": F.lit(0)}), []
+    while not finished or not growing.isEmpty():
+        stepped = finish_phase(_descend(_skip_to_forks(growing, settings), settings))
+        finished.append(stepped.where("depth >= size(shape)"))
+        growing = stepped.where("depth < size(shape)")
+    tree = reduce(DataFrame.unionByName, finished)
 
     def smoothed(unwanted: str, labelled: str, expected: Column | float) -> Column:
         weight = settings.smoothing
@@ -155,6 +156,38 @@ def _grow_tree(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     return finish_phase(skew_join(tree.select(*_PARENT, "shape"), purities, _PARENT))
 
 
+def _skip_to_forks(growing: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template by the segments that all its paths share.
+
+    Below a template with too few pages, every segment is pooled, so its paths end at once.
+    """
+    rest = _after(F.col("shape"), F.col("depth"))
+    # What the first and the last path in sorted order share, all those between them share too.
+    differs = F.zip_with("first", "last", lambda one, other: ~one.eqNullSafe(other))
+    shared = F.array_position(F.array_append(differs, True), True).cast("int") - 1
+    nodes = finish_phase(
+        growing.groupBy(*_PARENT)
+        .agg(F.sum("pages").alias("pages"), F.min(rest).alias("first"), F.max(rest).alias("last"))
+        .select(*_PARENT, F.when(F.col("pages") >= settings.min_pages, shared).alias("shared"))
+    )
+    crossed = F.coalesce(F.slice(rest, 1, "shared"), F.array_repeat(F.lit("*"), F.size(rest)))
+    return _extended(skew_join(growing, nodes, _PARENT), crossed).select(growing.columns)
+
+
+def _descend(growing: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template by the branch that its path takes next, if the path goes on."""
+    stepping = finish_phase(growing.withColumn("segment", F.get("shape", "depth")))
+    branches = _branches(stepping.where("segment IS NOT NULL"), settings)
+    stepped = skew_join(stepping, branches, [*_PARENT, "segment"], "left")
+    return _extended(stepped, F.array_compact(F.array("branch"))).select(growing.columns)
+
+
+def _extended(growing: DataFrame, names: Column) -> DataFrame:
+    return growing.withColumns(
+        {"template": F.concat_ws("/", "template", names), "depth": F.col("depth") + F.size(names)}
+    )
+
+
 def _branches(stepping: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each `segment` below a template, the `branch` that it is pooled or merged into."""
     pool = F.when(F.col("pages") < settings.min_pages, "*").otherwise(F.col("segment"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfold.llm.jobs import URL_RULES
-from reelfold.llm.urls import TreeSettings, judge_urls, looks_like_junk
+from reelfold.llm.urls import judge_urls, looks_like_junk
 from tests.llm.corpus import with_clashing_columns
 from tests.made_up import frame
 
@@ -29,7 +29,7 @@ def slug(number: int) -> str:
 
 def judged(spark, rows: list[tuple]) -> list:
     pages = with_clashing_columns(frame(spark, "url string, bad boolean", rows))
-    return judge_urls(pages, F.col("bad"), URL_RULES, TreeSettings(max_depth=2)).collect()
+    return judge_urls(pages, F.col("bad"), URL_RULES).collect()
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,22 @@ def test_one_bad_page_rejects_nothing_and_a_rule_outranks_the_tree(by_url):
     assert ruled.verdict == by_url["http://once.test/a"].verdict == "allow"
 
 
+def test_sections_are_told_apart_at_any_depth(spark):
+    rows, expected = [], {}
+    for depth, junk in ((5, 100), (6, 900), (300, 100)):
+        for section, pages, verdict in (("spam", junk, "block"), ("news", 100, "allow")):
+            folder = f"{'/a' * depth}/{section}"
+            urls = [f"http://deep{depth}.test{folder}/{at}" for at in range(pages)]
+            rows += [(url, section == "spam") for url in urls]
+            expected |= dict.fromkeys(urls, (f"{folder}/<n>", verdict))
+    for path, template in (("/a/a", "/a/a"), ("/x/y/z/x/y/z/x", "/*" * 7), ("", "")):
+        rows.append((f"http://deep5.test{path}", None))
+        expected[f"http://deep5.test{path}"] = (template, "allow")
+    found = judged(spark, rows)
+    assert len(found) == len(rows)
+    assert {row.url: (row.template, row.verdict) for row in found} == expected
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judged(spark, []) == []
 
