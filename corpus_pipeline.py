@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelfold.llm.jaccard import near_duplicate_classes
 from reelfold.llm.jobs import held_out, load_codec, read_corpus_table, rotating_weight
 from reelfold.llm.language import fit_language_identifier, has_letter
+from reelfold.llm.language_fit import fit_language_profiles
 from reelfold.llm.layout import finish_phase, unwrap
 from reelfold.llm.mixing import mix_sources
 from reelfold.llm.repeated_spans import remove_repeated_spans
@@ -24,13 +25,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
     The identifier learns from the labels of `docs`. If there are none to learn from, it has no
-    grounds to reject a text that has a letter.
+    grounds to reject a text that has a letter. Its score only compares the languages with each
+    other, so a text must also fit the winner, by the standard of that language's held-out texts.
     """
-    identifier = fit_language_identifier(docs.where(~held_out(5)))
+    training = docs.where(~held_out(5))
+    identifier = fit_language_identifier(training)
     if not identifier.families:
         return docs.where(has_letter(F.col("text")))
+    languages = [lang for family in identifier.families for lang in family]
+    profiles = fit_language_profiles(training, docs.where(held_out(5)), languages)
     identified = identifier.identify(_wrapped(docs, "text"))
-    return unwrap(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), text=F.col("text"))
+    decided = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    fitting = decided.where(profiles.fits(F.col("text"), F.col("lang_pred")))
+    return unwrap(fitting, text=F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -61,6 +62,19 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark):
     assert all(row.round_trip and row.n_tokens > 0 for row in after["byte_bpe"])
 
 
+@pytest.mark.parametrize("known", [["en"], ["en", "de", "fr", "xx"]], ids=["one", "four"])
+def test_unlearned_languages_and_letter_junk_are_dropped(spark, known):
+    chance = random.Random(2)
+    clean = [(prose(chance, 200, lang), lang) for lang in known for _ in range(30)]
+    clean += [(prose(chance, size, lang).upper(), None) for lang in known[:2] for size in (12, 900)]
+    strange = [prose(chance, 200, lang) for lang in ("de", "es", "xx") * 5 if lang not in known]
+    # Made-up letter junk.
+    strange += ["".join(chance.choices(ascii_lowercase + "    ", k=600)) for _ in range(5)]
+    rows = [(at, *row) for at, row in enumerate([*clean, *((text, None) for text in strange)])]
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, rows), "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_the_pipeline_turns_no_documents_into_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
