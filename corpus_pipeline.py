@@ -34,10 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
         return docs.where(has_letter(F.col("text")))
     languages = [lang for family in identifier.families for lang in family]
     profiles = fit_language_profiles(training, docs.where(held_out(5)), languages)
-    identified = identifier.identify(_wrapped(docs, "text"))
-    decided = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    fitting = decided.where(profiles.fits(F.col("text"), F.col("lang_pred")))
-    return unwrap(fitting, text=F.col("text"))
+    return docs.where(profiles.fits_prediction(F.col("text"), identifier, MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

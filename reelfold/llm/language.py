@@ -6,7 +6,7 @@ one classifier for all languages would spend on the large differences between fa
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb, sqrt
@@ -70,11 +70,8 @@ class LanguageIdentifier:
         and 0, as does every text if nothing was learned. Ties go to the first in the alphabet.
         Repeated rows get equal answers, and an empty table stays empty.
         """
-        guess = map_texts(
-            lambda batches: map(self._guess, _features(batches)),
-            "lang string, score double",
-            text=F.col("row.text").cast("string"),
-        )
+        text = F.col("row.text").cast("string")
+        guess = map_texts(self.guesses, "lang string, score double", text=text)
         is_text = has_letter(F.col("row.text"))
         return unwrap(
             docs.select(F.struct("*").alias("row")).withColumn("guess", guess),
@@ -82,6 +79,10 @@ class LanguageIdentifier:
             score=F.when(is_text, F.col("guess.score")).otherwise(0.0),
         )
 
+    def guesses(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+        """Inside a task, the nearest `lang` of each `text` and its `score`, some rows at a time."""
+        return map(self._guess, _features(batches))
+
     def _guess(self, features: np.ndarray) -> pa.StructArray:
         langs, scores = np.full(len(features), UNDETERMINED, object), np.zeros(len(features))
         if self.families:
@@ -175,7 +176,7 @@ def _sides(families: list[list[str]], examples: int) -> Iterator[tuple[int, str,
             yield from ((machine, lang, sign, -(-examples // len(side))) for lang in side)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Per text, a unit vector: the square roots of the shares of its hashed byte n-grams."""
     for batch in bounded_batches(batches, max_bytes=1 << 18, max_rows=512):
         data, offsets = text_bytes(batch["text"], before=b" " * _LONGEST_GRAM, after=b" ")

@@ -75,6 +75,13 @@ def test_unlearned_languages_and_letter_junk_are_dropped(spark, known):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_the_language_stage_needs_one_python_worker_per_task(spark, plan_of):
+    chance = random.Random(3)
+    rows = [(at, prose(chance, 50, lang), lang) for at, lang in enumerate(["en", "de"] * 15)]
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, rows), "unused")
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+
+
 def test_the_pipeline_turns_no_documents_into_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelfold.llm import jobs
 from reelfold.llm.language import fit_language_identifier
+from reelfold.llm.language_fit import fit_language_profiles
 from reelfold.plans.ordering import top_k
 from tests.compare import table_records
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
@@ -38,6 +39,17 @@ def test_a_text_is_judged_as_a_whole_and_odd_texts_get_an_answer(spark, identifi
     assert found[-1].lang_pred == "de" and found[-1].guess == "extra"
 
 
+def test_predicting_and_fitting_at_once_equals_one_after_the_other(spark, identifier):
+    known, held_out = (documents(spark, examples(seed, 20, 60)) for seed in (1, 2))
+    profiles = fit_language_profiles(known, held_out, ["de", "en", "fr"])
+    docs = documents(spark, [*examples(3, 150, 3), *[(0, text, None) for text in ODD_TEXTS]], 1)
+    decided = identifier.identify(docs).where("score >= 0.8")
+    expected = decided.where(profiles.fits(F.col("text"), F.col("lang_pred"))).collect()
+    found = docs.where(profiles.fits_prediction(F.col("text"), identifier, 0.8)).collect()
+    assert 0 < len(found) < 450
+    assert sorted(row.text for row in found) == sorted(row.text for row in expected)
+
+
 def test_repeats_unusable_rows_and_partitioning_do_not_change_the_model(spark, identifier):
     rows = [*examples(1, 30, 60) * 2, (1, None, "it"), (2, "123", "pt"), (3, "words", None)]
     again = fit_language_identifier(documents(spark, rows, 5), examples_per_language=20)
