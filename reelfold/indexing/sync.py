@@ -24,10 +24,11 @@ from reelfold.operators.documents import (
     validate_ids,
 )
 from reelfold.operators.drift import index_drift
-from reelfold.operators.relations import films_linked_to, lookup_by_key, only_films
+from reelfold.operators.relations import around_films, films_linked_to, lookup_by_key
 from reelfold.plans.frames import union_all
 from reelfold.plans.joins import flag_matches, skew_join
 from reelfold.plans.scratch import materialize, scratch_scope
+from reelfold.plans.screens import with_keys
 from reelfold.plans.sizes import measured
 from reelfold.schemas import DOCUMENT, FEEDS, LINKS, NAME_FIELDS, PEOPLE_FIELDS, STRING, struct
 from reelfold.sources.cursors import Cursor, CursorStore
@@ -58,7 +59,7 @@ def sync_films(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
     stored, _, new_ids = _locate(changed.select("id"), index)
     documents = {
         "patched": _overlay(stored, validate_ids(film_patch(recent))),
-        "inserted": validate_ids(build_documents(only_films(recent, new_ids))),
+        "inserted": validate_ids(build_documents(around_films(recent, new_ids))),
     }
     written = index.write_documents(
         union_all(rows.withColumn("action", F.lit(action)) for action, rows in documents.items())
@@ -86,7 +87,7 @@ def sync_linked(
     linked = films_linked_to(catalog, feed, changed)
     films = lookup_by_key(catalog.film_work.select("id"), linked)
     stored, stored_ids, absent_ids = _locate(films, index)
-    patches = validate_ids(PATCH_BUILDERS[feed](only_films(catalog, stored_ids)))
+    patches = validate_ids(PATCH_BUILDERS[feed](around_films(catalog, stored_ids)))
     patched = _overlay(stored, patches).withColumn("action", F.lit("patched"))
     written = index.write_documents(patched)
     unindexed.merge(absent_ids)
@@ -109,7 +110,7 @@ def sync_links(catalog: Catalog, index: DocumentIndex, cursors: CursorStore) ->
     )
     parts = F.expr("array_join(sort_array(collect_set(part)), '+') AS action")
     stored, affected, _ = _locate(new_links.groupBy("id").agg(parts), index)
-    fresh = validate_ids(build_documents(only_films(catalog, affected)))
+    fresh = validate_ids(build_documents(around_films(catalog, affected)))
     packed = fresh.select("id", "reasons", F.struct("*").alias("fresh"))
     both = stored.join(packed, "id").join(affected, "id")
     refreshed = {
@@ -193,7 +194,7 @@ def _locate(films: DataFrame, index: DocumentIndex) -> tuple[DataFrame, DataFram
     documents = index.read()
     located = materialize(flag_matches(measured(films), documents.select("id"), "found"))
     present, absent = located.where("found"), located.where("NOT found")
-    return documents.join(present, "id", "left_semi"), present.drop("found"), absent.drop("found")
+    return with_keys(documents, present.select("id")), present.drop("found"), absent.drop("found")
 
 
 def _overlay(stored: DataFrame, patches: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from reelfold.plans.joins import repeated_join
 from reelfold.plans.scratch import materialize
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog
+from tests.by_hand import search
+from tests.compare import assert_same_rows
 from tests.made_up import RECENT, credits, film, person, write_tables
 
 JOBS = all_jobs()
@@ -72,3 +74,11 @@ def test_a_repeated_join_shuffles_only_the_other_side(spark, as_if_large, plan_o
         # The one shuffle of the edges lies inside their cache, and has another origin.
         assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
         assert joined.count() == 300
+
+
+def test_a_large_sync_does_not_shuffle_links_to_pick_their_films(
+    spark, rough_dir, as_if_large, written_plans
+):
+    found = JOBS["sync_then_search"](spark, rough_dir)
+    assert not re.search(r"Join \[film_work_id.*LeftSemi", "".join(written_plans))
+    assert_same_rows(found, search.sync_then_search(rough_dir))
