@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from reelfold.functions.values import labels_where
 from reelfold.schemas import DOCUMENT, PEOPLE_FIELDS
@@ -12,9 +12,10 @@ def index_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The ids that are `missing` from the index, an `orphan` in it, or `stale` in some fields.
 
     Lists compare as sets: order, repeats and null elements do not count, and null equals `[]`.
+    Texts and lists meet as 128 bits of their SHA-256, so no document is shuffled.
     """
     fields = [field for field in DOCUMENT if field.name != "id"]
-    content = f"struct({', '.join(f'{_comparable(field)} AS {field.name}' for field in fields)})"
+    content = f"struct({', '.join(f'{_digest(field)} AS {field.name}' for field in fields)})"
     both = stored.selectExpr("id", f"{content} AS stored").join(
         fresh.selectExpr("id", f"{content} AS fresh"), "id", "full"
     )
@@ -31,9 +32,14 @@ def index_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(field: StructField) -> str:
-    if not isinstance(field.dataType, ArrayType):
+def _digest(field: StructField) -> str:
+    if not isinstance(field.dataType, (ArrayType, StringType)):
         return field.name
+    text = f"to_json({_as_set(field)})" if isinstance(field.dataType, ArrayType) else field.name
+    return f"unhex(left(sha2({text}, 256), 32))"
+
+
+def _as_set(field: StructField) -> str:
     items = f"array_compact(coalesce({field.name}, array()))"
     if field.name in PEOPLE_FIELDS:
         # Spark deduplicates strings by hashing, but structs by comparing all pairs.
