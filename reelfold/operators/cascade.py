@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelfold.operators.relations import keyed
 from reelfold.plans.frames import union_all
-from reelfold.plans.joins import flag_matches
 from reelfold.plans.scratch import materialize
+from reelfold.plans.screens import matching_any, with_keys, without_keys
 from reelfold.plans.sizes import measured
 from reelfold.schemas import CATALOG_TABLES, FEEDS, LINKS
 from reelfold.sources.tables import Catalog
@@ -35,8 +35,7 @@ def delete_cascade(catalog: Catalog, deletes: DataFrame) -> Deletion:
     named = measured(deletes.select("table_name", "id").distinct())
     entities = materialize(
         union_all(
-            catalog[table]
-            .join(_ids_of(table, named), "id", "left_semi")
+            with_keys(catalog[table], _ids_of(table, named))
             .selectExpr(f"'{table}' AS table_name", "id", "'direct' AS cause")
             for table in FEEDS
         ).selectExpr("*", "if(table_name = 'film_work', id, NULL) AS film_work_id")
@@ -44,8 +43,7 @@ def delete_cascade(catalog: Catalog, deletes: DataFrame) -> Deletion:
     links = [_removed_links(catalog, table, named, entities) for table in LINKS]
     removed = materialize(union_all([entities, *links]))
     remaining = {
-        table: catalog[table].join(_ids_of(table, removed), "id", "left_anti")
-        for table in CATALOG_TABLES
+        table: without_keys(catalog[table], _ids_of(table, removed)) for table in CATALOG_TABLES
     }
     film_ids = removed.selectExpr("film_work_id AS id").dropna().distinct()
     return Deletion(Catalog(**remaining), removed, film_ids)
@@ -55,11 +53,10 @@ def _removed_links(catalog: Catalog, table: str, named: DataFrame, gone: DataFra
     """The links in `table` that are `named` themselves, or that point at a row which is `gone`."""
     other = LINKS[table]
     stored = catalog[table].select("id", "film_work_id", f"{other}_id")
-    links = stored.join(_ids_of(table, named).withColumn("named", F.lit(True)), "id", "left")
+    causes = {"named": _ids_of(table, named)}
     for parent in ("film_work", other):
-        parents = keyed(_ids_of(parent, gone), parent)
-        links = flag_matches(links, parents, f"{parent}_gone", sample_from=stored)
-    return links.where(f"named OR film_work_gone OR {other}_gone").selectExpr(
+        causes[f"{parent}_gone"] = keyed(_ids_of(parent, gone), parent)
+    return matching_any(stored, causes).selectExpr(
         f"'{table}' AS table_name", "id", "if(named, 'direct', 'cascade') AS cause", "film_work_id"
     )
 

@@ -8,6 +8,7 @@ from reelfold.indexing.load import full_load
 from reelfold.indexing.sync import sync_all
 from reelfold.jobs.registry import all_jobs
 from reelfold.jobs.state import open_cursors, open_index
+from reelfold.operators.cascade import delete_cascade
 from reelfold.plans.joins import repeated_join
 from reelfold.plans.scratch import materialize
 from reelfold.sources.output import Output
@@ -82,3 +83,15 @@ def test_a_large_sync_does_not_shuffle_links_to_pick_their_films(
     found = JOBS["sync_then_search"](spark, rough_dir)
     assert not re.search(r"Join \[film_work_id.*LeftSemi", "".join(written_plans))
     assert_same_rows(found, search.sync_then_search(rough_dir))
+
+
+def test_many_deletes_are_screened_before_any_table_is_shuffled(
+    spark, rough_dir, as_if_large, plan_of
+):
+    catalog = read_catalog(spark, rough_dir)
+    deletes = catalog.person.selectExpr("'person' AS table_name", "id")
+    remaining = delete_cascade(catalog, deletes).remaining
+    assert "bit_or" in plan_of(remaining.person_film_work)
+    people = catalog.person.selectExpr("id AS person_id")
+    dangling = catalog.person_film_work.join(people, "person_id", "left_anti")
+    assert_same_rows(remaining.person_film_work.select(*dangling.columns), dangling)
