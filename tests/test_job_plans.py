@@ -7,6 +7,7 @@ import pytest
 from reelfold.indexing.load import full_load
 from reelfold.indexing.sync import sync_all
 from reelfold.jobs.registry import all_jobs
+from reelfold.jobs.sql import load_sql
 from reelfold.jobs.state import open_cursors, open_index
 from reelfold.operators.cascade import delete_cascade
 from reelfold.plans.joins import repeated_join
@@ -14,7 +15,7 @@ from reelfold.plans.scratch import materialize
 from reelfold.sources.output import Output
 from reelfold.sources.tables import read_catalog
 from tests.by_hand import search
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RECENT, credits, film, person, write_tables
 
 JOBS = all_jobs()
@@ -95,3 +96,11 @@ def test_many_deletes_are_screened_before_any_table_is_shuffled(
     people = catalog.person.selectExpr("id AS person_id")
     dangling = catalog.person_film_work.join(people, "person_id", "left_anti")
     assert_same_rows(remaining.person_film_work.select(*dangling.columns), dangling)
+
+
+def test_large_syncs_and_their_dump_never_deal_the_index_anew(
+    spark, rough_dir, as_if_large, written_plans
+):
+    found = JOBS["sync_then_dump"](spark, rough_dir)
+    assert "rangepartitioning" not in "".join(written_plans)
+    assert_same_rows(found, run_sql(load_sql("sync_then_dump"), rough_dir))
