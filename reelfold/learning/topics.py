@@ -3,14 +3,13 @@
 from math import log
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfold.functions.analysis import terms, tokens
+from reelfold.learning.allocation import main_topics
 from reelfold.plans.ordering import top_k
 from reelfold.plans.scratch import materialize
 
@@ -32,7 +31,7 @@ def description_topics(
 ) -> Themes:
     """Learn themes and assign every film. Only one whose description has no term gets none.
 
-    Each of the `passes` reads every film. Every term takes part, hashed into `term_columns` and
+    Each of the `passes` draws from all films. Every term takes part, hashed into `term_columns` and
     weighted by its rarity, so the model has one weight per theme and column at any size.
     """
     # Inference costs far more per film than this shuffle, which gives every core its share.
@@ -45,27 +44,10 @@ def description_topics(
         )
     )
     bags = texts.select("id", F.array_compact("term").alias("terms"))
-    mixtures = bags.selectExpr("id", "CAST(NULL AS ARRAY<DOUBLE>) AS mixture")
+    assigned = bags.selectExpr("id", "int(NULL) AS topic", "double(NULL) AS weight")
     if not bags.where("size(terms) > 0").isEmpty():
-        # With all films in each step and hardly any decay, this is batch variational Bayes.
-        allocation = LDA(
-            k=topics,
-            maxIter=passes,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            learningDecay=0.01,
-            optimizeDocConcentration=False,
-            seed=1,
-        )
-        features = _weighted_counts(bags, term_columns)
-        mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-        mixtures = allocation.fit(features).transform(features).select("id", mixture)
+        assigned = main_topics(_weighted_counts(bags, term_columns), term_columns, topics, passes)
 
-    assigned = materialize(
-        mixtures.selectExpr("*", "nullif(array_max(mixture), 0) AS weight").selectExpr(
-            "id", "int(array_position(mixture, weight)) - 1 AS topic", "weight"
-        )
-    )
     themes = materialize(_typical_words(texts.join(assigned.dropna(), "id")))
     # There is one row per theme.
     named = assigned.join(F.broadcast(themes), "topic", "left")

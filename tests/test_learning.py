@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 from statistics import fmean, mode
 
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 
 from reelfold.jobs.insights import models
 from reelfold.jobs.insights.collaboration import collaboration_communities
+from reelfold.learning.allocation import main_topics
 from reelfold.schemas import CATALOG_TABLES, ROLES
 from reelfold.sources.output import Output
 from tests.compare import assert_same_rows, records, table_records
@@ -148,6 +151,38 @@ def test_films_written_from_one_vocabulary_share_a_theme(spark, tmp_path):
     assert fmean(stems[at % 12] in row.words for at, row in enumerate(found)) > 0.8
 
 
+def test_texts_inferred_side_by_side_get_the_topics_of_sparks_own_model(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    chance = random.Random(1)
+    lengths = [0, 1, 900, *[chance.randrange(1, 30) for _ in range(300)]]
+    bags = [{at: chance.uniform(0.05, 3) for at in chance.sample(range(1000), n)} for n in lengths]
+    rows = [(at % 290 or None, Vectors.sparse(1000, bag)) for at, bag in enumerate(bags)]
+    texts = spark.createDataFrame(rows, ["id", "features"])
+    one_by_one = LDA(
+        k=7,
+        maxIter=3,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        learningDecay=0.01,
+        optimizeDocConcentration=False,
+        seed=1,
+    )
+    _, *expected = one_by_one.fit(texts).transform(texts).collect()
+    found = main_topics(texts, columns=1000, topics=7, passes=3)
+    empty, *others = found.sort("weight").collect()
+    assert tuple(empty) == (None, None, None)
+    assert Counter((row.id, row.topic) for row in others) == Counter(
+        (row.id, row.topicDistribution.argmax()) for row in expected
+    )
+    weights = sorted(row.topicDistribution.max() for row in expected)
+    assert [row.weight for row in others] == pytest.approx(weights, abs=1e-8)
+
+
+def test_themes_are_inferred_in_batches(spark, rough_dir, written_plans):
+    models.description_topics(spark, rough_dir, themes=3, passes=1)
+    assert "MapInArrow" in "".join(written_plans)
+
+
 def test_troupes_are_found_although_one_person_is_in_every_film(spark, tmp_path):
     chance, everywhere, idle = random.Random(1), 100, 101
     cast = [
