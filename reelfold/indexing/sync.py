@@ -16,14 +16,8 @@ from reelfold.indexing.index import PROPAGATED, DocumentIndex, WriteCounts
 from reelfold.indexing.load import next_cursors
 from reelfold.indexing.staging import staged_steps
 from reelfold.operators.changes import changed_since, feed_rows, stale_film_ids
-from reelfold.operators.documents import (
-    PATCH_BUILDERS,
-    build_documents,
-    film_patch,
-    valid_documents,
-    validate_ids,
-)
-from reelfold.operators.drift import index_drift
+from reelfold.operators.documents import PATCH_BUILDERS, build_documents, film_patch, validate_ids
+from reelfold.operators.drift import catalog_drift
 from reelfold.operators.relations import around_films, films_linked_to, lookup_by_key
 from reelfold.plans.frames import union_all
 from reelfold.plans.joins import flag_matches, skew_join
@@ -185,7 +179,7 @@ def propagate(catalog: Catalog, index: DocumentIndex, saves: DataFrame) -> Write
 
 def reconcile(catalog: Catalog, index: DocumentIndex) -> WriteCounts:
     """Mend each document that differs from the catalogue, as after a delete that no feed shows."""
-    drifted = materialize(index_drift(index.read(), valid_documents(catalog)).select("id"))
+    drifted = materialize(catalog_drift(index.read(), catalog).select("id"))
     return WriteCounts() if drifted.isEmpty() else index.rebuild(catalog, drifted)
 
 

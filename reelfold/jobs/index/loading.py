@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelfold.indexing import load
 from reelfold.jobs.state import adopt_index, open_cursors, open_index, read_documents
 from reelfold.operators import documents
-from reelfold.operators.drift import index_drift
+from reelfold.operators.drift import catalog_drift
 from reelfold.schemas import DOCUMENT, INDEX_NAME, NAME_FIELDS
 from reelfold.sources.cursors import Cursor
 from reelfold.sources.output import Output
@@ -94,8 +94,7 @@ def index_drift_report(
     spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME
 ) -> DataFrame:
     """The documents that the stored index lacks, has too many of, or has with stale fields."""
-    fresh = documents.valid_documents(read_catalog(spark, data_dir))
-    return index_drift(read_documents(spark, data_dir, index_name), fresh)
+    return catalog_drift(read_documents(spark, data_dir, index_name), read_catalog(spark, data_dir))
 
 
 def repair_index(
@@ -107,7 +106,7 @@ def repair_index(
     """
     out, catalog = Output(spark, out_dir), read_catalog(spark, data_dir)
     index = adopt_index(out, data_dir, "repair_index", index_name)
-    drift = out.publish("drift", index_drift(index.read(), documents.valid_documents(catalog)))
+    drift = out.publish("drift", catalog_drift(index.read(), catalog))
     before = index.version
     index.rebuild(catalog, drift.select("id"))
     return index.read(notes=True).selectExpr(*DOCUMENT.names, f"version > {before} AS repaired")

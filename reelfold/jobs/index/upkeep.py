@@ -7,6 +7,7 @@ from reelfold.jobs.index import loading, syncing, transfer
 from reelfold.jobs.state import LAST_SYNCED, adopt_index
 from reelfold.operators import fulltext
 from reelfold.plans.scratch import materialize
+from reelfold.plans.screens import join_labels
 from reelfold.plans.sizes import measured
 from reelfold.schemas import INDEX_NAME, STRING, struct
 from reelfold.sources.cursors import Cursor
@@ -69,8 +70,10 @@ def sync_then_dump(
     drift = out.publish("drift", loading.index_drift_report(spark, chained, index_name))
     feeds = synced.read().groupBy("id").agg(F.collect_set("feed").alias("feeds"))
     in_order = F.array_intersect(F.lit(list(_SYNCS)), F.coalesce("feeds", F.array()))
-    return (
-        hits.join(feeds, "id", "left")
-        .join(drift, "id", "left")
-        .select(*hits.columns, in_order.alias("synced_by"), F.col("status").alias("drift"))
+    labels = F.array_compact(F.array_append(in_order, F.col("status"))).alias("labels")
+    labelled = measured(feeds.join(drift, "id", "full").select("id", labels))
+    return join_labels(hits, labelled, "id", [*_SYNCS, "stale", "orphan"]).select(
+        *hits.columns,
+        F.array_intersect(F.lit(list(_SYNCS)), "labels").alias("synced_by"),
+        F.get(F.array_except("labels", F.lit(list(_SYNCS))), 0).alias("drift"),
     )

@@ -1,23 +1,44 @@
 """Reconciling a stored index with the documents that the catalogue gives today."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from reelfold.functions.values import labels_where
+from reelfold.functions.values import labels_where, pack_id
+from reelfold.operators.documents import shuffles_credits_twice, valid_documents
 from reelfold.schemas import DOCUMENT, PEOPLE_FIELDS
+from reelfold.sources.tables import Catalog
+
+
+def catalog_drift(stored: DataFrame, catalog: Catalog) -> DataFrame:
+    """The `index_drift` of `stored` from the documents that a full load of `catalog` would store.
+
+    Descriptions are digested before the films are shuffled to meet their lists, and the fresh
+    documents are compared where they are built.
+    """
+    brief = {"description": F.expr(_digest(DOCUMENT["description"]))}
+    films = catalog.film_work.withColumns(brief)
+    fresh = valid_documents(catalog.with_tables({"film_work": films}))
+    dealt_by = pack_id if shuffles_credits_twice(catalog) else F.col
+    return index_drift(stored.withColumns(brief), fresh, dealt_by)
 
 
-def index_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def index_drift(
+    stored: DataFrame, fresh: DataFrame, dealt_by: Callable[[str], Column] = F.col
+) -> DataFrame:
     """The ids that are `missing` from the index, an `orphan` in it, or `stale` in some fields.
 
     Lists compare as sets: order, repeats and null elements do not count, and null equals `[]`.
-    Texts and lists meet as 128 bits of their SHA-256, so no document is shuffled.
+    Texts and lists meet as 128 bits of their SHA-256, so no document is shuffled. Ids meet in the
+    form `dealt_by`, which must keep different ids apart.
     """
     fields = [field for field in DOCUMENT if field.name != "id"]
     content = f"struct({', '.join(f'{_digest(field)} AS {field.name}' for field in fields)})"
-    both = stored.selectExpr("id", f"{content} AS stored").join(
-        fresh.selectExpr("id", f"{content} AS fresh"), "id", "full"
+    same_id = dealt_by("stored_id") == dealt_by("id")
+    both = stored.selectExpr("id AS stored_id", f"{content} AS stored").join(
+        fresh.selectExpr("id", f"{content} AS fresh"), same_id, "full"
     )
     status = """CASE WHEN stored IS NULL THEN 'missing'
                      WHEN fresh IS NULL THEN 'orphan' ELSE 'stale' END"""
@@ -27,7 +48,7 @@ def index_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     }
     return (
         both.where("NOT stored <=> fresh")
-        .withColumn("status", F.expr(status))
+        .withColumns({"id": F.coalesce("stored_id", "id"), "status": F.expr(status)})
         .select("id", "status", labels_where(differs).alias("stale_fields"))
     )
 

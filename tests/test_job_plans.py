@@ -104,3 +104,21 @@ def test_large_syncs_and_their_dump_never_deal_the_index_anew(
     found = JOBS["sync_then_dump"](spark, rough_dir)
     assert "rangepartitioning" not in "".join(written_plans)
     assert_same_rows(found, run_sql(load_sql("sync_then_dump"), rough_dir))
+
+
+def test_a_large_dump_gets_its_feeds_and_drift_without_a_shuffle(
+    spark, rough_dir, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    found = JOBS["sync_then_dump"](spark, rough_dir)
+    assert "hashpartitioning" not in plan_of(found)
+    assert_same_rows(found, run_sql(load_sql("sync_then_dump"), rough_dir))
+
+
+def test_a_large_audit_compares_documents_where_they_are_built(
+    spark, rough_dir, as_if_large, plan_of
+):
+    building = plan_of(JOBS["build_documents"](spark, rough_dir)).count("Exchange")
+    found = JOBS["index_drift_report"](spark, rough_dir)
+    assert plan_of(found).count("Exchange") == building + 1
+    assert_same_rows(found, run_sql(load_sql("index_drift_report"), rough_dir))
